@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from eventmart.operators.latest import latest_per_key
 from eventmart.operators.merge import KeyProfile, merge, require_merge_key
 from eventmart.session import cached
+from eventmart.sources.folders import Folders
 
 
 class Warehouse(ABC):
@@ -135,8 +136,7 @@ class ParquetWarehouse(Warehouse):
         self.initial = dict(initial or {})
         self.rewrite_share = rewrite_share
         self._schemas: dict[str, StructType] = {}
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folders = Folders(spark, root)
 
     def exists(self, table: str) -> bool:
         return table in self.initial or bool(self._live_folders(table))
@@ -238,21 +238,19 @@ class ParquetWarehouse(Warehouse):
         return f"{self.root}/{table}/appended"
 
     def _is_append_only(self, table: str) -> bool:
-        return self._files.exists(self._path(self._appended_folder(table)))
+        return self._folders.exists(self._appended_folder(table))
 
     def _numbered_folders(self, table: str) -> list[str]:
         """The folders of all writes, complete or not, oldest first."""
         home = f"{self.root}/{table}"
-        if not self._files.exists(self._path(home)):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(home)))
+        names = self._folders.names_in(home)
         return sorted((f"{home}/{name}" for name in names if "=" in name), key=_number)
 
     def _live_folders(self, table: str) -> list[str]:
         """The newest complete snapshot, followed by the complete changes since."""
         live: list[str] = []
         for folder in reversed(self._numbered_folders(table)):
-            if self._files.exists(self._path(f"{folder}/_SUCCESS")):
+            if self._folders.exists(f"{folder}/_SUCCESS"):
                 live.insert(0, folder)
                 if folder.endswith(f"/snapshot={_number(folder)}"):
                     break

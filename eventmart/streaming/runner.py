@@ -9,15 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventmart.session import overridden
+from eventmart.sources.folders import Folders
 from eventmart.sources.warehouse import Warehouse
 
-# State that never expires has to live on disk and be checkpointed by its changes alone.
-# These apply unless the session has settings of its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State that never expires has to live on disk and be checkpointed by its changes alone. The last
+# setting gives a join one store per partition instead of four.
+DISK_STATE = {
+    STATE_PROVIDER: f"{SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted folder Hadoop already renames atomically and keeps checksums. Spark's default ways
+# of doing both start several shell commands per checkpoint file there.
+MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -53,7 +65,14 @@ class StreamRunner:
 
         They carry totals, not increments, so a replayed batch does no harm.
         """
-        return self.for_each_batch(rows, lambda changed, _: warehouse.upsert(table, changed, key))
+        partitions = self._partitions(rows.sparkSession)
+
+        def apply(changed: DataFrame, _: int) -> None:
+            # Spark 4.1 cannot cache a batch that still carries the aggregate's sort order.
+            # Coalescing forgets that order without moving a row.
+            warehouse.upsert(table, changed.coalesce(partitions), key)
+
+        return self.for_each_batch(rows, apply)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
@@ -67,11 +86,16 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
+    def _partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or spark.sparkContext.defaultParallelism
+
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        """A query copies the session's settings as it starts, so they need not stay in force."""
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        return {**settings, "spark.sql.shuffle.partitions": str(partitions)}
+        """What a query copies from the session as it starts. The session's own choices prevail."""
+        defaults = {} if spark.conf.get(STATE_PROVIDER, None) else dict(DISK_STATE)
+        if Folders(spark, self.checkpoint).is_mounted():
+            defaults.update(MOUNTED_CHECKPOINT)
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        return {**settings, "spark.sql.shuffle.partitions": str(self._partitions(spark))}
 
 
 def drain(*queries: StreamingQuery) -> None:
