@@ -1,12 +1,11 @@
 """Audits of the star: the rows behind failed checks, and what the next refresh will do."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.bookings.schema import FACT_BOOKING, FLIGHT
+from eventmart.bookings.schema import AIRPORTS, FACT_BOOKING, FLIGHT
 from eventmart.bookings.star import (
     DIMENSION_KEYS,
     FACT_MEASURES,
@@ -16,11 +15,14 @@ from eventmart.bookings.star import (
     is_active,
     star_checks,
 )
-from eventmart.bookings.state import BUSINESS_ORDER, current_state
-from eventmart.functions.keys import key_text
+from eventmart.bookings.state import BUSINESS_ORDER, current_state, route
+from eventmart.functions.dates import date_key
+from eventmart.functions.keys import hash_key, key_text
 from eventmart.functions.measures import REVENUE, money_total, or_zero
 from eventmart.functions.text import names_where
 from eventmart.operators.checks import Unique, any_negative, any_null, orphan_keys
+from eventmart.operators.dimensions import calendar_parts
+from eventmart.operators.frames import union_all
 
 
 def failing_rows(facts: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def duplicate_keys(star: Star) -> DataFrame:
         )
 
     checks = enumerate(star_checks(), start=1)
-    return _union(offenders(number, check) for number, check in checks if isinstance(check, Unique))
+    return union_all(offenders(number, check) for number, check in checks if isinstance(check, Unique))
 
 
 def orphan_fact_keys(star: Star) -> DataFrame:
@@ -59,7 +61,7 @@ def orphan_fact_keys(star: Star) -> DataFrame:
         F.count("*").alias("fact_rows"),
         money_total(F.when(is_active(), F.col("amount"))).alias("active_revenue"),
     )
-    return _union(
+    return union_all(
         _labelled(orphan_keys(star.fact_booking, [key], getattr(star, name), [key], *measures), name)
         for name, key in DIMENSION_KEYS.items()
     )
@@ -68,12 +70,44 @@ def orphan_fact_keys(star: Star) -> DataFrame:
 def unused_members(star: Star) -> DataFrame:
     """The dimension keys that no fact row uses. Upserts never remove them."""
     rows = F.count("*").alias("dimension_rows")
-    return _union(
+    return union_all(
         _labelled(orphan_keys(getattr(star, name), [key], star.fact_booking, [key], rows), name)
         for name, key in DIMENSION_KEYS.items()
     )
 
 
+def wrong_attributes(star: Star) -> DataFrame:
+    """The stored dimension values that contradict the date or flight they are derived from.
+
+    A wrong weekday or route passes every table check, yet files its ``fact_rows`` under the wrong
+    heading in reports. Rows without a date, or without both airports, cannot be judged.
+    """
+    of_date = {"date_key": date_key("departure_date"), **calendar_parts("departure_date")}
+    of_flight = {"flight_key": hash_key(*FLIGHT), "route": route()}
+
+    def contradictions(name: str, needed: Sequence[str], derived: dict[str, Column]) -> DataFrame:
+        key = DIMENSION_KEYS[name]
+        comparisons = (
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("stored_value"),
+                expected.cast("string").alias("expected_value"),
+            )
+            for column, expected in derived.items()
+        )
+        compared = getattr(star, name).dropna(subset=needed).select(key, F.inline(F.array(*comparisons)))
+        wrong = (
+            compared.where("NOT stored_value <=> expected_value")
+            .groupBy(*compared.columns)
+            .agg(F.count("*").alias("dimension_rows"))
+        )
+        uses = star.fact_booking.groupBy(key).agg(F.count("*").alias("fact_rows"))
+        return _labelled(wrong.join(uses, key, "left").fillna({"fact_rows": 0}), name)
+
+    dates = contradictions("dim_date", ["departure_date"], of_date)
+    return dates.union(contradictions("dim_flight", AIRPORTS, of_flight))
+
+
 def unknown_flights(events: DataFrame, dim_flight: DataFrame) -> DataFrame:
     """The flights that events name but the dimension lacks, by number and both airports."""
     return orphan_keys(
@@ -139,7 +173,3 @@ def _labelled(keys: DataFrame, dimension: str) -> DataFrame:
     key, *measures = keys.columns
     label = F.lit(dimension).alias("dimension_table")
     return keys.select(label, F.col(key).cast("string").alias("key_text"), *measures)
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.union(right), parts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.audits import deliveries, gold, landing, redeliveries, sequence
+from eventmart.audits import deliveries, gold, landing, loads, redeliveries, sequence
 from eventmart.operators.checks import (
     ForeignKey,
     NonNegative,
@@ -52,6 +52,16 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.resent_files(Dataset(spark, folder).landing_lines)
 
 
+def missed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which nothing was loaded, and whether the next load made up for them."""
+    return loads.missed_loads(Dataset(spark, folder).bronze)
+
+
+def arrival_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each week's events that had arrived after one to thirty days."""
+    return loads.arrival_completeness(Dataset(spark, folder).bronze)
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every bronze row ends up, as one row of counts."""
     return deliveries.layer_reconciliation(Dataset(spark, folder).bronze)
@@ -120,6 +130,11 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     return gold.unused_members(Dataset(spark, folder).star)
 
 
+def check_dimension_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys and attributes of the dimensions that contradict their own date or flight."""
+    return gold.wrong_attributes(Dataset(spark, folder).star)
+
+
 def check_composite_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """The flights of silver events that the flight dimension lacks."""
     data = Dataset(spark, folder)

@@ -24,6 +24,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def date_of_key(key: Column) -> Column:
+    """The date that an eight-digit :func:`date_key` spells, null for any other number."""
+    return F.when(key.between(10**7, 10**8 - 1), F.try_to_date(key.cast("string"), "yyyyMMdd"))

@@ -18,9 +18,14 @@ def key_text(*values: Column) -> Column:
 
 def fingerprint(*values: Column) -> Column:
     """Hex SHA-256 of :func:`key_text`. A null keeps its position."""
-    return F.sha2(key_text(*values), 256)
+    return _sha256(key_text(*values))
 
 
 def hash_key(*parts: Column | str) -> Column:
     """Hex SHA-256 of a natural key. A null part is skipped together with its separator."""
-    return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+    return _sha256(F.concat_ws(SEPARATOR, *parts))
+
+
+def _sha256(text: Column) -> Column:
+    """The fallback never applies. It tells Spark that a search for null keys needs no scan."""
+    return F.coalesce(F.sha2(text, 256), F.lit(""))

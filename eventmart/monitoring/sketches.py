@@ -57,7 +57,7 @@ def daily_summaries(bronze: DataFrame) -> DataFrame:
 
 def update_daily_summaries(warehouse: Warehouse, whole_days: DataFrame, table: str) -> None:
     """Store the :func:`daily_summaries` of the bronze rows of some days. Other days stay."""
-    warehouse.upsert(table, daily_summaries(whole_days), ["_ingestion_date"])
+    warehouse.upsert(table, daily_summaries(whole_days), ["_ingestion_date"], deduplicated=True)
 
 
 def distinct_per_period(summaries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.frames import union_all
 from eventmart.session import pin
 
 Tables = Mapping[str, DataFrame]
@@ -190,7 +191,7 @@ def check_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     scans += [(tables[name], outcomes) for name, outcomes in row_checks.items()]
 
     counted = [rows.agg(F.array(*outcomes).alias("outcomes")) for rows, outcomes in scans]
-    in_order = reduce(lambda left, right: left.union(right), counted).agg(
+    in_order = union_all(counted).agg(
         F.sort_array(F.flatten(F.collect_list("outcomes"))).alias("outcomes")
     )
     first_failure = F.get(F.filter("outcomes", lambda each: each.violation_count > 0), 0)

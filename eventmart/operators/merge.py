@@ -1,7 +1,6 @@
 """The keyed upsert as a transformation, and the guard that protects it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,75 +10,81 @@ from eventmart.operators.checks import any_null
 from eventmart.operators.joins import matching, not_matching, splittable_join
 
 
-@dataclass(frozen=True)
-class KeyProfile:
-    """How well a key identifies a set of rows."""
-
-    row_count: int
-    null_key_rows: int
-    repeated_keys: int
-
-
 class MergeKeyError(ValueError):
     """The merge key cannot identify the rows of an upsert.
 
-    ``reason`` is MISSING_KEY, NULL_KEY or REPEATED_KEY. A missing key has no ``profile``.
+    ``reason`` is MISSING_KEY, NULL_KEY or REPEATED_KEY. A missing key has no counts.
     """
 
     def __init__(
-        self, key: Sequence[str], reason: str, detail: str, profile: KeyProfile | None = None
+        self,
+        key: Sequence[str],
+        reason: str,
+        detail: str,
+        null_key_rows: int | None = None,
+        repeated_keys: int | None = None,
     ) -> None:
         super().__init__(f"Cannot merge on ({', '.join(key)}): {detail}")
         self.reason = reason
-        self.profile = profile
+        self.null_key_rows = null_key_rows
+        self.repeated_keys = repeated_keys
+
 
+def require_merge_key(updates: DataFrame, key: Sequence[str], deduplicated: bool = False) -> None:
+    """Raise :class:`MergeKeyError` unless ``key`` is present, never null and never repeated.
 
-def require_merge_key(updates: DataFrame, key: Sequence[str]) -> KeyProfile:
-    """Raise :class:`MergeKeyError` unless ``key`` is present, never null and never repeated."""
-    absent = [name for name in key if name not in updates.columns]
-    if absent or not key:
-        raise MergeKeyError(key, "MISSING_KEY", f"the updates have no column {', '.join(absent)}")
+    Finding repeats takes a shuffle. For rows that were just ``deduplicated`` by this key only
+    nulls are looked for, with a filter that Spark pushes below the deduplication.
+    """
+    if not key or not set(key) <= set(updates.columns):
+        raise MergeKeyError(key, "MISSING_KEY", f"the updates have {', '.join(updates.columns)}")
     incomplete = any_null(key)
-    counts = (
-        updates.groupBy(*key)
-        .agg(F.count("*").alias("_rows"))
-        .agg(
-            total("_rows"),
-            total(F.when(incomplete, F.col("_rows"))),
-            F.count_if(~incomplete & (F.col("_rows") > 1)),
-        )
-    )
-    profile = KeyProfile(*counts.first())
-    if profile.null_key_rows:
-        raise MergeKeyError(key, "NULL_KEY", f"null in {profile.null_key_rows} row(s)", profile)
-    if profile.repeated_keys:
-        detail = f"{profile.repeated_keys} value(s) occur more than once"
-        raise MergeKeyError(key, "REPEATED_KEY", detail, profile)
-    return profile
+    if deduplicated and updates.where(incomplete).isEmpty():
+        return
+    rows = F.col("_rows")
+    per_key = updates.groupBy(*key).agg(F.count("*").alias("_rows"))
+    faults = per_key.agg(total(F.when(incomplete, rows)), F.count_if(~incomplete & (rows > 1)))
+    nulls, repeats = faults.first()
+    if nulls:
+        raise MergeKeyError(key, "NULL_KEY", f"null in {nulls} row(s)", nulls, repeats)
+    if repeats:
+        raise MergeKeyError(key, "REPEATED_KEY", f"{repeats} value(s) repeat", nulls, repeats)
+
+
+def conformed(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """The updates in the target's column order and types. No column may be added or left out."""
+    if different := set(target.columns) ^ set(updates.columns):
+        raise ValueError(f"Target and updates differ in columns: {', '.join(sorted(different))}")
+    if updates.dtypes == target.dtypes:
+        return updates
+    return updates.select(*(F.col(name).cast(kind) for name, kind in target.dtypes))
 
 
 def merge(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` after an upsert of ``updates``, whose keys must be unique and not null.
 
     Every matching row is replaced whole, so a key that the target repeats stays repeated. New
-    keys are added. All other rows stay, those without a key too.
-
-    The target is only ever the streamed side of a join: it is not shuffled when the updates are
-    small enough to broadcast, and adaptive execution can split a hot key when they are not.
+    keys are added. All other rows stay, those without a key too. The target is the streamed side
+    of its join, where adaptive execution can split a hot key.
     """
-    if set(target.columns) != set(updates.columns):
-        different = sorted(set(target.columns) ^ set(updates.columns))
-        raise ValueError(f"Target and updates differ in columns: {', '.join(different)}")
     values = [name for name in target.columns if name not in key]
-    # Stating the null filter that Spark infers for one join lets both share a single shuffle.
-    incoming = updates.where(~any_null(key)).select(*key, F.struct(*values).alias("_new"))
+    incoming = _keyed(conformed(updates, target), key).select(*key, F.struct(*values).alias("_new"))
     new = F.col("_new")
-
     stored = splittable_join(target, incoming, key, "left").withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
-    added = not_matching(incoming, matching(target, updates, key), key)
-    return stored.drop("_new").unionByName(added.select(*key, "_new.*"))
+    return stored.drop("_new").unionByName(not_matching(incoming, target, key).select(*key, "_new.*"))
+
+
+def merge_unique(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`merge` for a target that repeats no key.
+
+    It takes a single anti-join, on the keys of the updates alone. While those are few enough to
+    broadcast, the target is not shuffled at all.
+    """
+    incoming = _keyed(conformed(updates, target), key)
+    kept = target.join(incoming.select(*key), list(key), "left_anti")
+    return kept.select(*target.columns).union(incoming)
 
 
 def newer_than(
@@ -95,3 +100,10 @@ def newer_than(
     )
     same_key = [F.col(name) == F.col(f"_stored_{name}") for name in key]
     return updates.join(rivals, [*same_key, F.struct(*order) <= F.col("_stored_order")], "anti")
+
+
+def _keyed(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """State the null filter that Spark infers for a join, so that all uses share one shuffle."""
+    for name in key:
+        updates = updates.where(F.isnotnull(name))
+    return updates

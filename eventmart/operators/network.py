@@ -8,7 +8,6 @@ same algorithm as joins, with checkpoints.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import total
+from eventmart.operators.frames import union_all
 from eventmart.session import cut_lineage
 
 COMPACT_BYTES = 16 * 2**20
@@ -94,7 +94,7 @@ def _hops_by_joins(edges: DataFrame) -> DataFrame:
     frontier, levels = edges, []
     for hops in count(1):
         levels.append(frontier.withColumn("hops", F.lit(hops)))
-        reached = reduce(lambda left, right: left.union(right), levels)
+        reached = union_all(levels)
         extended = frontier.toDF("source", "via").join(onward, "via").where("source != target")
         candidates = extended.select("source", "target").distinct()
         frontier = cut_lineage(candidates.join(reached, ["source", "target"], "left_anti"))

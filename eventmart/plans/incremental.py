@@ -1,16 +1,32 @@
-"""Take in one delivery and recompute only the bookings that it touches."""
+"""Take in deliveries one by one, and recompute only the bookings that each touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.bookings.events import EVENT_RULES, clean_events, quarantine_rows
+from eventmart.bookings.events import EVENT_RULES, clean_events
 from eventmart.bookings.state import current_state
 from eventmart.operators.joins import matching
 from eventmart.operators.rules import RuleSet
-from eventmart.plans.refresh import TABLES, TableNames
-from eventmart.plans.stages import upsert_star
+from eventmart.plans.stages import upsert_events, upsert_quarantine, upsert_star
+from eventmart.plans.tables import TABLES, TableNames
 from eventmart.session import cached, run_together
 from eventmart.sources.warehouse import Warehouse
+from eventmart.streaming.runner import StreamRunner
+
+
+def start_deliveries(
+    warehouse: Warehouse,
+    runner: StreamRunner,
+    tables: TableNames = TABLES,
+    rules: RuleSet = EVENT_RULES,
+) -> StreamingQuery:
+    """Follow the bronze table, and :func:`apply_delivery` each batch of newly appended rows."""
+
+    def apply(batch: DataFrame, _: int) -> None:
+        apply_delivery(warehouse, batch, tables, rules)
+
+    return runner.for_each_batch(warehouse.read_stream(tables.bronze), apply)
 
 
 def apply_delivery(
@@ -30,14 +46,17 @@ def apply_delivery(
 
     Returns the ``booking_id`` of the touched bookings.
     """
-    with cached(clean_events(delivery, rules)) as incoming:
-        _note_touched_bookings(warehouse, incoming, tables)
-        rejected = quarantine_rows(delivery, rules)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.upsert(tables.silver, incoming, ["event_id"]),
-            lambda: warehouse.upsert(tables.quarantine, rejected, ["quarantine_id"]),
-        )
+
+    def take_in_valid_events() -> None:
+        with cached(clean_events(delivery, rules)) as incoming:
+            _note_touched_bookings(warehouse, incoming, tables)
+            upsert_events(warehouse, incoming, tables.silver)
+
+    run_together(
+        warehouse.spark,
+        take_in_valid_events,
+        lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
+    )
     touched = warehouse.read(tables.touched).select("booking_id")
     their_events = matching(warehouse.read(tables.silver), touched, ["booking_id"])
     upsert_star(warehouse, current_state(their_events), *tables.star)

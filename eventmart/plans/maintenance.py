@@ -1,14 +1,17 @@
-"""Jobs that run beside the refresh: recovering quarantined events, and keeping history."""
+"""Jobs beside the refresh: recovering quarantined events, keeping history, mending the star."""
 
 from pyspark.sql import DataFrame
 
 from eventmart.bookings.events import EVENT_RULES, last_deliveries, repair
+from eventmart.bookings.mending import mend_star
 from eventmart.bookings.schema import STORED_EVENT
+from eventmart.bookings.star import Star
 from eventmart.bookings.state import versions
 from eventmart.operators.joins import not_matching
 from eventmart.operators.rules import RuleSet
-from eventmart.plans.stages import report_row_counts
-from eventmart.session import cut_lineage
+from eventmart.plans.stages import report_row_counts, upsert_events
+from eventmart.plans.tables import TABLES, TableNames
+from eventmart.session import cut_lineage, run_together
 from eventmart.sources.warehouse import Warehouse
 
 
@@ -36,7 +39,7 @@ def replay_quarantine(
     if awaited is not None:
         known_ids = known_ids.union(awaited.select("event_id"))
     recovered = cut_lineage(recoverable_events(rejected, known_ids, rules))
-    warehouse.upsert(silver, recovered, ["event_id"])
+    upsert_events(warehouse, recovered, silver)
     return recovered
 
 
@@ -47,3 +50,21 @@ def build_history(warehouse: Warehouse, silver: str, history: str) -> dict[str,
     """
     warehouse.replace(history, versions(warehouse.read(silver)))
     return report_row_counts(warehouse, history)
+
+
+def repair_gold(warehouse: Warehouse, tables: TableNames = TABLES) -> dict[str, int]:
+    """Replace the stored star with its mended form, and count the rows of the written tables.
+
+    The rows that leave the fact table are saved first. The dimensions go last, because they
+    explain the old keys. A run that stops in between is thus completed by running again.
+    """
+    stored = Star(*map(warehouse.read, tables.star))
+    mended, set_aside = mend_star(stored, warehouse.read(tables.silver))
+    warehouse.upsert(tables.rejected_facts, set_aside, ["rejection_id"], deduplicated=True)
+    warehouse.replace(tables.facts, mended.fact_booking)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(tables.dates, mended.dim_date),
+        lambda: warehouse.replace(tables.flights, mended.dim_flight),
+    )
+    return report_row_counts(warehouse, *tables.star, tables.rejected_facts)

@@ -6,21 +6,21 @@ would do to a set of tables without changing them.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.bookings import star
-from eventmart.bookings.events import invalid_events, quarantine_rows, valid_events
+from eventmart.bookings.events import invalid_events, valid_events
 from eventmart.bookings.state import current_state
 from eventmart.operators.checks import DataQualityError
 from eventmart.operators.joins import matching
 from eventmart.operators.merge import MergeKeyError
 from eventmart.plans import incremental, maintenance, stages
-from eventmart.plans.refresh import TABLES
+from eventmart.plans.tables import TABLES
+from eventmart.session import run_together
 from eventmart.sources.dataset import Dataset
-from eventmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def build_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table that bronze gives, with each row's failed rules joined by commas."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    warehouse.upsert(TABLES.quarantine, quarantine_rows(data.bronze), ["quarantine_id"])
+    stages.upsert_quarantine(warehouse, data.bronze, TABLES.quarantine)
     stages.report_row_counts(warehouse, TABLES.quarantine)
     stored = warehouse.read(TABLES.quarantine)
     return stored.withColumn("failed_rules", F.array_join("failed_rules", ","))
@@ -73,7 +73,7 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension after it has taken in the departure dates of current bookings."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox(TABLES.dates)
-    warehouse.upsert(TABLES.dates, star.date_members(current_state(data.silver)), ["date_key"])
+    stages.upsert_dates(warehouse, current_state(data.silver), TABLES.dates)
     return warehouse.read(TABLES.dates)
 
 
@@ -81,8 +81,7 @@ def build_dim_flight(spark: SparkSession, folder: str) -> DataFrame:
     """The flight dimension after it has taken in the flights of current bookings."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox(TABLES.flights)
-    members = star.flight_members(current_state(data.silver))
-    warehouse.upsert(TABLES.flights, members, ["flight_key"])
+    stages.upsert_flights(warehouse, current_state(data.silver), TABLES.flights)
     return warehouse.read(TABLES.flights)
 
 
@@ -123,33 +122,30 @@ def booking_history(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(TABLES.history)
 
 
+def repair_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after the stored star has been mended so that it passes its checks."""
+    warehouse = Dataset(spark, folder).sandbox(TABLES.silver, *TABLES.star)
+    maintenance.repair_gold(warehouse)
+    return warehouse.read(TABLES.facts)
+
+
 def merge_key_guard(
     spark: SparkSession, folder: str, candidates: Sequence[tuple[str, str]] = CANDIDATE_KEYS
 ) -> DataFrame:
     """Try each candidate key in an upsert into a new table, and tell which are refused and why."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    trials = [
-        {
-            "attempt": attempt,
-            "source_table": source,
-            "key_column": key,
-            **_try_upsert(warehouse, f"attempt_{attempt}", data.table(source), key),
-        }
-        for attempt, (source, key) in enumerate(candidates, start=1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(trials, KEY_TRIAL))
-
-
-def _try_upsert(warehouse: Warehouse, target: str, rows: DataFrame, key: str) -> dict[str, object]:
-    try:
-        outcome, profile = "CREATED", warehouse.upsert(target, rows, [key])
-    except MergeKeyError as refusal:
-        log.info("%s", refusal)
-        outcome, profile = refusal.reason, refusal.profile
-    return {
-        "outcome": outcome,
-        "null_key_rows": profile.null_key_rows if profile else None,
-        "repeated_keys": profile.repeated_keys if profile else None,
-        "target_rows": warehouse.read(target).count() if warehouse.exists(target) else None,
-    }
+
+    def try_upsert(attempt: int, source: str, key: str) -> dict[str, object]:
+        target = f"attempt_{attempt}"
+        try:
+            warehouse.upsert(target, data.table(source), [key])
+            verdict = 0, 0, "CREATED"
+        except MergeKeyError as refusal:
+            log.info("%s", refusal)
+            verdict = refusal.null_key_rows, refusal.repeated_keys, refusal.reason
+        written = warehouse.read(target).count() if warehouse.exists(target) else None
+        return dict(zip(KEY_TRIAL.names, (attempt, source, key, *verdict, written), strict=True))
+
+    trials = (partial(try_upsert, number, *each) for number, each in enumerate(candidates, 1))
+    return spark.createDataFrame(pa.Table.from_pylist(run_together(spark, *trials), KEY_TRIAL))

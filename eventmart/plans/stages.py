@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings.events import EVENT_RULES, clean_events, quarantine_rows
 from eventmart.bookings.schema import LINEAGE
-from eventmart.bookings.star import star_checks, star_of
+from eventmart.bookings.star import date_members, fact_rows, flight_members, star_checks
 from eventmart.bookings.state import current_state
 from eventmart.operators.checks import enforce
 from eventmart.operators.rules import RuleSet
@@ -64,12 +64,25 @@ def build_silver(
     records = warehouse.read(bronze)
     run_together(
         warehouse.spark,
-        lambda: warehouse.upsert(silver, clean_events(records, rules), ["event_id"]),
-        lambda: warehouse.upsert(quarantine, quarantine_rows(records, rules), ["quarantine_id"]),
+        lambda: upsert_events(warehouse, clean_events(records, rules), silver),
+        lambda: upsert_quarantine(warehouse, records, quarantine, rules),
     )
     return report_row_counts(warehouse, silver, quarantine)
 
 
+def upsert_events(warehouse: Warehouse, events: DataFrame, silver: str) -> None:
+    """Upsert clean events, one per ``event_id``. Even an older event replaces the stored row."""
+    warehouse.upsert(silver, events, ["event_id"], deduplicated=True)
+
+
+def upsert_quarantine(
+    warehouse: Warehouse, records: DataFrame, quarantine: str, rules: RuleSet = EVENT_RULES
+) -> None:
+    """Upsert the invalid ones among received records, so that a rerun repeats none of them."""
+    rejected = quarantine_rows(records, rules)
+    warehouse.upsert(quarantine, rejected, ["quarantine_id"], deduplicated=True)
+
+
 def build_gold(
     warehouse: Warehouse, silver: str, dates: str, flights: str, facts: str
 ) -> dict[str, int]:
@@ -89,13 +102,22 @@ def upsert_star(
     The dimensions go first, so that a failure in between leaves no fact row without its members.
     """
     with cached(bookings.drop("event_type", *LINEAGE.names)) as needed:
-        star = star_of(needed)
         run_together(
             warehouse.spark,
-            lambda: warehouse.upsert(dates, star.dim_date, ["date_key"]),
-            lambda: warehouse.upsert(flights, star.dim_flight, ["flight_key"]),
+            lambda: upsert_dates(warehouse, needed, dates),
+            lambda: upsert_flights(warehouse, needed, flights),
         )
-        warehouse.upsert(facts, star.fact_booking, ["booking_id"])
+        warehouse.upsert(facts, fact_rows(needed), ["booking_id"], deduplicated=True)
+
+
+def upsert_dates(warehouse: Warehouse, bookings: DataFrame, dates: str) -> None:
+    """Upsert the departure dates of current bookings into the date dimension."""
+    warehouse.upsert(dates, date_members(bookings), ["date_key"], deduplicated=True)
+
+
+def upsert_flights(warehouse: Warehouse, bookings: DataFrame, flights: str) -> None:
+    """Upsert the flights of current bookings into the flight dimension."""
+    warehouse.upsert(flights, flight_members(bookings), ["flight_key"], deduplicated=True)
 
 
 def validate_gold(warehouse: Warehouse, dates: str, flights: str, facts: str) -> DataFrame:

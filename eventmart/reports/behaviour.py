@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.bookings import state
-from eventmart.functions.dates import MICROS_PER_HOUR, utc_date
+from eventmart.functions.dates import MICROS_PER_HOUR, utc_date, week_start
 from eventmart.functions.measures import money_total, ratio
 from eventmart.operators.quantiles import exact_quantiles
 from eventmart.reports.facts import MONTH, booking_totals
@@ -67,8 +67,7 @@ def rebooking_flows(events: DataFrame) -> DataFrame:
 
 def cancellation_cohorts(events: DataFrame, weeks: int = 12) -> DataFrame:
     """For the bookings opened in each week, the share cancelled within 1 to ``weeks`` weeks."""
-    opened_on = utc_date("event_timestamp")
-    monday = F.date_sub(opened_on, F.weekday(opened_on)).alias("cohort_week")
+    monday = week_start(utc_date("event_timestamp")).alias("cohort_week")
     cancelled_by_week = [
         F.count_if(F.col("cancelled_after") < week * MICROS_PER_WEEK)
         for week in range(1, weeks + 1)

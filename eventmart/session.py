@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These affect speed and display only. Results are the same on a session made elsewhere.
@@ -104,10 +107,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side, wait for all, and raise the first error."""
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
     inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inherit_job_properties(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

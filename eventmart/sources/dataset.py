@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.bookings import schema
 from eventmart.bookings.star import Star
 from eventmart.session import new_run_folder
-from eventmart.sources.warehouse import ParquetWarehouse
+from eventmart.sources.parquet import ParquetWarehouse
 
 DECLARED_SCHEMAS = {
     "landing_lines": schema.LANDING_LINE,
@@ -18,6 +18,9 @@ DECLARED_SCHEMAS = {
     "fact_booking": schema.FACT_BOOKING,
 }
 
+# Silver holds each event once. The gold tables are taken as they stand before any check.
+UNIQUE_KEYS = {"silver_events": ("event_id",)}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -55,4 +58,4 @@ class Dataset:
         Jobs can write to it freely; the dataset itself stays as it is.
         """
         initial = {name: self.table(name) for name in tables}
-        return ParquetWarehouse(self.spark, new_run_folder(self.spark), initial)
+        return ParquetWarehouse(self.spark, new_run_folder(self.spark), initial, UNIQUE_KEYS)

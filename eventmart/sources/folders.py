@@ -19,5 +19,10 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def bytes_in(self, folder: str) -> int:
+        """The total size of the files in a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
     def is_mounted(self) -> bool:
+        """Whether the files are reached through the operating system."""
         return self._files.getUri().getScheme() == "file"

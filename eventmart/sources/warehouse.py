@@ -1,22 +1,19 @@
 """Named tables that jobs read, append to and upsert into.
 
-:class:`CatalogWarehouse` leaves storage to a table format with ``MERGE`` support.
-:class:`ParquetWarehouse` needs nothing but stock Spark and a shared folder.
+:class:`CatalogWarehouse` leaves storage to a table format with ``MERGE`` support. Where there is
+none, :mod:`eventmart.sources.parquet` offers the same on stock Spark and a shared folder.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventmart.operators.latest import latest_per_key
-from eventmart.operators.merge import KeyProfile, merge, require_merge_key
-from eventmart.session import cached
-from eventmart.sources.folders import Folders
+from eventmart.operators.frames import no_rows, union_all
+from eventmart.operators.merge import require_merge_key
 
 
 class Warehouse(ABC):
@@ -34,7 +31,7 @@ class Warehouse(ABC):
         """The table's rows as of now."""
 
     @abstractmethod
-    def read_stream(self, table: str, **options: str) -> DataFrame:
+    def read_stream(self, table: str) -> DataFrame:
         """The rows of an append-only table as a stream."""
 
     @abstractmethod
@@ -48,31 +45,30 @@ class Warehouse(ABC):
         """Start a stream that appends each of its rows to the table exactly once."""
 
     @abstractmethod
-    def _merge(self, table: str, updates: DataFrame, key: Sequence[str], row_count: int) -> None:
-        """Apply ``row_count`` updates with a sound key to an existing table."""
+    def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
+        """Write updates whose key has been checked."""
 
-    def upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> KeyProfile:
+    def upsert(
+        self, table: str, updates: DataFrame, key: Sequence[str], *, deduplicated: bool = False
+    ) -> None:
         """Replace the rows that match on ``key``, add the new keys, and delete nothing.
 
         A missing table is created. A key that is absent, null or repeated among the updates
-        raises ``MergeKeyError`` before anything is written.
+        raises ``MergeKeyError`` before anything is written. Pass ``deduplicated`` for rows that
+        come out of a grouping by the key, to spare them the search for repeats.
         """
-        with cached(updates):
-            profile = require_merge_key(updates, key)
-            if not self.exists(table):
-                self.replace(table, updates)
-            elif profile.row_count:
-                self._merge(table, updates, key, profile.row_count)
-        return profile
+        require_merge_key(updates, key, deduplicated)
+        self._upsert(table, updates, key)
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The table's rows, or none if it does not exist yet."""
-        return self.read(table) if self.exists(table) else _no_rows(self.spark, schema)
+        return self.read(table) if self.exists(table) else no_rows(self.spark, schema)
 
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The number of rows in each table, from a single query."""
-        counts = [self.read(name).agg(F.lit(name), F.count("*")) for name in tables]
-        return dict(reduce(lambda left, right: left.union(right), counts).collect())
+        labelled = union_all(self.read(name).select(F.lit(name).alias("name")) for name in tables)
+        counts = labelled.agg(*(F.count_if(F.col("name") == name) for name in tables)).first()
+        return dict(zip(tables, counts, strict=True))
 
 
 class CatalogWarehouse(Warehouse):
@@ -89,8 +85,8 @@ class CatalogWarehouse(Warehouse):
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
-    def read_stream(self, table: str, **options: str) -> DataFrame:
-        return self.spark.readStream.options(**options).table(table)
+    def read_stream(self, table: str) -> DataFrame:
+        return self.spark.readStream.table(table)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(table, format=self.table_format, mode="overwrite")
@@ -100,171 +96,10 @@ class CatalogWarehouse(Warehouse):
     ) -> StreamingQuery:
         return writer.toTable(table, format=self.table_format)
 
-    def _merge(self, table: str, updates: DataFrame, key: Sequence[str], row_count: int) -> None:
+    def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
+        if not self.exists(table):
+            updates.write.saveAsTable(table, format=self.table_format)
+            return
         same_key = " AND ".join(f"{table}.`{name}` = incoming.`{name}`" for name in key)
         statement = updates.alias("incoming").mergeInto(table, F.expr(same_key))
         statement.whenMatched().updateAll().whenNotMatched().insertAll().merge()
-
-
-class ParquetWarehouse(Warehouse):
-    """Tables as plain Parquet folders under ``root``.
-
-    Each write goes to a new numbered folder of the table and counts once Spark has marked it
-    complete, so a failed write leaves the table as it was and readers are never disturbed::
-
-        silver/snapshot=3    all rows
-        silver/changes=4     the rows of a small upsert, merged in when the table is read
-        bronze/appended      the output of Spark's streaming file sink
-
-    A small upsert thus costs what its own rows cost. When the changes reach ``rewrite_share`` of
-    the snapshot, they are merged into a new one. Nothing is ever deleted; see
-    :meth:`obsolete_folders`.
-
-    ``initial`` gives tables their content until they are first written. That takes over
-    existing data without copying or altering it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        initial: Mapping[str, DataFrame] | None = None,
-        rewrite_share: float = 0.5,
-    ) -> None:
-        super().__init__(spark)
-        self.root = root.rstrip("/")
-        self.initial = dict(initial or {})
-        self.rewrite_share = rewrite_share
-        self._schemas: dict[str, StructType] = {}
-        self._folders = Folders(spark, root)
-
-    def exists(self, table: str) -> bool:
-        return table in self.initial or bool(self._live_folders(table))
-
-    def read(self, table: str) -> DataFrame:
-        live = self._live_folders(table)
-        if not live:
-            if table not in self.initial:
-                raise LookupError(f"There is no table {table} in {self.root}")
-            return self.initial[table]
-        snapshot, *changes = live
-        rows = self._read_folder(snapshot)
-        if self._is_append_only(table):
-            appended = self.spark.read.schema(rows.schema).parquet(self._appended_folder(table))
-            return appended.select(*rows.columns)
-        if not changes:
-            return rows
-        pending = self._read_changes(table, changes)
-        key = _stored_key(pending.schema)
-        return merge(rows, latest_per_key(pending, key, ["changes"]).drop("changes"), key)
-
-    def read_stream(self, table: str, **options: str) -> DataFrame:
-        if not self._is_append_only(table):
-            raise ValueError(f"{table} is no append-only table, so it cannot feed a stream")
-        schema = self.read(table).schema
-        reader = self.spark.readStream.schema(schema).options(**options)
-        return reader.parquet(self._appended_folder(table)).select(*schema.names)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, "snapshot", rows)
-
-    def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType
-    ) -> StreamingQuery:
-        if not self._is_append_only(table):
-            if self.exists(table) and not self.read(table).isEmpty():
-                raise ValueError(f"{table} holds rows that no stream has appended")
-            # An empty snapshot records the columns, so the table is readable before any row.
-            self.replace(table, _no_rows(self.spark, schema))
-        return writer.start(self._appended_folder(table), format="parquet")
-
-    def register_views(self, *tables: str) -> None:
-        """Let ``spark.sql`` see the tables, as they are now, under their names."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table)
-
-    def obsolete_folders(self, table: str) -> list[str]:
-        """The folders older than the table's snapshot, which a retention policy may remove."""
-        folders, live = self._numbered_folders(table), self._live_folders(table)
-        return folders[: folders.index(live[0])] if live else []
-
-    def _merge(self, table: str, updates: DataFrame, key: Sequence[str], row_count: int) -> None:
-        marked = updates.select(
-            *(F.col(c).alias(c, metadata={"merge_key": c in key}) for c in updates.columns)
-        )
-        if self._can_defer(table, marked.schema, row_count):
-            self._write(table, "changes", marked)
-        else:
-            self.replace(table, merge(self.read(table), updates, key))
-
-    def _can_defer(self, table: str, schema: StructType, row_count: int) -> bool:
-        """Whether updates are few enough, and enough like the stored rows, to stand beside them."""
-        live = self._live_folders(table)
-        if not live:
-            return False
-        snapshot, *changes = live
-        stored = self._read_folder(snapshot)
-        if stored.schema.simpleString() != schema.simpleString():
-            return False
-        if changes:
-            pending = self._read_changes(table, changes)
-            if _stored_key(pending.schema) != _stored_key(schema):
-                return False
-            row_count += pending.count()
-        return row_count < self.rewrite_share * stored.count()
-
-    def _write(self, table: str, kind: str, rows: DataFrame) -> None:
-        if self._is_append_only(table):
-            raise ValueError(f"{table} is append-only")
-        number = max(map(_number, self._numbered_folders(table)), default=0) + 1
-        folder = f"{self.root}/{table}/{kind}={number}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schemas[folder] = rows.schema
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(folder)).parquet(folder)
-
-    def _read_changes(self, table: str, folders: Sequence[str]) -> DataFrame:
-        """The rows of several upserts, with the number of their folder in column ``changes``."""
-        reader = self.spark.read.schema(self._schema(folders[-1]))
-        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
-
-    def _schema(self, folder: str) -> StructType:
-        if folder not in self._schemas:
-            self._schemas[folder] = self.spark.read.parquet(folder).schema
-        return self._schemas[folder]
-
-    def _appended_folder(self, table: str) -> str:
-        return f"{self.root}/{table}/appended"
-
-    def _is_append_only(self, table: str) -> bool:
-        return self._folders.exists(self._appended_folder(table))
-
-    def _numbered_folders(self, table: str) -> list[str]:
-        """The folders of all writes, complete or not, oldest first."""
-        home = f"{self.root}/{table}"
-        names = self._folders.names_in(home)
-        return sorted((f"{home}/{name}" for name in names if "=" in name), key=_number)
-
-    def _live_folders(self, table: str) -> list[str]:
-        """The newest complete snapshot, followed by the complete changes since."""
-        live: list[str] = []
-        for folder in reversed(self._numbered_folders(table)):
-            if self._folders.exists(f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if folder.endswith(f"/snapshot={_number(folder)}"):
-                    break
-        return live
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
-def _stored_key(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.metadata.get("merge_key")]
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).where(F.lit(False))

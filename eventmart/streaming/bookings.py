@@ -69,12 +69,17 @@ def start_route_report(
             if report.where(F.col("_batch") == stamp).isEmpty():
                 so_far = report.select(*shares.columns)
                 warehouse.replace(report_table, _totals(so_far.union(shares), stamp))
-            warehouse.upsert(state_table, changed, ["booking_id"])
+            warehouse.upsert(state_table, changed, ["booking_id"], deduplicated=True)
 
     needed = events.select("booking_id", *BUSINESS_ORDER, *REPORT_INPUTS)
     return runner.for_each_batch(needed, apply)
 
 
+def read_route_report(warehouse: Warehouse, report_table: str) -> DataFrame:
+    """The report that :func:`start_route_report` keeps, without its bookkeeping column."""
+    return warehouse.read(report_table).drop("_batch")
+
+
 def _shares(bookings: DataFrame, sign: int) -> DataFrame:
     """What the bookings add to their report rows, or with a negative sign take back."""
     values = F.lit(sign), sign * F.col("passenger_count"), sign * F.col("amount")

@@ -8,7 +8,8 @@ from eventmart.bookings import events
 from eventmart.bookings.events import EVENT_RULES
 from eventmart.operators.merge import newer_than
 from eventmart.operators.rules import RuleSet
-from eventmart.session import run_together
+from eventmart.plans.stages import upsert_events, upsert_quarantine
+from eventmart.session import cached, run_together
 from eventmart.sources.warehouse import Warehouse
 from eventmart.streaming.runner import StreamRunner
 
@@ -60,15 +61,18 @@ def start_silver_upsert(
 
     def upsert_valid(batch: DataFrame) -> None:
         winners = events.clean_events(batch, rules)
-        if warehouse.exists(silver_table):
-            order = events.delivery_order(winners.columns)
-            winners = newer_than(winners, warehouse.read(silver_table), ["event_id"], order)
-        warehouse.upsert(silver_table, winners, ["event_id"])
-
-    def upsert_invalid(batch: DataFrame) -> None:
-        warehouse.upsert(quarantine_table, events.quarantine_rows(batch, rules), ["quarantine_id"])
+        if not warehouse.exists(silver_table):
+            upsert_events(warehouse, winners, silver_table)
+            return
+        stored, order = warehouse.read(silver_table), events.delivery_order(winners.columns)
+        with cached(newer_than(winners, stored, ["event_id"], order)) as newer:
+            upsert_events(warehouse, newer, silver_table)
 
     def apply(batch: DataFrame, _: int) -> None:
-        run_together(warehouse.spark, lambda: upsert_valid(batch), lambda: upsert_invalid(batch))
+        run_together(
+            warehouse.spark,
+            lambda: upsert_valid(batch),
+            lambda: upsert_quarantine(warehouse, batch, quarantine_table, rules),
+        )
 
     return runner.for_each_batch(bronze, apply)

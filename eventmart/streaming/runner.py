@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventmart.session import overridden
+from eventmart.session import cached, overridden
 from eventmart.sources.folders import Folders
 from eventmart.sources.warehouse import Warehouse
 
@@ -63,14 +63,16 @@ class StreamRunner:
     ) -> StreamingQuery:
         """Upsert the groups of a streaming aggregate whenever they change.
 
-        They carry totals, not increments, so a replayed batch does no harm.
+        They carry totals, not increments, so a replayed batch does no harm. A batch is cached so
+        that the state is updated once, however often the upsert reads it.
         """
         partitions = self._partitions(rows.sparkSession)
 
         def apply(changed: DataFrame, _: int) -> None:
             # Spark 4.1 cannot cache a batch that still carries the aggregate's sort order.
             # Coalescing forgets that order without moving a row.
-            warehouse.upsert(table, changed.coalesce(partitions), key)
+            with cached(changed.coalesce(partitions)) as groups:
+                warehouse.upsert(table, groups, key, deduplicated=True)
 
         return self.for_each_batch(rows, apply)
 
