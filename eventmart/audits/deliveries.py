@@ -12,7 +12,7 @@ from eventmart.bookings.events import (
     valid_events,
 )
 from eventmart.bookings.schema import EVENT_FIELDS, FLIGHT
-from eventmart.bookings.state import BUSINESS_ORDER, current_state_by_view
+from eventmart.bookings.state import BUSINESS_ORDER, compared_states
 from eventmart.functions.keys import hash_key
 from eventmart.functions.measures import or_zero, ratio, total
 from eventmart.operators.latest import latest_per_key
@@ -119,13 +119,9 @@ def rule_failures_daily(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> Data
 
 def added_rule_impact(bronze: DataFrame, added: RuleSet, rules: RuleSet = EVENT_RULES) -> DataFrame:
     """The bookings whose state would change, appear or vanish if ``added`` joined the rules."""
-    views = {"before": F.lit(True), "after": added.all_pass()}
-    states = current_state_by_view(valid_events(bronze, rules), views)
-    state = F.struct(*COMPARED_STATE)
-    sides = states.groupBy("booking_id").agg(
-        *(F.max(F.when(F.col("view") == side, state)).alias(side) for side in views)
-    )
-    return sides.where("NOT before <=> after").select(
+    states = compared_states(valid_events(bronze, rules), added.all_pass(), COMPARED_STATE)
+    sides = {"before": F.col("of_all"), "after": F.col("of_seen")}
+    return states.where("NOT of_all <=> of_seen").select(
         "booking_id",
-        *(F.col(side)[name].alias(f"{name}_{side}") for name in COMPARED_STATE for side in views),
+        *(sides[side][name].alias(f"{name}_{side}") for name in COMPARED_STATE for side in sides),
     )

@@ -95,7 +95,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.conv(F.substring("line_hash", start, 15), 16, 10).cast("bigint").cast("decimal(28,0)")
         for start in range(1, 61, 15)
     ]
-    hashed = lines.withColumn("line_hash", F.sha2("line_text", 256))
+    hashed = lines.where(F.isnotnull("source_file")).withColumn("line_hash", F.sha2("line_text", 256))
     files = hashed.groupBy("source_file").agg(
         F.struct(F.count("*").alias("line_count"), *map(F.sum, pieces)).alias("content"),
         F.min("landed_at").alias("landed_at"),

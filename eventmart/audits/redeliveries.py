@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.bookings.events import ARRIVAL_ORDER, EVENT_RULES, invalid_events, valid_events
+from eventmart.bookings.events import (
+    ARRIVAL_ORDER,
+    EVENT_RULES,
+    invalid_events,
+    normalize,
+    valid_events,
+)
 from eventmart.bookings.schema import EVENT_FIELDS
 from eventmart.functions.text import names_where
+from eventmart.operators.checks import repeated_keys
 from eventmart.operators.components import connected_components
-from eventmart.operators.joins import splittable_join
+from eventmart.operators.joins import join_summaries, splittable_join
 from eventmart.operators.rules import RuleSet
 
 PAYLOAD = tuple(name for name in EVENT_FIELDS if name != "event_id")
@@ -19,24 +26,24 @@ def redelivery_conflicts(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> Dat
     ``is_tied`` tells that several versions arrived last together, so that their values, not
     their arrival, picked the winner.
     """
-    valid = valid_events(bronze, rules).withColumn("arrival", F.struct(*ARRIVAL_ORDER))
-    # Most events arrive once. Setting them aside first spares them the field-by-field comparison.
-    repeated = (
-        valid.groupBy("event_id")
-        .agg(F.count("*").alias("delivery_count"), F.max("arrival").alias("last_arrival"))
-        .where("delivery_count > 1")
-    )
+    # Most events arrive once. A look at the ids alone spares them the field-by-field comparison.
+    repeated = repeated_keys(normalize(bronze), ["event_id"])
+    deliveries = join_summaries(valid_events(bronze, rules), repeated, "event_id", "row_count")
     versions = (
-        splittable_join(valid, repeated, ["event_id"])
-        .groupBy(*EVENT_FIELDS, "delivery_count")
-        .agg(F.bool_or(F.col("arrival") == F.col("last_arrival")).alias("arrived_last"))
+        deliveries.groupBy(*EVENT_FIELDS)
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     # Inside a struct, null is a value like any other to min and max.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in PAYLOAD}
-    events = versions.groupBy("event_id", "delivery_count").agg(
+    # The versions that arrived last are several if their highest and lowest numbers differ.
+    number = F.col("number")
+    highest, lowest = (F.max_by(number, F.struct("arrival", way)) for way in (number, -number))
+    events = versions.groupBy("event_id").agg(
+        F.sum("copies").alias("delivery_count"),
         F.count("*").alias("version_count"),
         names_where(differs).alias("differing_fields"),
-        (F.count_if("arrived_last") > 1).alias("is_tied"),
+        (highest != lowest).alias("is_tied"),
     )
     return events.where("version_count > 1")
 
@@ -56,18 +63,19 @@ def quarantine_resolution(
         .agg(F.count("*").alias("invalid_rows"), F.max("_ingested_at").alias("last_invalid_at"))
     )
     # A silver row shows that the event is known, but is never the correction itself.
-    accepted = valid_events(bronze, rules).unionByName(
-        silver.select("event_id"), allowMissingColumns=True
-    )
+    accepted = valid_events(bronze, rules).select("event_id", "_ingested_at")
+    known = accepted.unionByName(silver.select("event_id"), allowMissingColumns=True)
+    evidence = splittable_join(known, rejected, ["event_id"]).withColumn("is_known", F.lit(True))
+
     loaded_at = F.col("_ingested_at")
     corrected_at = F.min(F.when(loaded_at >= F.col("last_invalid_at"), loaded_at))
-    status = F.when(corrected_at.isNull(), "VALID_EARLIER").otherwise("CORRECTED")
-    resolved = (
-        splittable_join(accepted, rejected, ["event_id"])
-        .groupBy("event_id")
-        .agg(corrected_at.alias("corrected_at"), status.alias("status"))
+    status = (
+        F.when(corrected_at.isNotNull(), "CORRECTED")
+        .when(F.count("is_known") > 0, "VALID_EARLIER")
+        .otherwise("MISSING")
     )
-    return rejected.join(resolved, "event_id", "left").fillna({"status": "MISSING"})
+    cases = evidence.unionByName(rejected, allowMissingColumns=True).groupBy(*rejected.columns)
+    return cases.agg(corrected_at.alias("corrected_at"), status.alias("status"))
 
 
 def linked_booking_groups(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFrame:
@@ -76,12 +84,13 @@ def linked_booking_groups(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> Da
     A correction under another booking id affects both bookings, so such a group has to be
     reviewed or reprocessed whole. It is named after its least booking id.
     """
-    mentions = valid_events(bronze, rules).select("event_id", "booking_id")
+    events = valid_events(bronze, rules).where(F.isnotnull("event_id"))
+    mentions = events.select("event_id", "booking_id").distinct()
     shared = (
         mentions.groupBy("event_id")
-        .agg(F.min("booking_id").alias("least"), F.max("booking_id").alias("greatest"))
-        .where("least != greatest")
+        .agg(F.min("booking_id").alias("least"), F.count("*").alias("bookings"))
+        .where("bookings > 1")
     )
     # Linking each booking to the event's least one connects them all without listing all pairs.
-    links = splittable_join(mentions, shared, ["event_id"]).select("booking_id", "least")
+    links = join_summaries(mentions, shared, "event_id", "bookings").select("booking_id", "least")
     return connected_components(links).toDF("booking_id", "group_id", "group_size")

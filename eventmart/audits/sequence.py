@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.bookings.state import BUSINESS_ORDER, event_history, is_cancellation, is_creation
-from eventmart.operators.history import History
+from eventmart.operators.history import EarlierMax, EarlierTotal, History, Next, Previous
 
 LOAD_ORDER = ("_ingested_at", "event_timestamp", "event_id")
 
@@ -16,7 +16,7 @@ def late_events(events: DataFrame) -> DataFrame:
     must therefore stem from an earlier load, and a single running maximum finds it.
     """
     loads = History.of(events, "booking_id", LOAD_ORDER)
-    known = loads.with_earlier_max("newest_known_timestamp", F.col("event_timestamp")).rows()
+    known = loads.with_columns(newest_known_timestamp=EarlierMax(F.col("event_timestamp"))).rows()
     return known.where("newest_known_timestamp > event_timestamp").select(
         "event_id",
         "booking_id",
@@ -29,31 +29,24 @@ def late_events(events: DataFrame) -> DataFrame:
 
 def lifecycle_anomalies(events: DataFrame) -> DataFrame:
     """Per booking and way of breaking the create, update, cancel order: the events that do so."""
-    steps = (
-        event_history(events)
-        .with_previous("follows_cancellation", is_cancellation())
-        .with_earlier_total("earlier_creations", is_creation().cast("int"))
-        .rows()
+    history = event_history(events).with_columns(
+        follows_cancellation=Previous(is_cancellation()),
+        earlier_creations=EarlierTotal(is_creation().cast("int")),
+        precedes_creation=Next(is_creation()),
     )
     was_created = F.col("earlier_creations") > 0
-    marks = {
-        "BEFORE_CREATION": ~was_created & ~is_creation(),
-        "REPEATED_CREATION": was_created & is_creation(),
-        "REACTIVATED": F.col("follows_cancellation") & ~is_cancellation(),
-        "REPEATED_CANCELLATION": F.col("follows_cancellation") & is_cancellation(),
-    }
-    findings = [
-        F.struct(
-            F.lit(anomaly).alias("anomaly"),
-            F.count_if(marked).alias("event_count"),
-            F.min(F.when(marked, F.struct(*BUSINESS_ORDER))).event_id.alias("first_event_id"),
-        )
-        for anomaly, marked in marks.items()
-    ]
-    bookings = steps.groupBy("booking_id").agg(
-        F.bool_or(is_creation()).alias("has_creation"), F.array(*findings).alias("findings")
+    marks = F.array(
+        F.when(~was_created & ~is_creation(), "BEFORE_CREATION"),
+        F.when(was_created & is_creation(), "REPEATED_CREATION"),
+        F.when(F.col("follows_cancellation") & ~is_cancellation(), "REACTIVATED"),
+        F.when(F.col("follows_cancellation") & is_cancellation(), "REPEATED_CANCELLATION"),
     )
-    found = bookings.select("*", F.inline("findings")).where("event_count > 0")
-    never_created = (F.col("anomaly") == "BEFORE_CREATION") & ~F.col("has_creation")
+    marked = history.rows().withColumn("anomaly", F.explode(marks)).where(F.isnotnull("anomaly"))
+    found = marked.groupBy("booking_id", "anomaly").agg(
+        F.count("*").alias("event_count"),
+        F.min(F.struct(*BUSINESS_ORDER)).event_id.alias("first_event_id"),
+        (F.count_if("precedes_creation") > 0).alias("ends_in_creation"),
+    )
+    never_created = (F.col("anomaly") == "BEFORE_CREATION") & ~F.col("ends_in_creation")
     anomaly = F.when(never_created, "NO_CREATION").otherwise(F.col("anomaly")).alias("anomaly")
     return found.select("booking_id", anomaly, "event_count", "first_event_id")

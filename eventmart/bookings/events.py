@@ -78,12 +78,9 @@ def delivery_order(columns: Sequence[str]) -> list[str]:
     return [*ARRIVAL_ORDER, *(c for c in columns if c not in ("event_id", *ARRIVAL_ORDER))]
 
 
-def last_deliveries(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The delivery of each event that arrived last, even if it is dated earlier.
-
-    ``within`` names columns whose values are deduplicated apart from each other.
-    """
-    return latest_per_key(events, ["event_id", *within], delivery_order(events.columns))
+def last_deliveries(events: DataFrame) -> DataFrame:
+    """The delivery of each event that arrived last, even if it is dated earlier."""
+    return latest_per_key(events, ["event_id"], delivery_order(events.columns))
 
 
 def clean_events(records: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.bookings.events import last_deliveries
+from eventmart.bookings.events import delivery_order
 from eventmart.bookings.schema import (
     ACTIVE,
     AIRPORTS,
@@ -16,7 +16,7 @@ from eventmart.bookings.schema import (
     FLIGHT,
 )
 from eventmart.functions.dates import micros_between, utc_date
-from eventmart.operators.history import History
+from eventmart.operators.history import EarlierTotal, History, Next, Previous
 from eventmart.operators.joins import splittable_join
 from eventmart.operators.latest import earliest_per_key, latest_per_key
 
@@ -51,14 +51,13 @@ def with_status(events: DataFrame) -> DataFrame:
     return events.withColumn("booking_status", status)
 
 
-def current_state(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def current_state(events: DataFrame) -> DataFrame:
     """Each booking's latest event by business time, with its status.
 
     An older event never wins, however late it arrived. There is no lifecycle: a booking needs no
-    creation, and an update after a cancellation makes it active again. ``within`` names columns
-    whose values are resolved apart from each other.
+    creation, and an update after a cancellation makes it active again.
     """
-    return with_status(latest_per_key(events, ["booking_id", *within], BUSINESS_ORDER))
+    return with_status(latest_per_key(events, ["booking_id"], BUSINESS_ORDER))
 
 
 def active_bookings(events: DataFrame) -> DataFrame:
@@ -66,18 +65,43 @@ def active_bookings(events: DataFrame) -> DataFrame:
     return current_state(events).where(~is_cancellation())
 
 
-def current_state_by_view(
-    deliveries: DataFrame, views: Mapping[str, Column], counted: Column | None = None
+def compared_states(
+    deliveries: DataFrame, seen: Column, fields: Sequence[str], counted: Column | None = None
 ) -> DataFrame:
-    """Booking states under several what-if views of the same valid deliveries, in one scan.
+    """Each booking's current event from all valid deliveries, and from those meeting ``seen``.
 
-    Each view sees the deliveries that meet its condition, and deduplicates them on its own. Of
-    the events that remain, those meeting ``counted`` decide the state. Column ``view`` names it.
+    The two are structs ``of_all`` and ``of_seen`` with the given ``fields``, null where that view
+    lacks the booking. Each view deduplicates on its own. Of the events that remain, those meeting
+    ``counted`` decide the state.
+
+    Most rows count in both views. They are tagged, not copied, and so shuffled only once.
     """
-    seen_by = F.array(*(F.when(sees, name) for name, sees in views.items()))
-    tagged = deliveries.withColumn("view", F.explode(seen_by)).where(F.isnotnull("view"))
-    events = last_deliveries(tagged, within=["view"])
-    return current_state(events if counted is None else events.where(counted), within=["view"])
+    delivery = F.struct(*delivery_order(deliveries.columns))
+    is_seen = seen.eqNullSafe(True)
+    winners = deliveries.groupBy("event_id").agg(
+        F.max(F.when(is_seen, delivery)).alias("seen"),
+        F.max(F.when(~is_seen, delivery)).alias("unseen"),
+    )
+
+    def tagged(winner: str, view: str) -> Column:
+        return F.struct(F.col(winner).alias("event"), F.lit(view).alias("view"))
+
+    is_displaced = F.isnull("seen") | (F.col("unseen") > F.col("seen"))
+    apart = F.array(tagged("unseen", "all"), tagged("seen", "seen"))
+    in_views = F.when(is_displaced, apart).otherwise(F.array(tagged("seen", "both")))
+    events = (
+        winners.select("event_id", F.inline(in_views))
+        .where(F.isnotnull("event"))
+        .select("event_id", "event.*", "view")
+        .where(F.lit(True) if counted is None else counted)
+    )
+
+    state = F.struct(F.struct(*BUSINESS_ORDER), F.struct(*fields).alias("fields"))
+    latest = {view: F.max(F.when(F.col("view") == view, state)) for view in ("both", "all", "seen")}
+    return events.groupBy("booking_id").agg(
+        F.greatest(latest["both"], latest["all"])["fields"].alias("of_all"),
+        F.greatest(latest["both"], latest["seen"])["fields"].alias("of_seen"),
+    )
 
 
 def openings(events: DataFrame) -> DataFrame:
@@ -90,10 +114,11 @@ def openings_with_cancellation(events: DataFrame) -> DataFrame:
 
     It is null without such a cancellation.
     """
-    opened = openings(events)
+    opened = openings(events.where(F.isnotnull("booking_id")))
     starts = opened.select("booking_id", F.col("event_timestamp").alias("opened_at"))
+    cancellations = events.where(is_cancellation()).select("booking_id", "event_timestamp")
     delays = (
-        splittable_join(events.where(is_cancellation()), starts, ["booking_id"])
+        splittable_join(cancellations, starts, ["booking_id"])
         .where("event_timestamp >= opened_at")
         .groupBy("booking_id")
         .agg(F.min(micros_between("opened_at", "event_timestamp")).alias("cancelled_after"))
@@ -122,9 +147,7 @@ def state_as_of(events: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
     next_period = F.coalesce(F.lead("_period").over(periods), F.size(days))
     held_on = F.slice(days, F.col("_period") + 1, F.col("_next_period") - F.col("_period"))
     states = with_status(winners).withColumn("_next_period", next_period)
-    return states.select(
-        F.explode(held_on).alias("as_of_date"), *events.columns, "booking_status"
-    )
+    return states.select(F.explode(held_on).alias("as_of_date"), *events.columns, "booking_status")
 
 
 def versions(events: DataFrame) -> DataFrame:
@@ -135,14 +158,13 @@ def versions(events: DataFrame) -> DataFrame:
     state = F.struct(*VERSIONED)
     starts = (
         event_history(with_status(events))
-        .with_previous("state_before", state)
+        .with_columns(state_before=Previous(state))
         .where(~state.eqNullSafe(F.col("state_before")))
-        .with_earlier_total("earlier_versions", F.lit(1))
-        .with_next("valid_to", F.col("event_timestamp"))
+        .with_columns(earlier=EarlierTotal(F.lit(1)), valid_to=Next(F.col("event_timestamp")))
     )
     return starts.rows().select(
         "booking_id",
-        (F.col("earlier_versions") + 1).alias("version"),
+        (F.col("earlier") + 1).alias("version"),
         "event_id",
         *VERSIONED,
         F.col("event_timestamp").alias("valid_from"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventmart.bookings.state import openings_with_cancellation
 from eventmart.functions.dates import MICROS_PER_HOUR
 from eventmart.models.features import fare, log_lead, on_grid
-from eventmart.session import cached
+from eventmart.session import cut_lineage
 
 CHANNEL_BUCKETS = 1_024
 HASHED_FEATURES = 4_096
@@ -40,8 +40,7 @@ def fit(training: DataFrame) -> PipelineModel:
         numFeatures=HASHED_FEATURES,
     )
     regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=50, tol=1e-5)
-    with cached(cells.union(prior)) as weighted:
-        return Pipeline(stages=[hasher, regression]).fit(weighted)
+    return Pipeline(stages=[hasher, regression]).fit(cut_lineage(cells.union(prior)))
 
 
 def score(model: PipelineModel, opened: DataFrame) -> DataFrame:

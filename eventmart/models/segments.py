@@ -1,5 +1,7 @@
 """Segments of bookings with similar lead time, party size and fare."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings.state import lead_days, openings
 from eventmart.models.features import fare, on_grid
-from eventmart.session import cached
+from eventmart.session import cut_lineage, run_together
 
 # The width of a training cell, in standard deviations.
 GRID_STEP = 0.05
@@ -21,22 +23,21 @@ def booking_segments(events: DataFrame, segments: int = 5) -> DataFrame:
 
     Bookings are clustered by k-means on the standardized logarithms of the three values.
     """
-    bookings = openings(events).select(
-        "booking_id",
-        F.greatest(lead_days(), F.lit(0)).alias("lead_days"),
-        "passenger_count",
-        fare().alias("fare"),
-    )
-    with cached(bookings.drop("booking_id")) as values:
-        point = _standardized(values, F.log1p("lead_days"), F.log("passenger_count"), F.log1p("fare"))
-        centres = _fit_centres(values, point, segments)
-    distances = F.array(
-        *(sum((x - at) * (x - at) for x, at in zip(point, centre, strict=True)) for centre in centres)
+    lead = F.greatest(lead_days(), F.lit(0)).alias("lead_days")
+    bookings = cut_lineage(
+        openings(events).select("booking_id", lead, "passenger_count", fare().alias("fare"))
     )
+    point = _standardized(bookings, F.log1p("lead_days"), F.log("passenger_count"), F.log1p("fare"))
+    centres = _fit_centres(bookings, point, segments)
+    distances = F.array(*(_squared_distance(point, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) if centres else F.lit(None)
     return bookings.withColumn("segment", nearest.cast("int"))
 
 
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((x - at) * (x - at) for x, at in zip(point, centre, strict=True))
+
+
 def _standardized(rows: DataFrame, *coordinates: Column) -> list[Column]:
     """The coordinates scaled to mean 0 and variance 1 over ``rows``. A constant one becomes 0."""
     moments = rows.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in coordinates)).first()
@@ -47,11 +48,13 @@ def _standardized(rows: DataFrame, *coordinates: Column) -> list[Column]:
 
 
 def _fit_centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
+    """The centres in rising order. Fewer occupied cells than segments are their own centres."""
     cell = F.array(*(on_grid(x, GRID_STEP) for x in point)).alias("cell")
-    weighted = rows.groupBy(cell).count().withColumn("features", array_to_vector(F.col("cell")))
-    with cached(weighted) as cells:
-        if cells.count() <= segments:
-            return sorted(row.cell for row in cells.collect())
-        learners = (KMeans(k=segments, weightCol="count", maxIter=60, tol=1e-3, seed=s) for s in range(STARTS))
-        best = min((each.fit(cells) for each in learners), key=lambda fit: fit.summary.trainingCost)
+    cells = cut_lineage(rows.groupBy(cell).count().sortWithinPartitions("cell"))
+    if len(first_cells := cells.take(segments + 1)) <= segments:
+        return sorted(row.cell for row in first_cells)
+    weighted = cells.withColumn("features", array_to_vector(F.col("cell")))
+    learner = KMeans(k=segments, weightCol="count", maxIter=60, tol=1e-3)
+    starts = (partial(learner.fit, weighted, {learner.seed: seed}) for seed in range(STARTS))
+    best = min(run_together(rows.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import splittable_join
+from eventmart.operators.joins import join_summaries, splittable_join
 from eventmart.session import cut_lineage
 
 BLOCK_BYTES = 32 * 2**20
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     groups = members.groupBy("name").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return splittable_join(members, groups, ["name"]).select("node", "component", "size")
+    return join_summaries(members, groups, "name", "size").select("node", "component", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

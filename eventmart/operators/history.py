@@ -10,14 +10,15 @@ A sample chooses where to cut. It decides how the work is spread, never what the
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import or_zero
-from eventmart.session import pin
 
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 8
@@ -27,6 +28,66 @@ SAMPLES_PER_SLICE = 20
 # points and every hand-over table.
 MAX_SLICES = 100_000
 
+# The slice of a key that is not cut. Those of a long key are numbered from 0.
+UNCUT = -1
+
+
+@dataclass(frozen=True)
+class Look(ABC):
+    """What a row wants to know about ``value`` on the other rows of its key."""
+
+    value: Column
+
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """Aggregate: all that other slices need to know about a slice."""
+
+    @abstractmethod
+    def over(self, window: WindowSpec, beyond: Column) -> Column:
+        """The answer for a row of ``window``, given that for the rows ``beyond`` the window."""
+
+
+class Previous(Look):
+    """The value on the key's previous row, null on its first."""
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, position)
+
+    def over(self, window: WindowSpec, beyond: Column) -> Column:
+        has_neighbour = F.lag(F.lit(True)).over(window)
+        return F.when(has_neighbour, F.lag(self.value).over(window)).otherwise(beyond)
+
+
+class Next(Look):
+    """The value on the key's next row, null on its last."""
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
+
+    def over(self, window: WindowSpec, beyond: Column) -> Column:
+        has_neighbour = F.lead(F.lit(True)).over(window)
+        return F.when(has_neighbour, F.lead(self.value).over(window)).otherwise(beyond)
+
+
+class EarlierTotal(Look):
+    """The sum over the key's earlier rows, 0 without any."""
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def over(self, window: WindowSpec, beyond: Column) -> Column:
+        return or_zero(F.sum(self.value).over(_earlier(window))) + or_zero(beyond)
+
+
+class EarlierMax(Look):
+    """The greatest value among the key's earlier rows, null without any."""
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def over(self, window: WindowSpec, beyond: Column) -> Column:
+        return F.greatest(F.max(self.value).over(_earlier(window)), beyond)
+
 
 @dataclass(frozen=True)
 class History:
@@ -45,78 +106,52 @@ class History:
 
         By default a slice is a fraction of an average shuffle partition.
         """
-        row_count = rows.count()
+        spark, row_count = rows.sparkSession, rows.count()
         if slice_rows is None:
-            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
             slice_rows = max(MIN_SLICE_ROWS, row_count // (partitions * SLICES_PER_PARTITION))
         slice_rows = max(slice_rows, row_count // MAX_SLICES)
         if row_count > slice_rows:
-            cuts = pin(_cut_points(rows, key, order, slice_rows))
-            if not cuts.isEmpty():
-                return cls(_assign_slices(rows, key, order, cuts), key, order, True)
-        return cls(rows.withColumn("_slice", F.lit(0)), key, order, False)
+            # Every use must see the same cuts, so they are drawn once and embedded in the plan.
+            drawn = _cut_points(rows, key, order, slice_rows)
+            if cuts := drawn.toArrow():
+                most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+                known = F.broadcast(spark.createDataFrame(cuts, drawn.schema))
+                return cls(_sliced(rows.join(known, key, "left"), order, most_cuts), key, order, True)
+        return cls(rows.withColumn("_slice", F.lit(UNCUT)), key, order, False)
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added to them."""
-        return self.sliced.drop("_slice", "_is_long")
+        return self.sliced.drop("_slice")
 
     def where(self, condition: Column) -> History:
         """Keep some rows. Later steps see only these as each other's neighbours."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def with_previous(self, name: str, value: Column) -> History:
-        """Add ``value`` as it is on the key's previous row, null on its first."""
-        rows = self._hand_over(F.max_by(value, F.struct(*self.order)), F.lag("_own"))
-        return self._with_neighbour(rows, name, F.lag(F.struct(value.alias("value"))))
-
-    def with_next(self, name: str, value: Column) -> History:
-        """Add ``value`` as it is on the key's next row, null on its last."""
-        rows = self._hand_over(F.min_by(value, F.struct(*self.order)), F.lead("_own"))
-        return self._with_neighbour(rows, name, F.lead(F.struct(value.alias("value"))))
-
-    def with_earlier_total(self, name: str, value: Column) -> History:
-        """Add the sum of ``value`` over the key's earlier rows, 0 without any."""
-        rows = self._hand_over(F.sum(value), F.sum("_own"), over_earlier=True)
-        in_slice = F.sum(value).over(_earlier(self._slice_window()))
-        return self._add(rows, name, or_zero(in_slice) + or_zero("_handed"))
-
-    def with_earlier_max(self, name: str, value: Column) -> History:
-        """Add the greatest ``value`` among the key's earlier rows, null without any."""
-        rows = self._hand_over(F.max(value), F.max("_own"), over_earlier=True)
-        in_slice = F.max(value).over(_earlier(self._slice_window()))
-        return self._add(rows, name, F.greatest(in_slice, "_handed"))
-
-    def _slice_window(self) -> WindowSpec:
-        return Window.partitionBy(self.key, "_slice").orderBy(*self.order)
-
-    def _hand_over(self, summary: Column, across: Column, over_earlier: bool = False) -> DataFrame:
-        """The rows with ``_handed``: what the other slices of the key pass to theirs.
-
-        ``summary`` reduces a slice to one value, ``_own``. ``across`` is a window function that
-        combines those values along the key's slices.
-        """
-        if not self.has_long_keys:
-            return self.sliced.withColumn("_handed", F.lit(None))
-        slices = Window.partitionBy(self.key).orderBy("_slice")
-        handed = across.over(_earlier(slices) if over_earlier else slices)
-        per_slice = (
-            self.sliced.where("_is_long")
+    def with_columns(self, **looks: Look) -> History:
+        """Add one column per look. Those of one call share a single hand-over."""
+        rows, beyond = self.sliced, dict.fromkeys(looks, F.lit(None))
+        if self.has_long_keys:
+            rows = rows.join(F.broadcast(self._hand_over(looks)), [self.key, "_slice"], "left")
+            beyond = {name: F.col("_handed")[name] for name in looks}
+        in_slice = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
+        added = (look.over(in_slice, beyond[name]).alias(name) for name, look in looks.items())
+        return replace(self, sliced=rows.select(*self.sliced.columns, *added))
+
+    def _hand_over(self, looks: dict[str, Look]) -> DataFrame:
+        """Per slice of a long key, the same looks taken over the summaries of its other slices."""
+        position = F.struct(*self.order)
+        summaries = (
+            self.sliced.where(F.col("_slice") != UNCUT)
             .groupBy("_slice", self.key)
-            .agg(summary.alias("_own"))
-            .select(self.key, "_slice", handed.alias("_handed"))
+            .agg(*(look.summary(position).alias(name) for name, look in looks.items()))
         )
-        joined = self.sliced.join(F.broadcast(per_slice), [self.key, "_slice"], "left")
-        return joined.select(*self.sliced.columns, "_handed")
-
-    def _with_neighbour(self, rows: DataFrame, name: str, boxed: Column) -> History:
-        """The struct around the value tells a null on the neighbour from a missing neighbour."""
-        neighbour = F.col("_neighbour")
-        value = F.when(neighbour.isNull(), F.col("_handed")).otherwise(neighbour["value"])
-        rows = rows.withColumn("_neighbour", boxed.over(self._slice_window()))
-        return self._add(rows, name, value)
-
-    def _add(self, rows: DataFrame, name: str, value: Column) -> History:
-        return replace(self, sliced=rows.withColumn(name, value).drop("_handed", "_neighbour"))
+        slices = Window.partitionBy(self.key).orderBy("_slice")
+        handed = (
+            replace(look, value=F.col(name)).over(slices, F.lit(None)).alias(name)
+            for name, look in looks.items()
+        )
+        return summaries.select(self.key, "_slice", F.struct(*handed).alias("_handed"))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -136,14 +171,13 @@ def _cut_points(rows: DataFrame, key: str, order: Sequence[str], slice_rows: int
     )
 
 
-def _assign_slices(rows: DataFrame, key: str, order: Sequence[str], cuts: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of cuts below the row, by an unrolled binary search."""
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    sliced = rows.join(F.broadcast(cuts), key, "left").withColumn("_slice", F.lit(0))
+def _sliced(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Swap ``_cuts`` for ``_slice``, the number of cuts below the row, by a binary search."""
+    rows = rows.withColumn("_slice", F.when(F.isnull("_cuts"), UNCUT).otherwise(0))
     for power in reversed(range(most_cuts.bit_length())):
         candidate = F.col("_slice") + 2**power
         lies_beyond = F.get("_cuts", candidate - 1) < F.struct(*order)
-        sliced = sliced.withColumn(
-            "_slice", F.when(lies_beyond, candidate).otherwise(F.col("_slice"))
-        )
-    return sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_long"))
+        rows = rows.withColumn("_slice", F.when(lies_beyond, candidate).otherwise(F.col("_slice")))
+    # Pushed into the search, a filter on the slice would triple in size with every step.
+    # A generator of one row stops it.
+    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The number of summaries that are broadcast. Any other key has at most this fraction of the rows.
+HEAVY_KEYS = 10_000
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
@@ -18,7 +21,7 @@ def splittable_join(
 
     The left columns keep their order, followed by the other right columns.
     """
-    spread = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in key))
+    spread = _key_hash(left, key)
     joined = left.withColumn("_spread", spread).join(
         right.withColumn("_spread", spread), ["_spread", *key], how
     )
@@ -26,11 +29,40 @@ def splittable_join(
     return joined.select(*left.columns, *added)
 
 
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, key: str, size: str, heavy_keys: int = HEAVY_KEYS
+) -> DataFrame:
+    """Inner-join rows to the one summary of their group, whose column ``size`` counts its rows.
+
+    The sizes reveal the hot keys beforehand. The summaries of the ``heavy_keys`` largest groups
+    are broadcast, and their rows stay spread as they came in. All other groups meet their summary
+    in a shuffle, so the result is exact.
+    """
+    values = F.struct(*(name for name in summaries.columns if name != key))
+    boxed = summaries.where(F.isnotnull(key)).select(key, values.alias("_light"))
+    heaviest = boxed.orderBy(F.desc(f"_light.{size}"), key).limit(heavy_keys).toDF(key, "_heavy")
+
+    own_hash = _key_hash(rows, [key])
+    spread = F.when(F.isnull("_heavy"), own_hash).otherwise(F.spark_partition_id())
+    joined = (
+        rows.join(F.broadcast(heaviest), key, "left")
+        .withColumn("_spread", spread)
+        .join(boxed.withColumn("_spread", own_hash), ["_spread", key], "left")
+        .withColumn("_summary", F.coalesce("_heavy", "_light"))
+    )
+    return joined.where(F.isnotnull("_summary")).select(*rows.columns, "_summary.*")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``."""
+    """The ``rows`` whose key occurs in ``wanted``, which should have no hot key itself."""
     return splittable_join(rows, wanted.select(*key), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``unwanted``."""
     return splittable_join(rows, unwanted.select(*key).distinct(), key, "left_anti")
+
+
+def _key_hash(like: DataFrame, key: Sequence[str]) -> Column:
+    """Equal keys hash alike only if they have one type, so both sides use that of ``like``."""
+    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in key))

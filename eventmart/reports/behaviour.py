@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.bookings import state
 from eventmart.functions.dates import MICROS_PER_HOUR, utc_date, week_start
 from eventmart.functions.measures import money_total, ratio
+from eventmart.operators.history import Next, Previous
 from eventmart.operators.quantiles import exact_quantiles
 from eventmart.reports.facts import MONTH, booking_totals
 from eventmart.reports.routes import with_route_and_month
@@ -23,7 +24,7 @@ def booking_curve(events: DataFrame, days_before: Sequence[int] = CURVE_DAYS) ->
     ahead of its own departure date. A booking that moved may so count for several departures.
     """
     event_date = utc_date("event_timestamp")
-    spans = state.event_history(events).with_next("replaced_on", event_date).rows()
+    spans = state.event_history(events).with_columns(replaced_on=Next(event_date)).rows()
     day = F.date_sub("departure_date", "days_before")
     still_held = F.isnull("replaced_on") | (day < F.col("replaced_on"))
     on_the_books = (
@@ -52,7 +53,7 @@ def rebooking_flows(events: DataFrame) -> DataFrame:
     """Moves of active bookings to another flight or date, by the routes before and after."""
     trip = F.struct(state.route().alias("route"), "flight_number", "departure_date")
     booked = F.when(~state.is_cancellation(), F.struct(trip.alias("trip"), "amount"))
-    steps = state.event_history(events).with_previous("before", booked).rows()
+    steps = state.event_history(events).with_columns(before=Previous(booked)).rows()
     before, after = F.col("before"), F.col("after")
     moves = steps.withColumn("after", booked).where(before.trip != after.trip)
     return moves.groupBy(

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings import state
 from eventmart.bookings.events import valid_events
+from eventmart.bookings.schema import AIRPORTS
 from eventmart.bookings.star import Star, is_active
 from eventmart.functions.dates import utc_date
 from eventmart.functions.measures import AMOUNT, REVENUE, money_total, or_zero, ratio, total
+from eventmart.operators.history import Previous
 from eventmart.operators.joins import splittable_join
 from eventmart.operators.quantiles import exact_quantiles
 from eventmart.reports.facts import MONTH, booking_totals, dated_facts
@@ -55,7 +57,7 @@ def daily_revenue_movement(events: DataFrame) -> DataFrame:
     being worth 0. First events count as new, later cancellations as cancelled, others as changed.
     """
     value = F.when(state.is_cancellation(), 0).otherwise(F.col("amount"))
-    steps = state.event_history(events).with_previous("value_before", value).rows()
+    steps = state.event_history(events).with_columns(value_before=Previous(value)).rows()
     movement = value - or_zero("value_before")
     is_first = F.isnull("value_before")
 
@@ -81,18 +83,22 @@ def revenue_restatement(
 
     The difference comes from events and corrections that were loaded after the report was made.
     """
-    views = {"reported": F.col("_ingested_at") < reported_at, "restated": F.lit(True)}
-    in_period = F.col("event_timestamp") < period_end
-    bookings = state.current_state_by_view(valid_events(bronze), views, counted=in_period)
-    counted = with_route_and_month(bookings.where(is_active()))
-    in_view = {name: F.col("view") == name for name in views}
-    totals = counted.groupBy(*MONTH, "route").agg(
-        *(F.count_if(rows).alias(f"{name}_bookings") for name, rows in in_view.items()),
-        *(
-            money_total(F.when(rows, F.col("amount"))).alias(f"{name}_revenue")
-            for name, rows in in_view.items()
-        ),
+    states = state.compared_states(
+        valid_events(bronze),
+        seen=F.col("_ingested_at") < reported_at,
+        fields=("event_type", *AIRPORTS, "departure_date", "amount"),
+        counted=F.col("event_timestamp") < period_end,
     )
+    views = ("reported", "restated")
+    bookings = states.select(F.posexplode(F.array("of_seen", "of_all")).alias("view", "state"))
+    active = bookings.select("view", "state.*").where(~state.is_cancellation())
+    in_view = {name: F.col("view") == position for position, name in enumerate(views)}
+    counts = [F.count_if(rows).alias(f"{name}_bookings") for name, rows in in_view.items()]
+    revenues = [
+        money_total(F.when(rows, F.col("amount"))).alias(f"{name}_revenue")
+        for name, rows in in_view.items()
+    ]
+    totals = with_route_and_month(active).groupBy(*MONTH, "route").agg(*counts, *revenues)
     change = F.col("restated_revenue") - F.col("reported_revenue")
     return totals.withColumn("revenue_change", change.cast(REVENUE))
 
