@@ -52,7 +52,7 @@ def duplicate_keys(star: Star) -> DataFrame:
         )
 
     checks = enumerate(star_checks(), start=1)
-    return union_all(offenders(number, check) for number, check in checks if isinstance(check, Unique))
+    return union_all(offenders(n, check) for n, check in checks if isinstance(check, Unique))
 
 
 def orphan_fact_keys(star: Star) -> DataFrame:
@@ -61,8 +61,9 @@ def orphan_fact_keys(star: Star) -> DataFrame:
         F.count("*").alias("fact_rows"),
         money_total(F.when(is_active(), F.col("amount"))).alias("active_revenue"),
     )
+    facts = star.fact_booking
     return union_all(
-        _labelled(orphan_keys(star.fact_booking, [key], getattr(star, name), [key], *measures), name)
+        _labelled(orphan_keys(facts, [key], getattr(star, name), [key], *measures), name)
         for name, key in DIMENSION_KEYS.items()
     )
 
@@ -80,7 +81,7 @@ def wrong_attributes(star: Star) -> DataFrame:
     """The stored dimension values that contradict the date or flight they are derived from.
 
     A wrong weekday or route passes every table check, yet files its ``fact_rows`` under the wrong
-    heading in reports. Rows without a date, or without both airports, cannot be judged.
+    heading in reports. Rows without a date, or without both airports, are skipped.
     """
     of_date = {"date_key": date_key("departure_date"), **calendar_parts("departure_date")}
     of_flight = {"flight_key": hash_key(*FLIGHT), "route": route()}
@@ -95,7 +96,8 @@ def wrong_attributes(star: Star) -> DataFrame:
             )
             for column, expected in derived.items()
         )
-        compared = getattr(star, name).dropna(subset=needed).select(key, F.inline(F.array(*comparisons)))
+        members = getattr(star, name).dropna(subset=needed)
+        compared = members.select(key, F.inline(F.array(*comparisons)))
         wrong = (
             compared.where("NOT stored_value <=> expected_value")
             .groupBy(*compared.columns)

@@ -23,7 +23,7 @@ JSON_TYPES = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean"
 def parse_audit(lines: DataFrame) -> DataFrame:
     """Per file, the lines that are blank, no JSON object, partly unreadable, or readable.
 
-    Lines are judged by the parser and the options that load them. Only a line that the event
+    Lines are classified by the parser and the options that load them. Only a line that the event
     schema rejects is parsed a second time, as plain text fields, to see if it is an object at all.
     """
     as_text = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
@@ -95,7 +95,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.conv(F.substring("line_hash", start, 15), 16, 10).cast("bigint").cast("decimal(28,0)")
         for start in range(1, 61, 15)
     ]
-    hashed = lines.where(F.isnotnull("source_file")).withColumn("line_hash", F.sha2("line_text", 256))
+    # With the null filter that Spark infers for one side stated for both, they share one scan.
+    named = lines.where(F.isnotnull("source_file"))
+    hashed = named.withColumn("line_hash", F.sha2("line_text", 256))
     files = hashed.groupBy("source_file").agg(
         F.struct(F.count("*").alias("line_count"), *map(F.sum, pieces)).alias("content"),
         F.min("landed_at").alias("landed_at"),

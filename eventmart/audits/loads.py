@@ -56,7 +56,8 @@ def arrival_completeness(
     It tells how long to wait before closing a period. An event counts once, with the business
     time and the load of its first valid delivery.
     """
-    first = earliest_per_key(valid_events(bronze, rules), ["event_id"], ["_ingested_at", "event_timestamp"])
+    deliveries = valid_events(bronze, rules)
+    first = earliest_per_key(deliveries, ["event_id"], ["_ingested_at", "event_timestamp"])
     happened_on = utc_date("event_timestamp")
     delays = first.groupBy(
         week_start(happened_on).alias("event_week"),

@@ -84,13 +84,10 @@ def linked_booking_groups(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> Da
     A correction under another booking id affects both bookings, so such a group has to be
     reviewed or reprocessed whole. It is named after its least booking id.
     """
-    events = valid_events(bronze, rules).where(F.isnotnull("event_id"))
-    mentions = events.select("event_id", "booking_id").distinct()
-    shared = (
-        mentions.groupBy("event_id")
-        .agg(F.min("booking_id").alias("least"), F.count("*").alias("bookings"))
-        .where("bookings > 1")
-    )
+    mentions = valid_events(bronze, rules).select("event_id", "booking_id")
+    least, greatest = F.min("booking_id").alias("least"), F.max("booking_id").alias("greatest")
+    events = mentions.groupBy("event_id").agg(least, greatest, F.count("*").alias("deliveries"))
+    shared = events.where("least != greatest").drop("greatest")
     # Linking each booking to the event's least one connects them all without listing all pairs.
-    links = join_summaries(mentions, shared, "event_id", "bookings").select("booking_id", "least")
+    links = join_summaries(mentions, shared, "event_id", "deliveries").select("booking_id", "least")
     return connected_components(links).toDF("booking_id", "group_id", "group_size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings.schema import BOOKING_CANCELLED, EVENT_FIELDS, EVENT_TYPES, TEXT_FIELDS
 from eventmart.functions.dates import utc_clock
-from eventmart.functions.keys import fingerprint
+from eventmart.functions.keys import fingerprint, never_null
 from eventmart.functions.text import trim_lower, trim_upper
 from eventmart.operators.latest import latest_per_key
 from eventmart.operators.rules import RuleSet
@@ -88,7 +88,10 @@ def clean_events(records: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFrame:
 
     Validation comes first, so an invalid redelivery never displaces a valid copy.
     """
-    return last_deliveries(valid_events(records, rules))
+    valid = valid_events(records, rules)
+    if "event_id_required" in rules.names:
+        valid = valid.withColumn("event_id", never_null(F.col("event_id"), ""))
+    return last_deliveries(valid)
 
 
 def quarantine_id() -> Column:

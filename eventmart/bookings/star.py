@@ -29,6 +29,7 @@ class Star(NamedTuple):
 
 
 def is_active() -> Column:
+    """Whether a booking's status is exactly ACTIVE."""
     return F.col("booking_status") == ACTIVE
 
 

@@ -1,6 +1,6 @@
 """From clean events to the state of a booking: now, at its opening, at a cut-off, over time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,10 +28,12 @@ VERSIONED = ("booking_status", *FLIGHT, "departure_date", "passenger_count", "am
 
 
 def is_creation() -> Column:
+    """Whether an event creates its booking."""
     return F.col("event_type") == BOOKING_CREATED
 
 
 def is_cancellation() -> Column:
+    """Whether an event cancels its booking."""
     return F.col("event_type") == BOOKING_CANCELLED
 
 

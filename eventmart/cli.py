@@ -25,6 +25,7 @@ from eventmart.plans.tables import TABLES, TableNames
 from eventmart.reports import queries as report_queries
 from eventmart.reports.routes import route_performance
 from eventmart.session import create_session
+from eventmart.sources.dataset import stream_events
 from eventmart.sources.parquet import ParquetWarehouse
 from eventmart.sources.warehouse import CatalogWarehouse, Warehouse
 from eventmart.streaming import activity, bookings, cleaning
@@ -106,10 +107,13 @@ class Commands:
         _print_counts(maintenance.build_history(self._warehouse, *names))
 
     def stream(self) -> None:
-        """Keep tables current from an append-only table of events."""
+        """Keep tables current from a stream of events."""
         start, tables = STREAMS[self.options.job]
         runner = StreamRunner(self.options.checkpoint, self.options.interval)
-        events = self._warehouse.read_stream(self.options.source)
+        if self.options.source:
+            events = self._warehouse.read_stream(self.options.source)
+        else:
+            events = stream_events(self.spark, self.options.inbox)
         started = start(events, self._warehouse, *(self.options.into or tables), runner=runner)
         drain(*(started if isinstance(started, tuple) else [started]))
 
@@ -191,7 +195,9 @@ def build_parser() -> ArgumentParser:
     add(Commands.build_history, tables)
     stream = add(Commands.stream, tables)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--source", required=True, metavar="TABLE", help="the table to follow")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", metavar="TABLE", help="follow this append-only table")
+    source.add_argument("--inbox", metavar="FOLDER", help="follow this folder of Parquet files")
     stream.add_argument("--into", nargs="+", metavar="TABLE", help="the tables to write")
     stream.add_argument("--checkpoint", required=True, help="a folder for this job alone")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')

@@ -26,6 +26,13 @@ def hash_key(*parts: Column | str) -> Column:
     return _sha256(F.concat_ws(SEPARATOR, *parts))
 
 
+def never_null(key: Column, filler: str | int) -> Column:
+    """Declare what Spark cannot infer: that a key has no nulls, so the filler is never used.
+
+    The guard of an upsert is then decided from the schema instead of by a scan.
+    """
+    return F.coalesce(key, F.lit(filler))
+
+
 def _sha256(text: Column) -> Column:
-    """The fallback never applies. It tells Spark that a search for null keys needs no scan."""
-    return F.coalesce(F.sha2(text, 256), F.lit(""))
+    return never_null(F.sha2(text, 256), "")

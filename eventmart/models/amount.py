@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings.state import openings, route
 from eventmart.functions.measures import or_zero
-from eventmart.models.features import fare, log_lead, on_grid
+from eventmart.models.features import fare, log_lead, on_grid, with_training_flag
 from eventmart.session import cached, pin
 
 # Levels are hashed into this many buckets, which bounds the size of a broadcast factor table.
@@ -65,7 +65,7 @@ def fit(training: DataFrame) -> AmountModel:
 
 def expected_amounts(events: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the bookings opened before ``train_before``, and price every booking."""
-    bookings = openings(events).withColumn("is_training", F.col("event_timestamp") < train_before)
+    bookings = with_training_flag(openings(events), train_before)
     priced = fit(bookings.where("is_training")).predict(bookings)
     return priced.select("booking_id", "is_training", "amount", "expected_amount")
 

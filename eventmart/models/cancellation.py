@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings.state import openings_with_cancellation
 from eventmart.functions.dates import MICROS_PER_HOUR
-from eventmart.models.features import fare, log_lead, on_grid
+from eventmart.models.features import fare, log_lead, on_grid, with_training_flag
 from eventmart.session import cut_lineage
 
 CHANNEL_BUCKETS = 1_024
@@ -51,8 +51,7 @@ def score(model: PipelineModel, opened: DataFrame) -> DataFrame:
 
 def cancellation_risk(events: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the bookings opened before ``train_before``, and score every booking."""
-    is_training = F.col("event_timestamp") < train_before
-    bookings = labelled_openings(events).withColumn("is_training", is_training)
+    bookings = with_training_flag(labelled_openings(events), train_before)
     scored = score(fit(bookings.where("is_training")), bookings)
     return scored.select("booking_id", "is_training", "is_cancelled", "cancel_probability")
 

@@ -1,15 +1,25 @@
 """What the models know about a booking when it is opened."""
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.bookings.schema import LINEAGE
 from eventmart.bookings.state import lead_days
 from eventmart.functions.measures import ratio
+from eventmart.session import cut_lineage
 
 # Departures further ahead than this are placeholders or the work of a wrong clock.
 MAX_LEAD_DAYS = 365
 
 
+def with_training_flag(opened: DataFrame, train_before: datetime) -> DataFrame:
+    """Mark earlier openings as ``is_training``, and store all once for fitting and scoring."""
+    needed = opened.drop("event_id", "event_type", "currency", *LINEAGE.names)
+    return cut_lineage(needed.withColumn("is_training", F.col("event_timestamp") < train_before))
+
+
 def fare() -> Column:
     """The amount per passenger."""
     return ratio(F.col("amount"), F.col("passenger_count"))

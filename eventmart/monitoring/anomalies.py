@@ -57,8 +57,8 @@ def delivery_metrics(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFra
         level("typical_lag_hours", lag),
         level("typical_fare", fare),
     )
-    judged = normalize(bronze).withColumn("is_valid", rules.all_pass())
-    deliveries = judged.groupBy(*DELIVERY).agg(rows.alias("row_count"), metrics.alias("metrics"))
+    tested = normalize(bronze).withColumn("is_valid", rules.all_pass())
+    deliveries = tested.groupBy(*DELIVERY).agg(rows.alias("row_count"), metrics.alias("metrics"))
     return deliveries.select(*DELIVERY, "row_count", F.inline("metrics"))
 
 

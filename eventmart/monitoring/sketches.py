@@ -27,7 +27,7 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: exact counts of rows, nulls and blank texts, and its estimated distinct values."""
+    """Per column: exact counts of rows, nulls and blank texts, and estimated distinct values."""
 
     def profile(name: str) -> Column:
         is_text = isinstance(rows.schema[name].dataType, StringType)
@@ -77,7 +77,7 @@ def distinct_per_period(summaries: DataFrame) -> DataFrame:
 
 
 def ingestion_lag(bronze: DataFrame) -> DataFrame:
-    """Per ingestion date, the seconds from business time to loading. The quantiles are estimates."""
+    """Per ingestion date, the seconds from business time to loading, with estimated quantiles."""
     lag = micros_between("event_timestamp", "_ingested_at") / MICROS_PER_SECOND
     quantiles = F.percentile_approx(lag, list(LAG_QUANTILES.values()), RANK_ACCURACY)
     timed = bronze.where(F.isnotnull("event_timestamp"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import or_zero
+from eventmart.session import SHUFFLE_PARTITIONS
 
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 8
@@ -108,7 +109,7 @@ class History:
         """
         spark, row_count = rows.sparkSession, rows.count()
         if slice_rows is None:
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
             slice_rows = max(MIN_SLICE_ROWS, row_count // (partitions * SLICES_PER_PARTITION))
         slice_rows = max(slice_rows, row_count // MAX_SLICES)
         if row_count > slice_rows:
@@ -117,8 +118,9 @@ class History:
             if cuts := drawn.toArrow():
                 most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
                 known = F.broadcast(spark.createDataFrame(cuts, drawn.schema))
-                return cls(_sliced(rows.join(known, key, "left"), order, most_cuts), key, order, True)
-        return cls(rows.withColumn("_slice", F.lit(UNCUT)), key, order, False)
+                sliced = _sliced(rows.join(known, key, "left"), order, most_cuts)
+                return cls(sliced, key, order, has_long_keys=True)
+        return cls(rows.withColumn("_slice", F.lit(UNCUT)), key, order, has_long_keys=False)
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added to them."""

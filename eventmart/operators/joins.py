@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.session import cut_lineage
+
 # The number of summaries that are broadcast. Any other key has at most this fraction of the rows.
 HEAVY_KEYS = 10_000
 
@@ -39,7 +41,7 @@ def join_summaries(
     in a shuffle, so the result is exact.
     """
     values = F.struct(*(name for name in summaries.columns if name != key))
-    boxed = summaries.where(F.isnotnull(key)).select(key, values.alias("_light"))
+    boxed = cut_lineage(summaries).select(key, values.alias("_light"))
     heaviest = boxed.orderBy(F.desc(f"_light.{size}"), key).limit(heavy_keys).toDF(key, "_heavy")
 
     own_hash = _key_hash(rows, [key])

@@ -73,7 +73,8 @@ def merge(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFram
     stored = splittable_join(target, incoming, key, "left").withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
-    return stored.drop("_new").unionByName(not_matching(incoming, target, key).select(*key, "_new.*"))
+    added = not_matching(incoming, target, key).select(*key, "_new.*")
+    return stored.drop("_new").unionByName(added)
 
 
 def merge_unique(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

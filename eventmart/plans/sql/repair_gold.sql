@@ -24,12 +24,20 @@ mended AS (
             if(
                 date_key IN (SELECT proper FROM dates),
                 date_key,
-                (SELECT if(count(DISTINCT proper) = 1, min(proper), NULL) FROM dates WHERE stored = f.date_key)
+                (
+                    SELECT if(count(DISTINCT proper) = 1, min(proper), NULL)
+                    FROM dates
+                    WHERE stored = f.date_key
+                )
             ) AS date_key,
             if(
                 flight_key IN (SELECT proper FROM flights),
                 flight_key,
-                (SELECT if(count(DISTINCT proper) = 1, min(proper), NULL) FROM flights WHERE stored = f.flight_key)
+                (
+                    SELECT if(count(DISTINCT proper) = 1, min(proper), NULL)
+                    FROM flights
+                    WHERE stored = f.flight_key
+                )
             ) AS flight_key,
             upper(trim(booking_status, ' ')) AS booking_status
         ),

@@ -5,7 +5,9 @@ WITH revenues AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY year, month ORDER BY revenue DESC, route))::INT AS place
+    SELECT
+        *,
+        (row_number() OVER (PARTITION BY year, month ORDER BY revenue DESC, route))::INT AS place
     FROM revenues
 )
 SELECT

@@ -1,4 +1,4 @@
-"""A folder that holds an export of the tables, each as ``<table name>.parquet``."""
+"""Parquet exports of the tables: a folder of whole tables, or a growing folder of events."""
 
 from dataclasses import dataclass
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.bookings import schema
 from eventmart.bookings.star import Star
 from eventmart.session import new_run_folder
+from eventmart.sources.landing import ANY_FILE_AGE
 from eventmart.sources.parquet import ParquetWarehouse
 
 DECLARED_SCHEMAS = {
@@ -22,9 +23,15 @@ DECLARED_SCHEMAS = {
 UNIQUE_KEYS = {"silver_events": ("event_id",)}
 
 
+def stream_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze or silver rows in a growing folder of Parquet files, as a stream."""
+    reader = spark.readStream.schema(schema.STORED_EVENT).options(**ANY_FILE_AGE)
+    return reader.parquet(folder)
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to the tables in ``folder``."""
+    """Read-only access to the tables in ``folder``, each stored as ``<table name>.parquet``."""
 
     spark: SparkSession
     folder: str

@@ -25,6 +25,9 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# By default a file stream skips a new file that was modified a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """All records in a folder, file or file pattern, each with its ``_source_file``."""
@@ -35,9 +38,7 @@ def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of a growing folder as a stream, each with its ``_source_file``."""
-    reader = spark.readStream.schema(EVENT).options(**JSON_OPTIONS)
-    # By default the source skips a new file that was modified a week before the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(EVENT).options(**JSON_OPTIONS, **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_source_file(reader.json(folder))

@@ -73,7 +73,8 @@ class ParquetWarehouse(Warehouse):
         snapshot, *changes = live
         schema = self._schema(snapshot)
         if self._is_append_only(table):
-            return self.spark.read.schema(schema).parquet(self._appended(table)).select(schema.names)
+            appended = self.spark.read.schema(schema).parquet(self._appended(table))
+            return appended.select(schema.names)
         rows = self.spark.read.schema(schema).parquet(snapshot)
         if not changes:
             return rows

@@ -9,7 +9,8 @@ from importlib.resources import files
 
 def spec_sql(package: str, name: str) -> str:
     """The statement ``sql/<name>.sql`` of a package, complete with the steps that all share."""
-    return f"WITH\n{_read('eventmart.bookings', 'shared_steps')}SELECT * FROM (\n{_read(package, name)})"
+    shared_steps = _read("eventmart.bookings", "shared_steps")
+    return f"WITH\n{shared_steps}SELECT * FROM (\n{_read(package, name)})"
 
 
 def _read(package: str, name: str) -> str:

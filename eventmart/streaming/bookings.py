@@ -83,7 +83,8 @@ def read_route_report(warehouse: Warehouse, report_table: str) -> DataFrame:
 def _shares(bookings: DataFrame, sign: int) -> DataFrame:
     """What the bookings add to their report rows, or with a negative sign take back."""
     values = F.lit(sign), sign * F.col("passenger_count"), sign * F.col("amount")
-    return reported_bookings(bookings).select(*REPORT_KEY, *values).toDF(*REPORT_KEY, *REPORT_TOTALS)
+    shares = reported_bookings(bookings).select(*REPORT_KEY, *values)
+    return shares.toDF(*REPORT_KEY, *REPORT_TOTALS)
 
 
 def _totals(shares: DataFrame, stamp: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventmart.session import cached, overridden
+from eventmart.session import SHUFFLE_PARTITIONS, cached, is_single_machine, overridden
 from eventmart.sources.folders import Folders
 from eventmart.sources.warehouse import Warehouse
 
@@ -38,8 +38,10 @@ class StreamRunner:
     """Starts streaming queries that resume from ``checkpoint``, a folder on shared storage.
 
     With an ``interval`` such as ``"1 minute"`` a query runs until it is stopped. Without one it
-    takes what is available and then stops by itself. ``state_partitions`` is fixed when the
-    checkpoint is created, and defaults to the number of cores.
+    takes what is available and then stops by itself.
+
+    ``state_partitions`` is fixed when the checkpoint is created. It defaults to the session's
+    shuffle partitions, but on a single machine to no more than its cores.
     """
 
     checkpoint: str
@@ -89,7 +91,10 @@ class StreamRunner:
         return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
     def _partitions(self, spark: SparkSession) -> int:
-        return self.state_partitions or spark.sparkContext.defaultParallelism
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_single_machine(spark):
+            usual = min(usual, spark.sparkContext.defaultParallelism)
+        return self.state_partitions or usual
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """What a query copies from the session as it starts. The session's own choices prevail."""
@@ -97,7 +102,7 @@ class StreamRunner:
         if Folders(spark, self.checkpoint).is_mounted():
             defaults.update(MOUNTED_CHECKPOINT)
         settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
-        return {**settings, "spark.sql.shuffle.partitions": str(self._partitions(spark))}
+        return {**settings, SHUFFLE_PARTITIONS: str(self._partitions(spark))}
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -130,8 +130,8 @@ def _clean_event(random: Random, event_id: str, size: int) -> Record:
         "_ingestion_date": loaded_at.date(),
     }
     if random.random() < 0.4:
-        usual = ("ZZ1", "AAA", "BBB", DEPARTURES[0], 1, Decimal(10))
-        event.update(zip((*FLIGHT, "departure_date", "passenger_count", "amount"), usual, strict=True))
+        event.update(flight_number="ZZ1", departure_airport="AAA", arrival_airport="BBB")
+        event.update(departure_date=DEPARTURES[0], passenger_count=1, amount=Decimal(10))
     return event
 
 

@@ -25,7 +25,8 @@ def test_cancellation_risk_ranks_held_out_bookings(spark, sample_dataset):
 
 
 def test_expected_amounts_beat_one_fare_for_all(spark, sample_dataset):
-    parties = openings(Dataset(spark, sample_dataset).silver).select("booking_id", "passenger_count")
+    silver = Dataset(spark, sample_dataset).silver
+    parties = openings(silver).select("booking_id", "passenger_count")
     priced = table(queries.booking_amount_model(spark, sample_dataset).join(parties, "booking_id"))
     actual, held_out = priced.amount.astype(float), ~priced.is_training
     flat = priced.passenger_count * (actual / priced.passenger_count)[priced.is_training].median()

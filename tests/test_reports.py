@@ -46,8 +46,8 @@ def test_the_listings_explain_exactly_the_counted_violations(spark, awkward_data
 
 def test_daily_movements_add_up_to_the_revenue_on_the_books(spark, awkward_dataset):
     silver = Dataset(spark, awkward_dataset).silver
-    *_, (_, closing) = tuples(revenue.daily_revenue_movement(silver), "event_date", "closing_revenue")
-    assert closing == active_bookings(silver).agg(F.sum("amount")).first()[0]
+    last_day = revenue.daily_revenue_movement(silver).orderBy(F.desc("event_date")).first()
+    assert last_day.closing_revenue == active_bookings(silver).agg(F.sum("amount")).first()[0]
 
 
 def test_exactly_five_times_the_median_fare_is_no_outlier(spark):

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -14,6 +15,7 @@ from eventmart.session import (
     run_together,
     shared_folder,
 )
+from tests.builders import values
 
 
 def cluster_session(settings):
@@ -27,7 +29,7 @@ def cluster_session(settings):
 def test_a_cluster_uses_the_folder_that_it_names():
     session = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     assert new_run_folder(session).startswith("hdfs:///shared/run-")
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_cluster_never_falls_back_to_a_temporary_folder():
@@ -36,12 +38,10 @@ def test_a_cluster_never_falls_back_to_a_temporary_folder():
 
 
 def test_cut_lineage_writes_to_the_shared_folder(spark):
-    shared = shared_folder(spark).removeprefix("file:")
-    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    assert folder.is_relative_to(shared)
-    before = set(folder.glob("rdd-*"))
-    assert cut_lineage(spark.range(5)).count() == 5
-    assert len(set(folder.glob("rdd-*")) - before) == 1
+    cut = cut_lineage(spark.range(5))
+    assert values(cut, "id") == [0, 1, 2, 3, 4]
+    homes = {Path(urlsplit(file).path).parents[1] for file in cut.inputFiles()}
+    assert homes == {Path(urlsplit(shared_folder(spark)).path)}
 
 
 def test_settings_and_caches_are_released_after_an_error(spark):

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.bookings.events import clean_events, invalid_events, quarantine_rows, valid_events
-from eventmart.bookings.schema import STORED_EVENT
 from eventmart.bookings.state import current_state
 from eventmart.reports.routes import route_performance_of
-from eventmart.sources.dataset import Dataset
+from eventmart.sources.dataset import Dataset, stream_events
 from eventmart.streaming import activity, bookings, cleaning
 from eventmart.streaming.runner import StreamRunner, drain
 from tests.builders import at, event, events_frame, forget_last_commit, outage, records, tuples
@@ -28,7 +27,7 @@ class Feed:
         rows.write.parquet(self.inbox, mode="append")
 
     def start(self, interval=None):
-        stream = self.warehouse.spark.readStream.schema(STORED_EVENT).parquet(self.inbox)
+        stream = stream_events(self.warehouse.spark, self.inbox)
         runner = StreamRunner(str(self.checkpoint), interval)
         started = self.job(stream, self.warehouse, *self.tables, runner)
         return started if isinstance(started, tuple) else (started,)
@@ -82,7 +81,7 @@ def test_live_route_report_equals_the_batch_report(warehouse, data):
     [({"flight_number": "ZZ2"}, [("ZZ2", 1)]), ({"kind": "CANCELLED"}, [])],
     ids=["moved", "emptied"],
 )
-def test_an_outage_between_report_and_state_moves_no_share_twice(spark, warehouse, change, expected):
+def test_an_outage_after_the_report_moves_no_share_twice(spark, warehouse, change, expected):
     feed = Feed(warehouse, bookings.start_route_report, "states", "report")
     feed.add(events_frame(spark, event("E1")))
     feed.run()
