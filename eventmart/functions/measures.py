@@ -25,9 +25,9 @@ def money_total(amount: Column | str) -> Column:
 def mean_amount(revenue: Column, count: Column) -> Column:
     """The mean of ``count`` amounts that add up to ``revenue``, null without any.
 
-    It is rounded to six decimals and then to cents, exactly like ``round(avg(amount), 2)``,
-    but can be computed from partial sums. The whole-number division keeps a seventh decimal,
-    which decides the first rounding without adding one of its own.
+    It is rounded to six decimals and then to cents, like ``round(avg(amount), 2)``. But Spark adds
+    such amounts up as doubles for ``avg``, whereas this stays exact for any number of them. The
+    whole-number division keeps a seventh decimal, which decides the first rounding.
     """
     ten_millionths = F.call_function("div", revenue * 10**7, F.nullif(count, F.lit(0)))
     seven_decimals = ten_millionths.cast("decimal(18,0)") / 10**7

@@ -33,7 +33,7 @@ def delivery_metrics(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFra
     """
     lag = micros_between("event_timestamp", "_ingested_at") / MICROS_PER_HOUR
     fare = F.when(F.col("is_valid"), ratio(F.col("amount"), F.col("passenger_count")))
-    rows = F.count("*")
+    rows, is_invalid = F.count("*"), ~F.col("is_valid")
 
     def metric(name: str, observed: Column, scaled: Column, noise: Column) -> Column:
         fields = observed.cast("double").alias("observed"), scaled.alias("scaled")
@@ -50,7 +50,8 @@ def delivery_metrics(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFra
 
     metrics = F.array(
         metric("row_count", rows, F.log(rows), 1 / F.sqrt(rows)),
-        share("invalid_share", ~F.col("is_valid")),
+        share("invalid_share", is_invalid),
+        *(share(f"failing_{name}", is_invalid & ~rules.passes(name)) for name in rules.names),
         share("creation_share", is_creation()),
         share("cancellation_share", is_cancellation()),
         share("late_share", lag > LATE_AFTER_HOURS),

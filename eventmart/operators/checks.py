@@ -181,14 +181,18 @@ def check_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             violations.alias("violation_count"),
         )
 
-    scans: list[tuple[DataFrame, list[Column]]] = []
-    row_checks: dict[str, list[Column]] = defaultdict(list)
+    offenders: list[DataFrame] = []
+    key_outcomes: list[Column] = []
+    row_outcomes: dict[str, list[Column]] = defaultdict(list)
     for number, check in enumerate(checks, start=1):
         if isinstance(check, RowCheck):
-            row_checks[check.table].append(outcome(number, check, check.measure()))
+            row_outcomes[check.table].append(outcome(number, check, check.measure()))
         else:
-            scans.append((check.offenders(tables), [outcome(number, check, F.count("*"))]))
-    scans += [(tables[name], outcomes) for name, outcomes in row_checks.items()]
+            offenders.append(check.offenders(tables).select(F.lit(number).alias("failed")))
+            key_outcomes.append(outcome(number, check, F.count_if(F.col("failed") == number)))
+    scans = [(tables[name], outcomes) for name, outcomes in row_outcomes.items()]
+    if offenders:
+        scans.append((union_all(offenders), key_outcomes))
 
     counted = [rows.agg(F.array(*outcomes).alias("outcomes")) for rows, outcomes in scans]
     in_order = union_all(counted).agg(

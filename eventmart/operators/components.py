@@ -57,7 +57,10 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def _nearby_names(edges: DataFrame, seed: int, block_bytes: int) -> DataFrame:
-    """For each ``node`` the ``name`` it takes in this pass: a node that it is connected to."""
+    """For each ``node`` the ``name`` it takes in this pass: a node that it is connected to.
+
+    The helpers are nested so that they travel with the task, and executors need no installation.
+    """
 
     def name_block(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         block = pa.Table.from_batches(batches)
@@ -65,14 +68,18 @@ def _nearby_names(edges: DataFrame, seed: int, block_bytes: int) -> DataFrame:
         nodes, codes = ends.dictionary, ends.indices.to_numpy()
         priority = np.empty(len(nodes), np.int64)
         priority[codes] = np.concatenate([block["priority_a"], block["priority_b"]])
+        # From here on a node is its rank by priority, so the least number is the wanted name.
         by_priority = np.argsort(priority)
         pairs = np.argsort(by_priority)[codes].reshape(2, -1)
 
+        # Hang the greater root of each edge under the lesser, then point all nodes at their root.
         root = np.arange(len(nodes))
-        while (linked := np.sort(root[pairs], axis=0))[0].sum() < linked[1].sum():
-            np.minimum.at(root, linked[1], linked[0])
+        lesser, greater = np.sort(pairs, axis=0)
+        while (lesser != greater).any():
+            np.minimum.at(root, greater, lesser)
             while (root[root] != root).any():
                 root = root[root]
+            lesser, greater = np.sort(root[pairs], axis=0)
 
         chosen = by_priority[root]
         columns = [nodes.take(by_priority), nodes.take(chosen), priority[chosen]]

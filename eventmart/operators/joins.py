@@ -5,11 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.measures import or_zero, total
 from eventmart.session import cut_lineage
 
-# The number of summaries that are broadcast. Any other key has at most this fraction of the rows.
+# The number of summaries that are broadcast. No other key can hold over one in this many rows.
 HEAVY_KEYS = 10_000
 
+BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_FIELD = 24
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether the rows, long texts included, are small enough to send to every task."""
+    texts = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in rows.columns)
+    return rows.agg(total(sum(text + BYTES_PER_FIELD for text in texts))).first()[0] <= max_bytes
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"

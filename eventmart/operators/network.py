@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.measures import total
 from eventmart.operators.frames import union_all
+from eventmart.operators.joins import fits_broadcast
 from eventmart.session import cut_lineage
 
 COMPACT_BYTES = 16 * 2**20
-BYTES_PER_EDGE = 16
 
 
 def fewest_hops(edges: DataFrame, compact_bytes: int = COMPACT_BYTES) -> DataFrame:
@@ -30,7 +29,7 @@ def fewest_hops(edges: DataFrame, compact_bytes: int = COMPACT_BYTES) -> DataFra
     """
     edges = edges.toDF("source", "target").where("source != target").distinct()
     edges = cut_lineage(edges)
-    return _hops_on_arrays(edges) if _is_compact(edges, compact_bytes) else _hops_by_joins(edges)
+    return _hops_on_arrays(edges) if fits_broadcast(edges, compact_bytes) else _hops_by_joins(edges)
 
 
 def page_rank(
@@ -49,15 +48,10 @@ def page_rank(
     edges = edges.toDF("source", "target", "weight")
     edges = cut_lineage(edges.withColumn("weight", F.col("weight").cast("double")))
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    iterate = _rank_on_arrays if _is_compact(edges, compact_bytes) else _rank_by_joins
+    iterate = _rank_on_arrays if fits_broadcast(edges, compact_bytes) else _rank_by_joins
     return iterate(edges, damping, steps)
 
 
-def _is_compact(edges: DataFrame, compact_bytes: int) -> bool:
-    size = F.octet_length("source") + F.octet_length("target") + BYTES_PER_EDGE
-    return edges.agg(total(size)).first()[0] <= compact_bytes
-
-
 def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The node names, and both ends of each edge as positions among them."""
     names = [edges[end].combine_chunks() for end in ("source", "target")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings.events import EVENT_RULES, clean_events
-from eventmart.bookings.state import current_state
+from eventmart.bookings.state import current_state_of
 from eventmart.operators.joins import matching
 from eventmart.operators.rules import RuleSet
 from eventmart.plans.stages import upsert_events, upsert_quarantine, upsert_star
@@ -58,8 +58,7 @@ def apply_delivery(
         lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
     )
     touched = warehouse.read(tables.touched).select("booking_id")
-    their_events = matching(warehouse.read(tables.silver), touched, ["booking_id"])
-    upsert_star(warehouse, current_state(their_events), *tables.star)
+    upsert_star(warehouse, current_state_of(touched, warehouse.read(tables.silver)), *tables.star)
     warehouse.replace(tables.touched, touched.withColumn("is_pending", F.lit(False)))
     return warehouse.read(tables.touched).select("booking_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmart.bookings.schema import ACTIVE, CANCELLED
 from eventmart.bookings.star import Star, is_active
 from eventmart.bookings.state import route
-from eventmart.functions.measures import AMOUNT, REVENUE, money_total, ratio, total
+from eventmart.functions.measures import REVENUE, mean_amount, money_total, ratio, total
 from eventmart.reports.facts import MONTH, booking_totals, described_facts
 
 REPORT_KEY = (*MONTH, "route", "flight_number")
@@ -43,7 +43,7 @@ def _performance(bookings: DataFrame) -> DataFrame:
         F.count("*").alias("active_booking_count"),
         F.sum("passenger_count").alias("passenger_count"),
         F.sum("amount").cast(REVENUE).alias("booking_revenue_eur"),
-        F.round(F.avg("amount"), 2).cast(AMOUNT).alias("average_booking_value_eur"),
+        mean_amount(F.sum("amount"), F.count("amount")).alias("average_booking_value_eur"),
     )
     return report.orderBy(*MONTH, F.desc("booking_revenue_eur"), "route", "flight_number")
 
@@ -68,16 +68,17 @@ def top_routes(star: Star, places: int = 10) -> DataFrame:
     by_revenue = Window.partitionBy(*MONTH).orderBy(F.desc("revenue"), "route")
     ranked = revenues.withColumn("revenue_rank", F.row_number().over(by_revenue))
 
-    is_december = F.col("month") == 12
-    a_month_later = ranked.select(
-        (F.col("year") + is_december.cast("bigint")).alias("year"),
-        F.when(is_december, 1).otherwise(F.col("month").cast("bigint") + 1).alias("month"),
+    year, month = (F.col(name).cast("bigint") for name in MONTH)
+    last_december = F.array(year - 1, F.lit(12))
+    month_before = F.when(month == 1, last_december).otherwise(F.array(year, month - 1))
+    leaders = ranked.where(F.col("revenue_rank") <= places).withColumn("compared", month_before)
+    standings = ranked.select(
+        F.array(year, month).alias("compared"),
         "route",
         F.col("revenue").alias("previous_revenue"),
         F.col("revenue_rank").alias("previous_rank"),
     )
-    leaders = ranked.where(F.col("revenue_rank") <= places)
-    return leaders.join(a_month_later, [*MONTH, "route"], "left").select(
+    return leaders.join(standings, ["compared", "route"], "left").select(
         *MONTH, "revenue_rank", "route", "revenue", "previous_revenue", "previous_rank"
     )
 

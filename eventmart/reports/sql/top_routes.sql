@@ -16,5 +16,6 @@ SELECT
 FROM ranked AS this
 LEFT JOIN ranked AS earlier
     ON earlier.route = this.route
-    AND earlier.year * 12 + earlier.month + 1 = this.year * 12 + this.month
+    AND earlier.year = if(this.month = 1, this.year - 1, this.year)
+    AND earlier.month = if(this.month = 1, 12, this.month - 1)
 WHERE this.place <= 10

@@ -31,8 +31,10 @@ UNIQUE_MARK = "unique_key"
 
 SMALL_TABLE_BYTES = 64 * 2**20
 
-# Changes are merged into a new snapshot once they reach this share of the old one's size.
+# Changes are merged into a new snapshot once they reach this share of the old one's size, or this
+# number of folders.
 COMPACTION_SHARE = 0.25
+COMPACTION_FOLDERS = 200
 
 
 class ParquetWarehouse(Warehouse):
@@ -125,7 +127,7 @@ class ParquetWarehouse(Warehouse):
         else:
             self._write(table, CHANGES, conformed(updates, self.read(table)), key)
             snapshot, *changes = self._sizes(table)
-            if sum(changes) >= COMPACTION_SHARE * snapshot:
+            if sum(changes) >= COMPACTION_SHARE * snapshot or len(changes) >= COMPACTION_FOLDERS:
                 self.compact(table)
 
     def _write(self, table: str, kind: str, rows: DataFrame, unique: Sequence[str] = ()) -> None:

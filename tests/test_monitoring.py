@@ -104,6 +104,7 @@ def test_only_the_odd_deliveries_raise_alerts(spark):
         ("backlog", "late_share", "HIGH"),
         ("backlog", "typical_lag_hours", "HIGH"),
         ("cents", "typical_fare", "HIGH"),
+        ("dollars", "failing_currency_is_eur", "HIGH"),
         ("dollars", "invalid_share", "HIGH"),
         ("flood", "row_count", "HIGH"),
     ]

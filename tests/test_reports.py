@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from eventmart.audits import loads, redeliveries, sequence
 from eventmart.audits import queries as audits
+from eventmart.bookings.star import Star
 from eventmart.bookings.state import active_bookings
 from eventmart.plans.queries import validate_gold
 from eventmart.reports import queries as reports
 from eventmart.reports import revenue
+from eventmart.reports.routes import top_routes
 from eventmart.sources.dataset import Dataset
-from tests.builders import event, events_frame, records, tuples, values
+from tests.builders import event, events_frame, frame, records, tuples, values
 
 
 def test_the_route_report_is_ordered_by_month_and_falling_revenue(spark, sample_dataset):
@@ -60,6 +62,17 @@ def test_exactly_five_times_the_median_fare_is_no_outlier(spark):
     ]
 
 
+def test_january_is_compared_with_december_alone(spark):
+    months = [(2024, 12), (2025, 0), (2025, 1)]
+    sold = ((key, "F", "ACTIVE", Decimal(key + 1)) for key in range(len(months)))
+    star = Star(
+        frame(spark, "date_key int, year int, month int", *((k, *m) for k, m in enumerate(months))),
+        frame(spark, "flight_key string, route string", ("F", "AAA-BBB")),
+        frame(spark, "date_key int, flight_key string, booking_status string, amount dec", *sold),
+    )
+    assert tuples(top_routes(star).where("month = 1"), "revenue", "previous_revenue") == [(3, 1)]
+
+
 def test_each_break_of_the_lifecycle_is_named(spark):
     kinds = ["UPDATED", "CREATED", "CANCELLED", "CANCELLED", "CREATED"]
     broken = (event(f"E{n}", "B1", kind, hour=n) for n, kind in enumerate(kinds))

@@ -11,7 +11,7 @@ from eventmart.bookings import star, state
 from eventmart.operators.checks import enforce
 from eventmart.reports.routes import route_performance, route_performance_of
 from eventmart.sources.dataset import Dataset
-from tests.builders import at, event, events_frame, tuples
+from tests.builders import at, event, events_frame, frame, tuples, values
 
 
 @pytest.mark.parametrize(
@@ -30,6 +30,13 @@ def test_which_event_is_current(spark, history, expected):
     assert tuples(current, "event_id", "booking_status") == [expected]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_chosen_bookings_are_resolved_from_all_their_events(spark, broadcast_bytes):
+    events = events_frame(spark, event("E1", hour=1), event("E2"), event("E3", "B2"))
+    chosen = frame(spark, "booking_id string", ("B1",), ("unknown",))
+    assert values(state.current_state_of(chosen, events, broadcast_bytes), "event_id") == ["E1"]
+
+
 def test_an_event_exactly_at_a_cut_off_belongs_to_the_next_period(spark):
     events = events_frame(spark, event("E1", hour=0), event("E2", hour=72))
     states = state.state_as_of(events, [date(2025, 3, day) for day in (7, 3, 4, 6, 4)])
