@@ -28,17 +28,23 @@ JSON_OPTIONS = {
 # By default a file stream skips a new file that was modified a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# Files in subfolders count, and each file counts once. Without this option a stream reads its
+# whole batch again for every name with a pattern character in it, such as "copy[1].json".
+EVERY_FILE_ONCE = {"recursiveFileLookup": "true"}
+
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """All records in a folder, file or file pattern, each with its ``_source_file``."""
-    return _with_source_file(spark.read.schema(EVENT).options(**JSON_OPTIONS).json(path))
+    reader = spark.read.schema(EVENT).options(**JSON_OPTIONS, **EVERY_FILE_ONCE)
+    return _with_source_file(reader.json(path))
 
 
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of a growing folder as a stream, each with its ``_source_file``."""
-    reader = spark.readStream.schema(EVENT).options(**JSON_OPTIONS, **ANY_FILE_AGE)
+    options = JSON_OPTIONS | EVERY_FILE_ONCE | ANY_FILE_AGE
+    reader = spark.readStream.schema(EVENT).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_source_file(reader.json(folder))

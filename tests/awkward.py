@@ -151,7 +151,7 @@ def _received_event(random: Random, size: int) -> Record:
 def _landing_lines(random: Random, events: list[Record]) -> list[Record]:
     texts = [*map(json_line, events), *(DAMAGED_LINES if events else [])]
     random.shuffle(texts)
-    files = {f"part {number}+é%20.json": texts[number::6] for number in range(6)}
+    files = {f"part [{number}]+é%20.json": texts[number::6] for number in range(6)}
     few = texts[:5]
     files |= {"x.json": few, "reordered.json": few[::-1], "longer.json": few + few[:1]}
     if events:

@@ -71,6 +71,19 @@ def test_each_file_is_loaded_once_however_old_it_looks(warehouse, landing, check
     ]
 
 
+def test_pattern_characters_and_subfolders_neither_double_nor_hide_a_file(
+    spark, warehouse, landing, checkpoint
+):
+    (landing / "day=1").mkdir()
+    names = ["plain.json", "copy[1].json", "{a,b}*?.json", "back\\slash.json", "day=1/plain.json"]
+    for name in names:
+        deliver(landing, name, event(name))
+
+    ingest_bronze(warehouse, str(landing), checkpoint, "bronze")
+    assert values(warehouse.read("bronze"), "event_id") == sorted(names)
+    assert values(read_landing(spark, str(landing)), "event_id") == sorted(names)
+
+
 def test_a_batch_written_but_not_checkpointed_is_not_doubled(warehouse, landing, checkpoint):
     deliver(landing, "a.json", event("E1"))
     ingest_bronze(warehouse, str(landing), checkpoint, "bronze")
