@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventmart.bookings.schema import EVENT, EVENT_FIELDS
+from eventmart.operators.joins import splittable_join
 from eventmart.sources.landing import JSON_OPTIONS
 
 LINE_CLASSES = ("blank", "broken", "mistyped", "readable")
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A JSON string literal; the group is what follows its opening quote.
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
@@ -43,17 +45,23 @@ def parse_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def _json_text() -> Column:
+    """The line as the file reader parses it, which is without a leading byte order mark."""
+    line = F.col("line_text")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+
+
 def _fits(schema: StructType) -> Column:
     """Whether ``line_text`` is an object whose values all fit the schema."""
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_unfit"}
     with_verdict = StructType([*schema, StructField("_unfit", StringType())])
-    return F.from_json("line_text", with_verdict, options)["_unfit"].isNull()
+    return F.from_json(_json_text(), with_verdict, options)["_unfit"].isNull()
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that senders use, how often, and since when."""
     # Read as text, "1" and 1 look the same. A mark at the start of every string tells them apart.
-    marked = F.regexp_replace("line_text", JSON_STRING, f'"{STRING_MARK}$1')
+    marked = F.regexp_replace(_json_text(), JSON_STRING, f'"{STRING_MARK}$1')
     # The parser ignores whatever follows a value, unless that value is an item of an array.
     as_array = F.concat(F.lit("["), marked, F.lit(",{}]"))
     items = F.from_json(as_array, "array<map<string,string>>", JSON_OPTIONS)
@@ -103,7 +111,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.min("landed_at").alias("landed_at"),
     )
     first = F.min(F.struct("landed_at", "source_file")).alias("original")
-    compared = files.join(files.groupBy("content").agg(first), "content")
+    compared = splittable_join(files, files.groupBy("content").agg(first), ["content"])
     return compared.where("source_file != original.source_file").select(
         "source_file",
         F.col("original.source_file").alias("original_file"),

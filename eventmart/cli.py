@@ -106,6 +106,14 @@ class Commands:
         names = self._tables.silver, self._tables.history
         _print_counts(maintenance.build_history(self._warehouse, *names))
 
+    def compact(self) -> None:
+        """Merge the changes of Parquet tables, and list the folders that are no longer needed."""
+        warehouse = ParquetWarehouse(self.spark, self.options.warehouse)
+        for table in self.options.tables:
+            warehouse.compact(table)
+            for folder in warehouse.obsolete_folders(table):
+                print(folder)
+
     def stream(self) -> None:
         """Keep tables current from a stream of events."""
         start, tables = STREAMS[self.options.job]
@@ -193,6 +201,9 @@ def build_parser() -> ArgumentParser:
     add(Commands.replay_quarantine, tables, rules)
     add(Commands.repair_gold, tables)
     add(Commands.build_history, tables)
+    compact = add(Commands.compact)
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    compact.add_argument("--warehouse", required=True, metavar="FOLDER")
     stream = add(Commands.stream, tables)
     stream.add_argument("job", choices=STREAMS)
     source = stream.add_mutually_exclusive_group(required=True)

@@ -88,19 +88,25 @@ def merge_unique(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> D
     return kept.select(*target.columns).union(incoming)
 
 
-def newer_than(
-    updates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+def advances(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The updates with a new key, or greater in ``order`` than the stored row of their key.
+    """The keys whose greatest row in ``order`` is new, or greater than their one stored row.
 
-    Upserting only these gives the same table however the rows are batched or replayed.
+    The other columns of that row are in the struct ``after``, and those of the stored row, if
+    any, in ``before``. Upserting only advances gives the same table however the rows are batched
+    or replayed. ``stored`` is scanned once, and only its rows with one of the keys go further.
     """
-    rivals = matching(stored, updates, key).select(
-        *(F.col(name).alias(f"_stored_{name}") for name in key),
-        F.struct(*order).alias("_stored_order"),
+    ranked = F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
+    offered = rows.select(*key, ranked.alias("after"))
+    keys = rows.select(*key).distinct()
+    rivals = matching(stored, keys, key).select(*key, ranked.alias("before"))
+    greatest = (
+        offered.unionByName(rivals, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )
-    same_key = [F.col(name) == F.col(f"_stored_{name}") for name in key]
-    return updates.join(rivals, [*same_key, F.struct(*order) <= F.col("_stored_order")], "anti")
+    return greatest.where("before IS NULL OR after > before")
 
 
 def _keyed(updates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -98,8 +98,11 @@ class ParquetWarehouse(Warehouse):
         self._write(table, SNAPSHOT, rows)
 
     def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType
+        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
     ) -> StreamingQuery:
+        if not resumes and self._folders.names_in(f"{self._appended(table)}/_spark_metadata"):
+            # The sink would take the first new batches for replays, and skip them in silence.
+            raise ValueError(f"{table} was filled under another checkpoint")
         if not self._is_append_only(table):
             if self.exists(table) and not self.read(table).isEmpty():
                 raise ValueError(f"{table} holds rows that no stream has appended")

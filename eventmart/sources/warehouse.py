@@ -40,9 +40,12 @@ class Warehouse(ABC):
 
     @abstractmethod
     def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType
+        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
     ) -> StreamingQuery:
-        """Start a stream that appends each of its rows to the table exactly once."""
+        """Start a stream that appends each of its rows to the table exactly once.
+
+        ``resumes`` tells whether its checkpoint knows earlier batches.
+        """
 
     @abstractmethod
     def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
@@ -92,7 +95,7 @@ class CatalogWarehouse(Warehouse):
         rows.write.saveAsTable(table, format=self.table_format, mode="overwrite")
 
     def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType
+        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
     ) -> StreamingQuery:
         return writer.toTable(table, format=self.table_format)
 

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings.schema import FLIGHT
-from eventmart.bookings.state import BUSINESS_ORDER, current_state, with_status
+from eventmart.bookings.state import BUSINESS_ORDER, with_status
 from eventmart.functions.measures import REVENUE, mean_amount
-from eventmart.operators.joins import matching
-from eventmart.operators.merge import newer_than
+from eventmart.operators.merge import advances
 from eventmart.reports.routes import REPORT_KEY, reported_bookings
 from eventmart.session import cached
 from eventmart.sources.warehouse import Warehouse
-from eventmart.streaming.runner import StreamRunner
+from eventmart.streaming.runner import StreamRunner, batch_name
 
 STATE_VALUES = ("flight_number", "departure_date", "passenger_count", "amount")
-REPORT_INPUTS = ("event_type", *FLIGHT, "departure_date", "passenger_count", "amount")
+REPORT_INPUTS = ("booking_status", *FLIGHT, "departure_date", "passenger_count", "amount")
 REPORT_TOTALS = ("active_booking_count", "passenger_count", "booking_revenue_eur")
 
 
@@ -59,19 +58,18 @@ def start_route_report(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        stamp = f"{runner.checkpoint}#{number}"
-        latest = current_state(batch)
-        stored = warehouse.read_or_empty(state_table, latest.schema)
-        with cached(newer_than(latest, stored, ["booking_id"], BUSINESS_ORDER)) as changed:
-            superseded = matching(stored, changed, ["booking_id"])
-            shares = _shares(superseded, -1).union(_shares(changed, +1))
+        stamp = batch_name(batch, number)
+        stored = warehouse.read_or_empty(state_table, batch.schema)
+        with cached(advances(batch, stored, ["booking_id"], BUSINESS_ORDER)) as moves:
+            changed = moves.select("booking_id", "after.*")
+            shares = _shares(moves.select("before.*"), -1).union(_shares(changed, +1))
             report = warehouse.read_or_empty(report_table, _totals(shares, stamp).schema)
             if report.where(F.col("_batch") == stamp).isEmpty():
                 so_far = report.select(*shares.columns)
                 warehouse.replace(report_table, _totals(so_far.union(shares), stamp))
             warehouse.upsert(state_table, changed, ["booking_id"], deduplicated=True)
 
-    needed = events.select("booking_id", *BUSINESS_ORDER, *REPORT_INPUTS)
+    needed = with_status(events).select("booking_id", *BUSINESS_ORDER, *REPORT_INPUTS)
     return runner.for_each_batch(needed, apply)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings import events
 from eventmart.bookings.events import EVENT_RULES
-from eventmart.operators.merge import newer_than
+from eventmart.operators.merge import advances
 from eventmart.operators.rules import RuleSet
 from eventmart.plans.stages import upsert_events, upsert_quarantine
 from eventmart.session import cached, run_together
@@ -60,13 +60,12 @@ def start_silver_upsert(
     """
 
     def upsert_valid(batch: DataFrame) -> None:
-        winners = events.clean_events(batch, rules)
-        if not warehouse.exists(silver_table):
+        valid = events.valid_events(batch, rules)
+        stored = warehouse.read_or_empty(silver_table, valid.schema)
+        order = events.delivery_order(valid.columns)
+        with cached(advances(valid, stored, ["event_id"], order).drop("before")) as newer:
+            winners = newer.select("event_id", "after.*").select(*valid.columns)
             upsert_events(warehouse, winners, silver_table)
-            return
-        stored, order = warehouse.read(silver_table), events.delivery_order(winners.columns)
-        with cached(newer_than(winners, stored, ["event_id"], order)) as newer:
-            upsert_events(warehouse, newer, silver_table)
 
     def apply(batch: DataFrame, _: int) -> None:
         run_together(

@@ -56,9 +56,10 @@ class StreamRunner:
         self, rows: DataFrame, warehouse: Warehouse, table: str, partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Append each row to a table exactly once."""
-        writer = self._writer(rows).partitionBy(*partition_by)
-        with overridden(rows.sparkSession, self._settings(rows.sparkSession)):
-            return warehouse.append_stream(table, writer, rows.schema)
+        spark, writer = rows.sparkSession, self._writer(rows).partitionBy(*partition_by)
+        resumes = bool(Folders(spark, self.checkpoint).names_in(f"{self.checkpoint}/offsets"))
+        with overridden(spark, self._settings(spark)):
+            return warehouse.append_stream(table, writer, rows.schema, resumes)
 
     def upsert(
         self, rows: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str]
@@ -105,6 +106,12 @@ class StreamRunner:
         return {**settings, SHUFFLE_PARTITIONS: str(self._partitions(spark))}
 
 
+def batch_name(batch: DataFrame, number: int) -> str:
+    """A name for the running batch that stays the same on a replay, and that no other batch has."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}#{number}"
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
     try:

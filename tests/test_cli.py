@@ -3,7 +3,7 @@
 import pytest
 
 from eventmart.cli import main
-from tests.builders import deliver, event, tuples, values
+from tests.builders import deliver, event, events_frame, tuples, values
 
 
 @pytest.fixture
@@ -55,6 +55,18 @@ def test_a_stream_follows_the_bronze_table(run, warehouse, landing, checkpoint,
     assert values(warehouse.read("silver_events"), "event_id") == ["E1"]
 
 
+def test_a_stream_follows_an_inbox_and_compact_lists_its_old_folders(
+    spark, run, warehouse, checkpoint, tmp_path
+):
+    inbox = str(tmp_path / "inbox")
+    for arrival in (event("E1"), event("E2", kind="CANCELLED", hour=1)):
+        events_frame(spark, arrival).write.parquet(inbox, mode="append")
+        run("stream", "current-state", "--inbox", inbox, "--into", "t", "--checkpoint", checkpoint)
+
+    assert tuples(warehouse.read("t"), "booking_status", "event_count") == [("CANCELLED", 2)]
+    assert run("compact", "t") == (0, f"{warehouse.root}/t/snapshot=1\n")
+
+
 def test_a_query_runs_on_a_dataset_folder(spark, awkward_dataset, capsys):
     assert main(["query", "layer_reconciliation", "--dataset", awkward_dataset]) == 0
     assert "bookings_without_fact" in capsys.readouterr().out

@@ -5,15 +5,19 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
+from eventmart.audits.landing import parse_audit
 from eventmart.audits.loads import loaded_files
-from eventmart.bookings.schema import EVENT_FIELDS, STORED_EVENT
+from eventmart.bookings.schema import EVENT_FIELDS, LANDING_LINE, STORED_EVENT
 from eventmart.plans.stages import ingest_bronze
 from eventmart.sources.landing import read_landing
-from tests.builders import deliver, event, forget_last_commit, records, tuples, values
+from tests.builders import at, deliver, event, forget_last_commit, frame, records, tuples, values
 
 # Lines, with the values other than null that they must give.
 READ_AS = {
     '{"event_id": " e1 ", "unknown": {"amount": 1}, "Currency": "EUR"}': {"event_id": " e1 "},
+    '\N{BYTE ORDER MARK}{"event_id": "E1"}': {"event_id": "E1"},
     '{"event_id": 42, "booking_id": null}': {"event_id": "42"},
     '{"amount": 1.005, "passenger_count": 2.0}': {"amount": Decimal("1.01")},
     '{"amount": -1.005, "passenger_count": 2147483648}': {"amount": Decimal("-1.01")},
@@ -39,6 +43,12 @@ def test_a_bad_value_nulls_its_field_and_a_bad_line_its_row(spark, landing):
     assert [{k: v for k, v in row.items() if v is not None} for row in rows] == [*READ_AS.values()]
 
 
+def test_the_audit_calls_broken_what_the_reader_loses_whole(spark):
+    lines = frame(spark, LANDING_LINE, *((text, 1, at(0), text) for text in READ_AS))
+    broken = values(parse_audit(lines).where("broken_lines = 1"), "source_file")
+    assert broken == sorted(text for text, read in READ_AS.items() if not read)
+
+
 def test_a_pattern_picks_files_and_their_paths_are_not_escaped(spark, landing):
     deliver(landing, "a b+é%20.json", event("E1"))
     deliver(landing, "other.txt", event("E2"))
@@ -92,3 +102,10 @@ def test_a_batch_written_but_not_checkpointed_is_not_doubled(warehouse, landing,
     deliver(landing, "b.json", event("E2"))
     ingest_bronze(warehouse, str(landing), checkpoint, "bronze")
     assert values(warehouse.read("bronze"), "event_id") == ["E1", "E2"]
+
+
+def test_a_table_refuses_a_checkpoint_that_did_not_fill_it(warehouse, landing, checkpoint):
+    deliver(landing, "a.json", event())
+    ingest_bronze(warehouse, str(landing), checkpoint, "bronze")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ingest_bronze(warehouse, str(landing), f"{checkpoint}-mistyped", "bronze")

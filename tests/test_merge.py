@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from eventmart.operators.joins import join_summaries, matching, not_matching, splittable_join
 from eventmart.operators.merge import (
     MergeKeyError,
+    advances,
     merge,
     merge_unique,
-    newer_than,
     require_merge_key,
 )
 from tests.builders import frame, tuples
@@ -73,10 +73,15 @@ def test_the_guard_says_what_is_wrong_with_a_key(spark, key, ids, deduplicated,
     assert (error.reason, error.null_key_rows, error.repeated_keys) == expected
 
 
-def test_only_new_keys_and_strictly_greater_rows_are_newer(spark):
-    stored = keyed(spark, {1: 5, 2: 5, 3: 5, 4: None})
-    updates = keyed(spark, {1: 4, 2: 5, 3: 6, 4: 0, 5: None})
-    assert tuples(newer_than(updates, stored, ["id"], ["value"])) == [(3, 6), (4, 0), (5, None)]
+def test_only_new_keys_and_strictly_greater_rows_advance(spark):
+    stored = keyed(spark, {1: 5, 2: 5, 3: 5, 4: None, 6: 0})
+    offered = keyed(spark, {1: 4, 2: 5, 3: 6, 4: 0, 5: None}).union(keyed(spark, {3: 7}))
+    moved = advances(offered, stored, ["id"], ["value"])
+    assert tuples(moved.select("id", "before.*", "after.*").toDF("id", "old", "new")) == [
+        (3, 5, 7),
+        (4, None, 0),
+        (5, None, None),
+    ]
 
 
 def test_splittable_joins_act_like_plain_ones_even_across_number_types(spark):

@@ -92,6 +92,15 @@ def test_an_outage_after_the_report_moves_no_share_twice(spark, warehouse, chang
     assert tuples(warehouse.read("report"), "flight_number", "active_booking_count") == expected
 
 
+def test_the_route_report_survives_the_loss_of_its_checkpoint(spark, warehouse):
+    feed = Feed(warehouse, bookings.start_route_report, "states", "report")
+    for number in (1, 2):
+        feed.checkpoint = Path(warehouse.root, f"checkpoint-{number}")
+        feed.add(events_frame(spark, event(f"E{number}", f"B{number}")))
+        feed.run()
+    assert tuples(warehouse.read("report"), "active_booking_count") == [(2,)]
+
+
 def test_no_hourly_window_ever_closes(warehouse, data):
     Feed(warehouse, activity.start_hourly_activity, "hours").play(data.silver)
     hours = warehouse.read("hours")
