@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.audits import deliveries, gold, landing, loads, redeliveries, sequence
+from eventmart.bookings.events import STRICTER_RULES
 from eventmart.operators.checks import (
     ForeignKey,
     NonNegative,
@@ -14,14 +15,6 @@ from eventmart.operators.checks import (
 from eventmart.operators.rules import RuleSet
 from eventmart.sources.dataset import Dataset
 
-# Two gaps in the standard row rules, whose closing a team would want to weigh first.
-STRICTER_RULES = RuleSet(
-    {
-        "flight_number_required": "flight_number != ''",
-        "not_dated_after_loading": "event_timestamp <= _ingested_at",
-    }
-)
-
 # The table checks are not tied to bookings. This suite guards a model of customer orders.
 ORDER_TABLES = ("customer", "orders", "lineitem")
 ORDER_CHECKS = (

@@ -44,6 +44,14 @@ EVENT_RULES = RuleSet(
     }
 )
 
+# Optional rules that close two gaps: bookings without a fact row, and clocks that run ahead.
+STRICTER_RULES = RuleSet(
+    {
+        "flight_number_required": "flight_number != ''",
+        "not_dated_after_loading": "event_timestamp <= _ingested_at",
+    }
+)
+
 # Which delivery of an event counts: the greatest in these columns. Arrival time comes first.
 ARRIVAL_ORDER = ("_ingested_at", "event_timestamp", "_source_file")
 

@@ -31,6 +31,7 @@ def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# The fields of an event as senders write them, in table order.
 EVENT = _table(
     event_id=StringType(),
     event_type=StringType(),
@@ -48,6 +49,7 @@ EVENT = _table(
 EVENT_FIELDS = tuple(EVENT.names)
 TEXT_FIELDS = tuple(field.name for field in EVENT if field.dataType == StringType())
 
+# Where and when a record was loaded.
 LINEAGE = _table(
     _source_file=StringType(),
     _ingested_at=TimestampType(),
@@ -57,6 +59,7 @@ LINEAGE = _table(
 # A row of the bronze or the silver table.
 STORED_EVENT = StructType([*EVENT, *LINEAGE])
 
+# One raw line of a landing file.
 LANDING_LINE = _table(
     source_file=StringType(),
     line_number=LongType(),
@@ -64,6 +67,7 @@ LANDING_LINE = _table(
     line_text=StringType(),
 )
 
+# The three tables of the star.
 DIM_DATE = _table(
     date_key=LongType(),
     departure_date=DateType(),

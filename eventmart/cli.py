@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from inspect import getmembers, isfunction
 from pathlib import Path
 
@@ -73,7 +74,8 @@ class Commands:
 
     def ingest_bronze(self) -> None:
         """Append the landing files that the checkpoint has not seen to bronze."""
-        _print_counts(stages.ingest_bronze(self._warehouse, *self._folders, self._tables.bronze))
+        bronze, step = self._tables.bronze, self.options.files_per_batch
+        _print_counts(stages.ingest_bronze(self._warehouse, *self._folders, bronze, step))
 
     def build_silver(self) -> None:
         """Upsert the clean events of bronze into silver, and the others into quarantine."""
@@ -93,7 +95,7 @@ class Commands:
         """Repair harmless faults of quarantined events, and add the recovered ones to silver."""
         rejected = self._warehouse.read(self._tables.quarantine)
         recovered = maintenance.replay_quarantine(
-            self._warehouse, rejected, self._tables.silver, rules=self._rules
+            self._warehouse, rejected, tables=self._tables, rules=self._rules
         )
         print(f"Recovered {recovered.count()} event(s)")
 
@@ -101,6 +103,10 @@ class Commands:
         """Mend a star that fails its checks, and set aside the fact rows that cannot stay."""
         _print_counts(maintenance.repair_gold(self._warehouse, self._tables))
 
+    def rebuild(self) -> None:
+        """Derive silver, quarantine and the star anew from bronze, after the rules have changed."""
+        _print_counts(maintenance.rebuild(self._warehouse, self._tables, self._rules))
+
     def build_history(self) -> None:
         """Write the versions of every booking."""
         names = self._tables.silver, self._tables.history
@@ -117,6 +123,10 @@ class Commands:
     def stream(self) -> None:
         """Keep tables current from a stream of events."""
         start, tables = STREAMS[self.options.job]
+        if start.__module__ == cleaning.__name__:
+            start = partial(start, rules=self._rules)
+        elif self.options.rule:
+            raise SystemExit(f"{self.options.job} reads clean events and takes no --rule")
         runner = StreamRunner(self.options.checkpoint, self.options.interval)
         if self.options.source:
             events = self._warehouse.read_stream(self.options.source)
@@ -194,17 +204,19 @@ def build_parser() -> ArgumentParser:
 
     whole = add(Commands.refresh, tables, load, rules)
     whole.add_argument("--incremental", action="store_true", help="clean only new bronze rows")
-    add(Commands.ingest_bronze, tables, load)
+    ingest = add(Commands.ingest_bronze, tables, load)
+    ingest.add_argument("--files-per-batch", type=int, help="commit a large backlog in such steps")
     add(Commands.build_silver, tables, rules)
     add(Commands.build_gold, tables)
     add(Commands.validate_gold, tables)
     add(Commands.replay_quarantine, tables, rules)
     add(Commands.repair_gold, tables)
+    add(Commands.rebuild, tables, rules)
     add(Commands.build_history, tables)
     compact = add(Commands.compact)
     compact.add_argument("tables", nargs="+", metavar="TABLE")
     compact.add_argument("--warehouse", required=True, metavar="FOLDER")
-    stream = add(Commands.stream, tables)
+    stream = add(Commands.stream, tables, rules)
     stream.add_argument("job", choices=STREAMS)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", metavar="TABLE", help="follow this append-only table")

@@ -21,7 +21,10 @@ def start_deliveries(
     tables: TableNames = TABLES,
     rules: RuleSet = EVENT_RULES,
 ) -> StreamingQuery:
-    """Follow the bronze table, and :func:`apply_delivery` each batch of newly appended rows."""
+    """Follow the bronze table, and :func:`apply_delivery` each batch of newly appended rows.
+
+    A later batch overrules an earlier one, so the rows of one load time must come in one batch.
+    """
 
     def apply(batch: DataFrame, _: int) -> None:
         apply_delivery(warehouse, batch, tables, rules)
@@ -49,7 +52,9 @@ def apply_delivery(
 
     def take_in_valid_events() -> None:
         with cached(clean_events(delivery, rules)) as incoming:
-            _note_touched_bookings(warehouse, incoming, tables)
+            stored = warehouse.read_or_empty(tables.silver, incoming.schema)
+            replaced = matching(stored, incoming, ["event_id"])
+            note_pending(warehouse, replaced.unionByName(incoming), tables)
             upsert_events(warehouse, incoming, tables.silver)
 
     run_together(
@@ -57,15 +62,26 @@ def apply_delivery(
         take_in_valid_events,
         lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
     )
-    touched = warehouse.read(tables.touched).select("booking_id")
-    upsert_star(warehouse, current_state_of(touched, warehouse.read(tables.silver)), *tables.star)
-    warehouse.replace(tables.touched, touched.withColumn("is_pending", F.lit(False)))
-    return warehouse.read(tables.touched).select("booking_id")
+    return resolve_pending(warehouse, tables)
 
 
-def _note_touched_bookings(warehouse: Warehouse, incoming: DataFrame, tables: TableNames) -> None:
-    stored = warehouse.read_or_empty(tables.silver, incoming.schema)
-    replaced = matching(stored, incoming, ["event_id"])
-    touched = replaced.unionByName(incoming).select("booking_id", F.lit(True).alias("is_pending"))
+def note_pending(warehouse: Warehouse, events: DataFrame, tables: TableNames = TABLES) -> None:
+    """Note that the bookings of these events have to be resolved again, beside any noted before."""
+    touched = events.select("booking_id", F.lit(True).alias("is_pending"))
     unfinished = warehouse.read_or_empty(tables.touched, touched.schema).where("is_pending")
     warehouse.replace(tables.touched, touched.union(unfinished).distinct())
+
+
+def has_pending(warehouse: Warehouse, tables: TableNames = TABLES) -> bool:
+    """Whether some noted booking has not reached the star yet."""
+    if not warehouse.exists(tables.touched):
+        return False
+    return not warehouse.read(tables.touched).where("is_pending").isEmpty()
+
+
+def resolve_pending(warehouse: Warehouse, tables: TableNames = TABLES) -> DataFrame:
+    """Upsert the current state of the noted bookings into the star, and return their ids."""
+    touched = warehouse.read(tables.touched).select("booking_id")
+    upsert_star(warehouse, current_state_of(touched, warehouse.read(tables.silver)), *tables.star)
+    warehouse.replace(tables.touched, touched.withColumn("is_pending", F.lit(False)))
+    return warehouse.read(tables.touched).select("booking_id")

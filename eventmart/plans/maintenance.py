@@ -1,17 +1,19 @@
-"""Jobs beside the refresh: recovering quarantined events, keeping history, mending the star."""
+"""Jobs beside the refresh: recover rejected events, keep history, mend or rebuild tables."""
 
 from pyspark.sql import DataFrame
 
-from eventmart.bookings.events import EVENT_RULES, last_deliveries, repair
+from eventmart.bookings import events
+from eventmart.bookings.events import EVENT_RULES
 from eventmart.bookings.mending import mend_star
 from eventmart.bookings.schema import STORED_EVENT
-from eventmart.bookings.star import Star
-from eventmart.bookings.state import versions
+from eventmart.bookings.star import Star, star_of
+from eventmart.bookings.state import current_state, versions
 from eventmart.operators.joins import not_matching
 from eventmart.operators.rules import RuleSet
+from eventmart.plans.incremental import note_pending
 from eventmart.plans.stages import report_row_counts, upsert_events
 from eventmart.plans.tables import TABLES, TableNames
-from eventmart.session import cut_lineage, run_together
+from eventmart.session import cached, cut_lineage, run_together
 from eventmart.sources.warehouse import Warehouse
 
 
@@ -19,27 +21,31 @@ def recoverable_events(
     rejected: DataFrame, known_ids: DataFrame, rules: RuleSet = EVENT_RULES
 ) -> DataFrame:
     """The rejected events that are valid once repaired and whose ``event_id`` is not known."""
-    repaired = rules.valid(repair(rejected.select(*STORED_EVENT.names)))
-    return last_deliveries(not_matching(repaired, known_ids, ["event_id"]))
+    repaired = rules.valid(events.repair(rejected.select(*STORED_EVENT.names)))
+    return events.last_deliveries(not_matching(repaired, known_ids, ["event_id"]))
 
 
 def replay_quarantine(
     warehouse: Warehouse,
     rejected: DataFrame,
-    silver: str,
     awaited: DataFrame | None = None,
+    tables: TableNames = TABLES,
     rules: RuleSet = EVENT_RULES,
 ) -> DataFrame:
-    """Add the :func:`recoverable_events` among ``rejected`` to ``silver``, and return them.
+    """Add the :func:`recoverable_events` among ``rejected`` to silver, and return them.
 
     A repaired row never competes with one that the sender got right. It is left out if its event
     is stored already, or is among ``awaited``: valid events that have yet to reach silver.
+
+    The next refresh, full or incremental, carries the recovered events on to the star.
     """
-    known_ids = warehouse.read_or_empty(silver, STORED_EVENT).select("event_id")
+    known_ids = warehouse.read_or_empty(tables.silver, STORED_EVENT).select("event_id")
     if awaited is not None:
         known_ids = known_ids.union(awaited.select("event_id"))
     recovered = cut_lineage(recoverable_events(rejected, known_ids, rules))
-    upsert_events(warehouse, recovered, silver)
+    if warehouse.exists(tables.touched):
+        note_pending(warehouse, recovered, tables)
+    upsert_events(warehouse, recovered, tables.silver)
     return recovered
 
 
@@ -61,10 +67,35 @@ def repair_gold(warehouse: Warehouse, tables: TableNames = TABLES) -> dict[str,
     stored = Star(*map(warehouse.read, tables.star))
     mended, set_aside = mend_star(stored, warehouse.read(tables.silver))
     warehouse.upsert(tables.rejected_facts, set_aside, ["rejection_id"], deduplicated=True)
-    warehouse.replace(tables.facts, mended.fact_booking)
+    _replace_star(warehouse, mended, tables)
+    return report_row_counts(warehouse, *tables.star, tables.rejected_facts)
+
+
+def rebuild(
+    warehouse: Warehouse, tables: TableNames = TABLES, rules: RuleSet = EVENT_RULES
+) -> dict[str, int]:
+    """Replace silver, quarantine and the star with what bronze alone gives, and count their rows.
+
+    This applies changed rules to the past, which a refresh cannot: it deletes nothing. Events that
+    were recovered from quarantine have to be replayed afterwards.
+    """
+    records = warehouse.read(tables.bronze)
+    clean, rejected = events.clean_events(records, rules), events.quarantine_rows(records, rules)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.dates, mended.dim_date),
-        lambda: warehouse.replace(tables.flights, mended.dim_flight),
+        lambda: warehouse.replace(tables.silver, clean, ["event_id"]),
+        lambda: warehouse.replace(tables.quarantine, rejected, ["quarantine_id"]),
+    )
+    with cached(current_state(warehouse.read(tables.silver))) as bookings:
+        _replace_star(warehouse, star_of(bookings), tables)
+    return report_row_counts(warehouse, *tables.refreshed)
+
+
+def _replace_star(warehouse: Warehouse, star: Star, tables: TableNames) -> None:
+    """Write the facts, then the dimensions. Keys may not match until all three are written."""
+    warehouse.replace(tables.facts, star.fact_booking, ["booking_id"])
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(tables.dates, star.dim_date, ["date_key"]),
+        lambda: warehouse.replace(tables.flights, star.dim_flight, ["flight_key"]),
     )
-    return report_row_counts(warehouse, *tables.star, tables.rejected_facts)

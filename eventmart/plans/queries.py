@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.bookings.events import invalid_events, valid_events
+from eventmart.bookings.events import EVENT_RULES, STRICTER_RULES, invalid_events, valid_events
 from eventmart.bookings.state import current_state
 from eventmart.operators.checks import DataQualityError
 from eventmart.operators.joins import matching
 from eventmart.operators.merge import MergeKeyError
+from eventmart.operators.rules import RuleSet
 from eventmart.plans import incremental, maintenance, stages
 from eventmart.plans.tables import TABLES
 from eventmart.session import run_together
@@ -107,12 +108,8 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The events that repairing the invalid rows of bronze adds to silver."""
     data = Dataset(spark, folder)
-    return maintenance.replay_quarantine(
-        data.sandbox(TABLES.silver),
-        invalid_events(data.bronze),
-        TABLES.silver,
-        awaited=valid_events(data.bronze),
-    )
+    rejected, awaited = invalid_events(data.bronze), valid_events(data.bronze)
+    return maintenance.replay_quarantine(data.sandbox(TABLES.silver), rejected, awaited)
 
 
 def booking_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +126,15 @@ def repair_gold(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(TABLES.facts)
 
 
+def rebuild_from_bronze(
+    spark: SparkSession, folder: str, added: RuleSet = STRICTER_RULES
+) -> DataFrame:
+    """The fact table after everything has been derived anew from bronze under further rules."""
+    warehouse = Dataset(spark, folder).sandbox(TABLES.bronze, TABLES.silver, *TABLES.star)
+    maintenance.rebuild(warehouse, rules=EVENT_RULES.extend(added.conditions))
+    return warehouse.read(TABLES.facts)
+
+
 def merge_key_guard(
     spark: SparkSession, folder: str, candidates: Sequence[tuple[str, str]] = CANDIDATE_KEYS
 ) -> DataFrame:

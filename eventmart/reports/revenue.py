@@ -16,6 +16,7 @@ from eventmart.operators.joins import splittable_join
 from eventmart.operators.quantiles import exact_quantiles
 from eventmart.reports.facts import MONTH, booking_totals, dated_facts
 from eventmart.reports.routes import with_route_and_month
+from eventmart.session import cut_lineage
 
 CALENDAR_LEVELS = ("year", "quarter", "month", "day_of_week")
 
@@ -26,7 +27,7 @@ GRAINS = ("weekday", "month", "quarter", "year", "all")
 def channel_mix(star: Star) -> DataFrame:
     """Each sales channel's active bookings, revenue and share of its departure month's revenue."""
     facts = dated_facts(star).where(is_active()).withColumn("period", F.struct(*MONTH))
-    channels = facts.groupBy("period", "booking_channel").agg(*booking_totals())
+    channels = cut_lineage(facts.groupBy("period", "booking_channel").agg(*booking_totals()))
     # Channels are free text, so a month may have too many of them for one window.
     months = channels.groupBy("period").agg(F.sum("revenue").alias("month_revenue"))
     share = ratio(F.col("revenue"), F.col("month_revenue")).alias("revenue_share")

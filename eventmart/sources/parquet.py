@@ -94,8 +94,8 @@ class ParquetWarehouse(Warehouse):
         stream = self.spark.readStream.schema(schema).parquet(self._appended(table))
         return stream.select(schema.names)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, SNAPSHOT, rows)
+    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
+        self._write(table, SNAPSHOT, rows, unique_key)
 
     def append_stream(
         self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
@@ -113,7 +113,7 @@ class ParquetWarehouse(Warehouse):
     def compact(self, table: str) -> None:
         """Merge the table's changes, if any, into a new snapshot, which is faster to read."""
         if len(self._live_folders(table)) > 1:
-            self._write(table, SNAPSHOT, self.read(table), self._unique_key(table))
+            self.replace(table, self.read(table), self._unique_key(table))
 
     def obsolete_folders(self, table: str) -> list[str]:
         """The folders older than the table's snapshot, which a retention policy may remove."""
@@ -122,11 +122,11 @@ class ParquetWarehouse(Warehouse):
 
     def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
         if not self.exists(table):
-            self._write(table, SNAPSHOT, updates, key)
+            self.replace(table, updates, key)
         elif set(self._unique_key(table)) != set(key):
-            self._write(table, SNAPSHOT, merge(self.read(table), updates, key))
+            self.replace(table, merge(self.read(table), updates, key))
         elif sum(self._sizes(table)) <= self.small_table_bytes:
-            self._write(table, SNAPSHOT, merge_unique(self.read(table), updates, key), key)
+            self.replace(table, merge_unique(self.read(table), updates, key), key)
         else:
             self._write(table, CHANGES, conformed(updates, self.read(table)), key)
             snapshot, *changes = self._sizes(table)

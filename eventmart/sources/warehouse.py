@@ -35,8 +35,11 @@ class Warehouse(ABC):
         """The rows of an append-only table as a stream."""
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table, creating it if need be."""
+    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of the table, creating it if need be.
+
+        Naming a key that the rows are known never to repeat can make later upserts cheaper.
+        """
 
     @abstractmethod
     def append_stream(
@@ -91,7 +94,7 @@ class CatalogWarehouse(Warehouse):
     def read_stream(self, table: str) -> DataFrame:
         return self.spark.readStream.table(table)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
         rows.write.saveAsTable(table, format=self.table_format, mode="overwrite")
 
     def append_stream(

@@ -1,7 +1,7 @@
 """A made-up dataset that is as awkward as its tables allow.
 
 Values come from small pools, so ties, repeats and exact hits of a boundary are the rule. A third
-of the events belong to one booking. The damaged values and lines are made up on purpose.
+of the events belong to one booking.
 """
 
 from datetime import UTC, date, datetime, timedelta
@@ -28,6 +28,7 @@ DEPARTURES = [border.date() + days * DAY for border in BORDERS for days in (0, 7
 AIRPORT_POOL = ["AAA", "BBB", "CCC", "DDD", "AAA\n"]
 AMOUNTS = [Decimal(text) for text in ("0", "0.01", "2", "10", "10", "33.33", "50", "99999999.99")]
 
+# Values and lines that are damaged on purpose, all made up for the tests.
 FAULTS = {
     "event_id": [None, "", "  ", "\t"],
     "event_type": [None, "BOOKING_CANCELED", "booking_created\t", "OTHER"],

@@ -41,6 +41,17 @@ def test_a_failed_check_sets_the_exit_status_until_the_star_is_repaired(run, lan
     assert run("repair-gold")[0] == run("validate-gold")[0] == 0
 
 
+def test_a_rebuild_applies_a_new_rule_to_stored_events(spark, run, warehouse):
+    stored = events_frame(spark, event("E1"), event("E2", hour=1, flight_number=None))
+    for table in ("bronze_events", "silver_events"):
+        warehouse.replace(table, stored)
+
+    assert run("rebuild", "--rule", "flown", "flight_number > ''")[0] == 0
+    assert values(warehouse.read("quarantined_events"), "event_id") == ["E2"]
+    assert values(warehouse.read("fact_booking"), "current_event_id") == ["E1"]
+    assert run("build-gold")[0] == run("validate-gold")[0] == 0
+
+
 def test_an_added_rule_keeps_the_fault_out_of_the_star(run, landing, checkpoint):
     deliver(landing, "a.json", event("E1", "B1"), event("E2", "B2", flight_number=None))
     load = "--landing", landing, "--checkpoint", checkpoint

@@ -1,4 +1,4 @@
-"""Reading and loading JSON Lines files. The damaged lines are made up for these tests."""
+"""Reading and loading JSON Lines files."""
 
 import os
 from datetime import UTC, date, datetime
@@ -14,7 +14,7 @@ from eventmart.plans.stages import ingest_bronze
 from eventmart.sources.landing import read_landing
 from tests.builders import at, deliver, event, forget_last_commit, frame, records, tuples, values
 
-# Lines, with the values other than null that they must give.
+# Lines made up for the test, with the values other than null that they must give.
 READ_AS = {
     '{"event_id": " e1 ", "unknown": {"amount": 1}, "Currency": "EUR"}': {"event_id": " e1 "},
     '\N{BYTE ORDER MARK}{"event_id": "E1"}': {"event_id": "E1"},

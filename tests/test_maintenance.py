@@ -13,9 +13,10 @@ from eventmart.bookings.star import Star
 from eventmart.operators.checks import DataQualityError
 from eventmart.plans import stages
 from eventmart.plans.maintenance import repair_gold, replay_quarantine
+from eventmart.plans.refresh import refresh_incrementally
 from eventmart.plans.tables import TABLES
 from eventmart.sources.dataset import Dataset
-from tests.builders import at, event, events_frame, frame, outage, records, tuples
+from tests.builders import at, deliver, event, events_frame, frame, outage, records, tuples
 
 
 def test_replay_adds_repaired_events_once_and_replaces_none(spark, warehouse):
@@ -28,14 +29,22 @@ def test_replay_adds_repaired_events_once_and_replaces_none(spark, warehouse):
         event("E3", currency="USD"),
     )
     warehouse.replace("bronze", received)
-    stages.build_silver(warehouse, "bronze", "silver", "quarantine")
+    stages.build_silver(warehouse, "bronze", TABLES.silver, "quarantine")
 
     def replay():
-        return records(replay_quarantine(warehouse, warehouse.read("quarantine"), "silver"))
+        return records(replay_quarantine(warehouse, warehouse.read("quarantine")))
 
     assert replay() == [event("E1", kind="CANCELLED")]
     assert replay() == []
-    assert tuples(warehouse.read("silver"), "event_id", "amount") == [("E1", 10), ("E2", 10)]
+    assert tuples(warehouse.read(TABLES.silver), "event_id", "amount") == [("E1", 10), ("E2", 10)]
+
+
+def test_recovered_events_reach_the_star_without_a_new_delivery(warehouse, landing, checkpoint):
+    deliver(landing, "a.json", event("E1"), event("E2", kind="CANCELED", hour=1))
+    refresh_incrementally(warehouse, str(landing), checkpoint)
+    replay_quarantine(warehouse, warehouse.read(TABLES.quarantine))
+    refresh_incrementally(warehouse, str(landing), checkpoint)
+    assert tuples(warehouse.read(TABLES.facts), "booking_status") == [("CANCELLED",)]
 
 
 def test_mending_rekeys_what_it_can_and_explains_the_rest(spark):
