@@ -17,7 +17,7 @@ from eventmart.bookings.schema import (
 )
 from eventmart.functions.dates import micros_between, utc_date
 from eventmart.operators.history import EarlierTotal, History, Next, Previous
-from eventmart.operators.joins import BROADCAST_BYTES, fits_broadcast, splittable_join
+from eventmart.operators.joins import BROADCAST_BYTES, fits_broadcast, matching, splittable_join
 from eventmart.operators.latest import earliest_per_key, latest_per_key
 
 # The order of a booking's events. Business time comes first; ids compare as text.
@@ -71,7 +71,7 @@ def current_state_of(
     each booking is down to one row, so that a long history cannot overload one task.
     """
     if fits_broadcast(bookings, broadcast_bytes):
-        return current_state(events.join(F.broadcast(bookings), "booking_id", "left_semi"))
+        return current_state(matching(events, F.broadcast(bookings), ["booking_id"]))
     return current_state(events).join(bookings, "booking_id", "left_semi")
 
 

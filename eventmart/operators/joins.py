@@ -66,8 +66,13 @@ def join_summaries(
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``, which should have no hot key itself."""
-    return splittable_join(rows, wanted.select(*key), key, "left_semi")
+    """The ``rows`` whose key occurs in ``wanted``.
+
+    Unlike a semi-join, a subquery moves below earlier joins to the scan, so a table with pending
+    changes is narrowed before they are merged in. If ``rows`` have a hot key, broadcast ``wanted``.
+    """
+    held = F.col(key[0]) if len(key) == 1 else F.struct(*key)
+    return rows.where(held.isin(wanted.select(*key)))
 
 
 def not_matching(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:

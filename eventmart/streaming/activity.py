@@ -13,8 +13,8 @@ from eventmart.streaming.runner import StreamRunner
 
 ACTIVITY_KEY = ("window_start", "departure_airport")
 
-# Over how many join keys the creations of one booking and period are spread. Checkpoints depend
-# on this number, so it must never change.
+# Over how many join keys the creations of one booking and period are spread. Each lane costs a
+# further copy of every cancellation.
 CREATION_LANES = 4
 
 
@@ -40,7 +40,9 @@ def start_hourly_activity(
     return runner.upsert(hourly_activity(events), warehouse, activity_table, ACTIVITY_KEY)
 
 
-def quick_cancellations(events: DataFrame, within_hours: int = 24) -> DataFrame:
+def quick_cancellations(
+    events: DataFrame, within_hours: int = 24, lanes: int = CREATION_LANES
+) -> DataFrame:
     """Each creation with each cancellation of its booking that follows within the given time.
 
     Works on a stream or a table. Time is cut into periods of that length, so a cancellation only
@@ -51,7 +53,7 @@ def quick_cancellations(events: DataFrame, within_hours: int = 24) -> DataFrame:
     created = events.where(is_creation()).select(
         "booking_id",
         period.alias("period"),
-        F.pmod(F.hash("event_id"), F.lit(CREATION_LANES)).alias("lane"),
+        F.pmod(F.hash("event_id"), F.lit(lanes)).alias("lane"),
         F.col("event_id").alias("created_event_id"),
         F.col("event_timestamp").alias("created_at"),
         "amount",
@@ -63,7 +65,7 @@ def quick_cancellations(events: DataFrame, within_hours: int = 24) -> DataFrame:
         F.col("event_id").alias("cancelled_event_id"),
         F.col("event_timestamp").alias("cancelled_at"),
     )
-    in_every_lane = cancelled.withColumn("lane", F.explode(F.lit(list(range(CREATION_LANES)))))
+    in_every_lane = cancelled.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     delay = micros_between("created_at", "cancelled_at")
     pairs = created.join(in_every_lane, ["booking_id", "period", "lane"])
     return pairs.where(delay.between(0, within_hours * MICROS_PER_HOUR)).select(
@@ -83,10 +85,11 @@ def start_quick_cancellations(
     alert_table: str,
     runner: StreamRunner,
     within_hours: int = 24,
+    lanes: int = CREATION_LANES,
 ) -> StreamingQuery:
     """Append each of the :func:`quick_cancellations` once, as soon as both events have arrived.
 
     Either may come first and be any amount late, so both stay in the state store for good.
-    ``within_hours`` must stay the same for the life of a checkpoint.
+    ``within_hours`` and ``lanes`` must stay the same for the life of a checkpoint.
     """
-    return runner.append(quick_cancellations(events, within_hours), warehouse, alert_table)
+    return runner.append(quick_cancellations(events, within_hours, lanes), warehouse, alert_table)

@@ -90,6 +90,7 @@ def test_splittable_joins_act_like_plain_ones_even_across_number_types(spark):
 
     assert tuples(splittable_join(left, right, ["id"])) == [(7, 1, "one")] * 2
     assert tuples(matching(left, right, ["id"])) == [(7, 1)] * 2
+    assert tuples(matching(left, left.where("value > 7"), ["id", "value"])) == [(8, 2)]
     assert tuples(not_matching(left, right, ["id"])) == [(8, 2), (9, None)]
 
 

@@ -11,6 +11,7 @@ from eventmart.operators.merge import merge_unique
 from eventmart.reports.queries import route_performance
 from eventmart.session import overridden
 from eventmart.sources.dataset import Dataset
+from tests.builders import frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
 
@@ -70,6 +71,17 @@ def test_a_small_upsert_does_not_shuffle_its_target(spark, data, awkward_dataset
     assert "hashpartitioning" not in plan_of(merged)
 
 
+def test_wanted_rows_are_picked_before_a_large_merge_shuffles_its_target(
+    spark, data, awkward_dataset, plan_of
+):
+    wanted = frame(spark, "booking_id string", ("B1",))
+    with overridden(spark, NO_BROADCAST):
+        merged = merge_unique(data.silver, Dataset(spark, awkward_dataset).silver, ["event_id"])
+        plan = plan_of(state.current_state_of(wanted, merged))
+    down_to_target = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+    assert re.search("BroadcastHashJoin .* LeftSemi", down_to_target)
+
+
 def test_rows_of_a_heavy_key_stay_spread_without_adaptive_execution(spark, skewed):
     with overridden(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         sizes = skewed.groupBy("key").count()

@@ -111,9 +111,12 @@ def test_no_fact_row_is_written_without_its_dimensions(spark, awkward_dataset):
     assert not warehouse.exists(TABLES.facts)
 
 
-def test_a_delivery_applied_twice_equals_a_full_rebuild(spark, awkward_dataset):
+def test_a_delivery_applied_twice_equals_a_full_refresh(spark, awkward_dataset, monkeypatch):
     data = Dataset(spark, awkward_dataset)
     in_full, in_part = data.sandbox(TABLES.bronze, TABLES.silver), data.sandbox(TABLES.silver)
+    # As with large tables, deliveries are stored beside the snapshots and merged in on reading.
+    in_part.small_table_bytes = 0
+    monkeypatch.setattr("eventmart.sources.parquet.COMPACTION_SHARE", 100)
     for warehouse in (in_full, in_part):
         stages.build_gold(warehouse, TABLES.silver, *TABLES.star)
     stages.build_silver(in_full, TABLES.bronze, TABLES.silver, TABLES.quarantine)
