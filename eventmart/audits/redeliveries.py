@@ -1,20 +1,14 @@
 """Audits of events that were delivered more than once, before deduplication hides them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.bookings.events import (
-    ARRIVAL_ORDER,
-    EVENT_RULES,
-    invalid_events,
-    normalize,
-    valid_events,
-)
+from eventmart.bookings.events import ARRIVAL_ORDER, EVENT_RULES, normalize, valid_events
 from eventmart.bookings.schema import EVENT_FIELDS
 from eventmart.functions.text import names_where
 from eventmart.operators.checks import repeated_keys
 from eventmart.operators.components import connected_components
-from eventmart.operators.joins import join_summaries, splittable_join
+from eventmart.operators.joins import join_summaries
 from eventmart.operators.rules import RuleSet
 
 PAYLOAD = tuple(name for name in EVENT_FIELDS if name != "event_id")
@@ -55,27 +49,39 @@ def quarantine_resolution(
 
     It is CORRECTED if one was loaded with or after the last invalid one, VALID_EARLIER if there
     is only an older one in bronze or silver, and MISSING otherwise.
+
+    Deliveries are first counted per event and load. However often an event was sent, its window
+    then holds at most one row per load.
     """
-    rejected = (
-        invalid_events(bronze, rules)
+    loaded_at, is_valid = F.col("_ingested_at"), F.col("is_valid")
+    loads = (
+        normalize(bronze)
         .where("event_id != ''")
-        .groupBy("event_id")
-        .agg(F.count("*").alias("invalid_rows"), F.max("_ingested_at").alias("last_invalid_at"))
+        .withColumn("is_valid", rules.all_pass())
+        .groupBy("event_id", "_ingested_at")
+        .agg(F.count_if(~is_valid).alias("invalid_rows"), F.bool_or(is_valid).alias("is_valid"))
+    )
+    # A silver row shows that the event is known. Without a load time it is never the correction.
+    stored = silver.select("event_id", F.lit(True).alias("is_valid"))
+    last_invalid_at = F.max(F.when(F.col("invalid_rows") > 0, loaded_at))
+    rejected = (
+        loads.unionByName(stored, allowMissingColumns=True)
+        .withColumn("last_invalid_at", last_invalid_at.over(Window.partitionBy("event_id")))
+        .where(F.isnotnull("last_invalid_at"))
     )
-    # A silver row shows that the event is known, but is never the correction itself.
-    accepted = valid_events(bronze, rules).select("event_id", "_ingested_at")
-    known = accepted.unionByName(silver.select("event_id"), allowMissingColumns=True)
-    evidence = splittable_join(known, rejected, ["event_id"]).withColumn("is_known", F.lit(True))
 
-    loaded_at = F.col("_ingested_at")
-    corrected_at = F.min(F.when(loaded_at >= F.col("last_invalid_at"), loaded_at))
+    corrected_at = F.min(F.when(is_valid & (loaded_at >= F.col("last_invalid_at")), loaded_at))
     status = (
         F.when(corrected_at.isNotNull(), "CORRECTED")
-        .when(F.count("is_known") > 0, "VALID_EARLIER")
+        .when(F.bool_or(is_valid), "VALID_EARLIER")
         .otherwise("MISSING")
     )
-    cases = evidence.unionByName(rejected, allowMissingColumns=True).groupBy(*rejected.columns)
-    return cases.agg(corrected_at.alias("corrected_at"), status.alias("status"))
+    return rejected.groupBy("event_id").agg(
+        F.sum("invalid_rows").alias("invalid_rows"),
+        last_invalid_at.alias("last_invalid_at"),
+        corrected_at.alias("corrected_at"),
+        status.alias("status"),
+    )
 
 
 def linked_booking_groups(bronze: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFrame:

@@ -17,7 +17,7 @@ from eventmart.bookings.schema import (
 )
 from eventmart.functions.dates import micros_between, utc_date
 from eventmart.operators.history import EarlierTotal, History, Next, Previous
-from eventmart.operators.joins import BROADCAST_BYTES, fits_broadcast, matching, splittable_join
+from eventmart.operators.joins import BROADCAST_BYTES, fits_broadcast, join_summaries, matching
 from eventmart.operators.latest import earliest_per_key, latest_per_key
 
 # The order of a booking's events. Business time comes first; ids compare as text.
@@ -129,16 +129,19 @@ def openings_with_cancellation(events: DataFrame) -> DataFrame:
 
     It is null without such a cancellation.
     """
-    opened = openings(events.where(F.isnotnull("booking_id")))
-    starts = opened.select("booking_id", F.col("event_timestamp").alias("opened_at"))
+    starts = events.groupBy("booking_id").agg(
+        F.min(F.when(is_creation(), F.col("event_timestamp"))).alias("opened_at"),
+        F.count_if(is_cancellation()).alias("cancellations"),
+    )
+    cancelled = starts.where("opened_at IS NOT NULL AND cancellations > 0")
     cancellations = events.where(is_cancellation()).select("booking_id", "event_timestamp")
     delays = (
-        splittable_join(cancellations, starts, ["booking_id"])
+        join_summaries(cancellations, cancelled, "booking_id", "cancellations")
         .where("event_timestamp >= opened_at")
         .groupBy("booking_id")
         .agg(F.min(micros_between("opened_at", "event_timestamp")).alias("cancelled_after"))
     )
-    return opened.join(delays, "booking_id", "left")
+    return openings(events).join(delays, "booking_id", "left")
 
 
 def event_history(events: DataFrame) -> History:

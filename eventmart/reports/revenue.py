@@ -12,7 +12,7 @@ from eventmart.bookings.star import Star, is_active
 from eventmart.functions.dates import utc_date
 from eventmart.functions.measures import AMOUNT, REVENUE, money_total, or_zero, ratio, total
 from eventmart.operators.history import Previous
-from eventmart.operators.joins import splittable_join
+from eventmart.operators.joins import join_summaries, splittable_join
 from eventmart.operators.quantiles import exact_quantiles
 from eventmart.reports.facts import MONTH, booking_totals, dated_facts
 from eventmart.reports.routes import with_route_and_month
@@ -110,13 +110,12 @@ def amount_outliers(events: DataFrame, factor: int = 5) -> DataFrame:
     This finds faults that pass every row rule, such as cents sent as euros.
     """
     cents = F.call_function("div", F.col("amount") * 100, F.col("passenger_count"))
-    fares = state.active_bookings(events).select(
-        "booking_id", state.route().alias("route"), "amount", cents.alias("cents")
-    )
+    priced = state.active_bookings(events).withColumns({"route": state.route(), "cents": cents})
+    fares = cut_lineage(priced.select("booking_id", "route", "amount", "cents"))
     medians = exact_quantiles(fares, ["route"], "cents", {"median_cents": 50})
     fare, median = F.col("cents"), F.col("median_cents")
     direction = F.when(fare > factor * median, "HIGH").when(factor * fare < median, "LOW")
-    outliers = splittable_join(fares, medians, ["route"]).where(direction.isNotNull())
+    outliers = join_summaries(fares, medians, "route", "value_count").where(direction.isNotNull())
     return outliers.select(
         "booking_id",
         "route",
