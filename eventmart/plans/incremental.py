@@ -42,7 +42,7 @@ def apply_delivery(
 
     A correction can date an event earlier or move it to another booking, so new events cannot
     just be compared with the fact table. Every booking that gains or loses an event is resolved
-    again from its whole history, which gives the star that a full rebuild would.
+    again from its whole history, which gives the star that a full refresh would.
 
     Silver forgets who lost an event. The touched bookings are therefore noted in a table before
     silver changes, and stay pending there until the star has been written.

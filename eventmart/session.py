@@ -16,22 +16,25 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# These affect speed and display only. Results are the same on a session made elsewhere.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A refresh compiles several hundred classes. These two let later runs and batches reuse them.
+# Both groups of settings affect speed and display only: results are the same on a session made
+# elsewhere. The first group has to be in place when Spark starts.
+STARTUP_SETTINGS = {
+    # A refresh compiles many classes. These two let later runs and batches reuse them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to the cluster's own configuration.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -42,7 +45,10 @@ def create_session(
     builder = SparkSession.builder.appName("eventmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -6,7 +6,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-# The engines may round the last bits of a quotient differently.
+# The engines may differ in the last bits of a quotient.
 DOUBLE_DIGITS = 11
 
 

@@ -26,6 +26,11 @@ def cluster_session(settings):
     return session
 
 
+def test_defaults_fill_gaps_but_overrule_no_choice(spark):
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def test_a_cluster_uses_the_folder_that_it_names():
     session = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     assert new_run_folder(session).startswith("hdfs:///shared/run-")
