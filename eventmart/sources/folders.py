@@ -13,6 +13,10 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path as Spark resolves it, with its scheme, for clients that know no default."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, none if it does not exist."""
         if not self.exists(folder):
