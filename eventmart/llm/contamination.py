@@ -116,8 +116,7 @@ class ContainmentIndex:
         return pd.DataFrame({"row": rows, "item": items})[counts >= self.votes_needed[items]]
 
     def _shingles(self, words: Words, row: int) -> set[tuple[str, ...]]:
-        start, stop = np.searchsorted(words.rows, [row, row + 1])
-        spelled = words.distinct.take(words.codes[start:stop]).to_numpy(zero_copy_only=False)
+        spelled = words.of_row(row).distinct.to_numpy(zero_copy_only=False)
         return set(zip(*(spelled[offset:] for offset in range(self.shingle_words)), strict=False))
 
 

@@ -1,11 +1,35 @@
 """Each corpus operator applied to a whole table of a dataset folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import contamination, credentials, line_chunks, quality, simhash
+from eventmart.llm import (
+    contamination,
+    credentials,
+    licenses,
+    line_chunks,
+    pieces,
+    pii,
+    pseudo_likelihood,
+    quality,
+    simhash,
+    warc,
+)
 from eventmart.llm.documents import span_list
+from eventmart.llm.piece_lattice import Vocabulary
+from eventmart.session import new_run_folder
 from eventmart.sources.dataset import Dataset
+from eventmart.sources.folders import Folders
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares, and where."""
+    docs = _documents(spark, folder)
+    return licenses.scan_licenses(docs, licenses.fit_license_classifier(docs))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +38,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of each document, with a tagger that is bootstrapped on the corpus."""
+    docs = _documents(spark, folder)
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.bootstrap_examples(docs)))
+    return found.select("doc_id", *_span_summary(F.col("spans"), list(pii.BASE_PATTERNS)))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a network that is trained on all of them."""
+    docs = _documents(spark, folder)
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is kept, with those labelled good and not toxic as the trusted text."""
     docs = _documents(spark, folder)
@@ -21,6 +58,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assess_quality(docs, quality.fit_log_ratios(docs, trusted))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and list what reading the archives back finds."""
+    location = new_run_folder(spark)
+    archives = Folders(spark, location).uri(location)
+    warc.archive_pages(Dataset(spark, folder).table("pages"), archives)
+    return warc.archive_inventory(spark, archives)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct random tokenizations of each document, each decoded again as a check."""
+    return pieces.sample_segmentations(_documents(spark, folder), piece_vocabulary())
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the chunks of lines that occurred before."""
     docs = _documents(spark, folder).select("doc_id", "text")
@@ -46,6 +96,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def piece_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
+    """The model ``PIECE_MODEL`` of a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("documents")
 

@@ -30,6 +30,12 @@ class Words(NamedTuple):
         spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
+    def of_row(self, row: int) -> "Words":
+        """The words of one text, each spelled out in order."""
+        own = slice(*np.searchsorted(self.rows, [row, row + 1]))
+        codes = self.codes[own]
+        return Words(self.rows[own], np.arange(len(codes)), self.distinct.take(codes))
+
     def folded(self) -> "Words":
         """The words in lower case with only their letters and digits. Those without any go."""
         bare = pc.replace_substring_regex(pc.utf8_lower(self.distinct), r"[^\pL\pN]+", "")
