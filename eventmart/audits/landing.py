@@ -55,7 +55,9 @@ def _fits(schema: StructType) -> Column:
     """Whether ``line_text`` is an object whose values all fit the schema."""
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_unfit"}
     with_verdict = StructType([*schema, StructField("_unfit", StringType())])
-    return F.from_json(_json_text(), with_verdict, options)["_unfit"].isNull()
+    # Text without any value parses to a null struct, in which no verdict can be seen.
+    has_value = F.btrim(_json_text(), F.lit(" \t")) != ""
+    return has_value & F.from_json(_json_text(), with_verdict, options)["_unfit"].isNull()
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.bookings.events import EVENT_RULES, valid_events
 from eventmart.functions.dates import utc_date, week_start
-from eventmart.functions.measures import ratio
+from eventmart.functions.measures import ratio, total
 from eventmart.operators.latest import earliest_per_key
 from eventmart.operators.rules import RuleSet
 
@@ -54,19 +54,34 @@ def arrival_completeness(
     """For the events of each week, the share that was loaded within some days of happening.
 
     It tells how long to wait before closing a period. An event counts once, with the business
-    time and the load of its first valid delivery.
+    time and the load of its first valid delivery. Events dated after the day of that load have a
+    wrong clock, and count only as ``future_dated_count``.
+
+    A wait ``is_observed`` if the loads in bronze span the whole week and that many days after it.
+    Otherwise early or late arrivals are unknown, and the share is null.
     """
+    loaded_on = utc_date("_ingested_at")
+    span = bronze.agg(F.min(loaded_on), F.max(loaded_on)).first()
+    first_load, last_load = (F.lit(day).cast("date") for day in span)
     deliveries = valid_events(bronze, rules)
     first = earliest_per_key(deliveries, ["event_id"], ["_ingested_at", "event_timestamp"])
     happened_on = utc_date("event_timestamp")
     delays = first.groupBy(
         week_start(happened_on).alias("event_week"),
-        F.datediff(utc_date("_ingested_at"), happened_on).alias("delay"),
+        F.datediff(loaded_on, happened_on).alias("delay"),
     ).count()
-    loaded = F.sum(F.when(F.col("delay") <= F.col("within_days"), F.col("count")).otherwise(0))
+
+    week, delay, wait = F.col("event_week"), F.col("delay"), F.col("within_days")
+    dated, loaded, ahead = (
+        total(F.when(condition, F.col("count")))
+        for condition in (delay >= 0, delay.between(0, wait), delay < 0)
+    )
+    is_observed = (week >= first_load) & (F.date_add(week, 6 + wait) <= last_load)
     per_wait = delays.withColumn("within_days", F.explode(F.lit(sorted(set(waiting_days)))))
-    return per_wait.groupBy("event_week", "within_days").agg(
-        F.sum("count").alias("event_count"),
+    return per_wait.groupBy(week, wait).agg(
+        dated.alias("event_count"),
+        ahead.alias("future_dated_count"),
         loaded.alias("loaded_count"),
-        ratio(loaded, F.sum("count")).alias("loaded_share"),
+        is_observed.alias("is_observed"),
+        F.when(is_observed, ratio(loaded, dated)).alias("loaded_share"),
     )

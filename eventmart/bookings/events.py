@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.bookings.schema import BOOKING_CANCELLED, EVENT_FIELDS, EVENT_TYPES, TEXT_FIELDS
+from eventmart.bookings.schema import (
+    BOOKING_CANCELLED,
+    EVENT_FIELDS,
+    EVENT_TYPES,
+    TEXT_FIELDS,
+    added_fields,
+)
 from eventmart.functions.dates import utc_clock
 from eventmart.functions.keys import fingerprint, never_null
 from eventmart.functions.text import trim_lower, trim_upper
@@ -111,7 +117,8 @@ def quarantine_id() -> Column:
 def quarantine_rows(records: DataFrame, rules: RuleSet = EVENT_RULES) -> DataFrame:
     """One row per distinct invalid record and file, with its reasons and ``quarantine_id``."""
     identified = invalid_events(records, rules).withColumn("quarantine_id", quarantine_id())
-    return latest_per_key(identified, ["quarantine_id"], QUARANTINE_ORDER)
+    order = [*QUARANTINE_ORDER, *added_fields(records.columns)]
+    return latest_per_key(identified, ["quarantine_id"], order)
 
 
 def repair(rejected: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 Upserts delete nothing, so a repeated or incomplete row would otherwise fail every later refresh.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.bookings.schema import ACTIVE, CANCELLED, FACT_BOOKING, FLIGHT
 from eventmart.bookings.star import Star, date_members, flight_members
 from eventmart.functions.dates import date_key, date_of_key
 from eventmart.functions.keys import fingerprint, hash_key
-from eventmart.functions.text import trim_upper
+from eventmart.functions.text import trim_lower, trim_upper
 from eventmart.operators.joins import splittable_join
 from eventmart.operators.latest import latest_per_key
 from eventmart.operators.rules import RuleSet
@@ -30,8 +30,9 @@ FACT_RULES = RuleSet(
     }
 )
 
-# The reason given for a sound row whose booking has a later one.
+# The reasons given for a sound row whose booking has a later one, and for copies of a kept row.
 SUPERSEDED = "latest_of_booking"
+SURPLUS = "stored_once"
 
 MENDED = ("date_key", "flight_key", "booking_status")
 RECENCY = ("event_timestamp", "current_event_id", "rejection_id")
@@ -42,27 +43,35 @@ def mend_star(star: Star, events: DataFrame) -> tuple[Star, DataFrame]:
 
     Dimension rows are derived anew from their date or flight; those without one are dropped. A
     missing date is read from the key that spells it, and a missing flight is looked for in
-    ``events``. Facts move to the proper keys, and each booking keeps its latest sound row.
+    ``events``. Keys and statuses count in any case and without outer spaces. Facts move to the
+    proper keys, and each booking keeps its latest sound row.
 
-    The other distinct fact rows are returned as they were stored, with ``failed_rules`` and a
-    stable ``rejection_id``.
+    The other fact rows are returned as they were stored, each distinct one once, with
+    ``failed_rules``, a stable ``rejection_id`` and the number of ``copies`` that were left out.
     """
     dates, flights = _known_dates(star), _known_flights(star, events)
-    values = (F.unix_micros(c) if c == "event_timestamp" else F.col(c) for c in FACT_BOOKING.names)
-    facts = star.fact_booking.withColumn("rejection_id", fingerprint(*values))
-    facts = latest_per_key(facts, ["rejection_id"], FACT_BOOKING.names)
-    facts = _with_mended_key(_with_mended_key(facts, dates, "date_key"), flights, "flight_key")
-    facts = facts.withColumn("mended_booking_status", trim_upper("booking_status"))
+    columns = star.fact_booking.columns
+    values = (F.unix_micros(name) if name == "event_timestamp" else F.col(name) for name in columns)
+    facts = star.fact_booking.groupBy(columns).agg(F.count("*").alias("copies"))
+    facts = _with_mended_key(facts, dates, "date_key", F.col("date_key"))
+    facts = _with_mended_key(facts, flights, "flight_key", trim_lower("flight_key"))
+    facts = facts.withColumns(
+        {"rejection_id": fingerprint(*values), "mended_booking_status": trim_upper("booking_status")}
+    )
 
     sound, unsound = FACT_RULES.split(cut_lineage(facts))
     kept = latest_per_key(sound, ["booking_id"], RECENCY)
     superseded = sound.join(kept, "rejection_id", "left_anti")
-    superseded = superseded.withColumn("failed_rules", F.lit([SUPERSEDED]))
-    left_out = superseded.unionByName(unsound.drop("is_valid"))
+    surplus = kept.where("copies > 1").withColumn("copies", F.col("copies") - 1)
+    left_out = (
+        unsound.drop("is_valid")
+        .unionByName(superseded.withColumn("failed_rules", F.lit([SUPERSEDED])))
+        .unionByName(surplus.withColumn("failed_rules", F.lit([SURPLUS])))
+    )
     mended = kept.withColumns({name: F.col(f"mended_{name}") for name in MENDED})
     return (
-        Star(date_members(dates), flight_members(flights), mended.select(*FACT_BOOKING.names)),
-        left_out.select(*FACT_BOOKING.names, "failed_rules", "rejection_id"),
+        Star(date_members(dates), flight_members(flights), mended.select(columns)),
+        left_out.select(*FACT_BOOKING.names, "failed_rules", "rejection_id", "copies"),
     )
 
 
@@ -76,16 +85,16 @@ def _known_dates(star: Star) -> DataFrame:
 
 def _known_flights(star: Star, events: DataFrame) -> DataFrame:
     """The flights under each ``flight_key`` that stands for them, with their ``proper`` key."""
-    used = star.fact_booking.select("flight_key").distinct()
+    used = star.fact_booking.select(trim_lower("flight_key").alias("flight_key")).distinct()
     booked = flight_members(events).join(used, "flight_key", "left_semi")
     flights = star.dim_flight.unionByName(booked).dropna(subset=FLIGHT)
     return cut_lineage(flights.withColumn("proper", hash_key(*FLIGHT)))
 
 
-def _with_mended_key(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def _with_mended_key(facts: DataFrame, members: DataFrame, key: str, folded: Column) -> DataFrame:
     """Add the proper key behind each stored one. It is null if that is unknown or ambiguous."""
-    aliases = members.select(F.explode(F.array(key, "proper")).alias(key), "proper")
-    is_proper = F.bool_or(F.col(key) == F.col("proper"))
-    meant = F.when(is_proper, F.col(key)).when(F.min("proper") == F.max("proper"), F.min("proper"))
-    meanings = aliases.groupBy(key).agg(meant.alias(f"mended_{key}"))
-    return splittable_join(facts, meanings, [key], "left")
+    alias, least = F.col("_alias"), F.min("proper")
+    aliases = members.select(F.explode(F.array(folded, "proper")).alias("_alias"), "proper")
+    meant = F.when(F.bool_or(alias == F.col("proper")), alias).when(least == F.max("proper"), least)
+    meanings = aliases.groupBy(alias).agg(meant.alias(f"mended_{key}"))
+    return splittable_join(facts.withColumn("_alias", folded), meanings, ["_alias"], "left")

@@ -4,6 +4,8 @@ An event is a full snapshot of one booking at a business time, never a patch. Ev
 nullable, so that an incomplete record reaches the row rules instead of failing the load.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -59,6 +61,9 @@ LINEAGE = _table(
 # A row of the bronze or the silver table.
 STORED_EVENT = StructType([*EVENT, *LINEAGE])
 
+# What the jobs add to a stored event: the three columns of quarantine, and a booking's status.
+VERDICT_COLUMNS = ("failed_rules", "is_valid", "quarantine_id", "booking_status")
+
 # One raw line of a landing file.
 LANDING_LINE = _table(
     source_file=StringType(),
@@ -103,3 +108,8 @@ FACT_BOOKING = _table(
 # A flight is a number on a route, not a dated departure.
 AIRPORTS = ("departure_airport", "arrival_airport")
 FLIGHT = ("flight_number", *AIRPORTS)
+
+
+def added_fields(columns: Sequence[str]) -> list[str]:
+    """Those of an event's columns that were declared after the twelve standard fields."""
+    return [name for name in columns if name not in (*STORED_EVENT.names, *VERDICT_COLUMNS)]

@@ -1,11 +1,12 @@
 """The star schema of current bookings, and the checks that it has to pass."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.bookings.schema import ACTIVE, DIM_FLIGHT, FACT_BOOKING, FLIGHT
+from eventmart.bookings.schema import ACTIVE, DIM_FLIGHT, FACT_BOOKING, FLIGHT, added_fields
 from eventmart.bookings.state import route
 from eventmart.functions.dates import date_key
 from eventmart.functions.keys import hash_key
@@ -43,15 +44,15 @@ def flight_members(bookings: DataFrame) -> DataFrame:
     return hashed_dimension(bookings, FLIGHT, "flight_key").withColumn("route", route())
 
 
-def fact_rows(bookings: DataFrame) -> DataFrame:
-    """The fact row of each current booking that has a flight number.
+def fact_rows(bookings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The fact row of each current booking that has a flight number, and its ``carried`` columns.
 
     Both keys are functions of the booking's own values. Computing them gives what a lookup in
     :func:`date_members` and :func:`flight_members` would find, without the two joins.
     """
     complete = bookings.dropna(subset=["departure_date", *FLIGHT])
     keys = {"date_key": date_key("departure_date"), "flight_key": hash_key(*FLIGHT)}
-    return _as_fact(complete.withColumns(keys))
+    return _as_fact(complete.withColumns(keys), carried)
 
 
 def look_up_fact_rows(bookings: DataFrame, dim_date: DataFrame, dim_flight: DataFrame) -> DataFrame:
@@ -60,13 +61,15 @@ def look_up_fact_rows(bookings: DataFrame, dim_date: DataFrame, dim_flight: Data
     return _as_fact(look_up_key(dated, dim_flight, FLIGHT, "flight_key"))
 
 
-def _as_fact(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumnRenamed("event_id", "current_event_id").select(*FACT_BOOKING.names)
+def _as_fact(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    renamed = keyed.withColumnRenamed("event_id", "current_event_id")
+    return renamed.select(*FACT_BOOKING.names, *carried)
 
 
 def star_of(bookings: DataFrame) -> Star:
     """The star that holds exactly these current bookings."""
-    return Star(date_members(bookings), flight_members(bookings), fact_rows(bookings))
+    facts = fact_rows(bookings, added_fields(bookings.columns))
+    return Star(date_members(bookings), flight_members(bookings), facts)
 
 
 def star_checks(

@@ -17,7 +17,7 @@ from eventmart.bookings.schema import (
 )
 from eventmart.functions.dates import micros_between, utc_date
 from eventmart.operators.history import EarlierTotal, History, Next, Previous
-from eventmart.operators.joins import BROADCAST_BYTES, fits_broadcast, join_summaries, matching
+from eventmart.operators.joins import join_summaries, matching
 from eventmart.operators.latest import earliest_per_key, latest_per_key
 
 # The order of a booking's events. Business time comes first; ids compare as text.
@@ -62,17 +62,9 @@ def current_state(events: DataFrame) -> DataFrame:
     return with_status(latest_per_key(events, ["booking_id"], BUSINESS_ORDER))
 
 
-def current_state_of(
-    bookings: DataFrame, events: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """The :func:`current_state` of the bookings in a table of distinct ``booking_id`` values.
-
-    A few ids are broadcast, so that other events are never shuffled. Many are matched only after
-    each booking is down to one row, so that a long history cannot overload one task.
-    """
-    if fits_broadcast(bookings, broadcast_bytes):
-        return current_state(matching(events, F.broadcast(bookings), ["booking_id"]))
-    return current_state(events).join(bookings, "booking_id", "left_semi")
+def current_state_of(bookings: DataFrame, events: DataFrame) -> DataFrame:
+    """The :func:`current_state` of just the bookings in a table of distinct ``booking_id`` values."""
+    return current_state(matching(events, bookings, ["booking_id"]))
 
 
 def active_bookings(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import partial
 from inspect import getmembers, isfunction
 from pathlib import Path
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.audits import queries as audit_queries
 from eventmart.bookings import queries as booking_queries
+from eventmart.bookings.changes import is_change_feed
 from eventmart.bookings.events import EVENT_RULES
 from eventmart.bookings.star import Star
 from eventmart.models import queries as model_queries
 from eventmart.monitoring import queries as monitoring_queries
 from eventmart.operators.checks import DataQualityError
 from eventmart.operators.rules import RuleSet
-from eventmart.plans import maintenance, stages
+from eventmart.plans import archive, backfill, maintenance, stages, withdrawal
 from eventmart.plans import queries as plan_queries
 from eventmart.plans.refresh import refresh, refresh_incrementally
 from eventmart.plans.tables import TABLES, TableNames
@@ -27,9 +29,9 @@ from eventmart.reports import queries as report_queries
 from eventmart.reports.routes import route_performance
 from eventmart.session import create_session
 from eventmart.sources.dataset import stream_events
-from eventmart.sources.parquet import ParquetWarehouse
+from eventmart.sources.parquet import ParquetCatalog, ParquetWarehouse
 from eventmart.sources.warehouse import CatalogWarehouse, Warehouse
-from eventmart.streaming import activity, bookings, cleaning
+from eventmart.streaming import activity, bookings, chain, cleaning
 from eventmart.streaming.runner import StreamRunner, drain
 
 QUERY_MODULES = (
@@ -51,9 +53,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 STREAMS = {
     "quality-split": (cleaning.start_quality_split, ("valid_events", "rejected_events")),
     "silver": (cleaning.start_silver_upsert, (TABLES.silver, TABLES.quarantine)),
-    "current-state": (bookings.start_current_state, ("booking_states",)),
+    "change-feed": (cleaning.start_change_feed, (TABLES.silver, TABLES.quarantine, TABLES.changes)),
+    "current-state": (bookings.start_current_state, (TABLES.states,)),
     "route-report": (bookings.start_route_report, ("reported_bookings", "route_report")),
-    "hourly-activity": (activity.start_hourly_activity, ("hourly_activity",)),
+    "hourly-activity": (activity.start_hourly_activity, (TABLES.activity,)),
     "quick-cancellations": (activity.start_quick_cancellations, ("quick_cancellations",)),
 }
 
@@ -101,7 +104,7 @@ class Commands:
 
     def repair_gold(self) -> None:
         """Mend a star that fails its checks, and set aside the fact rows that cannot stay."""
-        _print_counts(maintenance.repair_gold(self._warehouse, self._tables))
+        _print_counts(maintenance.repair_gold(self._warehouse, self._tables, self._rules))
 
     def rebuild(self) -> None:
         """Derive silver, quarantine and the star anew from bronze, after the rules have changed."""
@@ -112,13 +115,31 @@ class Commands:
         names = self._tables.silver, self._tables.history
         _print_counts(maintenance.build_history(self._warehouse, *names))
 
-    def compact(self) -> None:
-        """Merge the changes of Parquet tables, and list the folders that are no longer needed."""
-        warehouse = ParquetWarehouse(self.spark, self.options.warehouse)
-        for table in self.options.tables:
-            warehouse.compact(table)
-            for folder in warehouse.obsolete_folders(table):
-                print(folder)
+    def archive(self) -> None:
+        """Move the bookings that depart before a day from every layer to archive tables."""
+        day = self.options.before
+        _print_counts(archive.archive_departed(self._warehouse, day, self._tables, self._rules))
+
+    def withdraw(self) -> None:
+        """Take files back out of every layer, and restore what their records displaced."""
+        warehouse, tables = self._warehouse, self._tables
+        if self.options.file:
+            files = self.spark.createDataFrame(list(zip(self.options.file)), "_source_file string")
+        else:
+            files = withdrawal.mostly_invalid_files(warehouse.read(tables.bronze), self._rules)
+        counts = withdrawal.withdraw_files(warehouse, files, tables, self._rules)
+        for table, (before, after) in counts.items():
+            print(f"{table}: {before} -> {after} row(s)")
+
+    def add_field(self) -> None:
+        """Declare a further event field, and fill it in from the files that were loaded."""
+        field = self.options.landing, self.options.name, self.options.type
+        _print_counts(backfill.add_field(self._warehouse, *field, self._tables, self._rules))
+
+    def stream_chain(self) -> None:
+        """Stream landing files through bronze and silver into hourly activity and states."""
+        runner = StreamRunner(self.options.checkpoint, self.options.interval)
+        chain.run_chain(self._warehouse, self.options.landing, runner, self._tables, self._rules)
 
     def stream(self) -> None:
         """Keep tables current from a stream of events."""
@@ -132,6 +153,8 @@ class Commands:
             events = self._warehouse.read_stream(self.options.source)
         else:
             events = stream_events(self.spark, self.options.inbox)
+        if is_change_feed(events) and start.__module__ == bookings.__name__:
+            start = partial(start, feed=self.options.source)
         started = start(events, self._warehouse, *(self.options.into or tables), runner=runner)
         drain(*(started if isinstance(started, tuple) else [started]))
 
@@ -154,6 +177,8 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         if self.options.warehouse:
             return ParquetWarehouse(self.spark, self.options.warehouse)
+        if self.options.table_format == "parquet":
+            return ParquetCatalog(self.spark)
         return CatalogWarehouse(self.spark, self.options.table_format)
 
     @property
@@ -213,9 +238,17 @@ def build_parser() -> ArgumentParser:
     add(Commands.repair_gold, tables)
     add(Commands.rebuild, tables, rules)
     add(Commands.build_history, tables)
-    compact = add(Commands.compact)
-    compact.add_argument("tables", nargs="+", metavar="TABLE")
-    compact.add_argument("--warehouse", required=True, metavar="FOLDER")
+    expiry = add(Commands.archive, tables, rules)
+    expiry.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    files = add(Commands.withdraw, tables, rules).add_mutually_exclusive_group(required=True)
+    files.add_argument("--file", nargs="+", help="these values of _source_file")
+    files.add_argument("--mostly-invalid", action="store_true", help="those with over half invalid")
+    field = add(Commands.add_field, tables, rules)
+    field.add_argument("name")
+    field.add_argument("type", help="a Spark SQL type, such as string")
+    field.add_argument("--landing", required=True, help="the folder of the loaded files")
+    live = add(Commands.stream_chain, tables, load, rules)
+    live.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
     stream = add(Commands.stream, tables, rules)
     stream.add_argument("job", choices=STREAMS)
     source = stream.add_mutually_exclusive_group(required=True)

@@ -35,7 +35,7 @@ def fit(training: DataFrame) -> PipelineModel:
     )
     hasher = FeatureHasher(
         inputCols=list(features),
-        categoricalCols=["channel"],
+        categoricalCols=["channel", "lead_level"],
         outputCol="features",
         numFeatures=HASHED_FEATURES,
     )
@@ -57,11 +57,11 @@ def cancellation_risk(events: DataFrame, train_before: datetime) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    lead = on_grid(log_lead(), 0.25)
+    """Beside its trend, lead time has levels, so that placeholder dates far ahead get their own."""
     return {
         "channel": F.pmod(F.hash("booking_channel"), F.lit(CHANNEL_BUCKETS)),
-        "log_lead": lead,
-        "lead": F.expm1(lead),
+        "log_lead": on_grid(log_lead(), 0.25),
+        "lead_level": on_grid(log_lead(), 1.0),
         "log_party": on_grid(F.log("passenger_count"), 0.5),
         "log_fare": on_grid(F.log1p(fare()), 1.0),
     }

@@ -10,7 +10,7 @@ Both terms are exponentially weighted averages over the weeks before the forecas
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.bookings.state import openings, route
@@ -21,7 +21,10 @@ from eventmart.session import cut_lineage
 # Half-lives in weeks. Shares are noisy and stable; the network's pace is well measured and drifts.
 SHARE_HALF_LIFE = 8
 PACE_HALF_LIFE = 3
-LOOKBACK_WEEKS = 26
+
+# The network counts as observed from the day by which this share of its faded weight had been
+# opened. A stray event dated 1970 thus adds no decades of days without bookings.
+NEGLIGIBLE_SHARE = 1e-6
 
 
 def daily_demand(events: DataFrame) -> DataFrame:
@@ -40,10 +43,16 @@ def demand_forecast(events: DataFrame, first_day: date, days: int = 14) -> DataF
     past = demand.withColumn("weeks_ago", weeks_ago).where("weeks_ago >= 0")
 
     on_weekday = [F.weekday("day") == weekday for weekday in range(7)]
-    network = past.agg(
+    # These windows hold one row per calendar day, whatever the number of events.
+    days_past = past.groupBy("day", "weeks_ago").agg(F.sum("bookings").alias("bookings"))
+    so_far, whole = (
+        F.sum(_faded(SHARE_HALF_LIFE)).over(window)
+        for window in (Window.orderBy("day"), Window.partitionBy())
+    )
+    network = days_past.withColumn("is_observed", so_far > NEGLIGIBLE_SHARE * whole).agg(
         total(_faded(SHARE_HALF_LIFE)).alias("weight"),
         F.array(*(total(F.when(on, _faded(PACE_HALF_LIFE))) for on in on_weekday)).alias("pace"),
-        F.min(F.when(F.col("weeks_ago") < LOOKBACK_WEEKS, F.col("day"))).alias("since"),
+        F.min(F.when(F.col("is_observed"), F.col("day"))).alias("since"),
     ).first()
 
     def bookings_per_weight(day: date) -> float:
@@ -66,8 +75,7 @@ def demand_forecast(events: DataFrame, first_day: date, days: int = 14) -> DataF
 
 def _faded(half_life: int) -> Column:
     """A day's bookings, counting less the longer ago it was."""
-    weight = F.pow(0.5, F.col("weeks_ago") / half_life)
-    return F.when(F.col("weeks_ago") < LOOKBACK_WEEKS, F.col("bookings") * weight)
+    return F.col("bookings") * F.pow(0.5, F.col("weeks_ago") / half_life)
 
 
 def _exposure(weekday: int, since: date, first_day: date) -> float:

@@ -10,9 +10,6 @@ from eventmart.bookings.state import lead_days
 from eventmart.functions.measures import ratio
 from eventmart.session import cut_lineage
 
-# Departures further ahead than this are placeholders or the work of a wrong clock.
-MAX_LEAD_DAYS = 365
-
 
 def with_training_flag(opened: DataFrame, train_before: datetime) -> DataFrame:
     """Mark earlier openings as ``is_training``, and store all once for fitting and scoring."""
@@ -26,8 +23,8 @@ def fare() -> Column:
 
 
 def log_lead() -> Column:
-    """The logarithm of the lead time, kept within the range that real bookings have."""
-    return F.log1p(F.least(F.greatest(lead_days(), F.lit(0)), F.lit(MAX_LEAD_DAYS)))
+    """The logarithm of the lead time, mirrored below zero for a departure in the past."""
+    return F.signum(lead_days()) * F.log1p(F.abs(lead_days()))
 
 
 def on_grid(value: Column, step: float) -> Column:

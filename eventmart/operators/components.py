@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import join_summaries, splittable_join
-from eventmart.session import cut_lineage
+from eventmart.session import Iterate, cut_lineage
 
 BLOCK_BYTES = 32 * 2**20
 
@@ -29,12 +29,13 @@ def connected_components(edges: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     The result has one row per ``node`` that is linked to another, with ``component``, the least
     node of its group, and the group's ``size``.
     """
-    edges = cut_lineage(_simple(edges.toDF("a", "b")))
+    remaining = Iterate()
+    edges = remaining.advance(_simple(edges.toDF("a", "b")))
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
         names = cut_lineage(_nearby_names(edges, len(renamings), block_bytes))
         renamings.append(names)
-        edges = cut_lineage(_simple(_rename(_rename(edges, "a", names), "b", names)))
+        edges = remaining.advance(_simple(_rename(_rename(edges, "a", names), "b", names)))
 
     members = renamings.pop()
     while renamings:

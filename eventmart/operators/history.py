@@ -3,7 +3,7 @@
 A window partitioned by key sends all rows of a key to one task. Here long histories are first
 cut into slices of similar size, and windows run within a slice. What a row needs from other
 slices (a neighbour, a sum, a maximum) is aggregated to one value per slice and handed over
-through a small broadcast table. Keys with short histories take no part in that.
+through a small table. Keys with short histories take no part in that.
 
 A sample chooses where to cut. It decides how the work is spread, never what the result is.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import or_zero
-from eventmart.session import SHUFFLE_PARTITIONS
+from eventmart.operators.joins import BROADCAST_BYTES, lookup_table, row_bytes
+from eventmart.session import SHUFFLE_PARTITIONS, cut_lineage
 
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 8
@@ -29,6 +30,9 @@ SAMPLES_PER_SLICE = 20
 # points and every hand-over table.
 MAX_SLICES = 100_000
 
+# Wider positions are no cut points, which bounds the broadcast of all of them in bytes.
+MAX_CUT_BYTES = BROADCAST_BYTES // MAX_SLICES
+
 # The slice of a key that is not cut. Those of a long key are numbered from 0.
 UNCUT = -1
 
@@ -118,7 +122,8 @@ class History:
             if cuts := drawn.toArrow():
                 most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
                 known = F.broadcast(spark.createDataFrame(cuts, drawn.schema))
-                sliced = _sliced(rows.join(known, key, "left"), order, most_cuts)
+                hashed = rows.withColumn("_key", F.xxhash64(key))
+                sliced = _sliced(hashed.join(known, "_key", "left").drop("_key"), order, most_cuts)
                 return cls(sliced, key, order, has_long_keys=True)
         return cls(rows.withColumn("_slice", F.lit(UNCUT)), key, order, has_long_keys=False)
 
@@ -127,14 +132,18 @@ class History:
         return self.sliced.drop("_slice")
 
     def where(self, condition: Column) -> History:
-        """Keep some rows. Later steps see only these as each other's neighbours."""
-        return replace(self, sliced=self.sliced.where(condition))
+        """Keep some rows. Later steps see only these as each other's neighbours.
+
+        A hand-over reads them once more, so they are stored instead of repeating earlier steps.
+        """
+        kept = self.sliced.where(condition)
+        return replace(self, sliced=cut_lineage(kept) if self.has_long_keys else kept)
 
     def with_columns(self, **looks: Look) -> History:
         """Add one column per look. Those of one call share a single hand-over."""
         rows, beyond = self.sliced, dict.fromkeys(looks, F.lit(None))
         if self.has_long_keys:
-            rows = rows.join(F.broadcast(self._hand_over(looks)), [self.key, "_slice"], "left")
+            rows = rows.join(lookup_table(self._hand_over(looks)), [self.key, "_slice"], "left")
             beyond = {name: F.col("_handed")[name] for name in looks}
         in_slice = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
         added = (look.over(in_slice, beyond[name]).alias(name) for name, look in looks.items())
@@ -161,14 +170,16 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _cut_points(rows: DataFrame, key: str, order: Sequence[str], slice_rows: int) -> DataFrame:
-    """One row per long key, with the ascending positions ``_cuts`` at which its slices end."""
+    """The hash ``_key`` of each long key, and the ascending ``_cuts`` at which its slices end."""
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(key, F.struct(*order).alias("_at")).sample(step / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy(key).orderBy("_at"))
+    narrow = rows.where(row_bytes(order) <= MAX_CUT_BYTES)
+    positions = narrow.select(F.xxhash64(key).alias("_key"), F.struct(*order).alias("_at"))
+    sample = positions.sample(step / slice_rows, seed=0)
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_at"))
     return (
         sample.withColumn("_ends_slice", place % step == 0)
         .where("_ends_slice")
-        .groupBy(key)
+        .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
     )
 

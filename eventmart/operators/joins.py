@@ -15,10 +15,25 @@ BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 24
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether the rows, long texts included, are small enough to send to every task."""
-    texts = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in rows.columns)
-    return rows.agg(total(sum(text + BYTES_PER_FIELD for text in texts))).first()[0] <= max_bytes
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About what these columns of a row take in a broadcast, long texts included."""
+    texts = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in columns)
+    return sum(text + BYTES_PER_FIELD for text in texts)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are small enough to send to every task."""
+    return rows.agg(total(row_bytes(rows.columns))).first()[0] <= BROADCAST_BYTES
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store narrow rows that are to be joined to a much larger table.
+
+    If they measure small enough they are broadcast, and that table is not shuffled. Otherwise the
+    join is an ordinary one, whose large partitions adaptive execution splits.
+    """
+    stored = cut_lineage(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def splittable_join(
@@ -48,11 +63,14 @@ def join_summaries(
 
     The sizes reveal the hot keys beforehand. The summaries of the ``heavy_keys`` largest groups
     are broadcast, and their rows stay spread as they came in. All other groups meet their summary
-    in a shuffle, so the result is exact.
+    in a shuffle, so the result is exact. That includes any whose summary is over its share of
+    ``BROADCAST_BYTES``.
     """
     values = F.struct(*(name for name in summaries.columns if name != key))
-    boxed = cut_lineage(summaries).select(key, values.alias("_light"))
-    heaviest = boxed.orderBy(F.desc(f"_light.{size}"), key).limit(heavy_keys).toDF(key, "_heavy")
+    stored = cut_lineage(summaries)
+    boxed = stored.select(key, values.alias("_light"))
+    narrow = stored.where(row_bytes(stored.columns) <= BROADCAST_BYTES // max(heavy_keys, 1))
+    heaviest = narrow.orderBy(F.desc(size), key).limit(heavy_keys).select(key, values.alias("_heavy"))
 
     own_hash = _key_hash(rows, [key])
     spread = F.when(F.isnull("_heavy"), own_hash).otherwise(F.spark_partition_id())
@@ -66,13 +84,8 @@ def join_summaries(
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``.
-
-    Unlike a semi-join, a subquery moves below earlier joins to the scan, so a table with pending
-    changes is narrowed before they are merged in. If ``rows`` have a hot key, broadcast ``wanted``.
-    """
-    held = F.col(key[0]) if len(key) == 1 else F.struct(*key)
-    return rows.where(held.isin(wanted.select(*key)))
+    """The ``rows`` whose key occurs in ``wanted``, which should hold no key very often."""
+    return splittable_join(rows, wanted.select(*key), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import total
 from eventmart.operators.checks import any_null
-from eventmart.operators.joins import matching, not_matching, splittable_join
+
+# An optional column of the updates. Where it is true, the key leaves the table.
+REMOVED = "_removed"
 
 
 class MergeKeyError(ValueError):
@@ -60,57 +62,38 @@ def conformed(updates: DataFrame, target: DataFrame) -> DataFrame:
     return updates.select(*(F.col(name).cast(kind) for name, kind in target.dtypes))
 
 
-def merge(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def merge(
+    target: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """``target`` after an upsert of ``updates``, whose keys must be unique and not null.
 
     Every matching row is replaced whole, so a key that the target repeats stays repeated. New
-    keys are added. All other rows stay, those without a key too. The target is the streamed side
-    of its join, where adaptive execution can split a hot key.
-    """
-    values = [name for name in target.columns if name not in key]
-    incoming = _keyed(conformed(updates, target), key).select(*key, F.struct(*values).alias("_new"))
-    new = F.col("_new")
-    stored = splittable_join(target, incoming, key, "left").withColumns(
-        {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
-    )
-    added = not_matching(incoming, target, key).select(*key, "_new.*")
-    return stored.drop("_new").unionByName(added)
-
+    keys are added, and keys marked as ``REMOVED`` go. All other rows stay, those without a key too.
 
-def merge_unique(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`merge` for a target that repeats no key.
-
-    It takes a single anti-join, on the keys of the updates alone. While those are few enough to
-    broadcast, the target is not shuffled at all.
-    """
-    incoming = _keyed(conformed(updates, target), key)
-    kept = target.join(incoming.select(*key), list(key), "left_anti")
-    return kept.select(*target.columns).union(incoming)
-
-
-def advances(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The keys whose greatest row in ``order`` is new, or greater than their one stored row.
+    With an ``order``, a row is only replaced by one that is greater in those columns. The table
+    then ends up the same however the updates are batched or replayed.
 
-    The other columns of that row are in the struct ``after``, and those of the stored row, if
-    any, in ``before``. Upserting only advances gives the same table however the rows are batched
-    or replayed. ``stored`` is scanned once, and only its rows with one of the keys go further.
+    It is one full outer join, which does not shuffle a target that is bucketed by the key.
     """
-    ranked = F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
-    offered = rows.select(*key, ranked.alias("after"))
-    keys = rows.select(*key).distinct()
-    rivals = matching(stored, keys, key).select(*key, ranked.alias("before"))
-    greatest = (
-        offered.unionByName(rivals, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    is_removed = F.col(REMOVED) if REMOVED in updates.columns else F.lit(False)
+    marked = conformed(updates.withColumn(REMOVED, is_removed), target.withColumn(REMOVED, F.lit(False)))
+    values = F.struct(*(name for name in target.columns if name not in key))
+    old, new = F.col("_old"), F.col("_new")
+
+    def ranked(row: Column) -> Column:
+        return F.struct(*(row[name] for name in order))
+
+    winner = F.when(old.isNull() | (ranked(new) > ranked(old)), new) if order else new
+    return (
+        target.select(*key, values.alias("_old"))
+        .join(marked.select(*key, values.alias("_new"), REMOVED), list(key), "full")
+        .where(f"{REMOVED} IS NOT TRUE")
+        .select(*key, F.coalesce(winner, old).alias("_row"))
+        .select(*key, "_row.*")
+        .select(*target.columns)
     )
-    return greatest.where("before IS NULL OR after > before")
 
 
-def _keyed(updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """State the null filter that Spark infers for a join, so that all uses share one shuffle."""
-    for name in key:
-        updates = updates.where(F.isnotnull(name))
-    return updates
+def without_removed(updates: DataFrame) -> DataFrame:
+    """The updates that put a row into the table."""
+    return updates.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in updates.columns else updates

@@ -1,122 +1,78 @@
-"""Shortest paths and PageRank on a directed network.
+"""Shortest paths and PageRank on a directed network, as iterated joins.
 
-Such a network is usually the small summary of a very large table, like the routes that a year
-of bookings use. Iterating over it with joins spends all its time on scheduling, so each operator
-first measures the network. Up to ``COMPACT_BYTES`` it iterates on arrays; beyond that it runs the
-same algorithm as joins, with checkpoints.
+Each join has one side of measured size, which Spark broadcasts while it is small. Beyond that the
+joins are shaped so that adaptive execution can split the edges of a hub.
 """
 
-import math
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.measures import total
 from eventmart.operators.frames import union_all
-from eventmart.operators.joins import fits_broadcast
-from eventmart.session import cut_lineage
+from eventmart.operators.joins import join_summaries, splittable_join
+from eventmart.session import Iterate, cut_lineage
 
-COMPACT_BYTES = 16 * 2**20
+STEPS_PER_CHECK = 6
 
 
-def fewest_hops(edges: DataFrame, compact_bytes: int = COMPACT_BYTES) -> DataFrame:
-    """For edges of two text columns, every ``source`` and other ``target`` that it can reach.
+def fewest_hops(edges: DataFrame) -> DataFrame:
+    """For edges of two columns, every ``source`` and other ``target`` that it can reach.
 
-    ``hops`` is the least number of edges between them, without any limit.
+    ``hops`` is the least number of edges between them, without any limit. The search goes breadth
+    first from all sources at once, and extends only newly reached pairs.
     """
-    edges = edges.toDF("source", "target").where("source != target").distinct()
-    edges = cut_lineage(edges)
-    return _hops_on_arrays(edges) if fits_broadcast(edges, compact_bytes) else _hops_by_joins(edges)
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    compact_bytes: int = COMPACT_BYTES,
-) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, for edges (source, target, weight > 0).
-
-    A walker follows an outgoing edge with probability ``damping`` and otherwise, or without such
-    an edge, jumps to any node. Since both kinds of jump land uniformly, the scores are the
-    solution of ``x = 1 + damping * inflow(x)``, scaled to add up to 1. Each step shrinks the
-    error by ``damping``, which fixes the number of steps that ``tolerance`` takes.
-    """
-    edges = edges.toDF("source", "target", "weight")
-    edges = cut_lineage(edges.withColumn("weight", F.col("weight").cast("double")))
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    iterate = _rank_on_arrays if fits_broadcast(edges, compact_bytes) else _rank_by_joins
-    return iterate(edges, damping, steps)
-
-
-def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The node names, and both ends of each edge as positions among them."""
-    names = [edges[end].combine_chunks() for end in ("source", "target")]
-    ends = pa.concat_arrays(names).dictionary_encode()
-    return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
-
-
-def _hops_on_arrays(edges: DataFrame) -> DataFrame:
-    """Spread the sources over tasks, each of which searches the broadcast network breadth first."""
-    spark = edges.sparkSession
-    numbered = _numbered(edges.toArrow())
-    network = spark.sparkContext.broadcast(numbered)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, tails, heads = network.value
-        for start in (start for batch in batches for start in batch["id"].to_numpy()):
-            hops = np.full(len(names), -1, np.int32)
-            frontier, depth = np.array([start]), 0
-            while frontier.size:
-                hops[frontier] = depth
-                frontier = heads[(hops[tails] == depth) & (hops[heads] < 0)]
-                depth += 1
-            reached = np.flatnonzero(hops > 0)
-            columns = [names.take(np.full_like(reached, start)), names.take(reached), hops[reached]]
-            yield pa.record_batch(columns, ["source", "target", "hops"])
-
-    starts = spark.range(len(numbered[0]))
-    return starts.mapInArrow(search, "source string, target string, hops int")
-
-
-def _hops_by_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all sources at once. Only newly reached pairs are extended."""
-    onward = edges.toDF("via", "target")
+    edges = cut_lineage(edges.toDF("source", "target").where("source != target").distinct())
     frontier, levels = edges, []
     for hops in count(1):
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         reached = union_all(levels)
-        extended = frontier.toDF("source", "via").join(onward, "via").where("source != target")
-        candidates = extended.select("source", "target").distinct()
+        paths = splittable_join(frontier.toDF("source", "via"), edges.toDF("via", "target"), ["via"])
+        candidates = paths.where("source != target").select("source", "target").distinct()
         frontier = cut_lineage(candidates.join(reached, ["source", "target"], "left_anti"))
         if frontier.isEmpty():
             return reached
 
 
-def _rank_on_arrays(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = edges.toArrow()
-    names, tails, heads = _numbered(table)
-    weights = table["weight"].to_numpy()
-    shares = weights / np.bincount(tails, weights)[tails]
-    mass = np.ones(len(names))
-    for _ in range(steps):
-        mass = 1 + damping * np.bincount(heads, mass[tails] * shares, len(names))
-    scores = pa.table([names, mass / mass.sum()], ["node", "score"])
-    return edges.sparkSession.createDataFrame(scores)
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node``, for edges (source, target, weight > 0).
 
+    A walker follows an outgoing edge with probability ``damping`` and otherwise, or without such
+    an edge, jumps to any node. Since both kinds of jump land uniformly, the scores are the
+    solution of ``x = 1 + damping * inflow(x)``, scaled to add up to 1.
 
-def _rank_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    Each step shrinks the error by ``damping``, so the change over a few steps bounds what is left
+    of it. The iteration ends once that bound, summed over all nodes, is within ``tolerance``.
+    """
+    edges = edges.toDF("source", "target", "weight")
+    edges = cut_lineage(edges.withColumn("weight", F.col("weight").cast("double")))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"), F.count("*").alias("n"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = cut_lineage(edges.join(outflow, "source").select("source", "target", share))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    mass = start = cut_lineage(nodes.withColumn("mass", F.lit(1.0)))
-    for _ in range(steps):
-        sent = links.join(mass.toDF("source", "mass"), "source")
+    links = cut_lineage(join_summaries(edges, outflow, "source", "n").select("source", "target", share))
+    ends = edges.select(F.posexplode(F.array("target", "source")).alias("has_links", "node"))
+    nodes = cut_lineage(ends.groupBy("node").agg((1 - damping * F.max("has_links")).alias("jumps")))
+
+    def step(mass: DataFrame) -> DataFrame:
+        sent = splittable_join(links, mass.toDF("source", "mass"), ["source"])
         inflow = sent.select("target", F.col("mass") * F.col("share"))
-        mass = cut_lineage(start.union(inflow).groupBy("node").agg(F.sum("mass").alias("mass")))
-    whole = mass.agg(F.sum("mass")).first()[0]
-    return mass.select("node", (F.col("mass") / whole).alias("score"))
+        arrivals = nodes.select("node", F.lit(1.0).alias("mass")).union(inflow)
+        return arrivals.groupBy("node").agg(F.sum("mass").alias("mass"))
+
+    shrinkage = damping**STEPS_PER_CHECK
+    mass, iterate = nodes.select("node", F.lit(1.0).alias("mass")), Iterate()
+    while True:
+        before = mass.toDF("node", "before")
+        for _ in range(STEPS_PER_CHECK):
+            mass = step(mass)
+        state = iterate.advance(mass.join(before, "node").join(nodes, "node"))
+        change, whole, jumping, landing = state.agg(
+            total(F.abs(F.col("mass") - F.col("before"))),
+            total("mass"),
+            total(F.col("mass") * F.col("jumps")),
+            F.count("*"),
+        ).first()
+        if 2 * change * shrinkage <= tolerance * whole * (1 - shrinkage):
+            return state.select("node", (F.col("mass") / whole).alias("score"))
+        # As much must jump as lands. Scaling to that removes the slowest part of the error.
+        mass = state.select("node", (F.col("mass") * (landing / jumping)).alias("mass"))

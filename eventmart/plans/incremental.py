@@ -1,16 +1,15 @@
 """Take in deliveries one by one, and recompute only the bookings that each touches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings.events import EVENT_RULES, clean_events
 from eventmart.bookings.state import current_state_of
-from eventmart.operators.joins import matching
 from eventmart.operators.rules import RuleSet
 from eventmart.plans.stages import upsert_events, upsert_quarantine, upsert_star
 from eventmart.plans.tables import TABLES, TableNames
-from eventmart.session import cached, run_together
+from eventmart.plans.touched import mark_resolved, touched_bookings
+from eventmart.session import run_together
 from eventmart.sources.warehouse import Warehouse
 from eventmart.streaming.runner import StreamRunner
 
@@ -44,44 +43,20 @@ def apply_delivery(
     just be compared with the fact table. Every booking that gains or loses an event is resolved
     again from its whole history, which gives the star that a full refresh would.
 
-    Silver forgets who lost an event. The touched bookings are therefore noted in a table before
-    silver changes, and stay pending there until the star has been written.
-
     Returns the ``booking_id`` of the touched bookings.
     """
-
-    def take_in_valid_events() -> None:
-        with cached(clean_events(delivery, rules)) as incoming:
-            stored = warehouse.read_or_empty(tables.silver, incoming.schema)
-            replaced = matching(stored, incoming, ["event_id"])
-            note_pending(warehouse, replaced.unionByName(incoming), tables)
-            upsert_events(warehouse, incoming, tables.silver)
-
+    incoming = clean_events(delivery, rules)
     run_together(
         warehouse.spark,
-        take_in_valid_events,
+        lambda: upsert_events(warehouse, incoming, tables.silver, track=True),
         lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
     )
     return resolve_pending(warehouse, tables)
 
 
-def note_pending(warehouse: Warehouse, events: DataFrame, tables: TableNames = TABLES) -> None:
-    """Note that the bookings of these events have to be resolved again, beside any noted before."""
-    touched = events.select("booking_id", F.lit(True).alias("is_pending"))
-    unfinished = warehouse.read_or_empty(tables.touched, touched.schema).where("is_pending")
-    warehouse.replace(tables.touched, touched.union(unfinished).distinct())
-
-
-def has_pending(warehouse: Warehouse, tables: TableNames = TABLES) -> bool:
-    """Whether some noted booking has not reached the star yet."""
-    if not warehouse.exists(tables.touched):
-        return False
-    return not warehouse.read(tables.touched).where("is_pending").isEmpty()
-
-
 def resolve_pending(warehouse: Warehouse, tables: TableNames = TABLES) -> DataFrame:
     """Upsert the current state of the noted bookings into the star, and return their ids."""
-    touched = warehouse.read(tables.touched).select("booking_id")
+    touched = touched_bookings(warehouse, tables.silver)
     upsert_star(warehouse, current_state_of(touched, warehouse.read(tables.silver)), *tables.star)
-    warehouse.replace(tables.touched, touched.withColumn("is_pending", F.lit(False)))
-    return warehouse.read(tables.touched).select("booking_id")
+    mark_resolved(warehouse, tables.silver)
+    return touched_bookings(warehouse, tables.silver)

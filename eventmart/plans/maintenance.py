@@ -10,9 +10,9 @@ from eventmart.bookings.star import Star, star_of
 from eventmart.bookings.state import current_state, versions
 from eventmart.operators.joins import not_matching
 from eventmart.operators.rules import RuleSet
-from eventmart.plans.incremental import note_pending
-from eventmart.plans.stages import report_row_counts, upsert_events
+from eventmart.plans.stages import report_row_counts, upsert_events, upsert_quarantine
 from eventmart.plans.tables import TABLES, TableNames
+from eventmart.plans.touched import note_if_tracked
 from eventmart.session import cached, cut_lineage, run_together
 from eventmart.sources.warehouse import Warehouse
 
@@ -43,8 +43,6 @@ def replay_quarantine(
     if awaited is not None:
         known_ids = known_ids.union(awaited.select("event_id"))
     recovered = cut_lineage(recoverable_events(rejected, known_ids, rules))
-    if warehouse.exists(tables.touched):
-        note_pending(warehouse, recovered, tables)
     upsert_events(warehouse, recovered, tables.silver)
     return recovered
 
@@ -58,14 +56,23 @@ def build_history(warehouse: Warehouse, silver: str, history: str) -> dict[str,
     return report_row_counts(warehouse, history)
 
 
-def repair_gold(warehouse: Warehouse, tables: TableNames = TABLES) -> dict[str, int]:
+def repair_gold(
+    warehouse: Warehouse, tables: TableNames = TABLES, rules: RuleSet = EVENT_RULES
+) -> dict[str, int]:
     """Replace the stored star with its mended form, and count the rows of the written tables.
 
-    The rows that leave the fact table are saved first. The dimensions go last, because they
-    explain the old keys. A run that stops in between is thus completed by running again.
+    Silver events that fail ``rules`` move to quarantine. A fault that came from such an event, like
+    a flight without number, thus stays mended as long as refreshes use the same rules.
+
+    The rows that leave a table are saved first. The dimensions go last, because they explain the
+    old keys. A run that stops in between is thus completed by running again.
     """
-    stored = Star(*map(warehouse.read, tables.star))
-    mended, set_aside = mend_star(stored, warehouse.read(tables.silver))
+    silver = warehouse.read(tables.silver)
+    if not rules.invalid(silver).isEmpty():
+        upsert_quarantine(warehouse, silver, tables.quarantine, rules)
+        note_if_tracked(warehouse, tables.silver, rules.invalid(silver))
+        warehouse.replace(tables.silver, rules.valid(silver), ["event_id"])
+    mended, set_aside = mend_star(Star(*map(warehouse.read, tables.star)), silver)
     warehouse.upsert(tables.rejected_facts, set_aside, ["rejection_id"], deduplicated=True)
     _replace_star(warehouse, mended, tables)
     return report_row_counts(warehouse, *tables.star, tables.rejected_facts)
@@ -81,6 +88,8 @@ def rebuild(
     """
     records = warehouse.read(tables.bronze)
     clean, rejected = events.clean_events(records, rules), events.quarantine_rows(records, rules)
+    stored = warehouse.read_or_empty(tables.silver, clean.schema)
+    note_if_tracked(warehouse, tables.silver, stored.unionByName(clean))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(tables.silver, clean, ["event_id"]),

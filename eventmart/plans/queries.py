@@ -6,6 +6,7 @@ would do to a set of tables without changing them.
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from eventmart.operators.checks import DataQualityError
 from eventmart.operators.joins import matching
 from eventmart.operators.merge import MergeKeyError
 from eventmart.operators.rules import RuleSet
-from eventmart.plans import incremental, maintenance, stages
+from eventmart.plans import archive, incremental, maintenance, stages, withdrawal
 from eventmart.plans.tables import TABLES
 from eventmart.session import run_together
 from eventmart.sources.dataset import Dataset
@@ -122,7 +123,8 @@ def booking_history(spark: SparkSession, folder: str) -> DataFrame:
 def repair_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after the stored star has been mended so that it passes its checks."""
     warehouse = Dataset(spark, folder).sandbox(TABLES.silver, *TABLES.star)
-    maintenance.repair_gold(warehouse)
+    rules = EVENT_RULES.extend({"flight_number_required": "flight_number IS NOT NULL"})
+    maintenance.repair_gold(warehouse, rules=rules)
     return warehouse.read(TABLES.facts)
 
 
@@ -135,6 +137,26 @@ def rebuild_from_bronze(
     return warehouse.read(TABLES.facts)
 
 
+def archive_departed_bookings(
+    spark: SparkSession, folder: str, before: date = date(2025, 8, 1)
+) -> DataFrame:
+    """The rows that each layer archives and keeps of the bookings that depart ``before`` a day."""
+    warehouse = Dataset(spark, folder).sandbox(TABLES.bronze, TABLES.silver, *TABLES.star)
+    archive.archive_departed(warehouse, before)
+    return archive.archive_summary(warehouse)
+
+
+def withdraw_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How the facts built from bronze change once its mostly invalid files are withdrawn."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(TABLES.bronze)
+    stages.build_silver(warehouse, TABLES.bronze, TABLES.silver, TABLES.quarantine)
+    stages.build_gold(warehouse, TABLES.silver, *TABLES.star)
+    before = warehouse.read(TABLES.facts)
+    withdrawal.withdraw_files(warehouse, withdrawal.mostly_invalid_files(data.bronze))
+    return withdrawal.fact_changes(before, warehouse.read(TABLES.facts))
+
+
 def merge_key_guard(
     spark: SparkSession, folder: str, candidates: Sequence[tuple[str, str]] = CANDIDATE_KEYS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ dates AS (
 ),
 flights AS (
     SELECT
-        flight_key AS stored,
+        lower(trim(flight_key, ' ')) AS stored,
         sha256(flight_number || '||' || departure_airport || '||' || arrival_airport) AS proper
     FROM (
         FROM dim_flight
@@ -31,12 +31,12 @@ mended AS (
                 )
             ) AS date_key,
             if(
-                flight_key IN (SELECT proper FROM flights),
-                flight_key,
+                lower(trim(flight_key, ' ')) IN (SELECT proper FROM flights),
+                lower(trim(flight_key, ' ')),
                 (
                     SELECT if(count(DISTINCT proper) = 1, min(proper), NULL)
                     FROM flights
-                    WHERE stored = f.flight_key
+                    WHERE stored = lower(trim(f.flight_key, ' '))
                 )
             ) AS flight_key,
             upper(trim(booking_status, ' ')) AS booking_status

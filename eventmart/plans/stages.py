@@ -1,17 +1,20 @@
 """The four stages of a refresh. They hand data to each other through tables alone."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventmart.bookings.events import EVENT_RULES, clean_events, quarantine_rows
-from eventmart.bookings.schema import LINEAGE
+from eventmart.bookings.schema import EVENT, LINEAGE, added_fields
 from eventmart.bookings.star import date_members, fact_rows, flight_members, star_checks
 from eventmart.bookings.state import current_state
 from eventmart.operators.checks import enforce
 from eventmart.operators.rules import RuleSet
+from eventmart.plans import touched
 from eventmart.session import cached, run_together
 from eventmart.sources.landing import stream_landing, with_load_time
 from eventmart.sources.warehouse import Warehouse
@@ -20,6 +23,12 @@ from eventmart.streaming.runner import StreamRunner, drain
 log = logging.getLogger(__name__)
 
 
+def declared_event(warehouse: Warehouse, bronze: str) -> StructType:
+    """The fields that are read from landing files: the standard ones, and any added to bronze."""
+    stored = warehouse.read(bronze).schema if warehouse.exists(bronze) else EVENT
+    return StructType([*EVENT, *(stored[name] for name in added_fields(stored.names))])
+
+
 def start_ingestion(
     warehouse: Warehouse,
     landing: str,
@@ -33,8 +42,9 @@ def start_ingestion(
     Records are stored as received, partitioned by ingestion date. Without ``loaded_at`` each
     batch is stamped with its own time, which suits a runner that keeps going.
     """
-    records = with_load_time(stream_landing(warehouse.spark, landing, files_per_batch), loaded_at)
-    return runner.append(records, warehouse, bronze, partition_by=["_ingestion_date"])
+    event = declared_event(warehouse, bronze)
+    records = stream_landing(warehouse.spark, landing, files_per_batch, event)
+    return runner.append(with_load_time(records, loaded_at), warehouse, bronze, ["_ingestion_date"])
 
 
 def ingest_bronze(
@@ -70,9 +80,26 @@ def build_silver(
     return report_row_counts(warehouse, silver, quarantine)
 
 
-def upsert_events(warehouse: Warehouse, events: DataFrame, silver: str) -> None:
-    """Upsert clean events, one per ``event_id``. Even an older event replaces the stored row."""
-    warehouse.upsert(silver, events, ["event_id"], deduplicated=True)
+def upsert_events(
+    warehouse: Warehouse,
+    events: DataFrame,
+    silver: str,
+    order: Sequence[str] = (),
+    track: bool = False,
+) -> None:
+    """Upsert clean events, one per ``event_id``. Without an ``order`` even an older one wins.
+
+    With ``track``, and ever after, the bookings that gain or lose an event are noted first.
+    """
+    key = ["event_id"]
+    if not track and not touched.is_tracked(warehouse, silver):
+        warehouse.upsert(silver, events, key, deduplicated=True, order=order)
+        return
+    with cached(events):
+        stored = warehouse.read_or_empty(silver, events.schema, key)
+        replaced = stored.join(warehouse.by_key(events.select(key), key), key, "left_semi")
+        touched.note_pending(warehouse, silver, replaced.unionByName(events))
+        warehouse.upsert(silver, events, key, deduplicated=True, order=order)
 
 
 def upsert_quarantine(
@@ -91,6 +118,8 @@ def build_gold(
     Returns their row counts.
     """
     upsert_star(warehouse, current_state(warehouse.read(silver)), dates, flights, facts)
+    if touched.has_pending(warehouse, silver):
+        touched.mark_resolved(warehouse, silver)
     return report_row_counts(warehouse, dates, flights, facts)
 
 
@@ -102,12 +131,18 @@ def upsert_star(
     The dimensions go first, so that a failure in between leaves no fact row without its members.
     """
     with cached(bookings.drop("event_type", *LINEAGE.names)) as needed:
-        run_together(
-            warehouse.spark,
-            lambda: upsert_dates(warehouse, needed, dates),
-            lambda: upsert_flights(warehouse, needed, flights),
-        )
-        warehouse.upsert(facts, fact_rows(needed), ["booking_id"], deduplicated=True)
+        upsert_dimensions(warehouse, needed, dates, flights)
+        rows = fact_rows(needed, added_fields(needed.columns))
+        warehouse.upsert(facts, rows, ["booking_id"], deduplicated=True)
+
+
+def upsert_dimensions(warehouse: Warehouse, bookings: DataFrame, dates: str, flights: str) -> None:
+    """Upsert the dates and the flights of current bookings, side by side."""
+    run_together(
+        warehouse.spark,
+        lambda: upsert_dates(warehouse, bookings, dates),
+        lambda: upsert_flights(warehouse, bookings, flights),
+    )
 
 
 def upsert_dates(warehouse: Warehouse, bookings: DataFrame, dates: str) -> None:

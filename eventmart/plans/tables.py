@@ -16,8 +16,11 @@ class TableNames:
     flights: str = "dim_flight"
     facts: str = "fact_booking"
     history: str = "booking_history"
-    touched: str = "touched_bookings"
     rejected_facts: str = "rejected_facts"
+    withdrawn: str = "withdrawn_events"
+    changes: str = "event_changes"
+    activity: str = "hourly_activity"
+    states: str = "booking_states"
 
     @property
     def star(self) -> tuple[str, str, str]:

@@ -1,5 +1,7 @@
 """Session set-up, and the few ways in which jobs hold on to intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -11,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.sources.folders import Folders
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,11 +60,20 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many buckets or state partitions to make, which adaptive execution cannot merge later.
+
+    It is the number of shuffle partitions, but on a single machine no more than its cores.
+    """
+    usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(usual, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else usual
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder. On a cluster such a
-    folder would be lost with its machine, so there the setting is required.
+    A single-machine session without the setting gets a temporary folder until the process ends. On
+    a cluster such a folder would be lost with its machine, so there the setting is required.
     """
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return configured.rstrip("/")
@@ -68,7 +81,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventmart-"))
+        own = tempfile.mkdtemp(prefix="eventmart-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -83,7 +98,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read column by column, and has a size by which
     Spark decides whether to broadcast it.
     """
-    folder = new_run_folder(rows.sparkSession)
+    return _stored(rows, new_run_folder(rows.sparkSession))
+
+
+class Iterate:
+    """The state of a loop, stored like :func:`cut_lineage` but with only one copy at a time."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The previous one, which it may be computed from, is then freed."""
+        superseded, self._folder = self._folder, new_run_folder(rows.sparkSession)
+        stored = _stored(rows, self._folder)
+        if superseded:
+            Folders(rows.sparkSession, superseded).discard(superseded)
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,4 +1,4 @@
-"""A look at folders, through the same file system clients that Spark reads and writes with."""
+"""Folders, through the same file system clients that Spark reads and writes with."""
 
 from pyspark.sql import SparkSession
 
@@ -7,15 +7,19 @@ class Folders:
     """The file system that holds ``location``: a mounted disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark's readers resolve it: absolute, and with its file system."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """The path as Spark resolves it, with its scheme, for clients that know no default."""
-        return self._files.makeQualified(self._path(path)).toUri().toString()
+        """The :meth:`qualified` path with percent escapes, for other clients than Hadoop's."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, none if it does not exist."""
@@ -23,10 +27,20 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
-    def bytes_in(self, folder: str) -> int:
-        """The total size of the files in a folder."""
-        return self._files.getContentSummary(self._path(folder)).getLength()
-
-    def is_mounted(self) -> bool:
-        """Whether the files are reached through the operating system."""
-        return self._files.getUri().getScheme() == "file"
+    def create(self, folder: str) -> None:
+        if not self._files.mkdirs(self._path(folder)):
+            raise OSError(f"Cannot create {folder}")
+
+    def move_data_files(self, source: str, target: str) -> None:
+        """Move the Parquet files of one write into a table's folder, partition by partition."""
+        self.create(target)
+        for name in self.names_in(source):
+            old, new = f"{source}/{name}", f"{target}/{name}"
+            if "=" in name:
+                self.move_data_files(old, new)
+            elif name.endswith(".parquet") and not self._files.rename(*map(self._path, (old, new))):
+                raise OSError(f"Cannot move {old} to {target}")
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that the caller itself has created during this run."""
+        self._files.delete(self._path(folder), True)

@@ -2,17 +2,20 @@
 
 Reading is tolerant, and nothing is inferred. A value that does not fit its type becomes null,
 unknown fields are dropped, blank lines are skipped, and a line that is no JSON object becomes a
-row of nulls. The row rules deal with all of these later.
+row of nulls. The row rules deal with all of these later. A whole number in place of a time counts
+seconds since 1970, so one in milliseconds lies far ahead; ``STRICTER_RULES`` reject it.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmart.bookings.schema import EVENT
 from eventmart.functions.dates import utc_date
-from eventmart.functions.text import decode_path
+from eventmart.functions.text import decode_path, file_name
+from eventmart.operators.joins import lookup_table
 
 # Standard JSON with ISO 8601 times. Without explicit formats Spark would read "12345" as a year
 # and "10:30" as a time on the day of loading.
@@ -33,18 +36,18 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true"}
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, event: StructType = EVENT) -> DataFrame:
     """All records in a folder, file or file pattern, each with its ``_source_file``."""
-    reader = spark.read.schema(EVENT).options(**JSON_OPTIONS, **EVERY_FILE_ONCE)
+    reader = spark.read.schema(event).options(**JSON_OPTIONS, **EVERY_FILE_ONCE)
     return _with_source_file(reader.json(path))
 
 
 def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, event: StructType = EVENT
 ) -> DataFrame:
     """The records of a growing folder as a stream, each with its ``_source_file``."""
     options = JSON_OPTIONS | EVERY_FILE_ONCE | ANY_FILE_AGE
-    reader = spark.readStream.schema(EVENT).options(**options)
+    reader = spark.readStream.schema(event).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_source_file(reader.json(folder))
@@ -52,7 +55,21 @@ def stream_landing(
 
 def with_load_time(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Add ``_ingested_at`` and its UTC date. The default is the time of the query or batch."""
-    instant = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+    return _stamped(records, F.current_timestamp() if loaded_at is None else F.lit(loaded_at))
+
+
+def with_arrival_time(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Like :func:`with_load_time`, with the least ``landed_at`` of each ``source_file`` by name.
+
+    A file that ``arrivals`` does not list gets the time of the query or batch.
+    """
+    landed = lookup_table(arrivals.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
+    joined = records.join(landed, file_name("_source_file") == landed["source_file"], "left")
+    stamped = _stamped(joined, F.coalesce(landed["landed_at"], F.current_timestamp()))
+    return stamped.drop(landed["source_file"], landed["landed_at"])
+
+
+def _stamped(records: DataFrame, instant: Column) -> DataFrame:
     return records.withColumns({"_ingested_at": instant, "_ingestion_date": utc_date(instant)})
 
 

@@ -1,50 +1,231 @@
-"""Tables as plain Parquet folders, for clusters without a table format.
+"""Tables in plain Parquet, for clusters without a table format.
 
-Spark cannot overwrite a folder that it is reading. So each write goes to a new numbered folder of
-the table, and counts once Spark has marked it complete. A failed write leaves the table as it was,
-and running readers are never disturbed::
+Spark can neither merge into Parquet nor overwrite a folder that it is reading. An upsert therefore
+rewrites its target into a new folder, and the table then switches to that folder. A failed write
+leaves the table as it was. The folder is bucketed by the key, so the next upsert shuffles only its
+own rows.
 
-    silver/snapshot=3    all rows
-    silver/changes=4     the rows of one upsert into a large table, merged in on reading
-    bronze/appended      the output of Spark's streaming file sink
-
-Nothing is ever deleted; see :meth:`ParquetWarehouse.obsolete_folders`.
+:class:`ParquetCatalog` keeps the tables under their names in Spark's catalog.
+:class:`ParquetWarehouse` needs no lasting catalog, only a shared folder.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from json import loads
+from urllib.parse import quote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventmart.operators.frames import no_rows
-from eventmart.operators.latest import latest_per_key
-from eventmart.operators.merge import conformed, merge, merge_unique
+from eventmart.operators.merge import conformed, merge
+from eventmart.session import lasting_partitions
 from eventmart.sources.folders import Folders
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.landing import ANY_FILE_AGE
+from eventmart.sources.warehouse import Batch, Warehouse
+
+# Of the folders that one run writes for a table, this many stay for readers that still use them.
+KEPT_FOLDERS = 3
+
+
+class ParquetTables(Warehouse):
+    """Writes each new content of a table to a folder of its own.
+
+    ``buckets`` defaults to the session's shuffle partitions. A table that has another number gets
+    this one with its next upsert.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int | None = None) -> None:
+        super().__init__(spark)
+        self.buckets = buckets or lasting_partitions(spark)
+        self._written: dict[str, list[str]] = defaultdict(list)
+
+    @abstractmethod
+    def _home(self, table: str) -> str:
+        """The folder below which the table's new folders are made."""
+
+    @abstractmethod
+    def _location(self, table: str) -> str:
+        """The folder that holds the table's rows now."""
+
+    @abstractmethod
+    def _is_bucketed(self, table: str) -> bool:
+        """Whether the table was last written with a key."""
+
+    @abstractmethod
+    def _partition_columns(self, table: str) -> Sequence[str] | None:
+        """The table's partition columns, or None if nothing has settled them yet."""
+
+    @abstractmethod
+    def _switch(self, table: str, writer: DataFrameWriter, schema: StructType, layout: str) -> str:
+        """Run the writer into a new folder, make the table stand for it, and return it."""
+
+    def by_key(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Spark leaves this shuffle out for rows that are arranged so already."""
+        return rows.repartition(self.buckets, *key)
+
+    def read_stream(self, table: str) -> DataFrame:
+        if self._is_bucketed(table):
+            raise ValueError(f"{table} is no append-only table, so it cannot feed a stream")
+        schema = self.read(table).schema
+        stream = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+        return stream.parquet(self._location(table)).select(schema.names)
+
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        if key:
+            self._write(table, self.by_key(rows, key), key, ())
+        else:
+            self._write(table, rows, (), self._partition_columns(table) or ())
+
+    def append(
+        self, table: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write the batch aside and move its files in. A replay moves only what is left there."""
+        self._prepare_append(table, rows.schema, partition_by)
+        aside = f"{self._home(table)}/batches/{batch.writer}/{batch.number}"
+        folders = Folders(self.spark, aside)
+        attempts = (f"{aside}/{name}" for name in folders.names_in(aside))
+        written = next((each for each in attempts if folders.exists(f"{each}/_SUCCESS")), None)
+        if not written:
+            written, settled = f"{aside}/{uuid4().hex}", self._partition_columns(table)
+            writer = conformed(rows, self.read(table)).write
+            writer = writer.partitionBy(*(partition_by if settled is None else settled))
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(written)
+        folders.move_data_files(written, self._location(table))
+
+    def append_stream(
+        self,
+        table: str,
+        writer: DataStreamWriter,
+        schema: StructType,
+        partition_by: Sequence[str],
+        resumes: bool,
+    ) -> StreamingQuery:
+        earlier = f"{self._home(table)}/batches"
+        if not resumes and Folders(self.spark, earlier).exists(earlier):
+            raise ValueError(f"{table} was filled under another checkpoint, and would get repeats")
+        self._prepare_append(table, schema, partition_by)
+
+        def apply(rows: DataFrame, number: int) -> None:
+            self.append(table, rows, Batch.of_stream(rows, number), partition_by)
+
+        return writer.foreachBatch(apply).start()
+
+    def _merge(
+        self, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        appended = f"{self._home(table)}/batches"
+        if Folders(self.spark, appended).exists(appended):
+            raise ValueError(f"{table} is append-only")
+        merged = merge(self.read_by_key(table, key), self.by_key(updates, key), key, order)
+        self._write(table, merged, key, ())
+
+    def _prepare_append(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        if not self.exists(table):
+            self._write(table, no_rows(self.spark, schema), (), partition_by)
+        elif self._is_bucketed(table):
+            raise ValueError(f"{table} is kept by upserts, so nothing can be appended to it")
+
+    def _write(
+        self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+    ) -> None:
+        writer = rows.write.format("parquet").partitionBy(*partition_by)
+        if key:
+            writer = writer.bucketBy(self.buckets, *key).sortBy(*key)
+        own = self._written[table]
+        own.append(self._switch(table, writer, rows.schema, self._layout(key)))
+        if len(own) > KEPT_FOLDERS:
+            Folders(self.spark, own[0]).discard(own.pop(0))
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+    def _layout(self, key: Sequence[str]) -> str:
+        """How the name of a folder with buckets of this key ends."""
+        return f"-{self.buckets}-by-{'+'.join(quote(name, '') for name in key)}" if key else ""
 
-# Column metadata of a snapshot in which no two rows share the marked columns' values.
-UNIQUE_MARK = "unique_key"
 
-SMALL_TABLE_BYTES = 64 * 2**20
+class ParquetCatalog(ParquetTables):
+    """Parquet tables of the session's catalog, which plain SQL can read by their names.
 
-# Changes are merged into a new snapshot once they reach this share of the old one's size, or this
-# number of folders.
-COMPACTION_SHARE = 0.25
-COMPACTION_FOLDERS = 200
+    A table that already has the right columns and buckets is only pointed to its new folder. Any
+    other is swapped for a new table, and if Spark manages its files, stays under another name.
+    """
 
+    NEXT = "__eventmart_next"
+    LAYOUT_PARTS = ("columns", "num_buckets", "bucket_columns", "sort_columns", "provider", "type")
 
-class ParquetWarehouse(Warehouse):
-    """The tables in the folder ``root``.
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
 
-    An upsert rewrites a table of up to ``small_table_bytes``. Into a larger one it writes only
-    its own rows, provided that the table has never held a key twice.
+    def read(self, table: str) -> DataFrame:
+        self.spark.catalog.refreshTable(name := self._name(table))
+        return self.spark.table(name)
+
+    def append(
+        self, table: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().append(table, rows, batch, partition_by)
+        if self._partition_columns(table):
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+
+    def _prepare_append(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        self._finish_swap(table)
+        super()._prepare_append(table, schema, partition_by)
+
+    def _home(self, table: str) -> str:
+        namespace, _, name = table.rpartition(".")
+        catalog = self.spark.catalog
+        return f"{catalog.getDatabase(namespace or catalog.currentDatabase()).locationUri}/{name}.data"
+
+    def _location(self, table: str) -> str:
+        return self._describe(table)["location"]
+
+    def _is_bucketed(self, table: str) -> bool:
+        return "num_buckets" in self._describe(table)
+
+    def _partition_columns(self, table: str) -> Sequence[str] | None:
+        return self._describe(table).get("partition_columns", ()) if self.exists(table) else None
+
+    def _switch(self, table: str, writer: DataFrameWriter, schema: StructType, layout: str) -> str:
+        folder, successor = f"{self._home(table)}/{uuid4().hex}{layout}", table + self.NEXT
+        self._finish_swap(table)
+        writer.saveAsTable(successor, path=folder)
+        if self.spark.catalog.tableExists(table):
+            old, new = self._describe(table), self._describe(successor)
+            alike = all(old.get(part) == new.get(part) for part in self.LAYOUT_PARTS)
+            if alike and "partition_columns" not in old:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+            elif old["type"] == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {table}__before_{uuid4().hex[:8]}")
+        self._finish_swap(table)
+        return folder
+
+    def _finish_swap(self, table: str) -> None:
+        """Let a written successor take a vacant name. One that is not needed keeps its files."""
+        if self._name(table) != table:
+            self.spark.sql(f"ALTER TABLE {table}{self.NEXT} RENAME TO {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}{self.NEXT}")
+
+    def _name(self, table: str) -> str:
+        """The name under which the table is found, even if a run stopped halfway through a swap."""
+        has = self.spark.catalog.tableExists
+        return table + self.NEXT if not has(table) and has(table + self.NEXT) else table
+
+    def _describe(self, table: str) -> dict:
+        return loads(self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)} AS JSON").first()[0])
+
+
+class ParquetWarehouse(ParquetTables):
+    """The tables in the folder ``root``. Each is its highest numbered folder that is complete.
 
     ``initial`` gives tables their content until they are first written, which takes over existing
-    data without altering it. ``initial_keys`` names the keys known to be unique in that data.
+    data without altering it.
     """
 
     def __init__(
@@ -52,136 +233,94 @@ class ParquetWarehouse(Warehouse):
         spark: SparkSession,
         root: str,
         initial: Mapping[str, DataFrame] | None = None,
-        initial_keys: Mapping[str, Sequence[str]] | None = None,
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        buckets: int | None = None,
     ) -> None:
-        super().__init__(spark)
+        super().__init__(spark, buckets)
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
-        self.initial_keys = dict(initial_keys or {})
-        self.small_table_bytes = small_table_bytes
         self._schemas: dict[str, StructType] = {}
         self._folders = Folders(spark, root)
 
     def exists(self, table: str) -> bool:
-        return table in self.initial or bool(self._live_folders(table))
+        return table in self.initial or self._current(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        live = self._live_folders(table)
-        if not live:
-            if table not in self.initial:
-                raise LookupError(f"There is no table {table} in {self.root}")
-            return self.initial[table]
-        snapshot, *changes = live
-        schema = self._schema(snapshot)
-        if self._is_append_only(table):
-            appended = self.spark.read.schema(schema).parquet(self._appended(table))
-            return appended.select(schema.names)
-        rows = self.spark.read.schema(schema).parquet(snapshot)
-        if not changes:
-            return rows
-        key = _marked_key(schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        pending = reader.parquet(*changes)
-        if len(changes) > 1:
-            pending = latest_per_key(pending, key, [CHANGES])
-        return merge_unique(rows, pending.drop(CHANGES), key)
-
-    def read_stream(self, table: str) -> DataFrame:
-        if not self._is_append_only(table):
-            raise ValueError(f"{table} is no append-only table, so it cannot feed a stream")
-        schema = self._schema(self._live_folders(table)[0])
-        stream = self.spark.readStream.schema(schema).parquet(self._appended(table))
-        return stream.select(schema.names)
-
-    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
-        self._write(table, SNAPSHOT, rows, unique_key)
-
-    def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
-    ) -> StreamingQuery:
-        if not resumes and self._folders.names_in(f"{self._appended(table)}/_spark_metadata"):
-            # The sink would take the first new batches for replays, and skip them in silence.
-            raise ValueError(f"{table} was filled under another checkpoint")
-        if not self._is_append_only(table):
-            if self.exists(table) and not self.read(table).isEmpty():
-                raise ValueError(f"{table} holds rows that no stream has appended")
-            # An empty snapshot records the columns, so the table is readable before any row.
-            self.replace(table, no_rows(self.spark, schema))
-        return writer.start(self._appended(table), format="parquet")
-
-    def compact(self, table: str) -> None:
-        """Merge the table's changes, if any, into a new snapshot, which is faster to read."""
-        if len(self._live_folders(table)) > 1:
-            self.replace(table, self.read(table), self._unique_key(table))
-
-    def obsolete_folders(self, table: str) -> list[str]:
-        """The folders older than the table's snapshot, which a retention policy may remove."""
-        folders, live = self._numbered_folders(table), self._live_folders(table)
-        return folders[: folders.index(live[0])] if live else []
-
-    def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
-        if not self.exists(table):
-            self.replace(table, updates, key)
-        elif set(self._unique_key(table)) != set(key):
-            self.replace(table, merge(self.read(table), updates, key))
-        elif sum(self._sizes(table)) <= self.small_table_bytes:
-            self.replace(table, merge_unique(self.read(table), updates, key), key)
+        if folder := self._current(table):
+            schema = self._schema(folder)
+            return self.spark.read.schema(schema).parquet(folder).select(schema.names)
+        if table not in self.initial:
+            raise LookupError(f"There is no table {table} in {self.root}")
+        return self.initial[table]
+
+    def read_by_key(self, table: str, key: Sequence[str]) -> DataFrame:
+        folder = self._current(table)
+        if not folder or not folder.endswith(self._layout(key)):
+            return super().read_by_key(table, key)
+        with self._passing_table() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self._schema(folder).toDDL()}) USING parquet "
+                f"CLUSTERED BY (`{'`, `'.join(key)}`) INTO {self.buckets} BUCKETS LOCATION {{folder}}",
+                folder=self._folders.qualified(folder),
+            )
+            return self.spark.table(name)
+
+    def _home(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _location(self, table: str) -> str:
+        if not self._current(table):
+            self.replace(table, self.read(table))
+        return self._current(table)
+
+    def _is_bucketed(self, table: str) -> bool:
+        return "-by-" in (self._current(table) or "").rpartition("/")[2]
+
+    def _partition_columns(self, table: str) -> Sequence[str] | None:
+        if not (folder := self._current(table)):
+            return () if table in self.initial else None
+        columns = []
+        while names := [name for name in self._folders.names_in(folder) if re.search("[=.]", name)]:
+            if "=" not in names[0]:
+                return columns
+            columns.append(names[0].partition("=")[0])
+            folder = f"{folder}/{names[0]}"
+        return columns or None
+
+    def _switch(self, table: str, writer: DataFrameWriter, schema: StructType, layout: str) -> str:
+        folder = f"{self._home(table)}/v{max(self._numbered(table), default=0) + 1}{layout}"
+        if layout:
+            with self._passing_table() as name:
+                writer.saveAsTable(name, path=self._folders.qualified(folder))
         else:
-            self._write(table, CHANGES, conformed(updates, self.read(table)), key)
-            snapshot, *changes = self._sizes(table)
-            if sum(changes) >= COMPACTION_SHARE * snapshot or len(changes) >= COMPACTION_FOLDERS:
-                self.compact(table)
-
-    def _write(self, table: str, kind: str, rows: DataFrame, unique: Sequence[str] = ()) -> None:
-        if self._is_append_only(table):
-            raise ValueError(f"{table} is append-only")
-        # Columns inherit the marks of the table that they were read from, so those are reset.
-        for name in {*_marked_key(rows.schema), *unique}:
-            rows = rows.withMetadata(name, {UNIQUE_MARK: name in unique})
-        number = max(map(_number, self._numbered_folders(table)), default=0) + 1
-        folder = f"{self.root}/{table}/{kind}={number}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schemas[folder] = rows.schema
-
-    def _unique_key(self, table: str) -> Sequence[str]:
-        live = self._live_folders(table)
-        return _marked_key(self._schema(live[0])) if live else self.initial_keys.get(table, ())
-
-    def _sizes(self, table: str) -> list[int]:
-        return [self._folders.bytes_in(folder) for folder in self._live_folders(table)]
+            writer.save(folder)
+        if not any(name.endswith(".parquet") for name in self._folders.names_in(folder)):
+            no_rows(self.spark, schema).write.parquet(f"{folder}/_columns/empty")
+        self._folders.create(f"{folder}/_complete")
+        self._schemas[folder] = schema.toNullable()
+        return folder
+
+    @contextmanager
+    def _passing_table(self) -> Iterator[str]:
+        """A name for a moment, since Spark reads and writes buckets only through its catalog."""
+        name = f"eventmart_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _schema(self, folder: str) -> StructType:
         if folder not in self._schemas:
-            self._schemas[folder] = self.spark.read.parquet(folder).schema
+            empty = f"{folder}/_columns/empty"
+            described = empty if self._folders.exists(empty) else folder
+            self._schemas[folder] = self.spark.read.parquet(described).schema
         return self._schemas[folder]
 
-    def _appended(self, table: str) -> str:
-        return f"{self.root}/{table}/appended"
-
-    def _is_append_only(self, table: str) -> bool:
-        return self._folders.exists(self._appended(table))
-
-    def _numbered_folders(self, table: str) -> list[str]:
-        """The folders of all writes, complete or not, oldest first."""
-        home = f"{self.root}/{table}"
-        names = self._folders.names_in(home)
-        return sorted((f"{home}/{name}" for name in names if "=" in name), key=_number)
-
-    def _live_folders(self, table: str) -> list[str]:
-        """The newest complete snapshot, followed by the complete changes since."""
-        live: list[str] = []
-        for folder in reversed(self._numbered_folders(table)):
-            if self._folders.exists(f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if folder.endswith(f"/{SNAPSHOT}={_number(folder)}"):
-                    break
-        return live
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
+    def _numbered(self, table: str) -> dict[int, str]:
+        """The folders of all writes, complete or not."""
+        home = self._home(table)
+        found = (re.fullmatch(r"v(\d+).*", name) for name in self._folders.names_in(home))
+        return {int(match[1]): f"{home}/{match[0]}" for match in found if match}
 
-def _marked_key(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.metadata.get(UNIQUE_MARK)]
+    def _current(self, table: str) -> str | None:
+        newest_first = (folder for _, folder in sorted(self._numbered(table).items(), reverse=True))
+        return next((each for each in newest_first if self._folders.exists(f"{each}/_complete")), None)

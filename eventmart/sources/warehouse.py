@@ -6,6 +6,7 @@ none, :mod:`eventmart.sources.parquet` offers the same on stock Spark and a shar
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventmart.operators.frames import no_rows, union_all
-from eventmart.operators.merge import require_merge_key
+from eventmart.operators.merge import REMOVED, require_merge_key, without_removed
+
+
+class Batch(NamedTuple):
+    """Names some appended rows. A replay of them has the same name, and nothing else has."""
+
+    writer: str
+    number: int = 0
+
+    @classmethod
+    def of_stream(cls, rows: DataFrame, number: int) -> "Batch":
+        """The name of the micro-batch that is being processed."""
+        return cls(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
 
 
 class Warehouse(ABC):
@@ -35,15 +48,26 @@ class Warehouse(ABC):
         """The rows of an append-only table as a stream."""
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be.
 
-        Naming a key that the rows are known never to repeat can make later upserts cheaper.
+        Naming the ``key`` of later upserts can make them cheaper.
         """
 
+    @abstractmethod
+    def append(
+        self, table: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add the rows unless this batch was added before. A missing table is created."""
+
     @abstractmethod
     def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
+        self,
+        table: str,
+        writer: DataStreamWriter,
+        schema: StructType,
+        partition_by: Sequence[str],
+        resumes: bool,
     ) -> StreamingQuery:
         """Start a stream that appends each of its rows to the table exactly once.
 
@@ -51,24 +75,45 @@ class Warehouse(ABC):
         """
 
     @abstractmethod
-    def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
-        """Write updates whose key has been checked."""
+    def _merge(
+        self, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        """Write updates whose key has been checked into an existing table."""
 
     def upsert(
-        self, table: str, updates: DataFrame, key: Sequence[str], *, deduplicated: bool = False
+        self,
+        table: str,
+        updates: DataFrame,
+        key: Sequence[str],
+        *,
+        deduplicated: bool = False,
+        order: Sequence[str] = (),
     ) -> None:
-        """Replace the rows that match on ``key``, add the new keys, and delete nothing.
+        """Replace the rows that match on ``key`` and add the new keys, as ``merge`` describes.
 
         A missing table is created. A key that is absent, null or repeated among the updates
         raises ``MergeKeyError`` before anything is written. Pass ``deduplicated`` for rows that
         come out of a grouping by the key, to spare them the search for repeats.
         """
         require_merge_key(updates, key, deduplicated)
-        self._upsert(table, updates, key)
+        if self.exists(table):
+            self._merge(table, updates, key, order)
+        else:
+            self.replace(table, without_removed(updates), key)
 
-    def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
-        """The table's rows, or none if it does not exist yet."""
-        return self.read(table) if self.exists(table) else no_rows(self.spark, schema)
+    def by_key(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows, arranged for a join with :meth:`read_by_key`."""
+        return rows
+
+    def read_by_key(self, table: str, key: Sequence[str]) -> DataFrame:
+        """The table's rows for a join on the key of its upserts, if possible without a shuffle."""
+        return self.by_key(self.read(table), key)
+
+    def read_or_empty(self, table: str, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+        """The table's rows, by ``key`` if one is given, or none if it does not exist yet."""
+        if not self.exists(table):
+            return no_rows(self.spark, schema)
+        return self.read_by_key(table, key) if key else self.read(table)
 
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The number of rows in each table, from a single query."""
@@ -94,18 +139,36 @@ class CatalogWarehouse(Warehouse):
     def read_stream(self, table: str) -> DataFrame:
         return self.spark.readStream.table(table)
 
-    def replace(self, table: str, rows: DataFrame, unique_key: Sequence[str] = ()) -> None:
-        rows.write.saveAsTable(table, format=self.table_format, mode="overwrite")
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        rows.write.saveAsTable(table, self.table_format, "overwrite", overwriteSchema=True)
+
+    def append(
+        self, table: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()
+    ) -> None:
+        """A format that ignores Delta Lake's transaction options adds a replayed batch again."""
+        writer = rows.write.options(txnAppId=batch.writer, txnVersion=batch.number)
+        writer.saveAsTable(table, self.table_format, "append", list(partition_by) or None)
 
     def append_stream(
-        self, table: str, writer: DataStreamWriter, schema: StructType, resumes: bool
+        self,
+        table: str,
+        writer: DataStreamWriter,
+        schema: StructType,
+        partition_by: Sequence[str],
+        resumes: bool,
     ) -> StreamingQuery:
-        return writer.toTable(table, format=self.table_format)
+        return writer.partitionBy(*partition_by).toTable(table, format=self.table_format)
+
+    def _merge(
+        self, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        def ranked(side: str) -> str:
+            return f"struct({', '.join(f'{side}.`{name}`' for name in order)})"
 
-    def _upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> None:
-        if not self.exists(table):
-            updates.write.saveAsTable(table, format=self.table_format)
-            return
         same_key = " AND ".join(f"{table}.`{name}` = incoming.`{name}`" for name in key)
+        is_greater = F.expr(f"{ranked('incoming')} > {ranked(table)}" if order else "true")
+        is_removed = F.expr(f"incoming.{REMOVED}" if REMOVED in updates.columns else "false")
+        values = {name: F.col(f"incoming.`{name}`") for name in updates.drop(REMOVED).columns}
         statement = updates.alias("incoming").mergeInto(table, F.expr(same_key))
-        statement.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        statement = statement.whenMatched(is_removed).delete().whenMatched(is_greater).update(values)
+        statement.whenNotMatched(~is_removed).insert(values).merge()

@@ -1,14 +1,19 @@
-"""Watch booking activity as it happens: hourly counts, and alerts on quick cancellations."""
+"""Watch booking activity as it happens: hourly counts, and alerts on quick cancellations.
 
-from pyspark.sql import DataFrame
+Both take either events that occur once each, or silver's change feed.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmart.bookings.changes import is_change_feed, weight
 from eventmart.bookings.schema import BOOKING_UPDATED
 from eventmart.bookings.state import is_cancellation, is_creation
 from eventmart.functions.dates import MICROS_PER_HOUR, micros_between
-from eventmart.functions.measures import money_total
-from eventmart.sources.warehouse import Warehouse
+from eventmart.functions.measures import money_total, total
+from eventmart.operators.merge import REMOVED
+from eventmart.sources.warehouse import Batch, Warehouse
 from eventmart.streaming.runner import StreamRunner
 
 ACTIVITY_KEY = ("window_start", "departure_airport")
@@ -20,11 +25,15 @@ CREATION_LANES = 4
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Events of each type per UTC hour of business time and origin, for a stream or a table."""
+
+    def net(condition: Column, value: Column | int = 1) -> Column:
+        return F.when(condition, weight(events) * value)
+
     counts = events.groupBy(F.window("event_timestamp", "1 hour"), "departure_airport").agg(
-        F.count_if(is_creation()).alias("created_count"),
-        F.count_if(F.col("event_type") == BOOKING_UPDATED).alias("updated_count"),
-        F.count_if(is_cancellation()).alias("cancelled_count"),
-        money_total(F.when(is_creation(), F.col("amount"))).alias("created_amount"),
+        total(net(is_creation())).alias("created_count"),
+        total(net(F.col("event_type") == BOOKING_UPDATED)).alias("updated_count"),
+        total(net(is_cancellation())).alias("cancelled_count"),
+        money_total(net(is_creation(), F.col("amount"))).alias("created_amount"),
     )
     return counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:])
 
@@ -35,9 +44,15 @@ def start_hourly_activity(
     """Keep a table of :func:`hourly_activity`.
 
     No window ever closes, so neither a late event nor a sender's wrong clock loses a count. The
-    state grows with hours and airports, not with events.
+    state grows with hours and airports, not with events. A window that corrections empty vanishes.
     """
-    return runner.upsert(hourly_activity(events), warehouse, activity_table, ACTIVITY_KEY)
+
+    def apply(hours: DataFrame, _: Batch) -> None:
+        is_empty = F.expr("created_count = 0 AND updated_count = 0 AND cancelled_count = 0")
+        updates = hours.withColumn(REMOVED, is_empty)
+        warehouse.upsert(activity_table, updates, ACTIVITY_KEY, deduplicated=True)
+
+    return runner.for_each_update(hourly_activity(events), apply)
 
 
 def quick_cancellations(
@@ -48,7 +63,11 @@ def quick_cancellations(
     Works on a stream or a table. Time is cut into periods of that length, so a cancellation only
     has to look in its own period and the one before. Periods and a salt are part of the join key,
     which spreads a booking with very many events over many tasks and state entries.
+
+    From a change feed, alerts have a ``weight``: -1 takes back an equal alert after a correction.
     """
+    sign = F.col("created_weight") * F.col("cancelled_weight")
+    signed = [sign.alias("weight")] if is_change_feed(events) else []
     period = F.floor(F.unix_seconds("event_timestamp") / (within_hours * 3_600))
     created = events.where(is_creation()).select(
         "booking_id",
@@ -56,6 +75,7 @@ def quick_cancellations(
         F.pmod(F.hash("event_id"), F.lit(lanes)).alias("lane"),
         F.col("event_id").alias("created_event_id"),
         F.col("event_timestamp").alias("created_at"),
+        weight(events).alias("created_weight"),
         "amount",
         "booking_channel",
     )
@@ -64,6 +84,7 @@ def quick_cancellations(
         F.explode(F.array(period - 1, period)).alias("period"),
         F.col("event_id").alias("cancelled_event_id"),
         F.col("event_timestamp").alias("cancelled_at"),
+        weight(events).alias("cancelled_weight"),
     )
     in_every_lane = cancelled.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     delay = micros_between("created_at", "cancelled_at")
@@ -76,6 +97,7 @@ def quick_cancellations(
         "cancelled_at",
         "amount",
         "booking_channel",
+        *signed,
     )
 
 

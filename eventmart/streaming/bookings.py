@@ -1,46 +1,53 @@
-"""Keep the state of every booking, and the route report, current from clean events."""
+"""Keep the state of every booking, and the route report, current from clean events.
+
+Both jobs take either a stream that holds each event once, or silver's change feed together with
+the name of its table as ``feed``. The state store keeps one row for each booking, reduced before
+the shuffle. Only if a booking's latest event is taken back is its history looked up in the feed.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmart.bookings.changes import is_change_feed, standing_events, weight
 from eventmart.bookings.schema import FLIGHT
 from eventmart.bookings.state import BUSINESS_ORDER, with_status
 from eventmart.functions.measures import REVENUE, mean_amount
-from eventmart.operators.merge import advances
+from eventmart.operators.joins import splittable_join
+from eventmart.operators.merge import REMOVED, without_removed
 from eventmart.reports.routes import REPORT_KEY, reported_bookings
 from eventmart.session import cached
-from eventmart.sources.warehouse import Warehouse
-from eventmart.streaming.runner import StreamRunner, batch_name
+from eventmart.sources.warehouse import Batch, Warehouse
+from eventmart.streaming.runner import StreamRunner
 
 STATE_VALUES = ("flight_number", "departure_date", "passenger_count", "amount")
-REPORT_INPUTS = ("booking_status", *FLIGHT, "departure_date", "passenger_count", "amount")
+REPORT_INPUTS = (*FLIGHT, "departure_date", "passenger_count", "amount")
 REPORT_TOTALS = ("active_booking_count", "passenger_count", "booking_revenue_eur")
 
 
-def booking_states(events: DataFrame) -> DataFrame:
-    """Each booking's current state and number of events, for a stream or a table.
+def start_current_state(
+    events: DataFrame,
+    warehouse: Warehouse,
+    state_table: str,
+    runner: StreamRunner,
+    feed: str | None = None,
+    values: Sequence[str] = STATE_VALUES,
+) -> StreamingQuery:
+    """Keep a table of each booking's current event, its ``values``, and its number of events.
 
-    As an aggregate it is reduced before the shuffle and keeps one row of state per booking,
-    however many events the booking has.
+    After a correction a booking may return to an older event, or lose its last one and vanish.
     """
-    latest = F.max(F.struct(*BUSINESS_ORDER, "event_type", *STATE_VALUES)).alias("latest")
-    states = events.groupBy("booking_id").agg(latest, F.count("*").alias("event_count"))
-    return with_status(states.select("booking_id", "latest.*", "event_count")).select(
-        "booking_id",
-        F.col("event_id").alias("current_event_id"),
-        "booking_status",
-        "event_timestamp",
-        *STATE_VALUES,
-        "event_count",
-    )
 
+    def apply(states: DataFrame, _: Batch) -> None:
+        rows = states.withColumnRenamed("event_id", "current_event_id").select(
+            *("booking_id", "current_event_id", "booking_status", "event_timestamp"),
+            *(*values, "event_count", REMOVED),
+        )
+        warehouse.upsert(state_table, rows, ["booking_id"], deduplicated=True)
 
-def start_current_state(
-    events: DataFrame, warehouse: Warehouse, state_table: str, runner: StreamRunner
-) -> StreamingQuery:
-    """Keep a table of :func:`booking_states`. A batch writes only the bookings that it touches."""
-    return runner.upsert(booking_states(events), warehouse, state_table, ["booking_id"])
+    return _follow_states(events, warehouse, runner, feed, values, apply)
 
 
 def start_route_report(
@@ -49,6 +56,7 @@ def start_route_report(
     state_table: str,
     report_table: str,
     runner: StreamRunner,
+    feed: str | None = None,
 ) -> StreamingQuery:
     """Keep the route report current by moving only the shares of the bookings that change.
 
@@ -56,21 +64,22 @@ def start_route_report(
     batch that failed between the two finds the same changes again. The report's ``_batch``
     column names the last batch in it, which keeps those changes from being added twice.
     """
+    key = ["booking_id"]
 
-    def apply(batch: DataFrame, number: int) -> None:
-        stamp = batch_name(batch, number)
-        stored = warehouse.read_or_empty(state_table, batch.schema)
-        with cached(advances(batch, stored, ["booking_id"], BUSINESS_ORDER)) as moves:
-            changed = moves.select("booking_id", "after.*")
-            shares = _shares(moves.select("before.*"), -1).union(_shares(changed, +1))
-            report = warehouse.read_or_empty(report_table, _totals(shares, stamp).schema)
-            if report.where(F.col("_batch") == stamp).isEmpty():
-                so_far = report.select(*shares.columns)
-                warehouse.replace(report_table, _totals(so_far.union(shares), stamp))
-            warehouse.upsert(state_table, changed, ["booking_id"], deduplicated=True)
+    def apply(states: DataFrame, batch: Batch) -> None:
+        stamp = f"{batch.writer}#{batch.number}"
+        changed = states.select(*key, "booking_status", *REPORT_INPUTS, REMOVED)
+        after = without_removed(changed)
+        stored = warehouse.read_or_empty(state_table, after.schema, key)
+        before = stored.join(warehouse.by_key(changed.select(key), key), key, "left_semi")
+        shares = _shares(before, -1).union(_shares(after, +1))
+        report = warehouse.read_or_empty(report_table, _totals(shares, stamp).schema)
+        if report.where(F.col("_batch") == stamp).isEmpty():
+            so_far = report.select(*shares.columns)
+            warehouse.replace(report_table, _totals(so_far.union(shares), stamp))
+        warehouse.upsert(state_table, changed, key, deduplicated=True)
 
-    needed = with_status(events).select("booking_id", *BUSINESS_ORDER, *REPORT_INPUTS)
-    return runner.for_each_batch(needed, apply)
+    return _follow_states(events, warehouse, runner, feed, REPORT_INPUTS, apply)
 
 
 def read_route_report(warehouse: Warehouse, report_table: str) -> DataFrame:
@@ -78,6 +87,39 @@ def read_route_report(warehouse: Warehouse, report_table: str) -> DataFrame:
     return warehouse.read(report_table).drop("_batch")
 
 
+def _follow_states(
+    events: DataFrame,
+    warehouse: Warehouse,
+    runner: StreamRunner,
+    feed: str | None,
+    values: Sequence[str],
+    apply: Callable[[DataFrame, Batch], None],
+) -> StreamingQuery:
+    """Hand ``apply`` the new state of the bookings that each batch touches."""
+    if is_change_feed(events) != bool(feed):
+        raise ValueError("Name the feed's table if, and only if, the stream holds changes")
+    event, adds = F.struct(*BUSINESS_ORDER, "event_type", *values), weight(events) > 0
+    measures = {"latest": F.max(F.when(adds, event)), "event_count": F.sum(weight(events))}
+    if feed:
+        measures |= {"retracted": F.max(F.when(~adds, event)), "as_of": F.max("published_at")}
+
+    def corrected(summaries: DataFrame) -> DataFrame:
+        stands = F.expr("retracted IS NULL OR (latest > retracted) IS TRUE")
+        doubtful = summaries.where(~stands).drop("latest")
+        history = splittable_join(warehouse.read(feed), doubtful, ["booking_id"])
+        standing = standing_events(history.where("published_at <= as_of"))
+        found = standing.groupBy("booking_id").agg(F.max(event).alias("latest"))
+        return summaries.where(stands).unionByName(doubtful.join(found, "booking_id", "left"))
+
+    def resolve(summaries: DataFrame, batch: Batch) -> None:
+        with cached(corrected(summaries) if feed else summaries) as known:
+            is_gone = F.isnull("latest").alias(REMOVED)
+            apply(with_status(known.select("booking_id", "latest.*", "event_count", is_gone)), batch)
+
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    return runner.for_each_update(events.groupBy("booking_id").agg(*aggregates), resolve)
+
+
 def _shares(bookings: DataFrame, sign: int) -> DataFrame:
     """What the bookings add to their report rows, or with a negative sign take back."""
     values = F.lit(sign), sign * F.col("passenger_count"), sign * F.col("amount")

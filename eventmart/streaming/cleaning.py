@@ -1,16 +1,20 @@
 """Validate and deduplicate bronze rows as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.bookings import events
+from eventmart.bookings.changes import event_changes, load_versions
 from eventmart.bookings.events import EVENT_RULES
-from eventmart.operators.merge import advances
+from eventmart.bookings.schema import EVENT_FIELDS
+from eventmart.operators.frames import no_rows
 from eventmart.operators.rules import RuleSet
 from eventmart.plans.stages import upsert_events, upsert_quarantine
 from eventmart.session import cached, run_together
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.warehouse import Batch, Warehouse
 from eventmart.streaming.runner import StreamRunner
 
 
@@ -59,19 +63,60 @@ def start_silver_upsert(
     Silver itself is the state, so no second copy of it grows in the state store.
     """
 
-    def upsert_valid(batch: DataFrame) -> None:
-        valid = events.valid_events(batch, rules)
-        stored = warehouse.read_or_empty(silver_table, valid.schema)
-        order = events.delivery_order(valid.columns)
-        with cached(advances(valid, stored, ["event_id"], order).drop("before")) as newer:
-            winners = newer.select("event_id", "after.*").select(*valid.columns)
-            upsert_events(warehouse, winners, silver_table)
-
     def apply(batch: DataFrame, _: int) -> None:
         run_together(
             warehouse.spark,
-            lambda: upsert_valid(batch),
+            lambda: _upsert_newer(warehouse, events.valid_events(batch, rules), silver_table),
             lambda: upsert_quarantine(warehouse, batch, quarantine_table, rules),
         )
 
     return runner.for_each_batch(bronze, apply)
+
+
+def start_change_feed(
+    bronze: DataFrame,
+    warehouse: Warehouse,
+    silver_table: str,
+    quarantine_table: str,
+    feed_table: str,
+    runner: StreamRunner,
+    rules: RuleSet = EVENT_RULES,
+    compared: Sequence[str] = EVENT_FIELDS,
+) -> StreamingQuery:
+    """Do as :func:`start_silver_upsert`, and append silver's changes to a table for other streams.
+
+    A redelivery appends nothing, and a correction takes back the version that it replaces; see
+    :mod:`eventmart.bookings.changes`. ``published_at`` is the time of appending. The feed takes a
+    batch once and before silver does, so a replay neither loses nor repeats a change. It sees
+    only the changes that this job makes.
+    """
+    key = ["event_id"]
+
+    def changes(versions: DataFrame, stored: DataFrame) -> DataFrame:
+        rows = event_changes(warehouse.by_key(versions, key), stored, compared)
+        return rows.withColumn("published_at", F.current_timestamp())
+
+    def publish(valid: DataFrame, batch: Batch) -> None:
+        with cached(load_versions(valid)) as versions:
+            stored = warehouse.read_or_empty(silver_table, valid.schema, key)
+            warehouse.append(feed_table, changes(versions, stored), batch)
+            _upsert_newer(warehouse, versions, silver_table)
+
+    def apply(rows: DataFrame, number: int) -> None:
+        batch = Batch.of_stream(rows, number)
+        run_together(
+            warehouse.spark,
+            lambda: publish(events.valid_events(rows, rules), batch),
+            lambda: upsert_quarantine(warehouse, rows, quarantine_table, rules),
+        )
+
+    if not warehouse.exists(feed_table):
+        # A feed begins with the events that silver already holds, so that it adds up to silver.
+        held = warehouse.read_or_empty(silver_table, bronze.schema)
+        warehouse.replace(feed_table, changes(held, no_rows(warehouse.spark, held.schema)))
+    return runner.for_each_batch(bronze, apply)
+
+
+def _upsert_newer(warehouse: Warehouse, valid: DataFrame, silver_table: str) -> None:
+    order = events.delivery_order(valid.columns)
+    upsert_events(warehouse, events.last_deliveries(valid), silver_table, order)

@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventmart.session import SHUFFLE_PARTITIONS, cached, is_single_machine, overridden
+from eventmart.session import SHUFFLE_PARTITIONS, cached, lasting_partitions, overridden
 from eventmart.sources.folders import Folders
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.warehouse import Batch, Warehouse
 
 SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -23,9 +23,9 @@ DISK_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# On a mounted folder Hadoop already renames atomically and keeps checksums. Spark's default ways
-# of doing both start several shell commands per checkpoint file there.
-MOUNTED_CHECKPOINT = {
+# Session settings to opt in to where checkpoints lie on a local disk, as in tests. They leave
+# renames and checksums to Hadoop, which saves several shell commands per checkpoint file.
+LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -56,28 +56,28 @@ class StreamRunner:
         self, rows: DataFrame, warehouse: Warehouse, table: str, partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Append each row to a table exactly once."""
-        spark, writer = rows.sparkSession, self._writer(rows).partitionBy(*partition_by)
+        spark, writer = rows.sparkSession, self._writer(rows)
         resumes = bool(Folders(spark, self.checkpoint).names_in(f"{self.checkpoint}/offsets"))
         with overridden(spark, self._settings(spark)):
-            return warehouse.append_stream(table, writer, rows.schema, resumes)
+            return warehouse.append_stream(table, writer, rows.schema, partition_by, resumes)
 
-    def upsert(
-        self, rows: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str]
+    def for_each_update(
+        self, groups: DataFrame, apply: Callable[[DataFrame, Batch], None]
     ) -> StreamingQuery:
-        """Upsert the groups of a streaming aggregate whenever they change.
+        """Hand the groups of a streaming aggregate to ``apply`` whenever they change.
 
         They carry totals, not increments, so a replayed batch does no harm. A batch is cached so
-        that the state is updated once, however often the upsert reads it.
+        that the state is updated once, however often it is read.
         """
-        partitions = self._partitions(rows.sparkSession)
+        partitions = self._partitions(groups.sparkSession)
 
-        def apply(changed: DataFrame, _: int) -> None:
+        def hold(changed: DataFrame, number: int) -> None:
             # Spark 4.1 cannot cache a batch that still carries the aggregate's sort order.
             # Coalescing forgets that order without moving a row.
-            with cached(changed.coalesce(partitions)) as groups:
-                warehouse.upsert(table, groups, key, deduplicated=True)
+            with cached(changed.coalesce(partitions)) as held:
+                apply(held, Batch.of_stream(changed, number))
 
-        return self.for_each_batch(rows, apply)
+        return self.for_each_batch(groups, hold)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
@@ -92,26 +92,15 @@ class StreamRunner:
         return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
     def _partitions(self, spark: SparkSession) -> int:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        if is_single_machine(spark):
-            usual = min(usual, spark.sparkContext.defaultParallelism)
-        return self.state_partitions or usual
+        return self.state_partitions or lasting_partitions(spark)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """What a query copies from the session as it starts. The session's own choices prevail."""
-        defaults = {} if spark.conf.get(STATE_PROVIDER, None) else dict(DISK_STATE)
-        if Folders(spark, self.checkpoint).is_mounted():
-            defaults.update(MOUNTED_CHECKPOINT)
+        defaults = {} if spark.conf.get(STATE_PROVIDER, None) else DISK_STATE
         settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         return {**settings, SHUFFLE_PARTITIONS: str(self._partitions(spark))}
 
 
-def batch_name(batch: DataFrame, number: int) -> str:
-    """A name for the running batch that stays the same on a replay, and that no other batch has."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}#{number}"
-
-
 def drain(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
     try:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventmart.bookings.schema import EVENT_FIELDS, STORED_EVENT
-from eventmart.sources.parquet import ParquetWarehouse
+from eventmart.sources.parquet import ParquetTables
 
 Record = dict[str, Any]
 
@@ -102,16 +103,16 @@ def deliver(folder: Path, name: str, *lines: Record | str) -> None:
 
 
 @contextmanager
-def outage(table: str) -> Iterator[None]:
-    """Expect the block to fail, because every write to one table does."""
-    write = ParquetWarehouse._write
+def outage(table: str, after_writes: int = 0) -> Iterator[None]:
+    """Expect the block to fail, because writes to one table do once some have succeeded."""
+    write, attempts = ParquetTables._write, count()
 
-    def failing_write(self: ParquetWarehouse, name: str, *arguments: Any) -> None:
-        if name == table:
+    def failing_write(self: ParquetTables, name: str, *arguments: Any) -> None:
+        if name == table and next(attempts) >= after_writes:
             raise OSError("storage outage")
         write(self, name, *arguments)
 
-    with patch.object(ParquetWarehouse, "_write", failing_write):
+    with patch.object(ParquetTables, "_write", failing_write):
         with pytest.raises(Exception, match="storage outage"):
             yield
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from eventmart.session import create_session
 from eventmart.sources.parquet import ParquetWarehouse
+from eventmart.streaming.runner import LOCAL_CHECKPOINT_SETTINGS
 from tests import awkward
 
 # Every example starts Spark jobs, so there are few of them and no time limit.
@@ -29,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = create_session(
         "local[4]",
         {
+            **LOCAL_CHECKPOINT_SETTINGS,
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",

@@ -66,16 +66,30 @@ def test_a_stream_follows_the_bronze_table(run, warehouse, landing, checkpoint,
     assert values(warehouse.read("silver_events"), "event_id") == ["E1"]
 
 
-def test_a_stream_follows_an_inbox_and_compact_lists_its_old_folders(
-    spark, run, warehouse, checkpoint, tmp_path
-):
+def test_a_stream_follows_an_inbox(spark, run, warehouse, checkpoint, tmp_path):
     inbox = str(tmp_path / "inbox")
     for arrival in (event("E1"), event("E2", kind="CANCELLED", hour=1)):
         events_frame(spark, arrival).write.parquet(inbox, mode="append")
         run("stream", "current-state", "--inbox", inbox, "--into", "t", "--checkpoint", checkpoint)
 
     assert tuples(warehouse.read("t"), "booking_status", "event_count") == [("CANCELLED", 2)]
-    assert run("compact", "t") == (0, f"{warehouse.root}/t/snapshot=1\n")
+
+
+def test_a_further_stream_follows_the_feed_of_the_chain(run, warehouse, landing, checkpoint, tmp_path):
+    deliver(landing, "a.json", event("E1"), event("E1"))
+    run("stream-chain", "--landing", landing, "--checkpoint", checkpoint)
+    run("stream", "route-report", "--source", "event_changes", "--checkpoint", tmp_path / "report")
+    assert values(warehouse.read("route_report"), "active_booking_count") == [1]
+
+
+def test_a_field_is_added_a_file_withdrawn_and_the_rest_archived(run, landing, checkpoint):
+    deliver(landing, "a.json", event("E1", "B1"))
+    deliver(landing, "b.json", event("E2", "B2"))
+    run("refresh", "--landing", landing, "--checkpoint", checkpoint)
+
+    assert "fact_booking: 2 row(s)" in run("add-field", "seat", "string", "--landing", landing)[1]
+    assert "fact_booking: 2 -> 1 row(s)" in run("withdraw", "--file", f"file://{landing}/b.json")[1]
+    assert "fact_booking_archive: 1 row(s)" in run("archive", "--before", "2026-01-01")[1]
 
 
 def test_a_query_runs_on_a_dataset_folder(spark, awkward_dataset, capsys):

@@ -2,20 +2,19 @@
 
 from itertools import pairwise, product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from eventmart.operators.components import connected_components
-from eventmart.operators.network import COMPACT_BYTES, fewest_hops, page_rank
+from eventmart.operators.network import fewest_hops, page_rank
 from eventmart.reports.airports import airport_hub_rank
-from eventmart.session import overridden
+from eventmart.session import Iterate, overridden
 from tests.builders import event, events_frame, frame, tuples
 
 FLOWS = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 5), ("c", "d", 1), ("e", "a", 9)]
 
-both_ways = pytest.mark.parametrize("compact_bytes", [COMPACT_BYTES, 0], ids=["arrays", "joins"])
-
 
 def components_by_hand(edges):
     groups = []
@@ -49,8 +48,7 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, edges_per_block)
     assert tuples(found) == components_by_hand(edges)
 
 
-@both_ways
-def test_fewest_hops_equal_all_pairs_relaxation(spark, compact_bytes):
+def test_fewest_hops_equal_all_pairs_relaxation(spark):
     legs = [flow[:2] for flow in FLOWS] + [("a", "b"), ("d", "d"), ("x", "y")]
     nodes = sorted({node for leg in legs for node in leg})
     hops = dict.fromkeys(legs, 1)
@@ -59,17 +57,23 @@ def test_fewest_hops_equal_all_pairs_relaxation(spark, compact_bytes):
             detour = hops[source, via] + hops[via, target]
             hops[source, target] = min(detour, hops.get((source, target), detour))
 
-    found = fewest_hops(frame(spark, "a string, b string", *legs), compact_bytes)
+    found = fewest_hops(frame(spark, "a string, b string", *legs))
     assert tuples(found) == sorted((a, b, n) for (a, b), n in hops.items() if a != b)
 
 
-@both_ways
-def test_page_rank_is_the_stationary_distribution(spark, compact_bytes):
+def test_page_rank_is_the_stationary_distribution(spark):
     flows = frame(spark, "a string, b string, weight int", *FLOWS)
-    scores = page_rank(flows, damping=0.2, tolerance=1e-8, compact_bytes=compact_bytes)
+    scores = page_rank(flows, damping=0.2, tolerance=1e-8)
     assert dict(tuples(scores)) == pytest.approx(scores_by_hand(FLOWS, 0.2), abs=1e-8)
 
 
+def test_page_rank_stops_as_soon_as_the_scores_stand_still(spark):
+    ring = frame(spark, "a string, b string, weight int", ("a", "b", 1), ("b", "a", 7))
+    with patch.object(Iterate, "advance", autospec=True, side_effect=Iterate.advance) as stored:
+        assert dict(tuples(page_rank(ring))) == pytest.approx({"a": 0.5, "b": 0.5})
+    assert stored.call_count == 2
+
+
 def test_hub_rank_weighs_only_current_active_bookings(spark):
     flows = [(source.upper() * 3, target.upper() * 3, weight) for source, target, weight in FLOWS]
     booked = [

@@ -63,6 +63,12 @@ def test_a_long_key_is_cut_evenly_even_if_all_its_times_tie(spark):
     assert slices.agg(F.max("count")).first()[0] < 5_000
 
 
+def test_long_texts_are_never_part_of_the_cut_points(spark):
+    rows = spark.range(400).withColumns({"long": F.lit("x" * 5_000), "short": F.lit("x")})
+    assert History.of(rows, "long", ["id"], 50).has_long_keys
+    assert not History.of(rows, "short", ["long", "id"], 50).has_long_keys
+
+
 @pytest.mark.parametrize(
     ("package", "name"),
     [

@@ -6,13 +6,25 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.audits.landing import parse_audit
-from eventmart.audits.loads import loaded_files
+from eventmart.audits.loads import arrival_completeness, loaded_files
+from eventmart.bookings.events import STRICTER_RULES
 from eventmart.bookings.schema import EVENT_FIELDS, LANDING_LINE, STORED_EVENT
 from eventmart.plans.stages import ingest_bronze
-from eventmart.sources.landing import read_landing
-from tests.builders import at, deliver, event, forget_last_commit, frame, records, tuples, values
+from eventmart.sources.landing import read_landing, with_load_time
+from tests.builders import (
+    at,
+    deliver,
+    event,
+    events_frame,
+    forget_last_commit,
+    frame,
+    records,
+    tuples,
+    values,
+)
 
 # Lines made up for the test, with the values other than null that they must give.
 READ_AS = {
@@ -49,6 +61,37 @@ def test_the_audit_calls_broken_what_the_reader_loses_whole(spark):
     assert broken == sorted(text for text, read in READ_AS.items() if not read)
 
 
+def test_a_line_of_only_a_byte_order_mark_is_broken(spark):
+    texts = "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK} \t", "\N{BYTE ORDER MARK}{}", " "
+    lines = frame(spark, LANDING_LINE, *(("a", n, at(0), text) for n, text in enumerate(texts, 1)))
+    assert tuples(parse_audit(lines)) == [("a", 4, 1, 2, 0, 1, 1)]
+
+
+def test_epoch_milliseconds_are_read_as_seconds_and_fail_the_stricter_rules(spark, landing):
+    deliver(landing, "a.json", '{"event_timestamp": 1767225600000, "flight_number": "ZZ1"}')
+    loaded = with_load_time(read_landing(spark, str(landing)))
+    verdict = loaded.select(F.year("event_timestamp"), STRICTER_RULES.failure_text())
+    assert tuples(verdict) == [(57971, "not_dated_after_loading")]
+
+
+def test_completeness_is_given_only_for_waits_that_the_loads_span(spark):
+    def arrived(event_id, day, loaded_day):
+        return event(event_id, hour=24 * day, loaded=24 * loaded_day)
+
+    before_first_load, young = arrived("E1", -7, 0), arrived("E2", 7, 9)
+    observed = arrived("E3", 0, 1), arrived("E4", 6, 9), arrived("E3", 0, 9)
+    future_dated = arrived("E5", 5, 2), arrived("E6", 700, 9)
+    bronze = events_frame(spark, before_first_load, young, *observed, *future_dated)
+    assert [row[1:] for row in tuples(arrival_completeness(bronze, [1, 3, 4]))] == [
+        *((wait, 1, 0, 0, False, None) for wait in (1, 3, 4)),
+        (1, 2, 1, 1, True, 0.5),
+        (3, 2, 1, 2, True, 1.0),
+        (4, 2, 1, 2, False, None),
+        *((wait, 1, 0, int(wait > 1), False, None) for wait in (1, 3, 4)),
+        *((wait, 0, 1, 0, False, None) for wait in (1, 3, 4)),
+    ]
+
+
 def test_a_pattern_picks_files_and_their_paths_are_not_escaped(spark, landing):
     deliver(landing, "a b+é%20.json", event("E1"))
     deliver(landing, "other.txt", event("E2"))

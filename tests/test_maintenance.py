@@ -7,13 +7,14 @@ from hashlib import sha256
 import pytest
 
 from eventmart.audits.gold import wrong_attributes
+from eventmart.bookings.events import EVENT_RULES
 from eventmart.bookings.mending import mend_star
 from eventmart.bookings.schema import DIM_DATE, DIM_FLIGHT, FACT_BOOKING
 from eventmart.bookings.star import Star
 from eventmart.operators.checks import DataQualityError
 from eventmart.plans import stages
 from eventmart.plans.maintenance import repair_gold, replay_quarantine
-from eventmart.plans.refresh import refresh_incrementally
+from eventmart.plans.refresh import refresh, refresh_incrementally
 from eventmart.plans.tables import TABLES
 from eventmart.sources.dataset import Dataset
 from tests.builders import at, deliver, event, events_frame, frame, outage, records, tuples
@@ -67,6 +68,7 @@ def test_mending_rekeys_what_it_can_and_explains_the_rest(spark):
             spark,
             FACT_BOOKING,
             fact("B1", day=7, flight="old", status="active"),
+            fact("B4", flight=f" {second.upper()}"),
             *[fact("B2", day=20250602, flight=second, hour=1)] * 2,
             fact("B2"),
             fact("B3", day=8, flight="shared", amount=-1),
@@ -74,15 +76,29 @@ def test_mending_rekeys_what_it_can_and_explains_the_rest(spark):
     )
     mended, left_out = mend_star(damaged, events_frame(spark, event(flight_number="ZZ2")))
 
-    assert tuples(mended.fact_booking) == [fact("B1"), fact("B2", 20250602, second, hour=1)]
+    kept = [fact("B1"), fact("B2", 20250602, second, hour=1), fact("B4", flight=second)]
+    assert tuples(mended.fact_booking) == kept
     assert tuples(mended.dim_date, "date_key", "day_of_week") == [(20250601, 1), (20250602, 2)]
     assert tuples(mended.dim_flight, "flight_number") == [("ZZ1",), ("ZZ2",), ("ZZ3",)]
-    assert tuples(left_out, "booking_id", "failed_rules") == [
-        ("B2", ["latest_of_booking"]),
-        ("B3", ["known_date", "known_flight", "non_negative_amount"]),
+    assert tuples(left_out, "booking_id", "failed_rules", "copies") == [
+        ("B2", ["latest_of_booking"], 1),
+        ("B2", ["stored_once"], 1),
+        ("B3", ["known_date", "known_flight", "non_negative_amount"], 1),
     ]
 
 
+def test_a_repair_holds_through_refreshes_under_the_same_rules(warehouse, landing, checkpoint):
+    deliver(landing, "a.json", event("E1"), event("E2", hour=1, flight_number=None), event("E3", "B3"))
+    assert refresh_incrementally(warehouse, str(landing), checkpoint).first_failed_check == 5
+
+    rules = EVENT_RULES.extend({"flight_number_required": "flight_number IS NOT NULL"})
+    repair_gold(warehouse, rules=rules)
+    for job in (refresh_incrementally, refresh):
+        job(warehouse, str(landing), checkpoint, rules=rules).raise_if_failed()
+        assert tuples(warehouse.read(TABLES.facts), "current_event_id") == [("E1",), ("E3",)]
+        assert tuples(warehouse.read(TABLES.quarantine), "event_id") == [("E2",)]
+
+
 def test_an_interrupted_repair_is_completed_by_running_again(spark, awkward_dataset):
     warehouse = Dataset(spark, awkward_dataset).sandbox(TABLES.silver, *TABLES.star)
     with pytest.raises(DataQualityError):
@@ -95,3 +111,5 @@ def test_an_interrupted_repair_is_completed_by_running_again(spark, awkward_data
     stages.validate_gold(warehouse, *TABLES.star)
     assert wrong_attributes(Star(*map(warehouse.read, TABLES.star))).isEmpty()
     assert {name: tuples(warehouse.read(name)) for name in written} == written
+    left_out = sum(row["copies"] for row in records(warehouse.read(TABLES.rejected_facts)))
+    assert len(written[TABLES.facts]) + left_out == warehouse.initial[TABLES.facts].count()

@@ -8,13 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import join_summaries, matching, not_matching, splittable_join
-from eventmart.operators.merge import (
-    MergeKeyError,
-    advances,
-    merge,
-    merge_unique,
-    require_merge_key,
-)
+from eventmart.operators.merge import REMOVED, MergeKeyError, merge, require_merge_key
 from tests.builders import frame, tuples
 
 COLUMNS = "value int, id int"
@@ -38,22 +32,20 @@ def test_merge_replaces_every_match_adds_the_rest_and_is_idempotent(spark, store
 
 @given(stored=keyed_values, new=keyed_values)
 def test_merge_into_unique_keys_acts_like_a_dictionary_update(spark, stored, new):
-    merged = merge_unique(keyed(spark, stored), keyed(spark, new), ["id"])
+    merged = merge(keyed(spark, stored), keyed(spark, new), ["id"])
     assert tuples(merged) == sorted((stored | new).items())
 
 
-@pytest.mark.parametrize("upsert", [merge, merge_unique])
-def test_a_composite_key_matches_in_all_parts(spark, upsert):
+def test_a_composite_key_matches_in_all_parts(spark):
     columns = "a int, note string, b int"
     stored = frame(spark, columns, (1, "old", 1), (1, "old", 2))
-    merged = upsert(stored, frame(spark, columns, (1, "new", 2), (2, "new", 1)), ["a", "b"])
+    merged = merge(stored, frame(spark, columns, (1, "new", 2), (2, "new", 1)), ["a", "b"])
     assert tuples(merged) == [(1, "new", 2), (1, "old", 1), (2, "new", 1)]
 
 
-@pytest.mark.parametrize("upsert", [merge, merge_unique])
-def test_updates_must_have_the_columns_of_the_target(spark, upsert):
+def test_updates_must_have_the_columns_of_the_target(spark):
     with pytest.raises(ValueError, match="extra, value"):
-        upsert(frame(spark, COLUMNS), frame(spark, "id int, extra int"), ["id"])
+        merge(frame(spark, COLUMNS), frame(spark, "id int, extra int"), ["id"])
 
 
 @pytest.mark.parametrize(
@@ -73,15 +65,17 @@ def test_the_guard_says_what_is_wrong_with_a_key(spark, key, ids, deduplicated,
     assert (error.reason, error.null_key_rows, error.repeated_keys) == expected
 
 
-def test_only_new_keys_and_strictly_greater_rows_advance(spark):
-    stored = keyed(spark, {1: 5, 2: 5, 3: 5, 4: None, 6: 0})
-    offered = keyed(spark, {1: 4, 2: 5, 3: 6, 4: 0, 5: None}).union(keyed(spark, {3: 7}))
-    moved = advances(offered, stored, ["id"], ["value"])
-    assert tuples(moved.select("id", "before.*", "after.*").toDF("id", "old", "new")) == [
-        (3, 5, 7),
-        (4, None, 0),
-        (5, None, None),
-    ]
+def test_with_an_order_only_new_keys_and_greater_rows_get_in(spark):
+    stored = keyed(spark, {1: 5, 2: 5, 3: 5, 4: None, 6: 0, 7: 1})
+    offered = keyed(spark, {1: 4, 2: 5, 3: 6, 4: 0, 5: None, 7: None})
+    merged = merge(stored, offered, ["id"], order=["value"])
+    assert dict(tuples(merged)) == {1: 5, 2: 5, 3: 6, 4: 0, 5: None, 6: 0, 7: 1}
+
+
+def test_a_removed_key_leaves_with_all_its_repeats(spark):
+    stored = frame(spark, "id int, value int", (1, 5), (1, 6), (2, 5), (None, 5))
+    updates = keyed(spark, {1: 0, 2: 7, 3: 0}).withColumn(REMOVED, F.col("value") == 0)
+    assert tuples(merge(stored, updates, ["id"])) == [(None, 5), (2, 7)]
 
 
 def test_splittable_joins_act_like_plain_ones_even_across_number_types(spark):

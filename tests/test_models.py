@@ -111,6 +111,17 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
     ]
 
 
+def test_an_old_opening_counts_but_one_dated_1970_stretches_nothing(spark):
+    def forecast(*weeks_ago):
+        opened = (event(f"E{n}", f"B{n}", hour=-168 * n) for n in weeks_ago)
+        result = demand.demand_forecast(events_frame(spark, *opened), date(2025, 3, 3), days=1)
+        return values(result, "forecast_bookings")[0]
+
+    assert forecast(30) > 0
+    assert forecast(1, 2, 30, 31) > forecast(1, 2, 31)
+    assert forecast(1, 2, 2_878) == pytest.approx(forecast(1, 2)) == 1
+
+
 def test_equal_bookings_share_a_segment_even_with_fewer_points_than_segments(spark):
     alike = (event(f"E{n}", f"B{n}", passenger_count=1 + n // 3) for n in range(5))
     found = segments.booking_segments(events_frame(spark, *alike))

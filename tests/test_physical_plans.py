@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.bookings import events, star, state
-from eventmart.operators.joins import join_summaries, splittable_join
-from eventmart.operators.merge import merge_unique
+from eventmart.operators import history, joins
+from eventmart.operators.joins import join_summaries, lookup_table, splittable_join
+from eventmart.plans import stages
 from eventmart.reports.queries import route_performance
 from eventmart.session import overridden
-from eventmart.sources.dataset import Dataset
-from tests.builders import frame
+from eventmart.sources.dataset import Dataset, stream_events
+from eventmart.sources.parquet import ParquetTables
+from eventmart.streaming import bookings, cleaning
+from eventmart.streaming.runner import StreamRunner, drain
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
 
@@ -66,20 +69,65 @@ def test_the_guards_of_derived_keys_scan_nothing(data, plan_of):
         assert "FileScan" not in plan_of(updates.where(F.isnull(key)))
 
 
-def test_a_small_upsert_does_not_shuffle_its_target(spark, data, awkward_dataset, plan_of):
-    merged = merge_unique(data.silver, Dataset(spark, awkward_dataset).silver, ["event_id"])
-    assert "hashpartitioning" not in plan_of(merged)
+@pytest.fixture
+def written_plans(monkeypatch):
+    """For each table, the plan of the rows that were last written to it."""
+    plans, write = {}, ParquetTables._write
+
+    def recording_write(self, table, rows, *layout):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        write(self, table, rows, *layout)
+
+    monkeypatch.setattr(ParquetTables, "_write", recording_write)
+    return plans
+
+
+def assert_buckets_are_joined_in_place(plan):
+    from_join_to_scan = plan[: plan.index("Bucketed: true")].rpartition("Join")[2]
+    assert "Exchange" not in from_join_to_scan
+
+
+def test_building_gold_shuffles_no_stored_table(spark, awkward_dataset, written_plans):
+    warehouse = Dataset(spark, awkward_dataset).sandbox("silver_events")
+    with overridden(spark, NO_BROADCAST):
+        for _ in range(2):
+            stages.build_gold(warehouse, "silver_events", "dates", "flights", "facts")
+    for table in ("dates", "flights", "facts"):
+        assert_buckets_are_joined_in_place(written_plans[table])
 
 
-def test_wanted_rows_are_picked_before_a_large_merge_shuffles_its_target(
-    spark, data, awkward_dataset, plan_of
-):
-    wanted = frame(spark, "booking_id string", ("B1",))
+@pytest.mark.parametrize("job", [cleaning.start_silver_upsert, bookings.start_route_report])
+def test_a_micro_batch_shuffles_no_stored_table(spark, warehouse, awkward_dataset, written_plans, job):
+    inbox, runner = f"{warehouse.root}/inbox", StreamRunner(f"{warehouse.root}/checkpoint")
     with overridden(spark, NO_BROADCAST):
-        merged = merge_unique(data.silver, Dataset(spark, awkward_dataset).silver, ["event_id"])
-        plan = plan_of(state.current_state_of(wanted, merged))
-    down_to_target = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
-    assert re.search("BroadcastHashJoin .* LeftSemi", down_to_target)
+        for _ in range(2):
+            Dataset(spark, awkward_dataset).silver.write.parquet(inbox, mode="append")
+            drain(job(stream_events(spark, inbox), warehouse, "one", "other", runner))
+    for table in ("one", "other"):
+        assert_buckets_are_joined_in_place(written_plans[table])
+
+
+def test_touched_bookings_are_picked_before_any_is_resolved(spark, data, plan_of):
+    with overridden(spark, NO_BROADCAST):
+        plan = plan_of(state.current_state_of(data.bronze.select("booking_id").distinct(), data.silver))
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
+
+
+def test_versions_of_a_sliced_booking_run_their_first_window_once(spark, data, plan_of, monkeypatch):
+    monkeypatch.setattr(history, "MIN_SLICE_ROWS", 100)
+    versions = state.versions(data.silver)
+    assert plan_of(versions).count("Exchange hashpartitioning") == 1
+    assert not set(versions.inputFiles()) & set(data.silver.inputFiles())
+
+
+def test_nothing_is_broadcast_beyond_its_bytes(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    with overridden(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        for width, fits in ((10, True), (2_000, False)):
+            hot = skewed.where("key < 0").groupBy("key").count().withColumn("note", F.lit("x" * width))
+            assert ("Broadcast" in plan_of(skewed.join(lookup_table(hot), "key"))) == fits
+            joined = join_summaries(skewed, hot, "key", "count", 1).drop("note")
+            assert (largest_partition(joined) < 6_000) == fits
 
 
 def test_rows_of_a_heavy_key_stay_spread_without_adaptive_execution(spark, skewed):

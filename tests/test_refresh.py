@@ -14,6 +14,8 @@ from eventmart.plans.tables import TABLES
 from eventmart.reports.routes import route_performance
 from eventmart.sources.dataset import Dataset
 from eventmart.sources.parquet import ParquetWarehouse
+from eventmart.streaming.cleaning import start_silver_upsert
+from eventmart.streaming.runner import StreamRunner, drain
 from tests.builders import deliver, event, outage, tuples
 
 JULY = date(2025, 7, 9)
@@ -78,9 +80,10 @@ def test_two_deliveries_and_an_idle_run(spark, warehouse, landing, checkpoint, j
 
 
 @both_jobs
+@pytest.mark.parametrize("next_job", [refresh, refresh_incrementally])
 @pytest.mark.parametrize("failing_table", [TABLES.quarantine, TABLES.facts])
-def test_running_again_recovers_from_an_outage(
-    spark, warehouse, landing, checkpoint, job, failing_table
+def test_either_job_recovers_from_an_outage(
+    spark, warehouse, landing, checkpoint, job, next_job, failing_table
 ):
     deliver(landing, "1.json", *FIRST_FILE)
     job(warehouse, str(landing), checkpoint)
@@ -89,11 +92,25 @@ def test_running_again_recovers_from_an_outage(
         job(warehouse, str(landing), checkpoint)
 
     reopened = ParquetWarehouse(spark, warehouse.root)
-    result = job(reopened, str(landing), checkpoint)
+    result = next_job(reopened, str(landing), checkpoint)
     assert (tuple(result.row_counts.values()), result.failure) == (FINAL_COUNTS, None)
     assert facts(reopened) == FINAL_FACTS
 
 
+def test_a_booking_that_lost_an_event_to_the_silver_stream_is_resolved_again(
+    warehouse, landing, checkpoint
+):
+    deliver(landing, "1.json", *FIRST_FILE)
+    refresh_incrementally(warehouse, str(landing), checkpoint)
+    deliver(landing, "2.json", *SECOND_FILE)
+    stages.ingest_bronze(warehouse, str(landing), checkpoint, TABLES.bronze)
+    bronze, runner = warehouse.read_stream(TABLES.bronze), StreamRunner(f"{checkpoint}-silver")
+    drain(start_silver_upsert(bronze, warehouse, TABLES.silver, TABLES.quarantine, runner))
+
+    refresh_incrementally(warehouse, str(landing), checkpoint)
+    assert facts(warehouse) == FINAL_FACTS
+
+
 def test_a_failed_check_fails_the_run_but_rolls_nothing_back(warehouse, landing, checkpoint):
     deliver(landing, "1.json", event("E1", "B1"), event("E2", "B2", flight_number=None))
     result = refresh(warehouse, str(landing), checkpoint)
@@ -111,12 +128,9 @@ def test_no_fact_row_is_written_without_its_dimensions(spark, awkward_dataset):
     assert not warehouse.exists(TABLES.facts)
 
 
-def test_a_delivery_applied_twice_equals_a_full_refresh(spark, awkward_dataset, monkeypatch):
+def test_a_delivery_applied_twice_equals_a_full_refresh(spark, awkward_dataset):
     data = Dataset(spark, awkward_dataset)
     in_full, in_part = data.sandbox(TABLES.bronze, TABLES.silver), data.sandbox(TABLES.silver)
-    # As with large tables, deliveries are stored beside the snapshots and merged in on reading.
-    in_part.small_table_bytes = 0
-    monkeypatch.setattr("eventmart.sources.parquet.COMPACTION_SHARE", 100)
     for warehouse in (in_full, in_part):
         stages.build_gold(warehouse, TABLES.silver, *TABLES.star)
     stages.build_silver(in_full, TABLES.bronze, TABLES.silver, TABLES.quarantine)

@@ -8,6 +8,7 @@ import pytest
 
 from eventmart.session import (
     SHARED_FOLDER_SETTING,
+    Iterate,
     cached,
     cut_lineage,
     new_run_folder,
@@ -15,6 +16,7 @@ from eventmart.session import (
     run_together,
     shared_folder,
 )
+from eventmart.streaming.runner import LOCAL_CHECKPOINT_SETTINGS, StreamRunner
 from tests.builders import values
 
 
@@ -49,6 +51,19 @@ def test_cut_lineage_writes_to_the_shared_folder(spark):
     assert homes == {Path(urlsplit(shared_folder(spark)).path)}
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    iterate = Iterate()
+    first = iterate.advance(spark.range(3))
+    files = [Path(urlsplit(file).path) for file in first.inputFiles()]
+    assert values(iterate.advance(first.selectExpr("id + 1 AS id")), "id") == [1, 2, 3]
+    assert files and not any(file.exists() for file in files)
+
+
+def test_streams_leave_sparks_checkpoint_checksums_on(spark, checkpoint):
+    settings = StreamRunner(checkpoint)._settings(spark)
+    assert not settings.keys() & LOCAL_CHECKPOINT_SETTINGS.keys()
+
+
 def test_settings_and_caches_are_released_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": "77", "eventmart.test": "on"}
     before, rows = {name: spark.conf.get(name, None) for name in settings}, spark.range(5)

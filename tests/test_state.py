@@ -30,11 +30,10 @@ def test_which_event_is_current(spark, history, expected):
     assert tuples(current, "event_id", "booking_status") == [expected]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
-def test_chosen_bookings_are_resolved_from_all_their_events(spark, broadcast_bytes):
+def test_chosen_bookings_are_resolved_from_all_their_events(spark):
     events = events_frame(spark, event("E1", hour=1), event("E2"), event("E3", "B2"))
     chosen = frame(spark, "booking_id string", ("B1",), ("unknown",))
-    assert values(state.current_state_of(chosen, events, broadcast_bytes), "event_id") == ["E1"]
+    assert values(state.current_state_of(chosen, events), "event_id") == ["E1"]
 
 
 def test_an_event_exactly_at_a_cut_off_belongs_to_the_next_period(spark):

@@ -1,24 +1,30 @@
 """Tables in Parquet folders and in the catalog."""
 
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventmart.operators.merge import MergeKeyError
-from eventmart.plans.refresh import refresh
+from eventmart.plans.refresh import refresh, refresh_incrementally
 from eventmart.plans.stages import ingest_bronze
 from eventmart.plans.tables import TABLES
-from eventmart.sources.parquet import ParquetWarehouse
-from eventmart.sources.warehouse import CatalogWarehouse
-from tests.builders import deliver, event, frame, tuples
+from eventmart.sources.folders import Folders
+from eventmart.sources.parquet import KEPT_FOLDERS, ParquetCatalog, ParquetWarehouse
+from eventmart.sources.warehouse import Batch, CatalogWarehouse
+from tests.builders import deliver, event, events_frame, frame, tuples, values
 
 COLUMNS = "id bigint, note string"
 
 
-def numbered(spark, count, note):
-    return spark.range(count).withColumn("note", F.concat(F.lit(note), F.md5(F.hex("id"))))
+@pytest.fixture
+def namespace(spark):
+    name = f"sales_{uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {name}")
+    return name
 
 
 def folders(warehouse, table):
@@ -56,25 +62,34 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(warehouse.read("t")) == [(1, "a"), (2, "b")]
 
 
-def test_small_upserts_leave_a_large_snapshot_alone_until_they_add_up(spark, tmp_path):
-    warehouse = ParquetWarehouse(spark, str(tmp_path), small_table_bytes=0)
-    warehouse.upsert("t", numbered(spark, 5_000, "old"), ["id"])
-    warehouse.upsert("t", frame(spark, COLUMNS, (0, "first"), (-1, "first")), ["id"])
-    assert tuples(warehouse.read("t").where("id <= 0")) == [(-1, "first"), (0, "first")]
-    warehouse.upsert("t", frame(spark, COLUMNS, (-1, "again")), ["id"])
+def test_a_run_frees_its_own_old_folders_and_no_others(spark, warehouse):
+    ParquetWarehouse(spark, warehouse.root).replace("t", frame(spark, COLUMNS, (0, "a")))
+    for number in range(1, KEPT_FOLDERS + 3):
+        warehouse.upsert("t", frame(spark, COLUMNS, (number, "b")), ["id"], deduplicated=True)
+    assert folders(warehouse, "t") == ["v1", "v4-2-by-id", "v5-2-by-id", "v6-2-by-id"]
+    assert values(warehouse.read("t"), "id") == [0, 1, 2, 3, 4, 5]
 
-    reopened = ParquetWarehouse(spark, str(tmp_path), small_table_bytes=0)
-    assert folders(reopened, "t") == ["changes=2", "changes=3", "snapshot=1"]
-    assert tuples(reopened.read("t").where("id <= 0")) == [(-1, "again"), (0, "first")]
-    assert reopened.obsolete_folders("t") == []
 
-    reopened.upsert("t", numbered(spark, 2_000, "new"), ["id"])
-    assert [Path(each).name for each in reopened.obsolete_folders("t")] == [
-        "snapshot=1",
-        *(f"changes={number}" for number in (2, 3, 4)),
-    ]
-    kinds = reopened.read("t").groupBy(F.left("note", F.lit(3))).count()
-    assert tuples(kinds) == [("aga", 1), ("new", 2_000), ("old", 3_000)]
+def test_a_table_takes_on_another_number_of_buckets_even_from_empty(spark, warehouse):
+    for buckets, count in ((3, 0), (3, 40), (5, 30), (5, 20)):
+        rows = spark.range(count).withColumn("note", F.lit(str(count)))
+        ParquetWarehouse(spark, warehouse.root, buckets=buckets).upsert("t", rows, ["id"])
+    assert values(warehouse.read("t"), "note") == ["20"] * 20 + ["30"] * 10 + ["40"] * 10
+
+
+def test_an_append_that_stopped_halfway_is_completed_and_never_repeated(spark, warehouse):
+    rows, move = frame(spark, COLUMNS, (1, "a"), (2, "b")), Folders.move_data_files
+
+    def failing_move(self, source, target):
+        if source.endswith("note=b"):
+            raise OSError("storage outage")
+        move(self, source, target)
+
+    with patch.object(Folders, "move_data_files", failing_move), pytest.raises(OSError):
+        warehouse.append("t", rows, Batch("job"), ["note"])
+    for batch in (Batch("job"), Batch("job"), Batch("job", 1)):
+        warehouse.append("t", rows, batch, ["note"])
+    assert values(ParquetWarehouse(spark, warehouse.root).read("t"), "note") == ["a", "a", "b", "b"]
 
 
 def test_repeats_put_into_a_once_unique_table_stay_repeated(spark, warehouse):
@@ -92,7 +107,7 @@ def test_uniqueness_of_one_key_says_nothing_about_another(spark, warehouse):
 
 def test_an_adopted_table_stands_on_its_own_after_the_first_write(spark, tmp_path):
     initial = {"t": frame(spark, COLUMNS, (1, "a"))}
-    adopting = ParquetWarehouse(spark, str(tmp_path), initial, {"t": ["id"]}, small_table_bytes=0)
+    adopting = ParquetWarehouse(spark, str(tmp_path), initial)
     adopting.upsert("t", frame(spark, COLUMNS, (2, "b")), ["id"])
     assert ParquetWarehouse(spark, str(tmp_path)).row_counts("t") == {"t": 2}
 
@@ -103,16 +118,50 @@ def test_streams_and_upserts_do_not_share_a_table(spark, warehouse, landing, che
     with pytest.raises(ValueError, match="append-only"):
         warehouse.upsert("appended", warehouse.read("appended"), ["event_id"])
 
-    warehouse.replace("replaced", warehouse.read("appended"))
+    warehouse.replace("replaced", warehouse.read("appended"), ["event_id"])
     with pytest.raises(ValueError, match="cannot feed a stream"):
         warehouse.read_stream("replaced")
-    with pytest.raises(ValueError, match="no stream has appended"):
+    with pytest.raises(ValueError, match="kept by upserts"):
         ingest_bronze(warehouse, str(landing), f"{checkpoint}2", "replaced")
 
 
-def test_the_catalog_gets_its_tables_and_leaves_merging_to_their_format(spark, landing, checkpoint):
-    spark.sql("CREATE SCHEMA sales")
-    catalog, tables = CatalogWarehouse(spark, "parquet"), TABLES.within("sales")
+@pytest.mark.parametrize("job", [refresh, refresh_incrementally])
+def test_catalog_tables_keep_their_names_over_three_refreshes(
+    spark, namespace, landing, checkpoint, job
+):
+    tables, states = TABLES.within(namespace), []
+    for arrival in ([event("E1"), event("E2", currency=None)], [event("E3", hour=1)], []):
+        deliver(landing, f"{len(states)}.json", *arrival)
+        result = job(ParquetCatalog(spark), str(landing), checkpoint, tables)
+        states += values(spark.sql(f"SELECT * FROM {tables.facts}"), "current_event_id")
+
+    assert states == ["E1", "E3", "E3"]
+    assert result.row_counts == dict(zip(tables.refreshed, (3, 2, 1, 1, 1, 1), strict=True))
+
+
+def test_existing_managed_tables_lose_no_rows(spark, namespace, landing, checkpoint):
+    tables = TABLES.within(namespace)
+    events_frame(spark, event("E1")).write.saveAsTable(tables.bronze)
+    events_frame(spark, event("E2")).write.saveAsTable(tables.silver)
+    deliver(landing, "a.json", event("E3"))
+    refresh(ParquetCatalog(spark), str(landing), checkpoint, tables)
+
+    assert values(spark.table(tables.bronze), "event_id") == ["E1", "E3"]
+    assert values(spark.table(tables.silver), "event_id") == ["E1", "E2", "E3"]
+    (original,) = spark.catalog.listTables(namespace, "*__before_*")
+    assert values(spark.table(f"{namespace}.{original.name}"), "event_id") == ["E2"]
+
+
+def test_a_swap_that_stopped_halfway_loses_no_table(spark, namespace):
+    catalog, table = ParquetCatalog(spark), f"{namespace}.t"
+    catalog.upsert(table, frame(spark, COLUMNS, (1, "a")), ["id"])
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}{catalog.NEXT}")
+    catalog.upsert(table, frame(spark, COLUMNS, (2, "b")), ["id"])
+    assert tuples(spark.table(table)) == [(1, "a"), (2, "b")]
+
+
+def test_a_table_format_gets_its_tables_and_is_left_to_merge(spark, namespace, landing, checkpoint):
+    catalog, tables = CatalogWarehouse(spark, "parquet"), TABLES.within(namespace)
     deliver(landing, "a.json", event("E1"), event("E2", currency=None))
 
     result = refresh(catalog, str(landing), checkpoint, tables)
