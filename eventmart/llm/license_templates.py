@@ -21,9 +21,11 @@ def _gnu_wordings(name: str) -> tuple[str, ...]:
 def _creative_commons(*variants: tuple[str, str]) -> Family:
     """The names of licences that are given as (abbreviation, terms)."""
     spellings = ("CC {0}", "CC-{0}", "CC-{0}-3.0", "CC-{0}-4.0", "Creative Commons {1}")
-    return Family(tuple(spelling.format(*variant) for variant in variants for spelling in spellings))
+    return Family(tuple(spelling.format(*each) for each in variants for spelling in spellings))
 
 
+PROPRIETARY = "proprietary"
+
 FAMILIES = {
     "MIT": Family(
         ("MIT License", "MIT Licence", "Expat License", "SPDX-License-Identifier: MIT"),
@@ -107,7 +109,7 @@ FAMILIES = {
             "This work is in the public domain.",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         ("proprietary license",),
         (
             "All rights reserved.",

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from eventmart.llm.documents import sample_excerpts
-from eventmart.llm.license_templates import COPYRIGHT_LINE, DECLARATIONS, DECOYS, FAMILIES, VERSIONS
+from eventmart.llm.license_templates import (
+    COPYRIGHT_LINE,
+    DECLARATIONS,
+    DECOYS,
+    FAMILIES,
+    PROPRIETARY,
+    VERSIONS,
+)
 from eventmart.llm.texts import Words, offsets_of, per_text, split_words
 
 UNKNOWN = "unknown"
@@ -33,7 +40,7 @@ EXCERPT_CHARACTERS = 600
 EXAMPLES_PER_FAMILY = 150
 HELD_OUT_SHARE = 0.2
 
-ITERATIONS = 80
+ITERATIONS = 200
 LEARNING_RATE = 1.0
 WEIGHT_DECAY = 0.05
 
@@ -70,7 +77,8 @@ class ParagraphClassifier:
         rows, hashes = words.ngrams(1, 2)
         columns = self.ngrams.get_indexer(hashes)
         known = np.flatnonzero(columns >= 0)
-        return np.divmod(pd.unique(rows[known] * len(self.ngrams) + columns[known]), len(self.ngrams))
+        width = len(self.ngrams)
+        return np.divmod(pd.unique(rows[known] * width + columns[known]), width)
 
     def logits(self, features: tuple[np.ndarray, np.ndarray], paragraphs: int) -> np.ndarray:
         rows, columns = features
@@ -106,7 +114,8 @@ def scan_licenses(docs: DataFrame, classifier: ParagraphClassifier) -> DataFrame
     A finding has the ``start`` and exclusive ``end`` of its paragraph in code points, the
     predicted ``family`` and its ``probability``, the ``similarity`` to that family's nearest
     template, and ``is_confirmed``. ``families`` lists the confirmed ones in order of appearance.
-    ``family`` is the most probable of them, the last by name on a tie, or ``unknown``.
+    ``family`` is the most probable of them, the last by name on a tie, or ``unknown``. Any licence
+    prevails over a reservation of rights.
 
     A null or empty text is ``unknown`` without findings, and long texts are scanned whole. Each
     row is judged by its text alone, whether its id is null or repeated. Other columns are ignored,
@@ -128,7 +137,9 @@ def scan_licenses(docs: DataFrame, classifier: ParagraphClassifier) -> DataFrame
 
     findings = per_text(scan, from_arrow_type(pa.list_(FINDING)).simpleString())
     confirmed = F.filter("findings", lambda finding: finding.is_confirmed)
-    ranked = F.transform(confirmed, lambda finding: F.struct(finding.probability, finding.family))
+    ranked = F.transform(
+        confirmed, lambda each: F.struct(each.family != PROPRIETARY, each.probability, each.family)
+    )
     return docs.select("doc_id", findings.alias("findings")).select(
         "doc_id",
         F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)).alias("family"),
@@ -216,7 +227,8 @@ def _calibrated(
         return -np.log(adjusted[classes, np.arange(len(texts))]).sum()
 
     scale, shift = min(product(np.geomspace(0.5, 2, 9), np.linspace(-3, 3, 13)), key=log_loss)
-    return replace(model, weights=scale * model.weights, bias=scale * model.bias + shift * is_unknown)
+    bias = scale * model.bias + shift * is_unknown
+    return replace(model, weights=scale * model.weights, bias=bias)
 
 
 def _templates() -> dict[str, list[set[int]]]:

@@ -19,6 +19,7 @@ UNSEEN = {
     "© 1999 Some Publisher. All Rights Reserved": "proprietary",
     " * Redistribution and use in source and binary forms, with or without\n"
     " * modification, are permitted provided that the following conditions\n * are met:": "BSD",
+    "All rights reserved.\nThis falls under the ISC License.": "ISC",
     "You need a fishing license on this lake, and the general public may not swim.": "unknown",
     "Licensed under the Frobnicator Community Terms.": "unknown",
     "Er kam mit dem Zug.": "unknown",
@@ -56,7 +57,8 @@ def test_each_notice_is_located_even_at_the_end_of_a_long_text(spark, classifier
 def test_a_prediction_that_no_template_confirms_names_no_family(spark, classifier):
     scrambled = "License Apache, Version 2.0, Foundation ASF contributor agreements compliance."
     (row,) = records(licenses.scan_licenses(numbered(spark, scrambled), classifier))
-    assert [(each["family"], each["is_confirmed"]) for each in row["findings"]] == [("Apache", False)]
+    (finding,) = row["findings"]
+    assert (finding["family"], finding["is_confirmed"]) == ("Apache", False)
     assert row["family"] == "unknown"
 
 
