@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import total
-from eventmart.llm.documents import document_key, lookup_table
+from eventmart.llm.documents import document_key
 from eventmart.llm.texts import Words, blocks, mix, offsets_of, ranges, split_words
 from eventmart.operators.frames import union_all
+from eventmart.operators.joins import lookup_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8

@@ -43,7 +43,9 @@ FURTHER_SHAPES = (
     Shape("vendor", r"(?<![\w-])(?:gh[opsu]_|glpat-|xox[abp]-|[rs]k_live_|AIza)[\w-]{16,}"),
     Shape("bearer", r"Bearer +([\w.+/=-]{16,})", group=1),
     Shape("url_password", r"://[\w.%-]++:([\w.%+!$*=~-]{6,}+)@", group=1),
-    Shape("opaque", r"(?<![\w+-])(?=[\w+-]{32})(?=[A-Za-z_+-]*+[0-9])(?=[0-9a-z_+-]*+[A-Z])[\w+-]++"),
+    Shape(
+        "opaque", r"(?<![\w+-])(?=[\w+-]{32})(?=[A-Za-z_+-]*+[0-9])(?=[0-9a-z_+-]*+[A-Z])[\w+-]++"
+    ),
 )
 
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your_|xxxx|123456"
@@ -180,5 +182,9 @@ def _ownership(candidates: DataFrame) -> DataFrame:
         .groupBy("value_sha256", "owner")
         .agg(mentions, F.count("*").alias("n_repositories"))
         .groupBy("value_sha256")
-        .agg(mentions, F.sum("n_repositories").alias("n_repositories"), F.count("*").alias("n_owners"))
+        .agg(
+            mentions,
+            F.sum("n_repositories").alias("n_repositories"),
+            F.count("*").alias("n_owners"),
+        )
     )

@@ -5,9 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import fits_broadcast
-from eventmart.session import cut_lineage
-
 
 def document_key(docs: DataFrame) -> Column:
     """Identify a document by its id and text, so that null and repeated ids join correctly.
@@ -21,16 +18,6 @@ def document_key(docs: DataFrame) -> Column:
     )
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store narrow rows that are to be joined to texts.
-
-    If they measure small enough they are broadcast, and the texts are not shuffled. Otherwise
-    the join is an ordinary one, whose large partitions adaptive execution splits.
-    """
-    stored = cut_lineage(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.documents import bind, document_key, lookup_table
-from eventmart.operators.joins import join_summaries
+from eventmart.llm.documents import bind, document_key
+from eventmart.operators.joins import join_summaries, lookup_table
 from eventmart.operators.latest import earliest_per_key
 from eventmart.session import cut_lineage
 

@@ -153,7 +153,7 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _trie(spellings: list[bytes]) -> tuple[pd.Index, np.ndarray]:
-    """Entry ``n - 1`` of the index is ``256 * parent + byte`` for node ``n``; the root is node 0."""
+    """For each node but the root 0, ``256 * parent + byte``; and for each node, its piece or -1."""
     nodes, branches = {b"": 0}, []
     for spelling in spellings:
         for length, byte in enumerate(spelling):

@@ -32,7 +32,9 @@ KINDS = tuple(LAYOUTS)
 # Group 1 is the match. An alternative after it consumes a run in which none can start, which
 # finds the same matches in linear time.
 BASE_PATTERNS = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])+)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
@@ -43,7 +45,9 @@ EXCERPT_CHARACTERS = 100
 BATCH_EXAMPLES = 100
 EPOCHS = 3
 
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()})
+SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()}
+)
 
 
 class Span(NamedTuple):

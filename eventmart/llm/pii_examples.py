@@ -66,7 +66,7 @@ LAYOUTS = {
         "Calle {Word} {byte}",
         "{Word} Straße {byte}",
     ),
-    "person": ("{Word}", "{Word} {Word}", "{Word} {Word}", "{Word} ?. {Word}", "{Word} {Word}-{Word}"),
+    "person": ("{Word}", *["{Word} {Word}"] * 2, "{Word} ?. {Word}", "{Word} {Word}-{Word}"),
 }
 
 # Words that announce a value. An empty one means that the kind also occurs unannounced.

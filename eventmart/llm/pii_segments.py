@@ -160,4 +160,5 @@ def _traits(token: str) -> tuple[int, ...]:
         kind, word, shape, outline = LINE_BREAK if token == "\n" else SYMBOL, token, token, token
     too_large = len(digits) > 3 or int(digits or 0) > 255
     hashes = map(xxh3_64_intdigest, map(str.encode, (word, shape, outline)))
-    return *hashes, kind, len(digits), luhn_sum(digits), luhn_sum(f"{digits}0"), too_large, token in "+("
+    luhn_sums = luhn_sum(digits), luhn_sum(f"{digits}0")
+    return *hashes, kind, len(digits), *luhn_sums, too_large, token in "+("

@@ -99,8 +99,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         counts = np.bincount(words.rows, minlength=len(texts))
         return pa.StructArray.from_arrays([counts, sums], ["n_tokens", "log_likelihood"])
 
-    scored = docs.select("doc_id", per_text(score, SCORES).alias("score")).select("doc_id", "score.*")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    scored = docs.select("doc_id", per_text(score, SCORES).alias("score"))
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return scored.select("doc_id", "score.*").withColumn("pseudo_perplexity", perplexity)
 
 
 def count_vocabulary(docs: DataFrame, tokens: int) -> WordTokens:

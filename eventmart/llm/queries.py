@@ -33,7 +33,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, and the group of near duplicates that it is in."""
+    """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 

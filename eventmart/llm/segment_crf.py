@@ -52,7 +52,7 @@ class SegmentModel:
     def best_entities(
         self, firsts: np.ndarray, lengths: np.ndarray, scores: np.ndarray
     ) -> list[tuple[int, int]]:
-        """Viterbi: the pairs (segment, label) of the best segmentation of one sequence, in order."""
+        """Viterbi: the pairs (segment, label) of a sequence's best segmentation, in order."""
         starting = defaultdict(list)
         for segment, first in enumerate(firsts.tolist()):
             starting[first].append(segment)
@@ -120,7 +120,7 @@ def marginals(
     shape = stops.max() + 2, batch.sequences.max() + 1, len(transitions)
     factors = np.exp(transitions)
     by_first = np.argsort(batch.firsts, kind="stable")
-    starting = np.split(by_first, np.searchsorted(batch.firsts[by_first], np.arange(1, shape[0] - 1)))
+    starting = np.split(by_first, np.searchsorted(batch.firsts[by_first], range(1, shape[0] - 1)))
 
     # Log totals at each boundary by the label before it, and in ``entering`` by the one after it.
     forward, entering = np.full(shape, -np.inf), np.zeros(shape)

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from eventmart.llm.documents import document_key, lookup_table
+from eventmart.llm.documents import document_key
 from eventmart.llm.texts import per_text
 from eventmart.operators.components import connected_components
-from eventmart.operators.joins import join_summaries
+from eventmart.operators.joins import join_summaries, lookup_table
 from eventmart.operators.latest import earliest_per_key
 from eventmart.session import cut_lineage
 
@@ -78,9 +78,9 @@ class Ring:
 
     def key_length(self, fingerprints: int) -> int:
         """The shortest chain whose keys tell so many fingerprints apart. Any finds all links."""
-        for length in range(1, self.size):
+        for length in range(2, self.size):
             key_bits = BITS * (length - self.budget(length)) / self.size
-            if fingerprints <= CHANCE_ROWS_PER_KEY * 2**key_bits and length > 1:
+            if fingerprints <= CHANCE_ROWS_PER_KEY * 2**key_bits:
                 return length
         return self.size
 
@@ -139,7 +139,7 @@ def drop_near_duplicates(
     is_contested = document_key(docs) == contested["document"]
 
     repeated_leaders = docs.join(contested, is_contested & contested["leads"], "left_semi")
-    boxed = repeated_leaders.select(document_key(docs).alias("document"), F.struct("*").alias("row"))
+    boxed = repeated_leaders.select(document_key(docs), F.struct("*")).toDF("document", "row")
     boxed = boxed.withColumn("content", F.xxhash64(F.to_json("row")))
     chosen = earliest_per_key(boxed, ["document"], ["content"]).select("row.*")
     return docs.join(contested, is_contested, "left_anti").union(chosen)

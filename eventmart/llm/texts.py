@@ -20,7 +20,7 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
-    """The words of some texts in order: word ``i`` is ``distinct[codes[i]]``, of text ``rows[i]``."""
+    """The words of some texts in order: word ``i`` is ``distinct[codes[i]]``, in ``rows[i]``."""
 
     rows: np.ndarray
     codes: np.ndarray
@@ -120,6 +120,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[rows]) for rows in block_slices(byte_lengths(texts))])
+        slices = block_slices(byte_lengths(texts))
+        return pa.concat_arrays([compute(texts[rows]) for rows in slices])
 
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"))

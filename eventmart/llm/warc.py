@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.documents import bind, lookup_table
+from eventmart.llm.documents import bind
 from eventmart.llm.warc_source import read_warc, write_warc
-from eventmart.operators.joins import splittable_join
+from eventmart.operators.joins import lookup_table, splittable_join
 from eventmart.session import cut_lineage
 
 PAGE_ID_HEADER = "Page-ID"

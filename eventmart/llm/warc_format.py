@@ -54,7 +54,8 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         if (magic, field) != (GZIP_WITH_EXTRA, SKIP_LENGTHS_FIELD):
             file.seek(position)
             zipped = magic[:2] == GZIP_WITH_EXTRA[:2]
-            yield from _consecutive_records(gzip.GzipFile(fileobj=file, mode="rb") if zipped else file)
+            rest = gzip.GzipFile(fileobj=file, mode="rb") if zipped else file
+            yield from _consecutive_records(rest)
             return
         position += packed
         if packed <= MEMBER_HEADER_BYTES or position > size:
@@ -92,7 +93,7 @@ def _consecutive_records(stream: BinaryIO) -> Iterator[Record]:
 
 
 def _parse_headers(lines: list[bytes]) -> tuple[dict[str, str], int]:
-    """The named fields, with folded lines joined and repeated names listed, and the block length."""
+    """The fields, with folded lines joined and repeated names listed, and the block's length."""
     if not lines[0].startswith(b"WARC/"):
         raise ValueError(f"Expected the start of a WARC record, found {lines[0][:40]!r}")
     headers: dict[str, str] = {}

@@ -161,7 +161,8 @@ class WarcReader(datasource.DataSourceReader):
             for headers, read_block in read_records(file):
                 by_name = {name.lower(): value for name, value in headers.items()}
                 row = {column: by_name.get(name) for column, name in HEADER_OF_COLUMN.items()}
-                row.update(file=path, headers=headers, content_length=int(by_name["content-length"]))
+                length = int(by_name["content-length"])
+                row.update(file=path, headers=headers, content_length=length)
                 if all(_truth(test, row) for test in self.predicates):
                     yield row | _split(read_block(), row["content_type"]) if needs_block else row
 
@@ -203,7 +204,7 @@ def _in_slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[dict]:
         yield from batch.slice(start, rows).to_pylist()
 
 
-def _encode(headers: list[tuple[str, str]], http_headers: str | None, payload: bytes | None) -> bytes:
+def _encode(headers: list[tuple], http_headers: str | None, payload: bytes | None) -> bytes:
     preamble = b"" if http_headers is None else http_headers.encode("latin-1") + BLANK_LINE
     return encode_record(headers, preamble + (payload or b""))
 

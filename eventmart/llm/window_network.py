@@ -105,7 +105,8 @@ class WindowNetwork:
         by_dimension = layers.hidden_weights.reshape(-1, self.embedding, self.hidden).swapaxes(0, 1)
         neighbours = windows.T.astype(np.intp).ravel()
         for dimension, pulls in enumerate(by_dimension @ blame.T):
-            slopes.embeddings[:, dimension] = np.bincount(neighbours, pulls.ravel(), self.tokens + 1)
+            by_token = np.bincount(neighbours, pulls.ravel(), self.tokens + 1)
+            slopes.embeddings[:, dimension] = by_token
         return gradient
 
     @property
@@ -134,13 +135,14 @@ class WindowNetwork:
         np.matmul(hidden, layers.class_weights, out=odds[0])
         odds[0] += layers.class_bias
         for group, run in self._runs(targets):
-            np.add(hidden[run] @ layers.token_weights[group], layers.token_bias[group], odds[1, run])
+            np.matmul(hidden[run], layers.token_weights[group], out=odds[1, run])
+            odds[1, run] += layers.token_bias[group]
         np.exp(odds.clip(-LOGIT_RANGE, LOGIT_RANGE, out=odds), out=odds)
         return inputs, hidden, odds, odds @ np.ones(self.classes, odds.dtype)
 
     def _runs(self, targets: np.ndarray) -> list[tuple[int, slice]]:
         bounds = offsets_of(np.bincount(targets // self.classes)).tolist()
-        return [(group, slice(*run)) for group, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
+        return [(at, slice(*run)) for at, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
 
     def _cells(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where the targets' classes and their places in them lie among the odds."""

@@ -33,7 +33,8 @@ def scanned(spark, *rows):
 
 
 def base_spans(row):
-    return [(each["kind"], each["start"], each["end"]) for each in row["secrets"] if each["is_base"]]
+    base = (each for each in row["secrets"] if each["is_base"])
+    return [(each["kind"], each["start"], each["end"]) for each in base]
 
 
 def test_digests_of_the_sample(spark, sample_dataset, sample_texts):
@@ -50,7 +51,8 @@ def test_base_spans_of_jumbled_fragments(spark):
     fragments = ["token", "SECRET", "api_key", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "abc"]
     fragments += ["0123456789ab", "AKIA", "QWERTYUI", "token=", "secret: token = abcdefg"]
     draw = Random(1)
-    texts = ["".join(draw.choices(fragments, k=30)) for _ in range(400)] + ["token=abcdef " * 20_000]
+    texts = ["".join(draw.choices(fragments, k=30)) for _ in range(400)]
+    texts.append("token=abcdef " * 20_000)
     rows = scanned(spark, *((at, text, "r", "o") for at, text in enumerate(texts)))
     assert list(map(base_spans, rows)) == list(map(spans_by_hand, texts))
 
@@ -66,7 +68,8 @@ def test_owners_and_not_repositories_make_an_example(spark):
     }
     rows = [(at, text, *held) for at, text in enumerate(holders) for held in holders[text]]
     found = {row["doc_id"]: row["secrets"][0] for row in scanned(spark, *rows)}
-    assert [(each["verdict"], each["n_repositories"], each["n_owners"]) for each in found.values()] == [
+    held = [(each["verdict"], each["n_repositories"], each["n_owners"]) for each in found.values()]
+    assert held == [
         ("live", 3, 1),
         ("example", 3, 3),
         ("shared", 2, 2),

@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from eventmart.llm import documents as joins
 from eventmart.llm import line_chunks
 from eventmart.llm.line_chunks import remove_repeated_chunks
 from eventmart.llm.queries import deduplicated_lines
+from eventmart.operators import joins
 from eventmart.session import overridden
 from tests.builders import tuples
 from tests.llm.corpus import WORD, documents, numbered, prose
@@ -17,7 +17,8 @@ from tests.llm.corpus import WORD, documents, numbered, prose
 def chunks_by_hand(lines):
     hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
     rolling = [(new ^ old << 1) % 2**64 ^ 2**63 for old, new in pairwise([0, *hashes])]
-    dips = [at for at in range(2, len(lines) - 1) if rolling[at - 1] < min(rolling[at - 2], rolling[at])]
+    inner = range(2, len(lines) - 1)
+    dips = [at for at in inner if rolling[at - 1] < min(rolling[at - 2], rolling[at])]
     runs = [range(*ends) for ends in pairwise([0, *dips, len(lines)])]
     yield from (run for run in runs if sum(bool(WORD.search(lines[at])) for at in run) > 1)
     yield from ([at] for at, line in enumerate(lines) if len(WORD.findall(line)) > 50)
@@ -71,7 +72,8 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
 def test_copies_empty_out_and_the_least_id_stays_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "fits_broadcast", lambda _: False)
     text = prose(1, per_line=7)
-    docs = documents(spark, (None, text), *((doc_id, text) for doc_id in range(300, 2, -1)), (1, ""))
+    copies = ((doc_id, text) for doc_id in range(300, 2, -1))
+    docs = documents(spark, (None, text), *copies, (1, ""))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert tuples(remove_repeated_chunks(docs, drop_emptied=True)) == [(1, ""), (3, text)]
 

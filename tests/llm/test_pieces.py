@@ -58,7 +58,8 @@ def test_draws_are_without_replacement_and_inclusion_weights_unbiased(spark, fla
         estimates[tuple(row["ids"])] += math.exp(row["log_prob"] - row["log_inclusion"]) / trials
 
     for ids, chance in expected.items():
-        second = sum(first * chance / (1 - first) for other, first in expected.items() if other != ids)
+        others = (first for other, first in expected.items() if other != ids)
+        second = sum(first * chance / (1 - first) for first in others)
         assert seen[1, ids] / trials == pytest.approx(chance, abs=0.015)
         assert seen[2, ids] / trials == pytest.approx(second, abs=0.015)
     assert estimates == pytest.approx(expected, abs=0.01)
@@ -85,7 +86,9 @@ def test_odd_rows_decode_to_their_text(odd_docs, no_docs, vocabulary):
     sampled = sample_segmentations(odd_docs, vocabulary)
     decoded = sampled.select("doc_id", "rank", decode_pieces("ids", vocabulary), "round_trip")
     assert tuples(decoded) == in_order(
-        (doc_id, rank, text or "", True) for doc_id, text in ODD_ROWS for rank in {1, 1 + bool(text)}
+        (doc_id, rank, text or "", True)
+        for doc_id, text in ODD_ROWS
+        for rank in ([1, 2] if text else [1])
     )
     assert sampled.where("doc_id = 4").distinct().count() == 2
     assert sample_segmentations(no_docs, vocabulary).isEmpty()

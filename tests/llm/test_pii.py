@@ -50,7 +50,8 @@ def segmentations(position=0):
         yield []
         return
     steps = [(None, 0, 1)]
-    steps += [(at, label, n) for at, (first, n) in enumerate(SEGMENTS) if first == position for label in (1, 2)]
+    for at in np.flatnonzero(SEGMENTS[:, 0] == position):
+        steps += [(at, label, SEGMENTS[at, 1]) for label in (1, 2)]
     for segment, label, length in steps:
         yield from ([(segment, label), *rest] for rest in segmentations(position + length))
 
@@ -74,7 +75,8 @@ def test_marginals_and_best_segmentation_equal_enumeration(seed):
             used[segment, label - 1] = 1
         for move in pairwise([0, *(label for _, label in steps), 0]):
             moves[move] += 1
-        weighted.append((np.exp((used * scores).sum() + (moves * transitions).sum()), entities, used, moves))
+        weight = np.exp((used * scores).sum() + (moves * transitions).sum())
+        weighted.append((weight, entities, used, moves))
     weights, entities, used, moves = zip(*weighted, strict=True)
 
     firsts, lengths = SEGMENTS.T
@@ -110,7 +112,8 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_other_numbers(spark,
         "Version 2.0.1 came out on 4 May 2020 and costs $1,250.00 per 10 seats, says x@example.org"
     )
     (row,) = records(pii.find_personal_data(numbered(spark, text), tagger))
-    assert [(each["kind"], text[each["start"] : each["end"]], each["is_base"]) for each in row["spans"]] == [
+    spans = (span.values() for span in row["spans"])
+    assert [(kind, text[start:end], is_base) for kind, start, end, is_base in spans] == [
         ("email", "mara [at] example [dot] org", False),
         ("email", "x@example.org", True),
         ("phone", "(555) 010-4477", False),
@@ -127,7 +130,7 @@ def test_annotated_rows_teach_a_format_of_their_own(spark):
     assert pii.tag(["my badge K/987 and 654"], tagger) == [[("national_id", 9, 14)]]
 
 
-def test_the_sample_keeps_its_base_spans_and_its_clean_documents(spark, sample_dataset, sample_texts):
+def test_the_sample_keeps_its_base_spans_and_its_clean_texts(spark, sample_dataset, sample_texts):
     rows = records(personal_data(spark, sample_dataset))
     assert len(rows) == len(sample_texts)
     for row in rows:
@@ -142,7 +145,8 @@ def test_the_sample_keeps_its_base_spans_and_its_clean_documents(spark, sample_d
 
 def test_long_runs_are_scanned_to_their_end(spark, tagger):
     runs = "a" * 300_000, "1" * 300_000, "0" * 9_000 + ".1.1.256", "7, " * 30_000
-    found = records(pii.find_personal_data(numbered(spark, *(f"{run} x@y.zz" for run in runs)), tagger))
+    docs = numbered(spark, *(f"{run} x@y.zz" for run in runs))
+    found = records(pii.find_personal_data(docs, tagger))
     assert [row["spans"][0]["start"] for row in found] == [len(run) + 1 for run in runs]
 
 

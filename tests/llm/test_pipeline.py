@@ -17,7 +17,8 @@ def folder(spark, tmp_path_factory):
     home = tmp_path_factory.mktemp("corpus")
     labels = frame(spark, "doc_id long, quality int, toxic int", *((n, 1, 0) for n in range(7, 40)))
     labels.write.parquet(str(home / "labels.parquet"))
-    frame(spark, "item_id long, text string", (1, ITEM)).write.parquet(str(home / "benchmark.parquet"))
+    benchmark = frame(spark, "item_id long, text string", (1, ITEM))
+    benchmark.write.parquet(str(home / "benchmark.parquet"))
     return str(home)
 
 

@@ -35,8 +35,11 @@ def test_the_gradient_equals_finite_differences(parameters):
     random = np.random.default_rng(2)
     batch = random.integers(17, size=(30, 4)), np.sort(random.integers(16, size=30))
     steps = 1e-6 * np.eye(len(parameters))
-    losses = [[-SMALL.log_probs(parameters + sign * step, *batch).sum() for step in steps] for sign in (1, -1)]
-    assert SMALL.gradient(parameters, *batch) == pytest.approx(np.subtract(*losses) / 2e-6, abs=1e-5)
+    below, above = (
+        np.array([SMALL.log_probs(parameters + sign * step, *batch).sum() for step in steps])
+        for sign in (-1, 1)
+    )
+    assert SMALL.gradient(parameters, *batch) == pytest.approx((below - above) / 2e-6, abs=1e-5)
 
 
 def test_windows_mask_the_token_and_stop_at_the_ends_of_its_text():

@@ -10,7 +10,7 @@ from eventmart.llm import quality
 from eventmart.llm.queries import quality_verdicts
 from eventmart.sources.dataset import Dataset
 from tests.builders import frame, tuples, values
-from tests.llm.corpus import ODD_ROWS, WORD, in_order, numbered, prose
+from tests.llm.corpus import ODD_ROWS, WORD, in_order, numbered
 
 
 def counts_by_hand(text):
@@ -18,7 +18,8 @@ def counts_by_hand(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(windows)
-    repeats = len({at + step for at, each in enumerate(windows) if seen[each] > 1 for step in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed

@@ -40,7 +40,8 @@ def test_punctuation_is_dropped_or_set_apart():
 
 
 def test_blocks_cover_all_rows_and_end_before_a_long_one():
-    assert block_slices(np.array([3, 3, 50, 0, 9]), 10) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
+    slices = block_slices(np.array([3, 3, 50, 0, 9]), 10)
+    assert slices == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
 
 
 def test_a_sample_is_bounded_and_ignores_the_partitioning(spark):

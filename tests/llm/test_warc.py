@@ -65,7 +65,8 @@ def test_odd_pages_round_trip_with_each_payload_stored_once(spark, tmp_path):
     expected = []
     for page_id, _, html, refers_to in rows:
         payload = (html or "").encode()
-        digest, kind = b32encode(sha1(payload).digest()).decode(), ("response", "revisit")[bool(refers_to)]
+        digest = b32encode(sha1(payload).digest()).decode()
+        kind = "revisit" if refers_to else "response"
         expected.append((page_id, len(payload), digest, kind, refers_to, True))
     assert tuples(archive_inventory(spark, str(tmp_path)).drop("target_uri")) == in_order(expected)
     unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
@@ -85,7 +86,11 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [b"".join(PLAIN_RECORDS), gzip.compress(b"".join(PLAIN_RECORDS)), b"".join(map(gzip.compress, PLAIN_RECORDS))],
+    [
+        b"".join(PLAIN_RECORDS),
+        gzip.compress(b"".join(PLAIN_RECORDS)),
+        b"".join(map(gzip.compress, PLAIN_RECORDS)),
+    ],
     ids=["plain", "one member", "a member per record"],
 )
 def test_files_of_other_writers(tmp_path, content):
@@ -118,7 +123,8 @@ def test_files_are_packed_by_size_and_pruned_by_name(tmp_path):
         (tmp_path / name).write_bytes(bytes(size))
     reader = WarcReader(str(tmp_path), COLUMNS, partition_bytes=100)
     reader.pushFilters([datasource.Not(datasource.StringEndsWith(("file",), "/e"))])
-    assert [[path[-1] for path in each.value] for each in reader.partitions()] == [["a"], list("bcd")]
+    names = ["".join(path[-1] for path in each.value) for each in reader.partitions()]
+    assert names == ["a", "bcd"]
 
 
 def test_only_the_accepted_attempt_of_a_task_becomes_visible(tmp_path):
@@ -134,8 +140,10 @@ def test_only_the_accepted_attempt_of_a_task_becomes_visible(tmp_path):
 def test_pushed_predicates_select_what_spark_would_and_do_not_linger(spark, tmp_path, capsys):
     uris = "http://a.test/", "https://b.test/x", None
     kinds = "request", "response"
-    (tmp_path / "a").write_bytes(b"".join(member(kind, uri, b"xy") for kind in kinds for uri in uris))
-    archive = read_warc(spark, str(tmp_path), ["record_type", "target_uri", "content_length", "payload"])
+    members = (member(kind, uri, b"xy") for kind in kinds for uri in uris)
+    (tmp_path / "a").write_bytes(b"".join(members))
+    columns = "record_type", "target_uri", "content_length", "payload"
+    archive = read_warc(spark, str(tmp_path), columns)
     plain = spark.createDataFrame(records(archive), archive.schema)
 
     for condition in (
