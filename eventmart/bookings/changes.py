@@ -48,7 +48,8 @@ def event_changes(
     rows = F.when(F.isnull("old"), F.array(change("new", INSERT))).when(
         content("old") != content("new"), F.array(change("old", RETRACT), change("new", REPLACE))
     )
-    changed = steps.select("event_id", F.inline(rows), F.col("new._ingested_at").alias("changed_at"))
+    changed_at = F.col("new._ingested_at").alias("changed_at")
+    changed = steps.select("event_id", F.inline(rows), changed_at)
     return changed.select("*", "version.*").select(*versions.columns, "change_type", "changed_at")
 
 

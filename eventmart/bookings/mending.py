@@ -56,7 +56,10 @@ def mend_star(star: Star, events: DataFrame) -> tuple[Star, DataFrame]:
     facts = _with_mended_key(facts, dates, "date_key", F.col("date_key"))
     facts = _with_mended_key(facts, flights, "flight_key", trim_lower("flight_key"))
     facts = facts.withColumns(
-        {"rejection_id": fingerprint(*values), "mended_booking_status": trim_upper("booking_status")}
+        {
+            "rejection_id": fingerprint(*values),
+            "mended_booking_status": trim_upper("booking_status"),
+        }
     )
 
     sound, unsound = FACT_RULES.split(cut_lineage(facts))

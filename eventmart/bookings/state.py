@@ -63,7 +63,7 @@ def current_state(events: DataFrame) -> DataFrame:
 
 
 def current_state_of(bookings: DataFrame, events: DataFrame) -> DataFrame:
-    """The :func:`current_state` of just the bookings in a table of distinct ``booking_id`` values."""
+    """The :func:`current_state` of the bookings in a table of distinct ``booking_id`` values."""
     return current_state(matching(events, bookings, ["booking_id"]))
 
 

@@ -70,7 +70,8 @@ def join_summaries(
     stored = cut_lineage(summaries)
     boxed = stored.select(key, values.alias("_light"))
     narrow = stored.where(row_bytes(stored.columns) <= BROADCAST_BYTES // max(heavy_keys, 1))
-    heaviest = narrow.orderBy(F.desc(size), key).limit(heavy_keys).select(key, values.alias("_heavy"))
+    largest = narrow.orderBy(F.desc(size), key).limit(heavy_keys)
+    heaviest = largest.select(key, values.alias("_heavy"))
 
     own_hash = _key_hash(rows, [key])
     spread = F.when(F.isnull("_heavy"), own_hash).otherwise(F.spark_partition_id())

@@ -76,7 +76,8 @@ def merge(
     It is one full outer join, which does not shuffle a target that is bucketed by the key.
     """
     is_removed = F.col(REMOVED) if REMOVED in updates.columns else F.lit(False)
-    marked = conformed(updates.withColumn(REMOVED, is_removed), target.withColumn(REMOVED, F.lit(False)))
+    marked = updates.withColumn(REMOVED, is_removed)
+    marked = conformed(marked, target.withColumn(REMOVED, F.lit(False)))
     values = F.struct(*(name for name in target.columns if name not in key))
     old, new = F.col("_old"), F.col("_new")
 

@@ -28,7 +28,8 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     for hops in count(1):
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         reached = union_all(levels)
-        paths = splittable_join(frontier.toDF("source", "via"), edges.toDF("via", "target"), ["via"])
+        onward = edges.toDF("via", "target")
+        paths = splittable_join(frontier.toDF("source", "via"), onward, ["via"])
         candidates = paths.where("source != target").select("source", "target").distinct()
         frontier = cut_lineage(candidates.join(reached, ["source", "target"], "left_anti"))
         if frontier.isEmpty():
@@ -49,7 +50,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     edges = cut_lineage(edges.withColumn("weight", F.col("weight").cast("double")))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"), F.count("*").alias("n"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = cut_lineage(join_summaries(edges, outflow, "source", "n").select("source", "target", share))
+    weighed = join_summaries(edges, outflow, "source", "n")
+    links = cut_lineage(weighed.select("source", "target", share))
     ends = edges.select(F.posexplode(F.array("target", "source")).alias("has_links", "node"))
     nodes = cut_lineage(ends.groupBy("node").agg((1 - damping * F.max("has_links")).alias("jumps")))
 

@@ -1,5 +1,8 @@
 WITH bad_files AS (
-    SELECT _source_file FROM checked GROUP BY ALL HAVING 2 * count(*) FILTER (NOT is_valid) > count(*)
+    SELECT _source_file
+    FROM checked
+    GROUP BY _source_file
+    HAVING 2 * count(*) FILTER (NOT is_valid) > count(*)
 ),
 both_silvers AS (
     SELECT *, false AS is_after FROM deliveries WHERE precedence = 1

@@ -63,7 +63,8 @@ def with_arrival_time(records: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     A file that ``arrivals`` does not list gets the time of the query or batch.
     """
-    landed = lookup_table(arrivals.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
+    earliest = F.min("landed_at").alias("landed_at")
+    landed = lookup_table(arrivals.groupBy("source_file").agg(earliest))
     joined = records.join(landed, file_name("_source_file") == landed["source_file"], "left")
     stamped = _stamped(joined, F.coalesce(landed["landed_at"], F.current_timestamp()))
     return stamped.drop(landed["source_file"], landed["landed_at"])

@@ -179,7 +179,8 @@ class ParquetCatalog(ParquetTables):
     def _home(self, table: str) -> str:
         namespace, _, name = table.rpartition(".")
         catalog = self.spark.catalog
-        return f"{catalog.getDatabase(namespace or catalog.currentDatabase()).locationUri}/{name}.data"
+        schema = catalog.getDatabase(namespace or catalog.currentDatabase())
+        return f"{schema.locationUri}/{name}.data"
 
     def _location(self, table: str) -> str:
         return self._describe(table)["location"]
@@ -259,7 +260,8 @@ class ParquetWarehouse(ParquetTables):
         with self._passing_table() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self._schema(folder).toDDL()}) USING parquet "
-                f"CLUSTERED BY (`{'`, `'.join(key)}`) INTO {self.buckets} BUCKETS LOCATION {{folder}}",
+                f"CLUSTERED BY (`{'`, `'.join(key)}`) INTO {self.buckets} BUCKETS "
+                "LOCATION {folder}",
                 folder=self._folders.qualified(folder),
             )
             return self.spark.table(name)
@@ -323,4 +325,5 @@ class ParquetWarehouse(ParquetTables):
 
     def _current(self, table: str) -> str | None:
         newest_first = (folder for _, folder in sorted(self._numbered(table).items(), reverse=True))
-        return next((each for each in newest_first if self._folders.exists(f"{each}/_complete")), None)
+        complete = (each for each in newest_first if self._folders.exists(f"{each}/_complete"))
+        return next(complete, None)

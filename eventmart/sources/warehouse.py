@@ -170,5 +170,6 @@ class CatalogWarehouse(Warehouse):
         is_removed = F.expr(f"incoming.{REMOVED}" if REMOVED in updates.columns else "false")
         values = {name: F.col(f"incoming.`{name}`") for name in updates.drop(REMOVED).columns}
         statement = updates.alias("incoming").mergeInto(table, F.expr(same_key))
-        statement = statement.whenMatched(is_removed).delete().whenMatched(is_greater).update(values)
+        statement = statement.whenMatched(is_removed).delete()
+        statement = statement.whenMatched(is_greater).update(values)
         statement.whenNotMatched(~is_removed).insert(values).merge()

@@ -114,7 +114,8 @@ def _follow_states(
     def resolve(summaries: DataFrame, batch: Batch) -> None:
         with cached(corrected(summaries) if feed else summaries) as known:
             is_gone = F.isnull("latest").alias(REMOVED)
-            apply(with_status(known.select("booking_id", "latest.*", "event_count", is_gone)), batch)
+            states = known.select("booking_id", "latest.*", "event_count", is_gone)
+            apply(with_status(states), batch)
 
     aggregates = (measure.alias(name) for name, measure in measures.items())
     return runner.for_each_update(events.groupBy("booking_id").agg(*aggregates), resolve)

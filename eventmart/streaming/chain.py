@@ -59,7 +59,8 @@ def run_chain(
         bronze, cleaning = warehouse.read_stream(tables.bronze), runner.branch("changes")
         run(start_change_feed(bronze, warehouse, *cleaned, cleaning, rules, FOLLOWED_COLUMNS))
         feed, states = warehouse.read_stream(tables.changes), runner.branch("states")
-        running.append(start_hourly_activity(feed, warehouse, tables.activity, runner.branch("hours")))
+        hours = runner.branch("hours")
+        running.append(start_hourly_activity(feed, warehouse, tables.activity, hours))
         run(start_current_state(feed, warehouse, tables.states, states, tables.changes, values))
         drain(*running)
     finally:

@@ -49,7 +49,9 @@ def test_all_four_followers_end_where_their_batch_form_does(spark, warehouse, aw
         feed = warehouse.read_stream("feed")
         drain(
             bookings.start_current_state(feed, warehouse, "states", runner.branch("a"), "feed"),
-            bookings.start_route_report(feed, warehouse, "shares", "report", runner.branch("b"), "feed"),
+            bookings.start_route_report(
+                feed, warehouse, "shares", "report", runner.branch("b"), "feed"
+            ),
             activity.start_hourly_activity(feed, warehouse, "hours", runner.branch("c")),
             activity.start_quick_cancellations(feed, warehouse, "alerts", runner.branch("d")),
         )

@@ -75,7 +75,7 @@ def test_a_stream_follows_an_inbox(spark, run, warehouse, checkpoint, tmp_path):
     assert tuples(warehouse.read("t"), "booking_status", "event_count") == [("CANCELLED", 2)]
 
 
-def test_a_further_stream_follows_the_feed_of_the_chain(run, warehouse, landing, checkpoint, tmp_path):
+def test_a_stream_follows_the_feed_of_the_chain(run, warehouse, landing, checkpoint, tmp_path):
     deliver(landing, "a.json", event("E1"), event("E1"))
     run("stream-chain", "--landing", landing, "--checkpoint", checkpoint)
     run("stream", "route-report", "--source", "event_changes", "--checkpoint", tmp_path / "report")

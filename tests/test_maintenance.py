@@ -88,7 +88,8 @@ def test_mending_rekeys_what_it_can_and_explains_the_rest(spark):
 
 
 def test_a_repair_holds_through_refreshes_under_the_same_rules(warehouse, landing, checkpoint):
-    deliver(landing, "a.json", event("E1"), event("E2", hour=1, flight_number=None), event("E3", "B3"))
+    flightless = event("E2", hour=1, flight_number=None)
+    deliver(landing, "a.json", event("E1"), flightless, event("E3", "B3"))
     assert refresh_incrementally(warehouse, str(landing), checkpoint).first_failed_check == 5
 
     rules = EVENT_RULES.extend({"flight_number_required": "flight_number IS NOT NULL"})

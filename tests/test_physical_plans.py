@@ -97,7 +97,7 @@ def test_building_gold_shuffles_no_stored_table(spark, awkward_dataset, written_
 
 
 @pytest.mark.parametrize("job", [cleaning.start_silver_upsert, bookings.start_route_report])
-def test_a_micro_batch_shuffles_no_stored_table(spark, warehouse, awkward_dataset, written_plans, job):
+def test_a_batch_shuffles_no_stored_table(spark, warehouse, awkward_dataset, written_plans, job):
     inbox, runner = f"{warehouse.root}/inbox", StreamRunner(f"{warehouse.root}/checkpoint")
     with overridden(spark, NO_BROADCAST):
         for _ in range(2):
@@ -109,11 +109,12 @@ def test_a_micro_batch_shuffles_no_stored_table(spark, warehouse, awkward_datase
 
 def test_touched_bookings_are_picked_before_any_is_resolved(spark, data, plan_of):
     with overridden(spark, NO_BROADCAST):
-        plan = plan_of(state.current_state_of(data.bronze.select("booking_id").distinct(), data.silver))
+        touched = data.bronze.select("booking_id").distinct()
+        plan = plan_of(state.current_state_of(touched, data.silver))
     assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
 
 
-def test_versions_of_a_sliced_booking_run_their_first_window_once(spark, data, plan_of, monkeypatch):
+def test_sliced_versions_run_their_first_window_once(spark, data, plan_of, monkeypatch):
     monkeypatch.setattr(history, "MIN_SLICE_ROWS", 100)
     versions = state.versions(data.silver)
     assert plan_of(versions).count("Exchange hashpartitioning") == 1
@@ -124,7 +125,8 @@ def test_nothing_is_broadcast_beyond_its_bytes(spark, skewed, plan_of, monkeypat
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     with overridden(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         for width, fits in ((10, True), (2_000, False)):
-            hot = skewed.where("key < 0").groupBy("key").count().withColumn("note", F.lit("x" * width))
+            hot = skewed.where("key < 0").groupBy("key").count()
+            hot = hot.withColumn("note", F.lit("x" * width))
             assert ("Broadcast" in plan_of(skewed.join(lookup_table(hot), "key"))) == fits
             joined = join_summaries(skewed, hot, "key", "count", 1).drop("note")
             assert (largest_partition(joined) < 6_000) == fits
