@@ -128,7 +128,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the duration of a short block, then put the old ones back."""
+    """Apply session settings for the duration of a short block, then put the old ones back.
+
+    Threads take turns, so the block must not wait for another thread that may do the same.
+    """
     with _settings_lock:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

@@ -99,10 +99,11 @@ def test_building_gold_shuffles_no_stored_table(spark, awkward_dataset, written_
 @pytest.mark.parametrize("job", [cleaning.start_silver_upsert, bookings.start_route_report])
 def test_a_batch_shuffles_no_stored_table(spark, warehouse, awkward_dataset, written_plans, job):
     inbox, runner = f"{warehouse.root}/inbox", StreamRunner(f"{warehouse.root}/checkpoint")
-    with overridden(spark, NO_BROADCAST):
-        for _ in range(2):
-            Dataset(spark, awkward_dataset).silver.write.parquet(inbox, mode="append")
-            drain(job(stream_events(spark, inbox), warehouse, "one", "other", runner))
+    for _ in range(2):
+        Dataset(spark, awkward_dataset).silver.write.parquet(inbox, mode="append")
+        with overridden(spark, NO_BROADCAST):
+            query = job(stream_events(spark, inbox), warehouse, "one", "other", runner)
+        drain(query)
     for table in ("one", "other"):
         assert_buckets_are_joined_in_place(written_plans[table])
 
