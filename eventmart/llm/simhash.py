@@ -7,16 +7,18 @@ of that chain supplies the keys that bring candidates together, the rest of it p
 only the survivors get the full Hamming check. No link is lost.
 
 Copies collapse to one fingerprint before the search. A crowded key is cut into tiles of bounded
-size, and tasks emit a spanning forest of their links rather than the pairs.
+size, and tasks emit a spanning forest of their links rather than the pairs. Tiles grow with the
+square of a crowd, so the members of a vast one meet halfway instead, at a fixed cost for each.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, combinations, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,7 +27,7 @@ from eventmart.llm.texts import per_text
 from eventmart.operators.components import connected_components
 from eventmart.operators.joins import join_summaries, lookup_table
 from eventmart.operators.latest import earliest_per_key
-from eventmart.session import cut_lineage
+from eventmart.session import SHUFFLE_PARTITIONS, cut_lineage
 
 BITS = 64
 HASH_SEED = 42
@@ -150,15 +152,22 @@ def spanning_links(
     max_distance: int = MAX_DISTANCE,
     key_length: int | None = None,
     block_rows: int = BLOCK_ROWS,
+    max_blocks: int | None = None,
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect distinct values of ``fingerprint`` just as their links do.
 
     ``key_length`` is the part of the chain that forms keys, by default chosen from the number of
-    fingerprints. Like ``block_rows`` it changes only how the work is spread.
+    fingerprints. A key with over ``max_blocks`` is not tiled, by default once that would copy its
+    members more often than meeting halfway does. None of the three settings changes the groups.
     """
     ring = Ring(max_distance)
     key_length = key_length or ring.key_length(fingerprints.count())
-    tiles = _tiles(fingerprints, ring.probes(key_length), block_rows)
+    probes, radius = ring.probes(key_length), math.ceil(max_distance / 2)
+    max_blocks = max_blocks or math.ceil(math.comb(BITS, radius) / len(probes))
+    keyed = _keyed(fingerprints, probes)
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded, is_vast = lookup_table(sizes.where("blocks > 1")), F.col("blocks") > max_blocks
+    sized = keyed.join(crowded, "key", "left")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = np.empty((3, 0), np.int64)
@@ -169,7 +178,12 @@ def spanning_links(
             yield _spanning_forest(ring, key_length, *finished)
         yield _spanning_forest(ring, key_length, *unfinished)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "a long, b long")
+    tiles = _tiles(sized.where(~is_vast.eqNullSafe(True))).repartition("tile")
+    links = tiles.sortWithinPartitions("tile").mapInArrow(link, "a long, b long")
+    if crowded.where(is_vast).isEmpty():
+        return links
+    crowds = sized.where(is_vast).select("fingerprint").distinct()
+    return links.union(_halfway_links(crowds, max_distance))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -193,8 +207,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return join_summaries(signed, led.drop("component"), "fingerprint", "copies")
 
 
-def _tiles(fingerprints: DataFrame, probes: list[tuple[int, int]], block_rows: int) -> DataFrame:
-    """Rows (tile, start, fingerprint) in which any two fingerprints with a common key meet."""
+def _keyed(fingerprints: DataFrame, probes: list[tuple[int, int]]) -> DataFrame:
+    """Each fingerprint under the ``key`` of each probe, with the ``start`` of its chain."""
     keys = [
         F.struct(
             F.lit(start).cast("long").alias("start"),
@@ -202,18 +216,40 @@ def _tiles(fingerprints: DataFrame, probes: list[tuple[int, int]], block_rows: i
         )
         for probe, (start, mask) in enumerate(probes)
     ]
-    keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    return fingerprints.select("fingerprint", F.inline(F.array(*keys)))
+
+
+def _tiles(sized: DataFrame) -> DataFrame:
+    """Rows (tile, start, fingerprint) in which any two fingerprints with a common key meet."""
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     shared = F.transform(
         others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other))
     )
-    return keyed.join(lookup_table(sizes.where("blocks > 1")), "key", "left").select(
+    return sized.select(
         F.explode(F.coalesce(shared, F.array("key"))).alias("tile"), "start", "fingerprint"
     )
 
 
+def _halfway_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Connect fingerprints through the values that lie half the distance away from them.
+
+    Two link exactly if some value is within half the distance of one, rounded down, and of the
+    other, rounded up. Each is joined to one that is so near a value, and no pair is compared.
+    """
+    partitions = int(fingerprints.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    reached = fingerprints.repartition(partitions, "fingerprint").withColumns(
+        {"value": F.col("fingerprint"), "bit": F.lit(BITS)}
+    )
+    # Bits are flipped from the top down, and -1 flips none.
+    for _ in range(math.ceil(max_distance / 2)):
+        reached = reached.withColumn("bit", F.expr("explode(sequence(-1, greatest(bit - 1, -1)))"))
+        reached = reached.withColumn("value", F.expr("value ^ if(bit < 0, 0, shiftleft(1L, bit))"))
+    near = F.expr(f"if(bit_count(value ^ fingerprint) <= {max_distance // 2}, fingerprint, NULL)")
+    met = reached.select("fingerprint", F.min(near).over(Window.partitionBy("value")))
+    return met.toDF("a", "b").where("a != b")
+
+
 def _spanning_forest(
     ring: Ring, key_length: int, tiles: np.ndarray, starts: np.ndarray, values: np.ndarray
 ) -> pa.RecordBatch:

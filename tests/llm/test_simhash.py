@@ -58,10 +58,19 @@ def test_some_key_survives_any_spread_of_the_differing_bits(distance):
 
 
 @pytest.mark.parametrize(
-    ("distance", "key_length", "block_rows"),
-    [(4, None, 512), (4, 1, 16), (4, 6, 8), (3, 4, 512), (7, 2, 40), (0, None, 512)],
+    ("distance", "settings"),
+    [
+        (4, {}),
+        (4, {"key_length": 1, "block_rows": 16}),
+        (4, {"key_length": 6, "block_rows": 8}),
+        (4, {"block_rows": 8, "max_blocks": 3}),
+        (3, {"key_length": 4}),
+        (3, {"block_rows": 1, "max_blocks": 1}),
+        (7, {"block_rows": 40}),
+        (0, {}),
+    ],
 )
-def test_no_link_is_lost_or_invented(spark, distance, key_length, block_rows):
+def test_no_link_is_lost_or_invented(spark, distance, settings):
     draw = Random(distance)
 
     def flipped(value, bits):
@@ -73,7 +82,7 @@ def test_no_link_is_lost_or_invented(spark, distance, key_length, block_rows):
     prints = {signed(value) for value in centres + partners + crowd}
 
     table = frame(spark, "fingerprint long", *zip(prints))
-    edges = tuples(simhash.spanning_links(table, distance, key_length, block_rows))
+    edges = tuples(simhash.spanning_links(table, distance, **settings))
     assert groups_of(prints, edges) == groups_of(prints, links_by_hand(prints, distance))
 
 
