@@ -175,6 +175,10 @@ class ParquetCatalog(ParquetTables):
     def _prepare_append(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
         self._finish_swap(table)
         super()._prepare_append(table, schema, partition_by)
+        described = self._describe(table)
+        sink_log = f"{described['location']}/_spark_metadata"
+        if described["provider"] != "parquet" or Folders(self.spark, sink_log).exists(sink_log):
+            raise ValueError(f"{table} is no plain Parquet table, and would not show added files")
 
     def _home(self, table: str) -> str:
         namespace, _, name = table.rpartition(".")

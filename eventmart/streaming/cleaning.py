@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.bookings import events
 from eventmart.bookings.changes import event_changes, load_versions
 from eventmart.bookings.events import EVENT_RULES
-from eventmart.bookings.schema import EVENT_FIELDS
+from eventmart.bookings.schema import EVENT_FIELDS, added_fields
 from eventmart.operators.frames import no_rows
 from eventmart.operators.rules import RuleSet
 from eventmart.plans.stages import upsert_events, upsert_quarantine
@@ -88,13 +88,14 @@ def start_change_feed(
     A redelivery appends nothing, and a correction takes back the version that it replaces; see
     :mod:`eventmart.bookings.changes`. ``published_at`` is the time of appending. The feed takes a
     batch once and before silver does, so a replay neither loses nor repeats a change. It sees
-    only the changes that this job makes.
+    only the changes that this job makes, and only the standard fields.
     """
     key = ["event_id"]
 
     def changes(versions: DataFrame, stored: DataFrame) -> DataFrame:
         rows = event_changes(warehouse.by_key(versions, key), stored, compared)
-        return rows.withColumn("published_at", F.current_timestamp())
+        standard = rows.drop(*added_fields(versions.columns))
+        return standard.withColumn("published_at", F.current_timestamp())
 
     def publish(valid: DataFrame, batch: Batch) -> None:
         with cached(load_versions(valid)) as versions:
