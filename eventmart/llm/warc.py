@@ -49,7 +49,7 @@ def archive_pages(
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page_id"),
         "WARC-Date": F.lit(f"{instant:%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.when(F.col("url") != "", F.col("url")).otherwise("about:blank"),
+        "WARC-Target-URI": F.when(F.trim("url") != "", F.col("url")).otherwise("about:blank"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32_sha1("payload")),
         "WARC-Profile": F.when(revisits, IDENTICAL_PAYLOAD),
         "WARC-Refers-To": F.when(revisits, _record_id("response_id")),
