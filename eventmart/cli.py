@@ -235,7 +235,7 @@ def build_parser() -> ArgumentParser:
     add(Commands.build_gold, tables)
     add(Commands.validate_gold, tables)
     add(Commands.replay_quarantine, tables, rules)
-    add(Commands.repair_gold, tables)
+    add(Commands.repair_gold, tables, rules)
     add(Commands.rebuild, tables, rules)
     add(Commands.build_history, tables)
     expiry = add(Commands.archive, tables, rules)

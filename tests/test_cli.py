@@ -89,7 +89,7 @@ def test_a_field_is_added_a_file_withdrawn_and_the_rest_archived(run, landing, c
 
     assert "fact_booking_archive: 0 row(s)" in run("archive", "--before", "2020-01-01")[1]
     assert "fact_booking: 2 row(s)" in run("add-field", "seat", "string", "--landing", landing)[1]
-    assert "fact_booking: 2 -> 1 row(s)" in run("withdraw", "--file", f"file://{landing}/b.json")[1]
+    assert "fact_booking: 2 -> 1 row(s)" in run("withdraw", "--file", f"file:{landing}/b.json")[1]
     assert "fact_booking_archive: 1 row(s)" in run("archive", "--before", "2026-01-01")[1]
 
 
