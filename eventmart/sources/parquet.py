@@ -87,16 +87,13 @@ class ParquetTables(Warehouse):
     ) -> None:
         """Write the batch aside and move its files in. A replay moves only what is left there."""
         self._prepare_append(table, rows.schema, partition_by)
-        aside = f"{self._home(table)}/batches/{batch.writer}/{batch.number}"
-        folders = Folders(self.spark, aside)
-        attempts = (f"{aside}/{name}" for name in folders.names_in(aside))
-        written = next((each for each in attempts if folders.exists(f"{each}/_SUCCESS")), None)
+        aside, written = self._aside(table, batch)
         if not written:
             written, settled = f"{aside}/{uuid4().hex}", self._partition_columns(table)
             writer = conformed(rows, self.read(table)).write
             writer = writer.partitionBy(*(partition_by if settled is None else settled))
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(written)
-        folders.move_data_files(written, self._location(table))
+        Folders(self.spark, aside).move_data_files(written, self._location(table))
 
     def append_stream(
         self,
@@ -112,7 +109,11 @@ class ParquetTables(Warehouse):
         self._prepare_append(table, schema, partition_by)
 
         def apply(rows: DataFrame, number: int) -> None:
-            self.append(table, rows, Batch.of_stream(rows, number), partition_by)
+            batch = Batch.of_stream(rows, number)
+            if self._aside(table, batch)[1]:
+                # A stateful stream commits its state only when the batch is computed.
+                rows.write.format("noop").mode("overwrite").save()
+            self.append(table, rows, batch, partition_by)
 
         return writer.foreachBatch(apply).start()
 
@@ -125,6 +126,13 @@ class ParquetTables(Warehouse):
         merged = merge(self.read_by_key(table, key), self.by_key(updates, key), key, order)
         self._write(table, merged, key, ())
 
+    def _aside(self, table: str, batch: Batch) -> tuple[str, str | None]:
+        """The folder for the attempts to write a batch, and the complete one among them, if any."""
+        aside = f"{self._home(table)}/batches/{batch.writer}/{batch.number}"
+        folders = Folders(self.spark, aside)
+        attempts = (f"{aside}/{name}" for name in folders.names_in(aside))
+        return aside, next((each for each in attempts if folders.exists(f"{each}/_SUCCESS")), None)
+
     def _prepare_append(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
         if not self.exists(table):
             self._write(table, no_rows(self.spark, schema), (), partition_by)
