@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.measures import total
 from eventmart.llm.documents import document_key
-from eventmart.llm.texts import Words, blocks, mix, offsets_of, ranges, split_words
+from eventmart.llm.texts import Words, blocks, map_texts, mix, offsets_of, ranges, split_words
 from eventmart.operators.frames import union_all
 from eventmart.operators.joins import lookup_table
 
@@ -194,7 +194,7 @@ def _search_shard(
                 columns = [block["document"].take(rows), item_ids.take(matched), *counts]
                 yield pa.record_batch(columns, schema.names)
 
-    return keyed.mapInArrow(search, schema)
+    return map_texts(keyed, search, schema)
 
 
 def _votes_needed(chance: float) -> int:

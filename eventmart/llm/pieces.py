@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.piece_lattice import Lattice, Vocabulary
-from eventmart.llm.texts import block_slices, blocks, offsets_of
+from eventmart.llm.texts import block_slices, blocks, map_texts, offsets_of
 
 SAMPLES = 2
 
-# Larger blocks share more of their words' lattices.
-LATTICE_BYTES = 2 * 2**20
+# Larger blocks share more words, but a lattice takes about a hundred times the size of its text.
+LATTICE_BYTES = 2**19
 
 # No Gumbel variate that is made from a 53-bit uniform number exceeds this.
 GREATEST_NOISE = 37.0
@@ -64,7 +64,7 @@ def sample_segmentations(
 
     keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
     columns = {"doc_id": keyed.schema["doc_id"].dataType.simpleString()} | SAMPLE_COLUMNS
-    return keyed.mapInArrow(sample, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return map_texts(keyed, sample, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def decode_pieces(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.texts import BLOCK_BYTES, Words, blocks, per_text, split_words
+from eventmart.llm.texts import BLOCK_BYTES, Words, blocks, map_texts, per_text, split_words
 from eventmart.llm.window_network import WindowNetwork
 from eventmart.session import cut_lineage
 
@@ -115,7 +115,7 @@ def count_vocabulary(docs: DataFrame, tokens: int) -> WordTokens:
             columns = [words.distinct_hashes().view(np.int64), _outlines(words, outlines), seen]
             yield pa.record_batch(columns, ["word", "outline", "n"]).filter(seen > 0)
 
-    partial = docs.select("text").mapInArrow(count, "word long, outline long, n long")
+    partial = map_texts(docs.select("text"), count, "word long, outline long, n long")
     counted = cut_lineage(partial.groupBy("word", "outline").agg(F.sum("n").alias("n")))
     top = counted.orderBy(F.desc("n"), "word").limit(tokens - outlines)
     hashes, their_outlines, occurrences = (column.to_numpy() for column in top.toArrow().columns)
@@ -162,7 +162,7 @@ def _improved(model: MaskedModel, texts: DataFrame, step: int) -> MaskedModel:
             moved = np.flatnonzero(sums)
             yield pa.record_batch([moved, sums[moved]], ["entry", "value"])
 
-    changes = texts.mapInArrow(descend, "entry long, value double").groupBy("entry").sum("value")
+    changes = map_texts(texts, descend, "entry long, value double").groupBy("entry").sum("value")
     entries, values = changes.toArrow().columns
     sums = np.bincount(entries.to_numpy(), values.to_numpy(), len(model.parameters) + 1)
     mean = sums[:-1] / max(sums[-1], 1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.texts import Words, blocks, per_text, split_words, top_bits
+from eventmart.llm.texts import Words, blocks, map_texts, per_text, split_words, top_bits
 from eventmart.operators.joins import lookup_table
 
 BUCKET_BITS = 14
@@ -67,7 +67,7 @@ def fit_log_ratios(
         yield pa.record_batch([seen, totals[seen]], ["bucket", "n"])
 
     def counted(docs: DataFrame, side: int) -> DataFrame:
-        partial = docs.select("text").mapInArrow(count, "bucket long, n long")
+        partial = map_texts(docs.select("text"), count, "bucket long, n long")
         return partial.withColumn("side", F.lit(side))
 
     both = counted(corpus, 0).union(counted(trusted, 1))

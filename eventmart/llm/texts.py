@@ -7,13 +7,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 # Tasks work on about this much text at a time. A longer text is a block of its own.
 BLOCK_BYTES = 2**20
 
+# Spark's default lets a batch of texts grow to 64 MB, held both in the JVM and in Python.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -115,6 +119,16 @@ def blocks(
             yield batch[rows]
 
 
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from ``text`` block by block. Nulls reach ``compute`` as empty texts."""
 
@@ -123,4 +137,10 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
         slices = block_slices(byte_lengths(texts))
         return pa.concat_arrays([compute(texts[rows]) for rows in slices])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Give the session a batch size for texts, unless it has chosen one."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
