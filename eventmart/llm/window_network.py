@@ -20,15 +20,16 @@ LOGIT_RANGE = 80.0
 
 
 class Layers(NamedTuple):
-    """Views of the parts of a flat parameter vector."""
+    """Views of the parts of a flat parameter vector.
+
+    The hidden layer has one more unit that is always 1, so the last output weights are biases.
+    """
 
     embeddings: np.ndarray
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     class_weights: np.ndarray
-    class_bias: np.ndarray
     token_weights: np.ndarray
-    token_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ class WindowNetwork:
         inputs = len(layers.hidden_weights)
         layers.hidden_weights[:] = random.normal(0, inputs**-0.5, layers.hidden_weights.shape)
         by_class = (counts + 0.5).reshape(self.classes, self.classes)
-        layers.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
-        layers.token_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers.class_weights[-1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        layers.token_weights[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return parameters
 
     def windows(self, rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -76,49 +77,53 @@ class WindowNetwork:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log probability of each target given its window."""
-        _, _, odds, totals = self._forward(self._layers(parameters), windows, targets)
-        return np.log(odds[self._cells(targets)] / totals.astype(float)).sum(axis=0)
+        runs = self._runs(targets)
+        _, _, odds, totals = self._forward(self._layers(parameters), windows, runs)
+        return np.log(odds.take(self._cells(targets)) / totals.astype(float)).sum(axis=0)
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the targets' summed negative log probability."""
-        layers = self._layers(parameters)
-        inputs, hidden, errors, totals = self._forward(layers, windows, targets)
-        errors *= (1 / totals)[:, :, None]
-        errors[self._cells(targets)] -= 1
-        class_errors, token_errors = errors
+        layers, runs = self._layers(parameters), self._runs(targets)
+        inputs, hidden, odds, totals = self._forward(layers, windows, runs)
+        # An error is its odds over their total, less 1 for the target. Dividing by the total is
+        # left to the narrower arrays on the other side of each product.
+        odds.ravel()[self._cells(targets)] -= totals
+        shares = (1 / totals)[:, :, None]
+        causes, pulled = hidden * shares, np.empty((2, *hidden.shape), hidden.dtype)
 
         gradient = np.zeros_like(parameters)
-        slopes, ones = self._layers(gradient), np.ones(len(targets), parameters.dtype)
-        slopes.class_weights[:] = hidden.T @ class_errors
-        slopes.class_bias[:] = ones @ class_errors
-        blame = class_errors @ layers.class_weights.T
-        for group, run in self._runs(targets):
-            slopes.token_weights[group] = hidden[run].T @ token_errors[run]
-            slopes.token_bias[group] = ones[run] @ token_errors[run]
-            blame[run] += token_errors[run] @ layers.token_weights[group].T
-
+        slopes = self._layers(gradient)
+        np.dot(causes[0].T, odds[0], slopes.class_weights)
+        np.dot(odds[0], layers.class_weights.T, pulled[0])
+        for group, run in runs:
+            errors = odds[1, run]
+            np.dot(causes[1, run].T, errors, slopes.token_weights[group])
+            np.dot(errors, layers.token_weights[group].T, pulled[1, run])
+
+        pulled *= shares
+        blame = np.add(*pulled)
         blame *= 1 - hidden * hidden
         slopes.hidden_weights[:] = inputs.T @ blame
-        slopes.hidden_bias[:] = ones @ blame
-        by_dimension = layers.hidden_weights.reshape(-1, self.embedding, self.hidden).swapaxes(0, 1)
+        slopes.hidden_bias[:] = np.ones(len(blame), blame.dtype) @ blame
+        by_side = layers.hidden_weights.reshape(2 * self.reach, self.embedding, -1)
+        by_dimension = np.concatenate(by_side.swapaxes(0, 1)) @ blame.T
         neighbours = windows.T.astype(np.intp).ravel()
-        for dimension, pulls in enumerate(by_dimension @ blame.T):
+        for dimension, pulls in enumerate(by_dimension.reshape(self.embedding, -1)):
             by_token = np.bincount(neighbours, pulls.ravel(), self.tokens + 1)
             slopes.embeddings[:, dimension] = by_token
         return gradient
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
+        units = self.hidden + 1
         return [
             (self.tokens + 1, self.embedding),
-            (2 * self.reach * self.embedding, self.hidden),
-            (self.hidden,),
-            (self.hidden, self.classes),
-            (self.classes,),
-            (self.classes, self.hidden, self.classes),
-            (self.classes, self.classes),
+            (2 * self.reach * self.embedding, units),
+            (units,),
+            (units, self.classes),
+            (self.classes, units, self.classes),
         ]
 
     def _layers(self, parameters: np.ndarray) -> Layers:
@@ -126,17 +131,17 @@ class WindowNetwork:
         return Layers(*map(np.reshape, parts, self._shapes))
 
     def _forward(
-        self, layers: Layers, windows: np.ndarray, targets: np.ndarray
+        self, layers: Layers, windows: np.ndarray, runs: list[tuple[int, slice]]
     ) -> tuple[np.ndarray, ...]:
         """The inputs, the hidden layer, and the odds and their totals at both output levels."""
         inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ layers.hidden_weights + layers.hidden_bias)
-        odds = np.empty((2, len(targets), self.classes), hidden.dtype)
-        np.matmul(hidden, layers.class_weights, out=odds[0])
-        odds[0] += layers.class_bias
-        for group, run in self._runs(targets):
-            np.matmul(hidden[run], layers.token_weights[group], out=odds[1, run])
-            odds[1, run] += layers.token_bias[group]
+        hidden = inputs @ layers.hidden_weights
+        np.tanh(np.add(hidden, layers.hidden_bias, out=hidden), out=hidden)
+        hidden[:, -1] = 1
+        odds = np.empty((2, len(windows), self.classes), hidden.dtype)
+        np.dot(hidden, layers.class_weights, odds[0])
+        for group, run in runs:
+            np.dot(hidden[run], layers.token_weights[group], odds[1, run])
         np.exp(odds.clip(-LOGIT_RANGE, LOGIT_RANGE, out=odds), out=odds)
         return inputs, hidden, odds, odds @ np.ones(self.classes, odds.dtype)
 
@@ -144,6 +149,7 @@ class WindowNetwork:
         bounds = offsets_of(np.bincount(targets // self.classes)).tolist()
         return [(at, slice(*run)) for at, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
 
-    def _cells(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where the targets' classes and their places in them lie among the odds."""
-        return np.arange(2)[:, None], np.arange(len(targets)), np.divmod(targets, self.classes)
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where the targets' classes, and their places in them, lie among the flattened odds."""
+        rows = np.arange(2 * len(targets)).reshape(2, -1)
+        return rows * self.classes + np.divmod(targets, self.classes)
