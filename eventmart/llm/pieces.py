@@ -29,7 +29,9 @@ LATTICE_BYTES = 2**19
 
 # No Gumbel variate that is made from a 53-bit uniform number exceeds this.
 GREATEST_NOISE = 37.0
-STEPS_AT_ONCE = 96
+
+# The turns that matter mostly lie within this log probability of a path's start.
+USUAL_DEPTH = 4.0
 
 SAMPLE_COLUMNS = {
     "rank": "int",
@@ -118,15 +120,15 @@ class Search:
         """As many (score, step, edge) as can still matter. Stop where no noise could lift one."""
         wanted = self.samples + 1 - len(self.found)
         best: list[tuple[float, int, int]] = []
-        for first in range(start, len(path), STEPS_AT_ONCE):
-            if len(best) == wanted and reached[first] + GREATEST_NOISE < best[-1][0]:
-                break
-            steps, edges = self.lattice.alternatives(path[first : first + STEPS_AT_ONCE])
+        first, floor = start, reached[start] - USUAL_DEPTH
+        while first < (stop := min(np.searchsorted(-reached, GREATEST_NOISE - floor), len(path))):
+            steps, edges = self.lattice.alternatives(path[first:stop])
             scores = reached[first + steps] + self.lattice.log_probs[edges]
             scores += self.random.gumbel(size=len(scores))
-            top = np.argsort(scores)[-wanted:]
+            top = scores.argpartition(-wanted)[-wanted:] if len(scores) > wanted else slice(None)
             best += zip(scores[top], first + steps[top], edges[top], strict=True)
             best = sorted(best, reverse=True)[:wanted]
+            first, floor = stop, best[-1][0] if len(best) == wanted else -np.inf
         return best
 
 
