@@ -25,7 +25,7 @@ from eventmart.llm.texts import block_slices, blocks, map_texts, offsets_of
 SAMPLES = 2
 
 # Larger blocks share more words, but a lattice takes about a hundred times the size of its text.
-LATTICE_BYTES = 2**19
+LATTICE_BYTES = 2 * 2**20
 
 # No Gumbel variate that is made from a 53-bit uniform number exceeds this.
 GREATEST_NOISE = 37.0
@@ -44,7 +44,11 @@ SAMPLE_COLUMNS = {
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int = SAMPLES,
+    seed: int = 0,
+    lattice_bytes: int = LATTICE_BYTES,
 ) -> DataFrame:
     """For each input row, ``samples`` distinct segmentations, or all if it has fewer.
 
@@ -55,13 +59,13 @@ def sample_segmentations(
 
     A null or empty text has one segmentation, without ids. Long texts are segmented whole. A null
     id seeds like any other, and repeated rows get the same samples. Other columns are ignored,
-    and an empty table gives no rows.
+    and an empty table gives no rows. ``lattice_bytes`` trades memory for speed, and no more.
     """
     if samples < 1:
         raise ValueError("At least one sample must be asked for")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, LATTICE_BYTES):
+        for block in blocks(batches, lattice_bytes):
             yield _sample_block(block, vocabulary, samples)
 
     keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
