@@ -13,6 +13,9 @@ from eventmart.llm.queries import piece_vocabulary
 from eventmart.session import cut_lineage
 from eventmart.sources.dataset import Dataset
 
+# The earlier stages' shuffles fill the executors' heaps, which leaves less memory for tokenizing.
+LATTICE_BYTES = 2**19
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, repetitive texts and short ones, null and empty included. Repeated rows stay."""
@@ -43,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Distinct sampled segmentations of each row. A null or empty text has one, without ids."""
-    return pieces.sample_segmentations(docs, piece_vocabulary())
+    return pieces.sample_segmentations(docs, piece_vocabulary(), lattice_bytes=LATTICE_BYTES)
 
 
 STAGES = [
