@@ -2,11 +2,14 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it is lower than
 at both neighbouring lines. Such a cut depends on the lines around it and not on their position,
-so a passage is cut alike wherever it is pasted, and every chunk has two lines or more. A line of
-over ``PASSAGE_WORDS`` words is a paragraph that was not wrapped, and is compared by itself too.
+so a passage is cut alike wherever it is pasted, and every chunk has two lines or more.
 
-Only hashes and positions of all chunks are shuffled. Text follows for the chunks whose hash
-repeats, and they are compared byte by byte before anything goes. Both groupings aggregate within
+Cuts alone would leave the edges of a pasted passage, up to its first and from its last cut. So the
+shortest runs of over ``PASSAGE_WORDS`` words that start or end at each line are hashed as well.
+They are compared only for the lines that no repeated chunk covers.
+
+Only hashes and positions of all chunks are shuffled. Text follows for one chunk of each line whose
+hash repeats, and it is compared byte by byte before anything goes. Both groupings aggregate within
 tasks first, so a chunk may be in any share of the documents. Everything is a Spark built-in.
 """
 
@@ -25,6 +28,9 @@ PASSAGE_WORDS = 50
 
 POSITION = ("document", "first", "size")
 
+# A run of lines is packed into one number, since set operations on structs take quadratic time.
+SIZE_BITS = 32
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
@@ -35,18 +41,19 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """``docs`` with the lines of all :func:`repeated_chunks` taken out of ``text``.
 
-    The first occurrence of every line stays. With ``drop_emptied``, a document that loses all its
-    words goes too. ``count_column`` adds or replaces a column with the number of lines removed.
+    Whole lines of over ``passage_words`` words in all that occurred before always go, however they
+    are cut, and the first occurrence of every line stays. With ``drop_emptied``, a document that
+    loses all its words goes too. ``count_column`` adds or replaces a column with the number of
+    lines removed.
 
     Null and empty texts stay as they are, and long texts are chunked whole. Rows with the same id
     and text are one document and are treated alike. All other columns pass through, whatever
     their names, and an empty table gives no rows.
     """
     repeats = repeated_chunks(docs, window_lines, passage_words)
-    numbers = F.sequence("first", F.col("first") + F.col("size") - 1)
     doomed = lookup_table(
         repeats.groupBy("document").agg(
-            F.array_distinct(F.flatten(F.collect_list(numbers))).alias("lines")
+            F.array_distinct(F.flatten(F.collect_list(_line_numbers()))).alias("lines")
         )
     )
     removed = doomed["lines"]
@@ -70,16 +77,15 @@ def remove_repeated_chunks(
 def repeated_chunks(
     docs: DataFrame, window_lines: int = WINDOW_LINES, passage_words: int = PASSAGE_WORDS
 ) -> DataFrame:
-    """Each chunk that equals an earlier one: its ``document`` key, ``first`` line and ``size``.
+    """Chunks that equal an earlier one and cover all such lines: ``document``, ``first``, ``size``.
 
     Earlier means a lower ``doc_id``, null being the highest, and then a lower line number. A hash
     orders different texts under one id. Lines are numbered from 0.
     """
     chunks = bind(_lines(docs), lambda lines: _chunks(lines, window_lines, passage_words))
     hashed = cut_lineage(docs.select(document_key(docs).alias("document"), F.inline(chunks)))
-    frequent = hashed.groupBy("hash").count().where("count > 1")
     suspects = lookup_table(
-        join_summaries(hashed, frequent, "hash", "count")
+        _worth_comparing(hashed)
         .groupBy("document")
         .agg(F.collect_set(F.struct("first", "size")).alias("chunks"))
     )
@@ -99,6 +105,26 @@ def repeated_chunks(
     )
 
 
+def _worth_comparing(hashed: DataFrame) -> DataFrame:
+    """The positions of one chunk for each line that seems to repeat, and of its original."""
+    position = F.struct(*POSITION)
+    by_hash = hashed.groupBy("hash").agg(F.count("*").alias("n"), F.min(position).alias("original"))
+    copies = (
+        join_summaries(hashed, by_hash.where("n > 1"), "hash", "n")
+        .where(position != F.col("original"))
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("is_passage", "first", "size", "original")).alias("chunks"))
+        .select("document", F.inline("chunks"))
+    )
+    by_line = copies.withColumn("line", F.explode(_line_numbers()))
+    chosen = earliest_per_key(by_line, ["document", "line"], ["is_passage", "size", "first"])
+    return chosen.select(F.inline(F.array(position, "original")))
+
+
+def _line_numbers() -> Column:
+    return F.sequence("first", F.col("first") + F.col("size") - 1)
+
+
 def _lines(docs: DataFrame) -> Column:
     return F.split(docs["text"], "\n")
 
@@ -108,31 +134,61 @@ def _of(values: Column, chunk: Column) -> Column:
 
 
 def _chunks(lines: Column, window_lines: int, passage_words: int) -> Column:
-    """The (first, size, hash) of each chunk with two lines of words, and of each long line."""
-    long_line = rf"\A\s*+(?:\S++\s++){{{passage_words}}}\S"
+    """The chunks with two lines of words, and the passages, as (first, size, is_passage, hash)."""
 
     def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda end, at: F.struct(cuts[at].alias("first"), (end - cuts[at]).alias("size")),
-        )
-
-    def has_two_lines(chunk: Column) -> Column:
-        return F.size(F.filter(_of(lines, chunk), lambda line: line.rlike(r"\S"))) >= 2
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: _packed(cuts[at], end))
 
-    def if_long(line: Column, at: Column) -> Column:
-        return F.when(line.rlike(long_line), F.struct(at.alias("first"), F.lit(1).alias("size")))
+    def has_two_lines(run: Column) -> Column:
+        return F.size(F.filter(_of(lines, _unpacked(run)), lambda line: line.rlike(r"\S"))) >= 2
 
     def hashed(hashes: Column) -> Column:
+        def described(runs: Column, is_passage: bool) -> Column:
+            return F.transform(
+                F.transform(runs, _unpacked),
+                lambda chunk: chunk.withField("is_passage", F.lit(is_passage)).withField(
+                    "hash", _chunk_hash(_of(hashes, chunk))
+                ),
+            )
+
+        def with_passages(runs: Column) -> Column:
+            passages = F.array_except(_passages(lines, passage_words), runs)
+            return F.concat(described(runs, False), described(passages, True))
+
         runs = F.filter(bind(_cuts(hashes, window_lines), between), has_two_lines)
-        return F.transform(
-            F.concat(runs, F.array_compact(F.transform(lines, if_long))),
-            lambda chunk: chunk.withField("hash", _chunk_hash(_of(hashes, chunk))),
-        )
+        return bind(runs, with_passages)
 
     return bind(F.transform(lines, lambda line: F.xxhash64(line)), hashed)
 
 
+def _passages(lines: Column, passage_words: int) -> Column:
+    """The shortest runs of over ``passage_words`` words that start or end at each line, packed."""
+
+    def once_per_word(line: Column, at: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.array_repeat(at, F.least(words, F.lit(passage_words + 1)))
+
+    def spanned(line_of_word: Column) -> Column:
+        def run(first: Column, word: Column) -> Column:
+            last = F.get(line_of_word, word + passage_words)
+            opens = ~first.eqNullSafe(F.get(line_of_word, word - 1))
+            closes = ~last.eqNullSafe(F.get(line_of_word, word + passage_words + 1))
+            return F.when(opens | closes, _packed(first, last + 1))
+
+        return F.array_compact(F.transform(line_of_word, run))
+
+    return bind(F.flatten(F.transform(lines, once_per_word)), spanned)
+
+
+def _packed(first: Column, end: Column) -> Column:
+    return F.shiftleft(first.cast("long"), SIZE_BITS) + (end - first)
+
+
+def _unpacked(run: Column) -> Column:
+    first, size = F.shiftright(run, SIZE_BITS), run % 2**SIZE_BITS
+    return F.struct(first.cast("int").alias("first"), size.cast("int").alias("size"))
+
+
 def _chunk_hash(line_hashes: Column) -> Column:
     return F.xxhash64(line_hashes)
 

@@ -1,6 +1,7 @@
 """Removal of repeated chunks against a sequential walk through the corpus."""
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from random import Random
 
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -21,14 +22,18 @@ def chunks_by_hand(lines):
     dips = [at for at in inner if rolling[at - 1] < min(rolling[at - 2], rolling[at])]
     runs = [range(*ends) for ends in pairwise([0, *dips, len(lines)])]
     yield from (run for run in runs if sum(bool(WORD.search(lines[at])) for at in run) > 1)
-    yield from ([at] for at, line in enumerate(lines) if len(WORD.findall(line)) > 50)
+    words = [len(WORD.findall(line)) for line in lines]
+    for at in (at for at, count in enumerate(words) if count):
+        for onward in (range(at, len(lines)), range(at, -1, -1)):
+            totals = enumerate(accumulate(words[line] for line in onward), 1)
+            yield sorted(onward[: next((size for size, total in totals if total > 50), 0)])
 
 
 def cleaned_by_hand(texts):
     seen = set()
     for doc_id, text in texts:
         lines, removed = text.split("\n"), set()
-        for chunk in chunks_by_hand(lines):
+        for chunk in sorted(set(map(tuple, chunks_by_hand(lines)))):
             content = tuple(lines[at] for at in chunk)
             removed.update(chunk if content in seen else ())
             seen.add(content)
@@ -44,10 +49,20 @@ def test_the_sample_is_cleaned_as_by_a_sequential_walk(spark, sample_dataset, sa
     assert before <= {line for _, text, _ in cleaned for line in text.split("\n")}
 
 
-def test_a_passage_is_found_at_any_offset(spark):
+def test_a_passage_goes_whole_at_any_offset_and_line_length(spark):
+    passages = [prose(1, 480, 8), prose(2, 51, 20), prose(3, 51, 1), prose(4, 61, 60)]
+    passages.append(prose(5, 60, 15).replace("\n", "\n\n \n"))
+    around = [(prose(100 + n, 8 + 8 * n, per_line=8), prose(200 + n, 8)) for n in range(30)]
+    texts = [f"{head}\n{passages[n % 5]}\n{tail}" for n, (head, tail) in enumerate(around)]
+    cleaned = [text for _, text in tuples(remove_repeated_chunks(numbered(spark, *texts)))]
+    assert cleaned == texts[:5] + ["\n".join(ends) for ends in around[5:]]
+
+
+def test_cuts_alone_find_most_of_a_passage_at_any_offset(spark):
     passage = prose(0, 480, per_line=8)
     texts = [f"{prose(n, 8 * n, per_line=8)}\n{passage}\n{prose(-n - 99, 8)}" for n in range(1, 7)]
-    cleaned = [text for _, text in tuples(remove_repeated_chunks(numbered(spark, *texts)))]
+    docs = numbered(spark, *texts)
+    cleaned = [text for _, text in tuples(remove_repeated_chunks(docs, passage_words=1_000))]
 
     assert cleaned[0] == texts[0]
     for before, after in zip(texts[1:], cleaned[1:], strict=True):
@@ -55,6 +70,20 @@ def test_a_passage_is_found_at_any_offset(spark):
         assert lost <= set(passage.split("\n")) and len(lost) >= 50
 
 
+def test_texts_made_of_a_few_lines_are_cleaned_as_by_a_sequential_walk(spark):
+    draw = Random(1)
+    stock = ["", " ", *(prose(words, words) for words in (1, 2, 9, 20, 25, 26, 50, 51, 70))]
+    texts = ["\n".join(draw.choices(stock, k=draw.randint(1, 25))) for _ in range(150)]
+    cleaned = remove_repeated_chunks(numbered(spark, *texts))
+    assert tuples(cleaned) == list(cleaned_by_hand(enumerate(texts)))
+
+
+def test_each_line_of_a_long_copy_is_compared_only_once(spark):
+    text = prose(1, 60_000, per_line=6)
+    chunks = tuples(line_chunks.repeated_chunks(numbered(spark, text, text)), "size")
+    assert sum(size for (size,) in chunks) == 10_000
+
+
 def test_a_long_line_counts_by_itself_but_a_short_or_blank_one_does_not(spark):
     long, short = prose(1, 51), prose(2, 50)
     texts = f"a\n{long}", f"b\n{long}\nc", f"d\n{short}", f"e\n{short}", "\n\nf\n", "\n\nf\n"
