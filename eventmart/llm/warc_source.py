@@ -1,9 +1,9 @@
 """The ``warc`` data source, which reads and appends to folders of web archives.
 
 Planning packs whole files into partitions. Tasks parse each record's headers first and test the
-pushed predicates on them. The block is inflated and split only if the record passes and a column
-needs it; otherwise the reader seeks past it. Gzipped files without skip lengths must still be
-inflated to find the next record. Any file system of ``pyarrow.fs`` will do.
+pushed predicates on them. The block is read only if the record passes, and decoded only as far as
+the columns need; otherwise the reader seeks past it. Gzipped files without skip lengths must still
+be inflated to find the next record. Any file system of ``pyarrow.fs`` will do.
 """
 
 import io
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventmart.llm.http_message import Message
 from eventmart.llm.warc_format import BLANK_LINE, encode_record, read_records
 
 HEADER_OF_COLUMN = {
@@ -31,6 +32,7 @@ HEADER_OF_COLUMN = {
     "content_type": "content-type",
 }
 BLOCK_COLUMNS = {"http_headers": "string", "payload": "binary"}
+DECODED_COLUMNS = {"http_status": "int", "content": "binary", "text": "string"}
 COLUMN_TYPES = {
     "file": "string",
     **dict.fromkeys(HEADER_OF_COLUMN, "string"),
@@ -38,7 +40,8 @@ COLUMN_TYPES = {
     "headers": "map<string, string>",
     **BLOCK_COLUMNS,
 }
-FILTER_COLUMNS = {"file", "content_length", *HEADER_OF_COLUMN}
+MESSAGE_COLUMNS = BLOCK_COLUMNS | DECODED_COLUMNS
+BODY_COLUMNS = ("payload", "content", "text")
 
 COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -60,17 +63,21 @@ BYTES_PER_ROW = 1024
 def read_warc(
     spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES)
 ) -> DataFrame:
-    """The records of an archive, or of all below a folder, with the chosen ``COLUMN_TYPES``.
+    """The records of an archive, or of all below a folder, by default with all ``COLUMN_TYPES``.
 
-    ``payload`` is the body of an HTTP message as it was stored, or else the whole block. Spark
-    prunes no columns of a Python source, so leave out those that are not needed.
+    ``payload`` is the body of an HTTP message as it was stored, or else the whole block. On request
+    there are its ``http_status``, its ``content`` without chunking and compression, and its
+    ``text``; the last two are null if it cannot be decoded. Any other name stands for the record
+    header that is spelled so with hyphens, such as ``warc_ip_address``, and is null without one.
+    Spark prunes no columns of a Python source, so leave out those that are not needed.
 
     Spark also keeps just one set of pushed predicates for each loaded source. The test on ``file``
     holds for every record and makes each query push its own. For the same reason, call this once
     for each side of a join or union.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in dict.fromkeys(["file", *columns]))
+    types, names = COLUMN_TYPES | DECODED_COLUMNS, dict.fromkeys(["file", *columns])
+    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names)
     reader = spark.read.format(WarcSource.name()).schema(schema)
     records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
     return records.where("file != ''").select(*columns)
@@ -122,8 +129,8 @@ class WarcReader(datasource.DataSourceReader):
     predicates: tuple[datasource.Filter, ...] = ()
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        self.predicates = tuple(test for test in filters if _column_of(test) in FILTER_COLUMNS)
-        return [test for test in filters if _column_of(test) not in FILTER_COLUMNS]
+        self.predicates = tuple(filter(_is_known_from_headers, filters))
+        return [test for test in filters if not _is_known_from_headers(test)]
 
     def partitions(self) -> list[datasource.InputPartition]:
         on_file = [test for test in self.predicates if _column_of(test) == "file"]
@@ -147,7 +154,7 @@ class WarcReader(datasource.DataSourceReader):
         batch, size = [], 0
         for row in chain.from_iterable(map(self._rows, partition.value)):
             batch.append(row)
-            size += BYTES_PER_ROW + len(row.get("payload", b""))
+            size += BYTES_PER_ROW + sum(len(row.get(name) or "") for name in BODY_COLUMNS)
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(batch, self.schema)
                 batch, size = [], 0
@@ -155,16 +162,22 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(batch, self.schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        needs_block = not BLOCK_COLUMNS.keys().isdisjoint(self.schema.names)
+        of_message = [name for name in self.schema.names if name in MESSAGE_COLUMNS]
+        further = set(self.schema.names).difference(COLUMN_TYPES, MESSAGE_COLUMNS)
+        header_of = HEADER_OF_COLUMN | {name: name.lower().replace("_", "-") for name in further}
         system, _ = fs.FileSystem.from_uri(self.path)
         with io.BufferedReader(system.open_input_file(path), 2**20) as file:
             for headers, read_block in read_records(file):
                 by_name = {name.lower(): value for name, value in headers.items()}
-                row = {column: by_name.get(name) for column, name in HEADER_OF_COLUMN.items()}
+                row = {column: by_name.get(name) for column, name in header_of.items()}
                 length = int(by_name["content-length"])
                 row.update(file=path, headers=headers, content_length=length)
-                if all(_truth(test, row) for test in self.predicates):
-                    yield row | _split(read_block(), row["content_type"]) if needs_block else row
+                if not all(_truth(test, row) for test in self.predicates):
+                    continue
+                if of_message:
+                    message = Message(read_block(), row["content_type"])
+                    row.update({name: getattr(message, name) for name in of_message})
+                yield row
 
 
 @dataclass
@@ -209,13 +222,6 @@ def _encode(headers: list[tuple], http_headers: str | None, payload: bytes | Non
     return encode_record(headers, preamble + (payload or b""))
 
 
-def _split(block: bytes, content_type: str | None) -> dict:
-    if not (content_type or "").lower().startswith("application/http"):
-        return {"payload": block}
-    preamble, _, payload = block.partition(BLANK_LINE)
-    return {"http_headers": preamble.decode("latin-1"), "payload": payload}
-
-
 def _visible_files(location: str) -> list[fs.FileInfo]:
     system, path = fs.FileSystem.from_uri(location)
     if (entry := system.get_file_info(path)).is_file:
@@ -228,6 +234,10 @@ def _visible_files(location: str) -> list[fs.FileInfo]:
     ]
 
 
+def _is_known_from_headers(test: datasource.Filter) -> bool:
+    return _column_of(test) not in ("headers", *MESSAGE_COLUMNS)
+
+
 def _column_of(test: datasource.Filter) -> str:
     return _column_of(test.child) if isinstance(test, datasource.Not) else test.attribute[0]
 

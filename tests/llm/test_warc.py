@@ -154,3 +154,19 @@ def test_pushed_predicates_select_what_spark_would_and_do_not_linger(spark, tmp_
         assert tuples(archive.where(condition)) == tuples(plain.where(condition))
     archive.where("record_type = 'response'").explain()
     assert "Filter " not in capsys.readouterr().out
+
+
+def test_any_header_is_a_column_whose_predicates_spare_the_payload(spark, tmp_path):
+    def response(address, status, body):
+        headers = [("WARC-IP-Address", address), ("Content-Type", "application/http")]
+        preamble = b"HTTP/1.1 %d\r\nContent-Encoding: gzip\r\n\r\n" % status
+        return encode_record(headers, preamble + gzip.compress(body))
+
+    # The checksum of this record is corrupted on purpose, and the addresses are made up.
+    broken = response(None, 200, Random(1).randbytes(50_000))[:-8] + bytes(8)
+    intact = response("192.0.2.1", 200, "é".encode()) + response("192.0.2.2", 404, b"gone")
+    (tmp_path / "a").write_bytes(broken + intact)
+
+    pages = read_warc(spark, str(tmp_path), ["warc_ip_address", "http_status", "text"])
+    wanted = pages.where("warc_ip_address LIKE '192.%' AND http_status = 200")
+    assert tuples(wanted) == [("192.0.2.1", 200, "é")]
