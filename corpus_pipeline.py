@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import contamination, line_chunks, pieces, quality, simhash
 from eventmart.llm.queries import piece_vocabulary
-from eventmart.session import cut_lineage
+from eventmart.session import Iterate
 from eventmart.sources.dataset import Dataset
 
 # The earlier stages' shuffles fill the executors' heaps, which leaves less memory for tokenizing.
@@ -59,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    docs = Dataset(spark, sf_dir).table("documents")
+    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder.
+
+    Each result is freed once the next is stored, so that folder holds at most two of them.
+    """
+    docs, stored = Dataset(spark, sf_dir).table("documents"), Iterate()
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
