@@ -4,9 +4,11 @@ Each join has one side of measured size, which Spark broadcasts while it is smal
 joins are shaped so that adaptive execution can split the edges of a hub.
 """
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.measures import total
@@ -16,6 +18,12 @@ from eventmart.session import Iterate, cut_lineage
 
 STEPS_PER_CHECK = 6
 
+# The next steps start from a blend of the results at this many checks.
+BLENDED_CHECKS = 8
+
+# Keeps the blend's equations solvable when the changes are linearly dependent.
+RIDGE = 1e-12
+
 
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """For edges of two columns, every ``source`` and other ``target`` that it can reach.
@@ -45,6 +53,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     Each step shrinks the error by ``damping``, so the change over a few steps bounds what is left
     of it. The iteration ends once that bound, summed over all nodes, is within ``tolerance``.
+    It holds from any start, so after each check the steps go on from that blend of the latest
+    results whose changes cancel best (Anderson acceleration).
     """
     edges = edges.toDF("source", "target", "weight")
     edges = cut_lineage(edges.withColumn("weight", F.col("weight").cast("double")))
@@ -61,20 +71,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         arrivals = nodes.select("node", F.lit(1.0).alias("mass")).union(inflow)
         return arrivals.groupBy("node").agg(F.sum("mass").alias("mass"))
 
-    shrinkage = damping**STEPS_PER_CHECK
-    mass, iterate = nodes.select("node", F.lit(1.0).alias("mass")), Iterate()
-    while True:
-        before = mass.toDF("node", "before")
+    def remembered(latest: Column, name: str) -> Column:
+        return F.slice(F.array_prepend(name, latest), 1, memory).alias(name)
+
+    nothing = F.array().cast("array<double>")
+    start = nodes.withColumns({"before": F.lit(1.0), "masses": nothing, "changes": nothing})
+    masses, changes = F.col("masses"), F.col("changes")
+    shrinkage, iterate = damping**STEPS_PER_CHECK, Iterate()
+    memory, last_change = BLENDED_CHECKS, math.inf
+    for checks in count(1):
+        mass = start.select("node", "before")
         for _ in range(STEPS_PER_CHECK):
             mass = step(mass)
-        state = iterate.advance(mass.join(before, "node").join(nodes, "node"))
-        change, whole, jumping, landing = state.agg(
-            total(F.abs(F.col("mass") - F.col("before"))),
-            total("mass"),
-            total(F.col("mass") * F.col("jumps")),
+        state = iterate.advance(
+            mass.join(start, "node").select(
+                *nodes.columns,
+                remembered(F.col("mass"), "masses"),
+                remembered(F.col("mass") - F.col("before"), "changes"),
+            )
+        )
+        ages = range(min(checks, memory))
+        change, whole, landing, jumping, products = state.agg(
+            total(F.abs(changes[0])),
+            total(masses[0]),
             F.count("*"),
+            F.array(*(F.sum(masses[age] * F.col("jumps")) for age in ages)),
+            F.array(*(F.sum(changes[min(a, b)] * changes[max(a, b)]) for a in ages for b in ages)),
         ).first()
         if 2 * change * shrinkage <= tolerance * whole * (1 - shrinkage):
-            return state.select("node", (F.col("mass") / whole).alias("score"))
+            return state.select("node", (masses[0] / whole).alias("score"))
+        # Blends that do worse than plain steps are phased out, so the loop always ends.
+        if change > shrinkage * last_change:
+            memory = max(memory - 1, 1)
+        last_change = change
+        weights = _cancelling_weights(np.reshape(products, (len(ages), len(ages))))
         # As much must jump as lands. Scaling to that removes the slowest part of the error.
-        mass = state.select("node", (F.col("mass") * (landing / jumping)).alias("mass"))
+        weights *= landing / (weights @ jumping)
+        start = state.withColumn("before", sum(masses[age] * float(weights[age]) for age in ages))
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """The weights with sum 1 that give the shortest blend of vectors with these inner products."""
+    norms = np.sqrt(products.diagonal())
+    cosines = products / np.outer(norms, norms)
+    weights = np.linalg.solve(cosines + RIDGE * np.eye(len(norms)), 1 / norms) / norms
+    return weights / weights.sum()

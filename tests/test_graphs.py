@@ -74,6 +74,15 @@ def test_page_rank_stops_as_soon_as_the_scores_stand_still(spark):
     assert stored.call_count == 2
 
 
+def test_page_rank_settles_quickly_between_loosely_linked_hubs(spark):
+    both_ways = [("a", "b", 90), ("a", "c", 40), ("x", "y", 500), ("a", "x", 1)]
+    flows = [*both_ways, *((b, a, weight) for a, b, weight in both_ways)]
+    with patch.object(Iterate, "advance", autospec=True, side_effect=Iterate.advance) as stored:
+        scores = page_rank(frame(spark, "a string, b string, weight int", *flows))
+        assert dict(tuples(scores)) == pytest.approx(scores_by_hand(flows), abs=1e-12)
+    assert stored.call_count <= 8
+
+
 def test_hub_rank_weighs_only_current_active_bookings(spark):
     flows = [(source.upper() * 3, target.upper() * 3, weight) for source, target, weight in FLOWS]
     booked = [
