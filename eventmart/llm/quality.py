@@ -6,7 +6,10 @@ importance resampling" (2023). A document's score is the mean log-likelihood rat
 between the two multinomials. Nothing is resampled: a fixed threshold decides every document.
 Case is kept and punctuation counts as words, since shouting and decoration are marks of junk.
 
-Texts are scanned and never shuffled. Each task sends one count per bucket.
+A text that is copied very often would swamp the multinomial with its own n-grams and be rejected,
+however well it is written. Every document is counted, but such copies share a bounded weight.
+
+Texts are scanned and never shuffled. Tasks send a few MinHashes per text and one count per bucket.
 """
 
 import math
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.copy_weights import FULL_WEIGHT, MAX_GROUP_SHARE, find_copy_weights
 from eventmart.llm.texts import Words, blocks, map_texts, per_text, split_words, top_bits
 from eventmart.operators.joins import lookup_table
 
@@ -50,23 +54,32 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_log_ratios(
-    corpus: DataFrame, trusted: DataFrame, bucket_bits: int = BUCKET_BITS
+    corpus: DataFrame,
+    trusted: DataFrame,
+    bucket_bits: int = BUCKET_BITS,
+    max_group_share: float = MAX_GROUP_SHARE,
 ) -> np.ndarray:
     """For each bucket, the log of its share of the trusted n-grams over its share of the corpus's.
 
-    Without any trusted n-gram all ratios are 0, which leaves the verdict to the base rules.
+    On either side, a group of exact or near copies weighs about ``max_group_share`` of the rows at
+    most; with 1, all rows weigh the same. Without any trusted n-gram all ratios are 0, which leaves
+    the verdict to the base rules.
     """
     buckets = 2**bucket_bits
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(buckets, np.int64)
-        for block in blocks(batches):
-            _, hashes = split_words(block["text"]).punctuation_apart().ngrams(*NGRAM_ORDERS)
-            totals += np.bincount(top_bits(hashes, bucket_bits), minlength=buckets)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch([seen, totals[seen]], ["bucket", "n"])
-
     def counted(docs: DataFrame, side: int) -> DataFrame:
+        weights = find_copy_weights(docs, max_group_share)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(buckets, np.int64)
+            for block in blocks(batches):
+                words = split_words(block["text"])
+                rows, hashes = words.punctuation_apart().ngrams(*NGRAM_ORDERS)
+                weight = weights.of(words, len(block))[rows]
+                totals += np.bincount(top_bits(hashes, bucket_bits), weight, buckets).astype(int)
+            seen = np.flatnonzero(totals)
+            yield pa.record_batch([seen, totals[seen]], ["bucket", "n"])
+
         partial = map_texts(docs.select("text"), count, "bucket long, n long")
         return partial.withColumn("side", F.lit(side))
 
@@ -74,7 +87,7 @@ def fit_log_ratios(
     table = both.groupBy("side", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, buckets))
     counts[table["side"].to_numpy(), table["bucket"].to_numpy()] = table["n"].to_numpy()
-    raw, target = counts
+    raw, target = counts / FULL_WEIGHT
     expected = raw * target.sum() / max(raw.sum(), 1)
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -10,7 +11,7 @@ from eventmart.llm import quality
 from eventmart.llm.queries import quality_verdicts
 from eventmart.sources.dataset import Dataset
 from tests.builders import frame, tuples, values
-from tests.llm.corpus import ODD_ROWS, WORD, in_order, numbered
+from tests.llm.corpus import ODD_ROWS, WORD, in_order, numbered, prose
 
 
 def counts_by_hand(text):
@@ -90,3 +91,29 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, sample_dataset, samp
 
     assert outcomes[0, False] >= 5 and outcomes[0, True] == 0
     assert outcomes[1, True] >= 50 and outcomes[1, False] == 0
+
+
+def test_a_third_of_the_rows_may_be_near_copies_of_an_untrusted_text(spark):
+    def varied(seed):
+        return [f"w{number}" for number in Random(seed).choices(range(3000), k=80)]
+
+    copies = [varied(0) for _ in range(300)]
+    for number, words in enumerate(copies[:200]):
+        words[number % 80] = f"w{number}"
+    others = [varied(seed) for seed in range(1, 601)]
+    docs = numbered(spark, *map(" ".join, copies + others))
+    trusted = docs.where("doc_id >= 500")
+
+    def rejected(**settings):
+        ratios = quality.fit_log_ratios(docs, trusted, **settings)
+        return values(quality.assess_quality(docs, ratios).where("NOT kept"), "doc_id")
+
+    assert rejected(max_group_share=1) == list(range(300))
+    assert rejected() == []
+
+
+def test_ratios_do_not_depend_on_the_partitioning(spark):
+    docs = numbered(spark, *(prose(min(seed, 9)) for seed in range(30)))
+    spread = docs.repartition(3)
+    ratios = [quality.fit_log_ratios(rows, rows.where("doc_id < 12")) for rows in (docs, spread)]
+    assert ratios[0].tolist() == ratios[1].tolist()
