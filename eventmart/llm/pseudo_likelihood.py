@@ -2,11 +2,17 @@
 
 Every word is masked in turn and predicted from its neighbours on both sides; a document's score
 is the sum of those conditional log probabilities (Salazar et al., "Masked language model scoring",
-2020). All words of the corpus are counted for the vocabulary, and all are trained on. Training is
-by parameter averaging: in each step every task improves its own copy on a share of its documents,
-and Spark sums the changes, weighted by words. Only the fixed-size model leaves the executors.
+2020). All words of the corpus are counted for the vocabulary, and all are trained on.
+
+Every word that reaches a minimum count is a token, and the network grows to hold them all. A rarer
+word is predicted in two steps: the network predicts its outline, and the word takes the share of
+that outline which it has in the corpus. The counts of rare words stay in a table and are joined.
+
+Training is by parameter averaging: in each step every task improves its own copy on a share of its
+documents, and Spark sums the changes, weighted by words. Only the model leaves the executors.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -17,7 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.texts import BLOCK_BYTES, Words, blocks, map_texts, per_text, split_words
+from eventmart.llm.texts import (
+    BLOCK_BYTES,
+    Words,
+    blocks,
+    map_texts,
+    offsets_of,
+    per_text,
+    split_words,
+)
 from eventmart.llm.window_network import WindowNetwork
 from eventmart.session import cut_lineage
 
@@ -25,10 +39,21 @@ AVERAGING_STEPS = 3
 BATCH_TOKENS = 4096
 LEARNING_RATE = 0.1
 
-# The part of the network's tokens that stand for rare words, by their first and last character.
+# The tokens that stand for rare words, by their first and last character, as a part of the
+# network's size before it grows.
 OUTLINE_SHARE = 0.25
 
-SCORES = "n_tokens long, log_likelihood double"
+# A token needs this many occurrences per square root of the corpus's words: 10 in a million words,
+# 100 in a hundred million. So the vocabulary and the evidence for each token both keep growing.
+MIN_COUNT_FACTOR = 0.01
+
+# Within each outline, the words that the corpus lacks count as this many occurrences together.
+UNSEEN_COUNT = 0.5
+
+# Changes to the parameters travel in parts of this many entries.
+PART_ENTRIES = 4096
+
+SCORES = "n_tokens long, log_likelihood double, rare_words array<long>"
 
 
 @dataclass(frozen=True)
@@ -37,7 +62,7 @@ class WordTokens:
 
     ``token_of`` maps an outline, or the number of outlines plus a word's place in ``frequent``, to
     a token. Tokens are numbered by falling ``counts``. ``log_shares`` is the log probability of
-    one word given its token: 0 for a frequent word, and even among the rare words of an outline.
+    a word given its token: 0 for a frequent word, and for an outline that of an unseen word.
     """
 
     outlines: int
@@ -51,11 +76,17 @@ class WordTokens:
         entry = np.where(place < 0, _outlines(words, self.outlines), self.outlines + place)
         return self.token_of[entry][words.codes]
 
+    def is_outline(self, tokens: np.ndarray) -> np.ndarray:
+        return np.isin(tokens, self.token_of[: self.outlines], kind="table")
+
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """``rare_counts`` has the hash ``word`` and the count ``n`` of each word that is no token."""
+
     network: WindowNetwork
     vocabulary: WordTokens
+    rare_counts: DataFrame
     parameters: np.ndarray
 
 
@@ -64,14 +95,18 @@ def train_masked_model(
     network: WindowNetwork = WindowNetwork(),
     averaging_steps: int = AVERAGING_STEPS,
     epochs: int = 1,
+    min_count: int | None = None,
 ) -> MaskedModel:
     """Train on every word of ``text`` once for each epoch.
 
-    Like any averaged model it varies a little with how the rows are partitioned. Without any
-    words it predicts all tokens alike.
+    ``network`` gets more classes if the words that reach ``min_count`` need them. Like any averaged
+    model it varies a little with how the rows are partitioned. Without any words it predicts all
+    tokens alike.
     """
-    vocabulary = count_vocabulary(docs, network.tokens)
-    model = MaskedModel(network, vocabulary, network.initial_parameters(vocabulary.counts))
+    vocabulary, rare_counts = count_vocabulary(docs, network.tokens, min_count)
+    network = replace(network, classes=math.isqrt(len(vocabulary.counts)))
+    parameters = network.initial_parameters(vocabulary.counts)
+    model = MaskedModel(network, vocabulary, rare_counts, parameters)
     share = F.pmod(F.xxhash64("doc_id"), F.lit(averaging_steps))
     for step in range(epochs * averaging_steps):
         model = _improved(model, docs.where(share == step % averaging_steps).select("text"), step)
@@ -86,26 +121,52 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     alone, whether its id is null or repeated. Other columns are ignored, and an empty table gives
     no rows.
     """
-    network = model.network
+    network, vocabulary, parameters = model.network, model.vocabulary, model.parameters
 
     def score(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        tokens = model.vocabulary.encode(words)
+        tokens = vocabulary.encode(words)
         windows = network.windows(words.rows, tokens)
-        log_probs = model.vocabulary.log_shares[tokens]
+        log_probs = vocabulary.log_shares[tokens]
         for batch in network.batches(tokens, np.arange(len(tokens)), BATCH_TOKENS):
-            log_probs[batch] += network.log_probs(model.parameters, windows[batch], tokens[batch])
+            log_probs[batch] += network.log_probs(parameters, windows[batch], tokens[batch])
         sums = np.bincount(words.rows, log_probs, len(texts)).astype(float)
         counts = np.bincount(words.rows, minlength=len(texts))
-        return pa.StructArray.from_arrays([counts, sums], ["n_tokens", "log_likelihood"])
+        rare = vocabulary.is_outline(tokens)
+        rare_words = pa.ListArray.from_arrays(
+            offsets_of(np.bincount(words.rows[rare], minlength=len(texts))),
+            words.distinct_hashes().view(np.int64)[words.codes[rare]],
+        )
+        names = ["n_tokens", "log_likelihood", "rare_words"]
+        return pa.StructArray.from_arrays([counts, sums, rare_words], names)
 
     scored = docs.select("doc_id", per_text(score, SCORES).alias("score"))
+    row = F.monotonically_increasing_id().alias("row")
+    scored = cut_lineage(scored.select(row, "doc_id", "score.*"))
+    # So far every rare word has the share of an unseen one. Its count raises that to its own.
+    gains = (
+        scored.select("row", F.explode("rare_words").alias("word"))
+        .join(model.rare_counts, "word")
+        .groupBy("row")
+        .agg(F.sum(F.log(F.col("n") / UNSEEN_COUNT)).alias("gain"))
+    )
+    likelihood = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return scored.select("doc_id", "score.*").withColumn("pseudo_perplexity", perplexity)
+    return (
+        scored.join(gains, "row", "left")
+        .select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
+        .withColumn("pseudo_perplexity", perplexity)
+    )
 
 
-def count_vocabulary(docs: DataFrame, tokens: int) -> WordTokens:
-    """Count every word of the corpus, and give the most frequent ones a token of their own."""
+def count_vocabulary(
+    docs: DataFrame, tokens: int, min_count: int | None = None
+) -> tuple[WordTokens, DataFrame]:
+    """A token for each word that reaches ``min_count``, and the counts of all other words.
+
+    The number of tokens is a square, and ``tokens`` at least. By default the minimum count follows
+    from ``MIN_COUNT_FACTOR``, and is never below 2.
+    """
     outlines = int(tokens * OUTLINE_SHARE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,19 +178,23 @@ def count_vocabulary(docs: DataFrame, tokens: int) -> WordTokens:
 
     partial = map_texts(docs.select("text"), count, "word long, outline long, n long")
     counted = cut_lineage(partial.groupBy("word", "outline").agg(F.sum("n").alias("n")))
-    top = counted.orderBy(F.desc("n"), "word").limit(tokens - outlines)
-    hashes, their_outlines, occurrences = (column.to_numpy() for column in top.toArrow().columns)
-    totals = counted.groupBy("outline").agg(F.sum("n"), F.count("*")).toArrow()
-
-    counts, rare_words = np.zeros(tokens), np.zeros(tokens)
-    counts[totals[0].to_numpy()], rare_words[totals[0].to_numpy()] = totals[1], totals[2]
-    counts -= np.bincount(their_outlines, occurrences, tokens)
-    rare_words -= np.bincount(their_outlines, minlength=tokens)
-    counts[outlines : outlines + len(hashes)] = occurrences
+    by_outline = counted.groupBy("outline").agg(F.sum("n")).toArrow()
+    totals = np.bincount(by_outline[0].to_numpy(), by_outline[1].to_numpy(), outlines)
+    if min_count is None:
+        min_count = max(math.ceil(MIN_COUNT_FACTOR * math.sqrt(totals.sum())), 2)
+    is_frequent = F.col("n") >= min_count
+    frequent = counted.where(is_frequent).toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    hashes, their_outlines, occurrences = (column.to_numpy() for column in frequent.columns)
+
+    used = outlines + len(hashes)
+    counts = np.zeros(math.ceil(math.sqrt(max(tokens, used))) ** 2)
+    counts[:outlines] = totals - np.bincount(their_outlines, occurrences, outlines)
+    counts[outlines:used] = occurrences
     order = np.argsort(-counts, kind="stable")
-    # Each outline keeps one share for the words that the corpus lacks.
-    log_shares = -np.log(rare_words[order] + 1)
-    return WordTokens(outlines, pd.Index(hashes), np.argsort(order), counts[order], log_shares)
+    log_shares = np.where(order < outlines, -np.log1p(counts[order] / UNSEEN_COUNT), 0)
+    words = WordTokens(outlines, pd.Index(hashes), np.argsort(order), counts[order], log_shares)
+    return words, counted.where(~is_frequent).select("word", "n")
 
 
 def _outlines(words: Words, buckets: int) -> np.ndarray:
@@ -141,29 +206,32 @@ def _outlines(words: Words, buckets: int) -> np.ndarray:
 
 def _improved(model: MaskedModel, texts: DataFrame, step: int) -> MaskedModel:
     """Run AdaGrad in every task from the same start, and average where they arrive."""
-    network = model.network
+    network, vocabulary, start = model.network, model.vocabulary, model.parameters
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, squares = model.parameters.copy(), np.ones_like(model.parameters)
+        parameters, squares = start.copy(), np.ones_like(start)
         random, seen = np.random.default_rng(step), 0
         for block in blocks(batches, 2 * BLOCK_BYTES):
             words = split_words(block["text"])
-            tokens = model.vocabulary.encode(words)
+            tokens = vocabulary.encode(words)
             windows = network.windows(words.rows, tokens)
             seen += len(tokens)
             for batch in network.batches(tokens, random.permutation(len(tokens)), BATCH_TOKENS):
-                gradient = network.gradient(parameters, windows[batch], tokens[batch])
-                squares += gradient * gradient
-                gradient /= np.sqrt(squares)
-                parameters -= LEARNING_RATE * gradient
+                network.descend(parameters, squares, windows[batch], tokens[batch], LEARNING_RATE)
         if seen:
-            # The number of words travels as one more entry.
-            sums = seen * np.append((parameters - model.parameters).astype(float), 1)
-            moved = np.flatnonzero(sums)
-            yield pa.record_batch([moved, sums[moved]], ["entry", "value"])
-
-    changes = map_texts(texts, descend, "entry long, value double").groupBy("entry").sum("value")
-    entries, values = changes.toArrow().columns
-    sums = np.bincount(entries.to_numpy(), values.to_numpy(), len(model.parameters) + 1)
-    mean = sums[:-1] / max(sums[-1], 1)
-    return replace(model, parameters=model.parameters + mean.astype(np.float32))
+            parameters -= start
+            for first in range(0, len(start), PART_ENTRIES):
+                change = parameters[first : first + PART_ENTRIES].tobytes()
+                yield pa.record_batch([[first], [seen], [change]], ["first", "words", "change"])
+
+    def average(part: pa.Table) -> pa.Table:
+        changes = [np.frombuffer(change, np.float32) for change in part["change"].to_pylist()]
+        mean = np.average(changes, 0, part["words"].to_numpy()).astype(np.float32)
+        return pa.table({"first": part["first"][:1], "change": [mean.tobytes()]})
+
+    changes = map_texts(texts, descend, "first long, words long, change binary")
+    means = changes.groupBy("first").applyInArrow(average, "first long, change binary").toArrow()
+    if not len(means):
+        return model
+    mean = np.frombuffer(b"".join(means.sort_by("first")["change"].to_pylist()), np.float32)
+    return replace(model, parameters=start + mean)

@@ -12,6 +12,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from eventmart.llm.texts import offsets_of
 
@@ -85,7 +86,33 @@ class WindowNetwork:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the targets' summed negative log probability."""
-        layers, runs = self._layers(parameters), self._runs(targets)
+        gradient = np.zeros_like(parameters)
+        slopes = self._layers(gradient)
+        for layer, rows, slope in self._slopes(self._layers(parameters), windows, targets):
+            getattr(slopes, layer)[rows] = slope
+        return gradient
+
+    def descend(
+        self,
+        parameters: np.ndarray,
+        squares: np.ndarray,
+        windows: np.ndarray,
+        targets: np.ndarray,
+        rate: float,
+    ) -> None:
+        """One AdaGrad step in place, which touches only the parameters that the batch uses."""
+        layers, history = self._layers(parameters), self._layers(squares)
+        for layer, rows, slope in self._slopes(layers, windows, targets):
+            summed = getattr(history, layer)
+            summed[rows] += slope * slope
+            slope /= np.sqrt(summed[rows])
+            getattr(layers, layer)[rows] -= rate * slope
+
+    def _slopes(
+        self, layers: Layers, windows: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[str, int | slice | np.ndarray, np.ndarray]]:
+        """The gradient in parts (layer, rows, slope). Rows are not read again once yielded."""
+        runs, whole = self._runs(targets), slice(None)
         inputs, hidden, odds, totals = self._forward(layers, windows, runs)
         # An error is its odds over their total, less 1 for the target. Dividing by the total is
         # left to the narrower arrays on the other side of each product.
@@ -93,27 +120,23 @@ class WindowNetwork:
         shares = (1 / totals)[:, :, None]
         causes, pulled = hidden * shares, np.empty((2, *hidden.shape), hidden.dtype)
 
-        gradient = np.zeros_like(parameters)
-        slopes = self._layers(gradient)
-        np.dot(causes[0].T, odds[0], slopes.class_weights)
         np.dot(odds[0], layers.class_weights.T, pulled[0])
+        yield "class_weights", whole, causes[0].T @ odds[0]
         for group, run in runs:
             errors = odds[1, run]
-            np.dot(causes[1, run].T, errors, slopes.token_weights[group])
             np.dot(errors, layers.token_weights[group].T, pulled[1, run])
+            yield "token_weights", group, np.dot(causes[1, run].T, errors)
 
         pulled *= shares
         blame = np.add(*pulled)
         blame *= 1 - hidden * hidden
-        slopes.hidden_weights[:] = inputs.T @ blame
-        slopes.hidden_bias[:] = np.ones(len(blame), blame.dtype) @ blame
         by_side = layers.hidden_weights.reshape(2 * self.reach, self.embedding, -1)
         by_dimension = np.concatenate(by_side.swapaxes(0, 1)) @ blame.T
-        neighbours = windows.T.astype(np.intp).ravel()
-        for dimension, pulls in enumerate(by_dimension.reshape(self.embedding, -1)):
-            by_token = np.bincount(neighbours, pulls.ravel(), self.tokens + 1)
-            slopes.embeddings[:, dimension] = by_token
-        return gradient
+        yield "hidden_weights", whole, inputs.T @ blame
+        yield "hidden_bias", whole, np.ones(len(blame), blame.dtype) @ blame
+        places, neighbours = pd.factorize(windows.T.ravel())
+        sums = [np.bincount(places, pulls) for pulls in by_dimension.reshape(self.embedding, -1)]
+        yield "embeddings", neighbours, np.stack(sums, axis=1, dtype=blame.dtype)
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:

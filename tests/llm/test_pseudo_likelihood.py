@@ -1,6 +1,7 @@
 """The network against its definition, and the trained model on held-out text."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from random import Random
 
@@ -42,6 +43,15 @@ def test_the_gradient_equals_finite_differences(parameters):
     assert SMALL.gradient(parameters, *batch) == pytest.approx((below - above) / 2e-6, abs=1e-5)
 
 
+def test_a_step_in_place_equals_adagrad_on_the_whole_gradient(parameters):
+    random = np.random.default_rng(3)
+    batch = random.integers(9, size=(30, 4)), np.sort(random.integers(11, size=30))
+    gradient = SMALL.gradient(parameters, *batch)
+    expected = parameters - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    SMALL.descend(parameters, np.ones_like(parameters), *batch, 0.1)
+    assert parameters == pytest.approx(expected)
+
+
 def test_windows_mask_the_token_and_stop_at_the_ends_of_its_text():
     windows = SMALL.windows(np.array([0, 0, 0, 2]), np.array([1, 2, 3, 4]))
     assert windows.tolist() == [[16, 16, 2, 3], [16, 1, 3, 16], [1, 2, 16, 16], [16] * 4]
@@ -49,10 +59,31 @@ def test_windows_mask_the_token_and_stop_at_the_ends_of_its_text():
 
 def test_the_vocabulary_accounts_for_every_word(sample_docs, sample_texts):
     words = [word for text in sample_texts.values() for word in WORD.findall(text)]
-    vocabulary = count_vocabulary(sample_docs, 400)
+    vocabulary, rare_counts = count_vocabulary(sample_docs, 400)
     assert vocabulary.counts.sum() == len(words)
-    rare = np.expm1(-vocabulary.log_shares).sum()
-    assert len(vocabulary.frequent) + rare == pytest.approx(len(set(words)))
+    frequent = vocabulary.counts[vocabulary.token_of[vocabulary.outlines :]]
+    counts = [*frequent[: len(vocabulary.frequent)], *values(rare_counts, "n")]
+    assert sorted(counts) == sorted(Counter(words).values())
+
+
+def test_the_network_grows_to_hold_every_word_that_reaches_the_minimum_count(spark):
+    text = " ".join(f"w{number}x" for number in range(5_000))
+    model = train_masked_model(numbered(spark, text, text, text, "once"))
+    assert len(model.vocabulary.frequent) == 5_000 < model.network.tokens
+
+
+def test_rare_words_of_one_outline_are_as_likely_as_their_counts(spark):
+    # Made-up words, of which the rare ones share their first and last letter.
+    common = " ".join(f"w{number}" for number in range(20))
+    corpus = numbered(spark, *[f"{common} " * 100] * 60, "table table table tile")
+    model = train_masked_model(corpus, SMALL)
+    texts = (f"w1 w2 {word} w3 w4" for word in ("table", "tile", "tqzxe"))
+    scored = tuples(score_documents(numbered(spark, *texts), model), "doc_id", "log_likelihood")
+    thrice, once, never = (likelihood for _, likelihood in scored)
+
+    assert thrice - once == pytest.approx(math.log(3), abs=1e-4)
+    assert once - never == pytest.approx(math.log(2), abs=1e-4)
+    assert values(model.rare_counts, "n") == [1, 3]
 
 
 def test_disagreement_on_either_side_lowers_the_score(spark):
