@@ -20,7 +20,7 @@ LATTICE_BYTES = 2**19
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, repetitive texts and short ones, null and empty included. Repeated rows stay."""
     trusted = quality.trusted_documents(docs, Dataset(spark, sf_dir).table("labels"))
-    return quality.keep_good_documents(docs, quality.fit_log_ratios(docs, trusted))
+    return quality.keep_good_documents(docs, *quality.fit_quality_model(docs, trusted))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Word unigrams and bigrams are hashed into a fixed number of buckets and counted over all trusted
 texts and over the whole corpus, as in Xie et al., "Data selection for language models via
 importance resampling" (2023). A document's score is the mean log-likelihood ratio of its n-grams
-between the two multinomials. Nothing is resampled: a fixed threshold decides every document.
+between the two multinomials. Nothing is resampled: one threshold decides every document. It lies
+below the scores of the trusted texts, each scored as if it were not trusted itself.
 Case is kept and punctuation counts as words, since shouting and decoration are marks of junk.
 
 A text that is copied very often would swamp the multinomial with its own n-grams and be rejected,
@@ -14,6 +15,7 @@ Texts are scanned and never shuffled. Tasks send a few MinHashes per text and on
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,20 +23,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.copy_weights import FULL_WEIGHT, MAX_GROUP_SHARE, find_copy_weights
+from eventmart.llm.copy_weights import FULL_WEIGHT, find_copy_weights
 from eventmart.llm.texts import Words, blocks, map_texts, per_text, split_words, top_bits
 from eventmart.operators.joins import lookup_table
 
-BUCKET_BITS = 14
+BUCKET_BITS = 20
 NGRAM_ORDERS = (1, 2)
 
+# The finer the buckets, the less other text each holds, and the fewer copies it takes to swamp it.
+MAX_GROUP_SHARE = 32 / 2**BUCKET_BITS
+
 # Added to a bucket's trusted count and to the count that the corpus leads one to expect there.
 # It draws the ratio of a rare bucket towards 1.
 PSEUDO_COUNT = 2.0
 
-# Ordinary text scores about 0. Below this, its n-grams are on average not even half as likely in
-# trusted text as in the corpus.
-MIN_SCORE = math.log(0.5)
+# The low end of the trusted scores is this quantile, so a stray label among thousands is ignored.
+LOW_QUANTILE = 0.001
+
+# The threshold lies as far below the low end as that lies below the median. The least margin,
+# n-grams a tenth less likely, is for trusted texts that are too few or too alike to show a spread.
+MIN_MARGIN = -math.log(0.9)
+
+# Trusted scores are counted in steps of this size, so their quantiles ignore the order of rows.
+SCORE_STEP = 0.001
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -47,12 +58,32 @@ ASSESSMENT = ", ".join(
 )
 
 
+class QualityModel(NamedTuple):
+    log_ratios: np.ndarray
+    min_score: float
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents labelled with ``quality`` 1 and not as ``toxic``. Null is no label."""
     approved = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
     return docs.join(lookup_table(approved), "doc_id", "left_semi")
 
 
+def fit_quality_model(
+    corpus: DataFrame,
+    trusted: DataFrame,
+    bucket_bits: int = BUCKET_BITS,
+    max_group_share: float = MAX_GROUP_SHARE,
+) -> QualityModel:
+    """The ratios of :func:`fit_log_ratios`, and the threshold that the trusted texts call for.
+
+    Every trusted text of ``MIN_WORDS`` or more is scored for it, since no shorter text is judged by
+    its score. Without any, no score is too low.
+    """
+    target, expected = _bucket_counts(corpus, trusted, bucket_bits, max_group_share)
+    return QualityModel(_log_ratios(target, expected), _threshold(trusted, target, expected))
+
+
 def fit_log_ratios(
     corpus: DataFrame,
     trusted: DataFrame,
@@ -65,6 +96,35 @@ def fit_log_ratios(
     most; with 1, all rows weigh the same. Without any trusted n-gram all ratios are 0, which leaves
     the verdict to the base rules.
     """
+    return _log_ratios(*_bucket_counts(corpus, trusted, bucket_bits, max_group_share))
+
+
+def assess_quality(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFrame:
+    """One row per input row: ``doc_id``, the counts below, ``base_failed``, ``kept``, ``score``.
+
+    ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
+    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
+    words inside three-word windows that occur more than once. The base rules fail a text of under
+    50 words, or with over half of them repeated. Any other is kept if its score is ``min_score``
+    or more, a tie included.
+
+    A null or empty text has counts and score 0, and fails. Long texts are read whole. Each row is
+    judged by its text alone, whether its id is null or repeated. Other columns are ignored, and
+    an empty table gives no rows.
+    """
+    assessment = _assessment(log_ratios, min_score).alias("assessment")
+    return docs.select("doc_id", assessment).select("doc_id", "assessment.*")
+
+
+def keep_good_documents(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFrame:
+    """The rows that :func:`assess_quality` keeps, with all their columns unchanged."""
+    return docs.where(_assessment(log_ratios, min_score)["kept"])
+
+
+def _bucket_counts(
+    corpus: DataFrame, trusted: DataFrame, bucket_bits: int, max_group_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's trusted count, and the count that the corpus leads one to expect there."""
     buckets = 2**bucket_bits
 
     def counted(docs: DataFrame, side: int) -> DataFrame:
@@ -75,8 +135,8 @@ def fit_log_ratios(
             for block in blocks(batches):
                 words = split_words(block["text"])
                 rows, hashes = words.punctuation_apart().ngrams(*NGRAM_ORDERS)
-                weight = weights.of(words, len(block))[rows]
-                totals += np.bincount(top_bits(hashes, bucket_bits), weight, buckets).astype(int)
+                weight = weights.of(words, len(block)).astype(np.int64)[rows]
+                np.add.at(totals, top_bits(hashes, bucket_bits), weight)
             seen = np.flatnonzero(totals)
             yield pa.record_batch([seen, totals[seen]], ["bucket", "n"])
 
@@ -88,34 +148,39 @@ def fit_log_ratios(
     counts = np.zeros((2, buckets))
     counts[table["side"].to_numpy(), table["bucket"].to_numpy()] = table["n"].to_numpy()
     raw, target = counts / FULL_WEIGHT
-    expected = raw * target.sum() / max(raw.sum(), 1)
+    return target, raw * target.sum() / max(raw.sum(), 1)
+
+
+def _log_ratios(target: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
 
-def assess_quality(
-    docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN_SCORE
-) -> DataFrame:
-    """One row per input row: ``doc_id``, the counts below, ``base_failed``, ``kept``, ``score``.
+def _threshold(trusted: DataFrame, target: np.ndarray, expected: np.ndarray) -> float:
+    bucket_bits = len(target).bit_length() - 1
 
-    ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
-    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words inside three-word windows that occur more than once. The base rules fail a text of under
-    50 words, or with over half of them repeated. Any other is kept if its score is ``min_score``
-    or more, a tie included.
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words, size = split_words(block["text"]), len(block)
+            rows, hashes = words.punctuation_apart().ngrams(*NGRAM_ORDERS)
+            buckets = top_bits(hashes, bucket_bits)
+            # A text's own n-grams would vouch for it, and lift it above equally good ones.
+            cells, _ = pd.factorize(rows * len(target) + buckets)
+            others = np.maximum(target[buckets] - np.bincount(cells)[cells], 0)
+            scores = _means(rows, _log_ratios(others, expected[buckets]), size)
+            judged = np.bincount(words.rows, minlength=size) >= MIN_WORDS
+            yield pa.record_batch([(scores[judged] // SCORE_STEP).astype(np.int64)], ["step"])
 
-    A null or empty text has counts and score 0, and fails. Long texts are read whole. Each row is
-    judged by its text alone, whether its id is null or repeated. Other columns are ignored, and
-    an empty table gives no rows.
-    """
-    assessment = _assessment(log_ratios, min_score).alias("assessment")
-    return docs.select("doc_id", assessment).select("doc_id", "assessment.*")
+    counted = map_texts(trusted.select("text"), score, "step long").groupBy("step").count()
+    steps, texts = (column.to_numpy() for column in counted.toArrow().sort_by("step").columns)
+    if not len(steps):
+        return -math.inf
+    ranks = texts.sum() * np.array([LOW_QUANTILE, 0.5])
+    low, median = SCORE_STEP * steps[np.searchsorted(texts.cumsum(), ranks)]
+    return float(low - max(median - low, MIN_MARGIN))
 
 
-def keep_good_documents(
-    docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN_SCORE
-) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns unchanged."""
-    return docs.where(_assessment(log_ratios, min_score)["kept"])
+def _means(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(rows, values, size) / np.maximum(np.bincount(rows, minlength=size), 1)
 
 
 def _assessment(log_ratios: np.ndarray, min_score: float) -> Column:
@@ -124,8 +189,7 @@ def _assessment(log_ratios: np.ndarray, min_score: float) -> Column:
     def assess(texts: pa.Array) -> pa.Array:
         words, size = split_words(texts), len(texts)
         rows, hashes = words.punctuation_apart().ngrams(*NGRAM_ORDERS)
-        evidence = np.bincount(rows, log_ratios[top_bits(hashes, bucket_bits)], size)
-        score = evidence / np.maximum(np.bincount(rows, minlength=size), 1)
+        score = _means(rows, log_ratios[top_bits(hashes, bucket_bits)], size)
 
         n_words = np.bincount(words.rows, minlength=size)
         n_repeats = np.bincount(words.rows[_in_repeated_window(words)], minlength=size)

@@ -55,7 +55,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is kept, with those labelled good and not toxic as the trusted text."""
     docs = _documents(spark, folder)
     trusted = quality.trusted_documents(docs, Dataset(spark, folder).table("labels"))
-    return quality.assess_quality(docs, quality.fit_log_ratios(docs, trusted))
+    return quality.assess_quality(docs, *quality.fit_quality_model(docs, trusted))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,19 +36,19 @@ def test_counts_of_the_sample(spark, sample_dataset, sample_texts):
 
 
 def test_odd_rows_are_each_judged_and_kept_whole(odd_docs):
-    ratios = quality.fit_log_ratios(odd_docs, odd_docs)
+    model = quality.fit_quality_model(odd_docs, odd_docs)
     expected = in_order((doc_id, *counts_by_hand(text or "")) for doc_id, text in ODD_ROWS)
-    assert counted(quality.assess_quality(odd_docs, ratios)) == expected
+    assert counted(quality.assess_quality(odd_docs, *model)) == expected
 
-    kept = quality.keep_good_documents(odd_docs, ratios)
+    kept = quality.keep_good_documents(odd_docs, *model)
     assert kept.schema == odd_docs.schema
     assert values(kept, "doc_id") == [None, 4, 4, 5, 5, 7]
 
 
 def test_an_empty_corpus_gives_neutral_ratios_and_no_rows(no_docs):
-    ratios = quality.fit_log_ratios(no_docs, no_docs)
-    assert not ratios.any()
-    assert quality.assess_quality(no_docs, ratios).isEmpty()
+    model = quality.fit_quality_model(no_docs, no_docs)
+    assert not model.log_ratios.any()
+    assert quality.assess_quality(no_docs, *model).isEmpty()
 
 
 def test_ties_with_each_threshold_are_kept(spark, no_docs):
@@ -71,7 +71,8 @@ def test_the_score_is_the_mean_smoothed_log_ratio(spark):
     ratio = {gram: math.log((target[gram] + 2) / (raw[gram] * share + 2)) for gram in raw}
 
     docs = numbered(spark, *texts)
-    scored = quality.assess_quality(docs, quality.fit_log_ratios(docs, docs.where("doc_id = 0")))
+    model = quality.fit_quality_model(docs, docs.where("doc_id = 0"))
+    scored = quality.assess_quality(docs, *model)
     expected = [sum(map(ratio.get, ngrams(text))) / len(ngrams(text)) for text in texts]
     assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(expected)
 
@@ -85,7 +86,7 @@ def test_only_good_labels_that_are_not_toxic_give_trust(spark):
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, sample_dataset, sample_docs):
     labels = Dataset(spark, sample_dataset).table("labels")
     trusted = quality.trusted_documents(sample_docs, labels.where("doc_id % 3 > 0"))
-    assessed = quality.assess_quality(sample_docs, quality.fit_log_ratios(sample_docs, trusted))
+    assessed = quality.assess_quality(sample_docs, *quality.fit_quality_model(sample_docs, trusted))
     judged = assessed.where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
     outcomes = Counter(tuples(judged, "quality", "kept"))
 
@@ -93,6 +94,19 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, sample_dataset, samp
     assert outcomes[1, True] >= 50 and outcomes[1, False] == 0
 
 
+def test_junk_goes_when_it_is_under_a_hundredth_of_the_corpus(spark, tmp_path):
+    # The junk is made up for the test.
+    slogans = [f"WIN{number}" for number in range(30)]
+    junk = [" ".join(Random(seed).choices(slogans, k=80)) for seed in range(4)]
+    docs = numbered(spark, *junk, *(prose(seed, 300) for seed in range(4, 1_000)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = ((doc_id, 1, 0) for doc_id in range(700, 1_000))
+    labels = frame(spark, "doc_id long, quality int, toxic int", *rows)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rejected = quality_verdicts(spark, str(tmp_path)).where("NOT base_failed AND NOT kept")
+    assert values(rejected, "doc_id") == [0, 1, 2, 3]
+
+
 def test_a_third_of_the_rows_may_be_near_copies_of_an_untrusted_text(spark):
     def varied(seed):
         return [f"w{number}" for number in Random(seed).choices(range(3000), k=80)]
@@ -105,8 +119,8 @@ def test_a_third_of_the_rows_may_be_near_copies_of_an_untrusted_text(spark):
     trusted = docs.where("doc_id >= 500")
 
     def rejected(**settings):
-        ratios = quality.fit_log_ratios(docs, trusted, **settings)
-        return values(quality.assess_quality(docs, ratios).where("NOT kept"), "doc_id")
+        model = quality.fit_quality_model(docs, trusted, **settings)
+        return values(quality.assess_quality(docs, *model).where("NOT kept"), "doc_id")
 
     assert rejected(max_group_share=1) == list(range(300))
     assert rejected() == []
@@ -115,5 +129,6 @@ def test_a_third_of_the_rows_may_be_near_copies_of_an_untrusted_text(spark):
 def test_ratios_do_not_depend_on_the_partitioning(spark):
     docs = numbered(spark, *(prose(min(seed, 9)) for seed in range(30)))
     spread = docs.repartition(3)
-    ratios = [quality.fit_log_ratios(rows, rows.where("doc_id < 12")) for rows in (docs, spread)]
-    assert ratios[0].tolist() == ratios[1].tolist()
+    models = [quality.fit_quality_model(rows, rows.where("doc_id < 12")) for rows in (docs, spread)]
+    assert models[0].log_ratios.tolist() == models[1].log_ratios.tolist()
+    assert models[0].min_score == models[1].min_score
