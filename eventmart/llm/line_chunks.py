@@ -4,9 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever
 at both neighbouring lines. Such a cut depends on the lines around it and not on their position,
 so a passage is cut alike wherever it is pasted, and every chunk has two lines or more.
 
-Cuts alone would leave the edges of a pasted passage, up to its first and from its last cut. So the
-shortest runs of over ``PASSAGE_WORDS`` words that start or end at each line are hashed as well.
-They are compared only for the lines that no repeated chunk covers.
+Cuts alone would leave the edges of a pasted passage, and all of a short one. So each pair of
+consecutive non-blank lines is hashed as well, and each line of over ``PASSAGE_WORDS`` words. Every
+longer passage is made of these. They are compared only for the lines that no repeated chunk covers.
 
 Only hashes and positions of all chunks are shuffled. Text follows for one chunk of each line whose
 hash repeats, and it is compared byte by byte before anything goes. Both groupings aggregate within
@@ -41,10 +41,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """``docs`` with the lines of all :func:`repeated_chunks` taken out of ``text``.
 
-    Whole lines of over ``passage_words`` words in all that occurred before always go, however they
-    are cut, and the first occurrence of every line stays. With ``drop_emptied``, a document that
-    loses all its words goes too. ``count_column`` adds or replaces a column with the number of
-    lines removed.
+    A run of whole lines that occurred before always goes, however it is cut, if it has two
+    non-blank lines or over ``passage_words`` words. The first occurrence of every line stays. With
+    ``drop_emptied``, a document that loses all its words goes too. ``count_column`` adds or
+    replaces a column with the number of lines removed.
 
     Null and empty texts stay as they are, and long texts are chunked whole. Rows with the same id
     and text are one document and are treated alike. All other columns pass through, whatever
@@ -162,22 +162,21 @@ def _chunks(lines: Column, window_lines: int, passage_words: int) -> Column:
 
 
 def _passages(lines: Column, passage_words: int) -> Column:
-    """The shortest runs of over ``passage_words`` words that start or end at each line, packed."""
+    """The runs from each non-blank line to the next, and lines of over so many words, packed."""
 
-    def once_per_word(line: Column, at: Column) -> Column:
-        words = F.regexp_count(line, F.lit(r"\S+"))
-        return F.array_repeat(at, F.least(words, F.lit(passage_words + 1)))
+    def spanned(filled: Column) -> Column:
+        def pair(last: Column, at: Column) -> Column:
+            return _packed(filled[at], last + 1)
 
-    def spanned(line_of_word: Column) -> Column:
-        def run(first: Column, word: Column) -> Column:
-            last = F.get(line_of_word, word + passage_words)
-            opens = ~first.eqNullSafe(F.get(line_of_word, word - 1))
-            closes = ~last.eqNullSafe(F.get(line_of_word, word + passage_words + 1))
-            return F.when(opens | closes, _packed(first, last + 1))
+        def is_long(at: Column) -> Column:
+            return F.regexp_count(lines[at], F.lit(r"\S+")) > passage_words
 
-        return F.array_compact(F.transform(line_of_word, run))
+        pairs = F.transform(F.slice(filled, 2, F.size(filled)), pair)
+        singles = F.transform(F.filter(filled, is_long), lambda at: _packed(at, at + 1))
+        return F.concat(pairs, singles)
 
-    return bind(F.flatten(F.transform(lines, once_per_word)), spanned)
+    numbers = F.transform(lines, lambda line, at: F.when(line.rlike(r"\S"), at))
+    return bind(F.array_compact(numbers), spanned)
 
 
 def _packed(first: Column, end: Column) -> Column:

@@ -23,7 +23,9 @@ def chunks_by_hand(lines):
     runs = [range(*ends) for ends in pairwise([0, *dips, len(lines)])]
     yield from (run for run in runs if sum(bool(WORD.search(lines[at])) for at in run) > 1)
     words = [len(WORD.findall(line)) for line in lines]
-    for at in (at for at, count in enumerate(words) if count):
+    filled = [at for at, count in enumerate(words) if count]
+    yield from (range(first, last + 1) for first, last in pairwise(filled))
+    for at in filled:
         for onward in (range(at, len(lines)), range(at, -1, -1)):
             totals = enumerate(accumulate(words[line] for line in onward), 1)
             yield sorted(onward[: next((size for size, total in totals if total > 50), 0)])
@@ -58,7 +60,16 @@ def test_a_passage_goes_whole_at_any_offset_and_line_length(spark):
     assert cleaned == texts[:5] + ["\n".join(ends) for ends in around[5:]]
 
 
-def test_cuts_alone_find_most_of_a_passage_at_any_offset(spark):
+def test_a_short_block_goes_wherever_the_cuts_fall(spark):
+    blocks = "Thanks for reading.\nShare this.", "Home\n\nAbout\n \nContact"
+    around = [(prose(100 + n, 8 + 8 * n, per_line=8), prose(200 + n, 8)) for n in range(30)]
+    texts = [f"{head}\n{blocks[n % 2]}\n{tail}" for n, (head, tail) in enumerate(around)]
+    cleaned = [text for _, text in tuples(remove_repeated_chunks(numbered(spark, *texts)))]
+    assert cleaned == texts[:2] + ["\n".join(ends) for ends in around[2:]]
+
+
+def test_cuts_alone_find_most_of_a_passage_at_any_offset(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_passages", lambda *_: F.array().cast("array<long>"))
     passage = prose(0, 480, per_line=8)
     texts = [f"{prose(n, 8 * n, per_line=8)}\n{passage}\n{prose(-n - 99, 8)}" for n in range(1, 7)]
     docs = numbered(spark, *texts)
