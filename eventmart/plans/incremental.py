@@ -46,11 +46,12 @@ def apply_delivery(
     Returns the ``booking_id`` of the touched bookings.
     """
     incoming = clean_events(delivery, rules)
-    run_together(
-        warehouse.spark,
-        lambda: upsert_events(warehouse, incoming, tables.silver, track=True),
-        lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
-    )
+    with warehouse.sized_for(delivery, tables.silver):
+        run_together(
+            warehouse.spark,
+            lambda: upsert_events(warehouse, incoming, tables.silver, track=True),
+            lambda: upsert_quarantine(warehouse, delivery, tables.quarantine, rules),
+        )
     return resolve_pending(warehouse, tables)
 
 
