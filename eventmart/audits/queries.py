@@ -10,7 +10,7 @@ from eventmart.operators.checks import (
     NotEmpty,
     NotNull,
     Unique,
-    check_report,
+    run_checks,
 )
 from eventmart.operators.rules import RuleSet
 from eventmart.sources.dataset import Dataset
@@ -150,4 +150,4 @@ def check_suite_order_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each check on the customer, order and line item tables."""
     data = Dataset(spark, folder)
     tables = {name: data.table(name) for name in ORDER_TABLES}
-    return check_report(tables, ORDER_CHECKS).drop("is_first_failure")
+    return run_checks(tables, ORDER_CHECKS).drop("is_first_failure")

@@ -1,7 +1,9 @@
 """Table checks: what each counts, and how the gate fails."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventmart import sizing
 from eventmart.operators.checks import (
     DataQualityError,
     ForeignKey,
@@ -12,6 +14,7 @@ from eventmart.operators.checks import (
     check_report,
     enforce,
 )
+from eventmart.session import cut_lineage
 from tests.builders import frame, tuples, values
 
 
@@ -66,6 +69,22 @@ def test_the_gate_names_the_first_failure_and_still_reports_all(tables):
     ]
 
 
+def test_a_large_table_is_checked_in_many_small_tasks(spark, monkeypatch):
+    keys = cut_lineage(spark.range(50_000).select(F.xxhash64(F.col("id") % 49_997).alias("key")))
+    monkeypatch.setattr(sizing, "TASK_BYTES", 20_000)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small tasks")
+    try:
+        with pytest.raises(DataQualityError, match="3 repeated"):
+            enforce({"keys": keys}, [Unique("keys", ["key"])])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small tasks"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= 20
+
+
 def test_a_foreign_key_needs_as_many_columns_as_its_parent():
     with pytest.raises(ValueError, match="Cannot pair"):
         ForeignKey("sales", ["shop", "item"], "stock", ["store"])
