@@ -96,6 +96,18 @@ def test_building_gold_shuffles_no_stored_table(spark, awkward_dataset, written_
         assert_buckets_are_joined_in_place(written_plans[table])
 
 
+def test_resolved_bookings_reach_their_buckets_without_another_shuffle(
+    spark, awkward_dataset, written_plans
+):
+    warehouse = Dataset(spark, awkward_dataset).sandbox("silver_events")
+    with overridden(spark, NO_BROADCAST):
+        for _ in range(2):
+            stages.build_gold(warehouse, "silver_events", "dates", "flights", "facts")
+    plan = written_plans["facts"]
+    assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+    assert all(".zstd." in file for file in warehouse.read("facts").inputFiles())
+
+
 @pytest.mark.parametrize("job", [cleaning.start_silver_upsert, bookings.start_route_report])
 def test_a_batch_shuffles_no_stored_table(spark, warehouse, awkward_dataset, written_plans, job):
     inbox, runner = f"{warehouse.root}/inbox", StreamRunner(f"{warehouse.root}/checkpoint")
