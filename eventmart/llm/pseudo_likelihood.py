@@ -71,8 +71,10 @@ class WordTokens:
     counts: np.ndarray
     log_shares: np.ndarray
 
-    def encode(self, words: Words) -> np.ndarray:
-        place = self.frequent.get_indexer(words.distinct_hashes().view(np.int64))
+    def encode(self, words: Words, hashes: np.ndarray | None = None) -> np.ndarray:
+        """Each word's token. Pass the distinct words' ``hashes`` if they are at hand."""
+        hashes = words.distinct_hashes() if hashes is None else hashes
+        place = self.frequent.get_indexer(hashes.view(np.int64))
         entry = np.where(place < 0, _outlines(words, self.outlines), self.outlines + place)
         return self.token_of[entry][words.codes]
 
@@ -99,17 +101,22 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on every word of ``text`` once for each epoch.
 
-    ``network`` gets more classes if the words that reach ``min_count`` need them. Like any averaged
+    ``network`` gets more tokens if the words that reach ``min_count`` need them. Like any averaged
     model it varies a little with how the rows are partitioned. Without any words it predicts all
     tokens alike.
     """
     vocabulary, rare_counts = count_vocabulary(docs, network.tokens, min_count)
-    network = replace(network, classes=math.isqrt(len(vocabulary.counts)))
+    network = replace(network, vocabulary=len(vocabulary.counts))
     parameters = network.initial_parameters(vocabulary.counts)
     model = MaskedModel(network, vocabulary, rare_counts, parameters)
     share = F.pmod(F.xxhash64("doc_id"), F.lit(averaging_steps))
+    # Every task sends a whole model back, so it is given about as many words as there are
+    # parameters. What is shuffled then grows no faster than the corpus.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    rounds = math.ceil(vocabulary.counts.sum() / (averaging_steps * len(parameters) * cores))
     for step in range(epochs * averaging_steps):
-        model = _improved(model, docs.where(share == step % averaging_steps).select("text"), step)
+        texts = docs.where(share == step % averaging_steps).select("text")
+        model = _improved(model, texts.coalesce(max(rounds, 1) * cores), step)
     return model
 
 
@@ -125,7 +132,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        tokens = vocabulary.encode(words)
+        hashes = words.distinct_hashes()
+        tokens = vocabulary.encode(words, hashes)
         windows = network.windows(words.rows, tokens)
         log_probs = vocabulary.log_shares[tokens]
         for batch in network.batches(tokens, np.arange(len(tokens)), BATCH_TOKENS):
@@ -135,7 +143,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         rare = vocabulary.is_outline(tokens)
         rare_words = pa.ListArray.from_arrays(
             offsets_of(np.bincount(words.rows[rare], minlength=len(texts))),
-            words.distinct_hashes().view(np.int64)[words.codes[rare]],
+            hashes.view(np.int64)[words.codes[rare]],
         )
         names = ["n_tokens", "log_likelihood", "rare_words"]
         return pa.StructArray.from_arrays([counts, sums, rare_words], names)

@@ -2,17 +2,20 @@
 
 The neighbours' embeddings, side by side, feed one tanh layer. The output is factored as in
 Goodman, "Classes for fast maximum entropy training" (2001): one softmax picks among ``n`` classes
-and a second among the class's ``n`` tokens, so ``n * n`` probabilities still add up to exactly 1.
+and a second among the class's ``n`` slots. Frequent tokens have a slot each. In a slot of several,
+a binary tree with weights of its own at every fork picks the token (Morin and Bengio, "Hierarchical
+probabilistic neural network language model", 2005). So every token is predicted from its context,
+all probabilities add up to exactly 1, and a word costs only the logarithm of the vocabulary's size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from eventmart.llm.texts import offsets_of
 
@@ -30,22 +33,40 @@ class Layers(NamedTuple):
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     class_weights: np.ndarray
-    token_weights: np.ndarray
+    slot_weights: np.ndarray
+    fork_weights: np.ndarray
+
+
+class Paths(NamedTuple):
+    """The forks above some targets, level by level from the leaves up.
+
+    ``owners`` is the place of each fork's target. Those of a level are the first ones of the level
+    before. A turn is 1 to the right and -1 to the left.
+    """
+
+    levels: list[slice]
+    owners: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's sizes. ``reach`` is the number of neighbours on each side."""
+    """The network's sizes. ``reach`` is the number of neighbours on each side.
+
+    It has ``vocabulary`` tokens, numbered by falling frequency, but one for each slot at least.
+    """
 
     classes: int = 64
     reach: int = 2
     embedding: int = 12
     hidden: int = 32
+    vocabulary: int = 0
 
     @property
     def tokens(self) -> int:
         """The number of tokens. As an input, this id itself stands for "beyond the text"."""
-        return self.classes**2
+        return max(self.vocabulary, self.classes**2)
 
     def initial_parameters(self, counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Parameters that predict each token by its count alone, whatever its neighbours."""
@@ -54,9 +75,14 @@ class WindowNetwork:
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         inputs = len(layers.hidden_weights)
         layers.hidden_weights[:] = random.normal(0, inputs**-0.5, layers.hidden_weights.shape)
-        by_class = (counts + 0.5).reshape(self.classes, self.classes)
+        masses = counts + 0.5
+        by_class = np.bincount(self._slots, masses).reshape(self.classes, self.classes)
         layers.class_weights[-1] = np.log(by_class.sum(axis=1) / by_class.sum())
-        layers.token_weights[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers.slot_weights[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        paths = self._paths(np.arange(self.tokens))
+        sides = 2 * paths.forks + (paths.turns > 0)
+        left, right = np.bincount(sides, masses[paths.owners]).reshape(-1, 2).T
+        layers.fork_weights[:, -1] = np.log(right / left)
         return parameters
 
     def windows(self, rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -69,7 +95,7 @@ class WindowNetwork:
 
     def batches(self, tokens: np.ndarray, order: np.ndarray, size: int) -> Iterator[np.ndarray]:
         """Cut positions into batches, each sorted by class as the methods below expect."""
-        classes = (tokens // self.classes).astype(np.uint16)
+        classes = (self._slots[tokens] // self.classes).astype(np.uint16)
         for start in range(0, len(order), size):
             batch = order[start : start + size]
             yield batch[np.argsort(classes[batch], kind="stable")]
@@ -78,9 +104,11 @@ class WindowNetwork:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log probability of each target given its window."""
-        runs = self._runs(targets)
-        _, _, odds, totals = self._forward(self._layers(parameters), windows, runs)
-        return np.log(odds.take(self._cells(targets)) / totals.astype(float)).sum(axis=0)
+        layers, slots, paths = self._layers(parameters), self._slots[targets], self._paths(targets)
+        _, hidden, odds, totals = self._forward(layers, windows, self._runs(slots))
+        _, _, against = self._forks(layers, hidden, paths)
+        of_slots = np.log(odds.take(self._cells(slots)) / totals.astype(float)).sum(axis=0)
+        return of_slots - np.bincount(paths.owners, np.log1p(against), len(targets))
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
@@ -103,40 +131,58 @@ class WindowNetwork:
         """One AdaGrad step in place, which touches only the parameters that the batch uses."""
         layers, history = self._layers(parameters), self._layers(squares)
         for layer, rows, slope in self._slopes(layers, windows, targets):
-            summed = getattr(history, layer)
-            summed[rows] += slope * slope
-            slope /= np.sqrt(summed[rows])
-            getattr(layers, layer)[rows] -= rate * slope
+            tables = getattr(layers, layer), getattr(history, layer)
+            if isinstance(rows, slice):
+                _adagrad(*tables, slope, rate)
+                continue
+            used = [table.take(rows, axis=0) for table in tables]
+            _adagrad(*used, slope, rate)
+            for table, changed in zip(tables, used, strict=True):
+                _as_records(table).put(rows, _as_records(changed))
 
     def _slopes(
         self, layers: Layers, windows: np.ndarray, targets: np.ndarray
-    ) -> Iterator[tuple[str, int | slice | np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
         """The gradient in parts (layer, rows, slope). Rows are not read again once yielded."""
-        runs, whole = self._runs(targets), slice(None)
+        slots, paths = self._slots[targets], self._paths(targets)
+        runs, whole = self._runs(slots), slice(None)
         inputs, hidden, odds, totals = self._forward(layers, windows, runs)
         # An error is its odds over their total, less 1 for the target. Dividing by the total is
         # left to the narrower arrays on the other side of each product.
-        odds.ravel()[self._cells(targets)] -= totals
+        odds.ravel()[self._cells(slots)] -= totals
         shares = (1 / totals)[:, :, None]
         causes, pulled = hidden * shares, np.empty((2, *hidden.shape), hidden.dtype)
 
         np.dot(odds[0], layers.class_weights.T, pulled[0])
         yield "class_weights", whole, causes[0].T @ odds[0]
+        by_class = np.zeros_like(layers.slot_weights)
         for group, run in runs:
             errors = odds[1, run]
-            np.dot(errors, layers.token_weights[group].T, pulled[1, run])
-            yield "token_weights", group, np.dot(causes[1, run].T, errors)
-
+            np.dot(errors, layers.slot_weights[group].T, pulled[1, run])
+            np.dot(causes[1, run].T, errors, by_class[group])
+        yield "slot_weights", whole, by_class
         pulled *= shares
         blame = np.add(*pulled)
+
+        weights, fork_causes, against = self._forks(layers, hidden, paths)
+        fork_errors = (-paths.turns * against / (1 + against))[:, None]
+        weights *= fork_errors
+        lowest, *higher = paths.levels
+        for level in higher:
+            weights[: level.stop - level.start] += weights[level]
+        blame[paths.owners[lowest]] += weights[lowest]
+        fork_causes *= fork_errors
+        yield "fork_weights", *_sums_by_row(paths.forks, fork_causes)
+
         blame *= 1 - hidden * hidden
         by_side = layers.hidden_weights.reshape(2 * self.reach, self.embedding, -1)
         by_dimension = np.concatenate(by_side.swapaxes(0, 1)) @ blame.T
         yield "hidden_weights", whole, inputs.T @ blame
         yield "hidden_bias", whole, np.ones(len(blame), blame.dtype) @ blame
-        places, neighbours = pd.factorize(windows.T.ravel())
+        neighbours = windows.T.ravel()
+        is_leader, places = _grouped(neighbours)
         sums = [np.bincount(places, pulls) for pulls in by_dimension.reshape(self.embedding, -1)]
-        yield "embeddings", neighbours, np.stack(sums, axis=1, dtype=blame.dtype)
+        yield "embeddings", neighbours.compress(is_leader), np.stack(sums, 1, dtype=blame.dtype)
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -147,6 +193,7 @@ class WindowNetwork:
             (units,),
             (units, self.classes),
             (self.classes, units, self.classes),
+            (self.tokens - self.classes**2, units),
         ]
 
     def _layers(self, parameters: np.ndarray) -> Layers:
@@ -164,15 +211,79 @@ class WindowNetwork:
         odds = np.empty((2, len(windows), self.classes), hidden.dtype)
         np.dot(hidden, layers.class_weights, odds[0])
         for group, run in runs:
-            np.dot(hidden[run], layers.token_weights[group], odds[1, run])
+            np.dot(hidden[run], layers.slot_weights[group], odds[1, run])
         np.exp(odds.clip(-LOGIT_RANGE, LOGIT_RANGE, out=odds), out=odds)
         return inputs, hidden, odds, odds @ np.ones(self.classes, odds.dtype)
 
-    def _runs(self, targets: np.ndarray) -> list[tuple[int, slice]]:
-        bounds = offsets_of(np.bincount(targets // self.classes)).tolist()
+    def _forks(self, layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+        """Each fork's weights, the hidden layer of its target, and the odds against its turn."""
+        weights = layers.fork_weights.take(paths.forks, axis=0)
+        causes = hidden.take(paths.owners, axis=0)
+        logits = -paths.turns * np.einsum("ij,ij->i", weights, causes)
+        return weights, causes, np.exp(logits.clip(-LOGIT_RANGE, LOGIT_RANGE))
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """The first token of each slot. What they hold beyond one token grows geometrically."""
+        slots = self.classes**2
+        beyond = np.geomspace(1, self.tokens - slots + 1, slots + 1).round().astype(np.int64) - 1
+        return np.arange(slots + 1) + beyond
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """The slot of each token."""
+        return np.repeat(np.arange(self.classes**2, dtype=np.int32), np.diff(self._starts))
+
+    def _paths(self, targets: np.ndarray) -> Paths:
+        """A slot of n tokens is a heap, with the forks 1 to n - 1 and the leaves n to 2n - 1."""
+        slots = self._slots[targets]
+        starts = self._starts[slots]
+        leaves = self._starts[slots + 1] + targets - 2 * starts
+        depths = np.frexp(leaves)[1].astype(np.int8) - 1
+        deepest_first = np.argsort(-depths, kind="stable")
+        sizes = [np.count_nonzero(depths > level) for level in range(depths.max(initial=1))]
+        owners = np.concatenate([deepest_first[:size] for size in sizes])
+        nodes = leaves[owners] >> np.repeat(np.arange(len(sizes)), sizes)
+        forks = (starts - slots - 1)[owners] + (nodes >> 1)
+        levels = [slice(*level) for level in pairwise(offsets_of(sizes).tolist())]
+        return Paths(levels, owners, forks, 2 * (nodes & 1).astype(np.int8) - 1)
+
+    def _runs(self, slots: np.ndarray) -> list[tuple[int, slice]]:
+        bounds = offsets_of(np.bincount(slots // self.classes)).tolist()
         return [(at, slice(*run)) for at, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where the targets' classes, and their places in them, lie among the flattened odds."""
-        rows = np.arange(2 * len(targets)).reshape(2, -1)
-        return rows * self.classes + np.divmod(targets, self.classes)
+    def _cells(self, slots: np.ndarray) -> np.ndarray:
+        """Where the slots' classes, and their places in them, lie among the flattened odds."""
+        rows = np.arange(2 * len(slots)).reshape(2, -1)
+        return rows * self.classes + np.divmod(slots, self.classes)
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    scale = slope * slope
+    squares += scale
+    slope /= np.sqrt(squares, out=scale)
+    slope *= rate
+    weights -= slope
+
+
+def _as_records(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which is much faster to scatter than its numbers."""
+    return table.view((np.void, table.shape[1] * table.itemsize))
+
+
+def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries stand for their row, and each entry's place among those."""
+    entries, chosen = np.arange(len(rows)), np.empty(rows.max(initial=0) + 1, np.int32)
+    chosen.put(rows, entries)
+    leaders = chosen.take(rows)
+    is_leader = leaders == entries
+    return is_leader, (np.cumsum(is_leader) - 1).take(leaders)
+
+
+def _sums_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of each one's slopes. Most occur once, and are copied."""
+    is_leader, places = _grouped(rows)
+    sums, width = slopes.compress(is_leader, axis=0), slopes.shape[1]
+    cells = width * places.compress(~is_leader)[:, None] + np.arange(width)
+    np.add.at(sums.ravel(), cells.ravel(), slopes.compress(~is_leader, axis=0).ravel())
+    return rows.compress(is_leader), sums

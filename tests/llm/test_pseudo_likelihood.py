@@ -52,6 +52,42 @@ def test_a_step_in_place_equals_adagrad_on_the_whole_gradient(parameters):
     assert parameters == pytest.approx(expected)
 
 
+def test_tokens_that_share_a_slot_are_each_predicted_from_their_context():
+    network, random = replace(SMALL, vocabulary=60), np.random.default_rng(4)
+    counts, tokens = np.arange(60.0, 0, -1), np.arange(60)
+    start = network.initial_parameters(counts)
+    trained = random.normal(size=len(start))
+    one, other = (np.tile(window, (60, 1)) for window in ([60, 3, 0, 59], [1, 2, 58, 4]))
+
+    by_count = (counts + 0.5) / (counts + 0.5).sum()
+    assert np.exp(network.log_probs(start, one, tokens)) == pytest.approx(by_count, rel=1e-4)
+    here, there = (network.log_probs(trained, windows, tokens) for windows in (one, other))
+    assert np.exp(here).sum() == pytest.approx(1)
+    assert len(set((here - there).round(9))) == 60
+
+
+def test_a_step_through_shared_slots_follows_finite_differences():
+    network, random = replace(SMALL, vocabulary=60), np.random.default_rng(5)
+    parameters = random.normal(size=len(network.initial_parameters(np.ones(60))))
+    batch = random.integers(61, size=(40, 4)), np.sort(random.integers(60, size=40))
+    steps = 1e-6 * np.eye(len(parameters))
+    below, above = (
+        np.array([network.log_probs(parameters + sign * step, *batch).sum() for step in steps])
+        for sign in (-1, 1)
+    )
+    gradient = (below - above) / 2e-6
+    assert network.gradient(parameters, *batch) == pytest.approx(gradient, abs=1e-5)
+    expected = parameters - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    network.descend(parameters, np.ones_like(parameters), *batch, 0.1)
+    assert parameters == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_larger_vocabulary_does_not_widen_the_softmaxes(spark):
+    text = " ".join(f"w{number}x" for number in range(500))
+    network = train_masked_model(numbered(spark, text, text), SMALL).network
+    assert network.tokens > 500 and network.classes == SMALL.classes
+
+
 def test_windows_mask_the_token_and_stop_at_the_ends_of_its_text():
     windows = SMALL.windows(np.array([0, 0, 0, 2]), np.array([1, 2, 3, 4]))
     assert windows.tolist() == [[16, 16, 2, 3], [16, 1, 3, 16], [1, 2, 16, 16], [16] * 4]
