@@ -23,16 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.texts import (
-    BLOCK_BYTES,
-    Words,
-    blocks,
-    map_texts,
-    offsets_of,
-    per_text,
-    split_words,
-)
+from eventmart.llm.texts import BLOCK_BYTES, blocks, map_texts, offsets_of, per_text
 from eventmart.llm.window_network import WindowNetwork
+from eventmart.llm.word_keys import KeyedWords, keyed_words, spelling_hashes
 from eventmart.session import cut_lineage
 
 AVERAGING_STEPS = 3
@@ -50,8 +43,9 @@ MIN_COUNT_FACTOR = 0.01
 # Within each outline, the words that the corpus lacks count as this many occurrences together.
 UNSEEN_COUNT = 0.5
 
-# Changes to the parameters travel in parts of this many entries.
+# Changes to the parameters travel in parts of this many entries, and so many parts at a time.
 PART_ENTRIES = 4096
+BATCH_PARTS = 64
 
 SCORES = "n_tokens long, log_likelihood double, rare_words array<long>"
 
@@ -71,20 +65,18 @@ class WordTokens:
     counts: np.ndarray
     log_shares: np.ndarray
 
-    def encode(self, words: Words, hashes: np.ndarray | None = None) -> np.ndarray:
-        """Each word's token. Pass the distinct words' ``hashes`` if they are at hand."""
-        hashes = words.distinct_hashes() if hashes is None else hashes
-        place = self.frequent.get_indexer(hashes.view(np.int64))
-        entry = np.where(place < 0, _outlines(words, self.outlines), self.outlines + place)
-        return self.token_of[entry][words.codes]
-
-    def is_outline(self, tokens: np.ndarray) -> np.ndarray:
-        return np.isin(tokens, self.token_of[: self.outlines], kind="table")
+    def encode(self, words: KeyedWords) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's token, and the places of the rare words. Only those are spelled out."""
+        entries = self.frequent.get_indexer(words.keys)
+        rare = np.flatnonzero(entries < 0)
+        entries += self.outlines
+        entries[rare] = _outlines(words.spelled(rare), self.outlines)
+        return self.token_of.take(entries).astype(np.int32), rare
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``rare_counts`` has the hash ``word`` and the count ``n`` of each word that is no token."""
+    """``rare_counts`` has the key ``word`` and the count ``n`` of each word that is no token."""
 
     network: WindowNetwork
     vocabulary: WordTokens
@@ -131,20 +123,17 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     network, vocabulary, parameters = model.network, model.vocabulary, model.parameters
 
     def score(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        hashes = words.distinct_hashes()
-        tokens = vocabulary.encode(words, hashes)
+        words = keyed_words(texts)
+        tokens, rare = vocabulary.encode(words)
         windows = network.windows(words.rows, tokens)
-        log_probs = vocabulary.log_shares[tokens]
+        log_probs = vocabulary.log_shares.take(tokens)
         for batch in network.batches(tokens, np.arange(len(tokens)), BATCH_TOKENS):
-            log_probs[batch] += network.log_probs(parameters, windows[batch], tokens[batch])
+            around = windows.take(batch, axis=0)
+            log_probs[batch] += network.log_probs(parameters, around, tokens.take(batch))
         sums = np.bincount(words.rows, log_probs, len(texts)).astype(float)
         counts = np.bincount(words.rows, minlength=len(texts))
-        rare = vocabulary.is_outline(tokens)
-        rare_words = pa.ListArray.from_arrays(
-            offsets_of(np.bincount(words.rows[rare], minlength=len(texts))),
-            hashes.view(np.int64)[words.codes[rare]],
-        )
+        rare_offsets = offsets_of(np.bincount(words.rows[rare], minlength=len(texts)))
+        rare_words = pa.ListArray.from_arrays(rare_offsets, words.keys[rare])
         names = ["n_tokens", "log_likelihood", "rare_words"]
         return pa.StructArray.from_arrays([counts, sums, rare_words], names)
 
@@ -179,36 +168,41 @@ def count_vocabulary(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 8 * BLOCK_BYTES):
-            words = split_words(block["text"])
-            seen = np.bincount(words.codes, minlength=len(words.distinct))
-            columns = [words.distinct_hashes().view(np.int64), _outlines(words, outlines), seen]
-            yield pa.record_batch(columns, ["word", "outline", "n"]).filter(seen > 0)
-
-    partial = map_texts(docs.select("text"), count, "word long, outline long, n long")
-    counted = cut_lineage(partial.groupBy("word", "outline").agg(F.sum("n").alias("n")))
+            words = keyed_words(block["text"])
+            codes, keys = pd.factorize(words.keys, size_hint=len(words.keys) // 4)
+            places = np.empty(len(keys), np.intp)
+            places[codes] = np.arange(len(codes))
+            spellings = words.spelled(places)
+            hashes = spelling_hashes(spellings).view(np.int64)
+            columns = [keys, _outlines(spellings, outlines), hashes, np.bincount(codes)]
+            yield pa.record_batch(columns, ["word", "outline", "tie", "n"])
+
+    partial = map_texts(docs.select("text"), count, "word long, outline long, tie long, n long")
+    counted = cut_lineage(partial.groupBy("word", "outline", "tie").agg(F.sum("n").alias("n")))
     by_outline = counted.groupBy("outline").agg(F.sum("n")).toArrow()
     totals = np.bincount(by_outline[0].to_numpy(), by_outline[1].to_numpy(), outlines)
     if min_count is None:
         min_count = max(math.ceil(MIN_COUNT_FACTOR * math.sqrt(totals.sum())), 2)
     is_frequent = F.col("n") >= min_count
     frequent = counted.where(is_frequent).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    hashes, their_outlines, occurrences = (column.to_numpy() for column in frequent.columns)
+    # Equally frequent words are numbered by a standard hash, however their keys are computed.
+    frequent = frequent.sort_by([("n", "descending"), ("tie", "ascending")]).drop_columns("tie")
+    keys, their_outlines, occurrences = (column.to_numpy() for column in frequent.columns)
 
-    used = outlines + len(hashes)
+    used = outlines + len(keys)
     counts = np.zeros(math.ceil(math.sqrt(max(tokens, used))) ** 2)
     counts[:outlines] = totals - np.bincount(their_outlines, occurrences, outlines)
     counts[outlines:used] = occurrences
     order = np.argsort(-counts, kind="stable")
     log_shares = np.where(order < outlines, -np.log1p(counts[order] / UNSEEN_COUNT), 0)
-    words = WordTokens(outlines, pd.Index(hashes), np.argsort(order), counts[order], log_shares)
+    words = WordTokens(outlines, pd.Index(keys), np.argsort(order), counts[order], log_shares)
     return words, counted.where(~is_frequent).select("word", "n")
 
 
-def _outlines(words: Words, buckets: int) -> np.ndarray:
-    """A bucket for each distinct word, which keeps its capital letter and its punctuation."""
-    ends = pc.utf8_replace_slice(words.distinct, 1, -1, "").dictionary_encode()
-    hashes = words._replace(distinct=ends.dictionary).distinct_hashes()
+def _outlines(spellings: pa.Array, buckets: int) -> np.ndarray:
+    """A bucket for each word, which keeps its capital letter and its punctuation."""
+    ends = pc.utf8_replace_slice(spellings, 1, -1, "").dictionary_encode()
+    hashes = spelling_hashes(ends.dictionary)
     return (hashes % np.uint64(buckets)).astype(np.int64)[ends.indices.to_numpy()]
 
 
@@ -220,17 +214,16 @@ def _improved(model: MaskedModel, texts: DataFrame, step: int) -> MaskedModel:
         parameters, squares = start.copy(), np.ones_like(start)
         random, seen = np.random.default_rng(step), 0
         for block in blocks(batches, 2 * BLOCK_BYTES):
-            words = split_words(block["text"])
-            tokens = vocabulary.encode(words)
+            words = keyed_words(block["text"])
+            tokens, _ = vocabulary.encode(words)
             windows = network.windows(words.rows, tokens)
             seen += len(tokens)
             for batch in network.batches(tokens, random.permutation(len(tokens)), BATCH_TOKENS):
-                network.descend(parameters, squares, windows[batch], tokens[batch], LEARNING_RATE)
+                around = windows.take(batch, axis=0)
+                network.descend(parameters, squares, around, tokens.take(batch), LEARNING_RATE)
         if seen:
             parameters -= start
-            for first in range(0, len(start), PART_ENTRIES):
-                change = parameters[first : first + PART_ENTRIES].tobytes()
-                yield pa.record_batch([[first], [seen], [change]], ["first", "words", "change"])
+            yield from _in_parts(parameters, seen)
 
     def average(part: pa.Table) -> pa.Table:
         changes = [np.frombuffer(change, np.float32) for change in part["change"].to_pylist()]
@@ -243,3 +236,12 @@ def _improved(model: MaskedModel, texts: DataFrame, step: int) -> MaskedModel:
         return model
     mean = np.frombuffer(b"".join(means.sort_by("first")["change"].to_pylist()), np.float32)
     return replace(model, parameters=start + mean)
+
+
+def _in_parts(change: np.ndarray, words: int) -> Iterator[pa.RecordBatch]:
+    """One row for each part of a task's change to the parameters."""
+    starts = range(0, len(change), PART_ENTRIES)
+    for at in range(0, len(starts), BATCH_PARTS):
+        firsts = list(starts[at : at + BATCH_PARTS])
+        parts = [change[first : first + PART_ENTRIES].tobytes() for first in firsts]
+        yield pa.record_batch([firsts, [words] * len(parts), parts], ["first", "words", "change"])

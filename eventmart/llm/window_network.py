@@ -9,10 +9,10 @@ all probabilities add up to exactly 1, and a word costs only the logarithm of th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,21 @@ from eventmart.llm.texts import offsets_of
 # Single precision overflows a little beyond the exponential of this.
 LOGIT_RANGE = 80.0
 
+# Parameters are updated about this many at a time, so that they stay in the processor's cache.
+TILE_ENTRIES = 2**16
+
+
+class Slope(NamedTuple):
+    """A part of a gradient: some rows of a layer, their weights, and the slopes of those.
+
+    The weights are a view if ``rows`` is a slice, and otherwise a copy.
+    """
+
+    layer: str
+    rows: slice | np.ndarray
+    weights: np.ndarray
+    slope: np.ndarray
+
 
 class Layers(NamedTuple):
     """Views of the parts of a flat parameter vector.
@@ -37,11 +52,23 @@ class Layers(NamedTuple):
     fork_weights: np.ndarray
 
 
+class Softmax(NamedTuple):
+    """One output level for a batch, in which each run of targets has weights of its own.
+
+    ``cells`` is where the targets' choices lie among the flattened odds.
+    """
+
+    layer: str
+    weights: np.ndarray
+    runs: list[slice]
+    cells: np.ndarray
+
+
 class Paths(NamedTuple):
     """The forks above some targets, level by level from the leaves up.
 
-    ``owners`` is the place of each fork's target. Those of a level are the first ones of the level
-    before. A turn is 1 to the right and -1 to the left.
+    ``owners`` has the places of the targets that lie below a fork, deepest first. A level of n
+    forks belongs to the first n of them. A turn is 1 to the right and -1 to the left.
     """
 
     levels: list[slice]
@@ -49,6 +76,14 @@ class Paths(NamedTuple):
     forks: np.ndarray
     turns: np.ndarray
 
+    def heads(self) -> list[slice]:
+        """The part of ``owners`` that each level belongs to."""
+        return [slice(level.stop - level.start) for level in self.levels]
+
+    def owner_of_each(self) -> np.ndarray:
+        """The place of each fork's target."""
+        return np.concatenate([self.owners[head] for head in self.heads()])
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -77,11 +112,11 @@ class WindowNetwork:
         layers.hidden_weights[:] = random.normal(0, inputs**-0.5, layers.hidden_weights.shape)
         masses = counts + 0.5
         by_class = np.bincount(self._slots, masses).reshape(self.classes, self.classes)
-        layers.class_weights[-1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        layers.class_weights[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         layers.slot_weights[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         paths = self._paths(np.arange(self.tokens))
         sides = 2 * paths.forks + (paths.turns > 0)
-        left, right = np.bincount(sides, masses[paths.owners]).reshape(-1, 2).T
+        left, right = np.bincount(sides, masses[paths.owner_of_each()]).reshape(-1, 2).T
         layers.fork_weights[:, -1] = np.log(right / left)
         return parameters
 
@@ -90,25 +125,25 @@ class WindowNetwork:
         places = np.arange(len(tokens)) + self.reach * (rows + 1)
         padded = np.full(places.max(initial=0) + self.reach + 1, self.tokens, np.int32)
         padded[places] = tokens
-        sides = [offset for offset in range(-self.reach, self.reach + 1) if offset]
-        return np.stack([padded[places + offset] for offset in sides], axis=1)
+        places -= self.reach
+        sides = [offset for offset in range(2 * self.reach + 1) if offset != self.reach]
+        return np.stack([padded[offset:].take(places) for offset in sides], axis=1)
 
     def batches(self, tokens: np.ndarray, order: np.ndarray, size: int) -> Iterator[np.ndarray]:
         """Cut positions into batches, each sorted by class as the methods below expect."""
-        classes = (self._slots[tokens] // self.classes).astype(np.uint16)
-        for start in range(0, len(order), size):
-            batch = order[start : start + size]
-            yield batch[np.argsort(classes[batch], kind="stable")]
+        classes = self._classes.take(tokens).take(order)
+        for batch in _slices(len(order), size):
+            yield order[batch].take(np.argsort(classes[batch], kind="stable"))
 
     def log_probs(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log probability of each target given its window."""
-        layers, slots, paths = self._layers(parameters), self._slots[targets], self._paths(targets)
-        _, hidden, odds, totals = self._forward(layers, windows, self._runs(slots))
-        _, _, against = self._forks(layers, hidden, paths)
-        of_slots = np.log(odds.take(self._cells(slots)) / totals.astype(float)).sum(axis=0)
-        return of_slots - np.bincount(paths.owners, np.log1p(against), len(targets))
+        layers, paths = self._layers(parameters), self._paths(targets)
+        hidden = _hidden(layers, _inputs(layers.embeddings, windows))
+        of_slots = sum(_log_shares(level, hidden) for level in self._softmaxes(layers, targets))
+        against = _forks(layers, hidden, paths)[1]
+        return of_slots - np.bincount(paths.owner_of_each(), np.log1p(against), len(targets))
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
@@ -116,7 +151,7 @@ class WindowNetwork:
         """The gradient of the targets' summed negative log probability."""
         gradient = np.zeros_like(parameters)
         slopes = self._layers(gradient)
-        for layer, rows, slope in self._slopes(self._layers(parameters), windows, targets):
+        for layer, rows, _, slope in self._slopes(self._layers(parameters), windows, targets):
             getattr(slopes, layer)[rows] = slope
         return gradient
 
@@ -130,97 +165,64 @@ class WindowNetwork:
     ) -> None:
         """One AdaGrad step in place, which touches only the parameters that the batch uses."""
         layers, history = self._layers(parameters), self._layers(squares)
-        for layer, rows, slope in self._slopes(layers, windows, targets):
-            tables = getattr(layers, layer), getattr(history, layer)
+        for layer, rows, weights, slope in self._slopes(layers, windows, targets):
+            past = getattr(history, layer)
             if isinstance(rows, slice):
-                _adagrad(*tables, slope, rate)
+                _adagrad(weights, past[rows], slope, rate)
                 continue
-            used = [table.take(rows, axis=0) for table in tables]
-            _adagrad(*used, slope, rate)
-            for table, changed in zip(tables, used, strict=True):
-                _as_records(table).put(rows, _as_records(changed))
-
-    def _slopes(
-        self, layers: Layers, windows: np.ndarray, targets: np.ndarray
-    ) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
-        """The gradient in parts (layer, rows, slope). Rows are not read again once yielded."""
-        slots, paths = self._slots[targets], self._paths(targets)
-        runs, whole = self._runs(slots), slice(None)
-        inputs, hidden, odds, totals = self._forward(layers, windows, runs)
-        # An error is its odds over their total, less 1 for the target. Dividing by the total is
-        # left to the narrower arrays on the other side of each product.
-        odds.ravel()[self._cells(slots)] -= totals
-        shares = (1 / totals)[:, :, None]
-        causes, pulled = hidden * shares, np.empty((2, *hidden.shape), hidden.dtype)
-
-        np.dot(odds[0], layers.class_weights.T, pulled[0])
-        yield "class_weights", whole, causes[0].T @ odds[0]
-        by_class = np.zeros_like(layers.slot_weights)
-        for group, run in runs:
-            errors = odds[1, run]
-            np.dot(errors, layers.slot_weights[group].T, pulled[1, run])
-            np.dot(causes[1, run].T, errors, by_class[group])
-        yield "slot_weights", whole, by_class
-        pulled *= shares
-        blame = np.add(*pulled)
-
-        weights, fork_causes, against = self._forks(layers, hidden, paths)
-        fork_errors = (-paths.turns * against / (1 + against))[:, None]
-        weights *= fork_errors
-        lowest, *higher = paths.levels
-        for level in higher:
-            weights[: level.stop - level.start] += weights[level]
-        blame[paths.owners[lowest]] += weights[lowest]
-        fork_causes *= fork_errors
-        yield "fork_weights", *_sums_by_row(paths.forks, fork_causes)
-
-        blame *= 1 - hidden * hidden
-        by_side = layers.hidden_weights.reshape(2 * self.reach, self.embedding, -1)
-        by_dimension = np.concatenate(by_side.swapaxes(0, 1)) @ blame.T
-        yield "hidden_weights", whole, inputs.T @ blame
-        yield "hidden_bias", whole, np.ones(len(blame), blame.dtype) @ blame
-        neighbours = windows.T.ravel()
-        is_leader, places = _grouped(neighbours)
-        sums = [np.bincount(places, pulls) for pulls in by_dimension.reshape(self.embedding, -1)]
-        yield "embeddings", neighbours.compress(is_leader), np.stack(sums, 1, dtype=blame.dtype)
+            used = past.take(rows, axis=0)
+            _adagrad(weights, used, slope, rate)
+            _put_rows(past, rows, used)
+            _put_rows(getattr(layers, layer), rows, weights)
+
+    def _slopes(self, layers: Layers, windows: np.ndarray, targets: np.ndarray) -> Iterator[Slope]:
+        """The gradient in parts. Rows are not read again once yielded.
+
+        Memory traffic costs more here than arithmetic, so each layer frees its arrays before the
+        next one starts. ``blame`` gathers the slopes of the hidden units from all of them.
+        """
+        tokens, _, places = _grouped(windows.ravel().astype(np.intp))
+        embeddings, places = layers.embeddings.take(tokens, axis=0), places.reshape(windows.shape)
+        inputs = _inputs(embeddings, places)
+        hidden = _hidden(layers, inputs)
+        blame = np.zeros_like(hidden)
+        for level in self._softmaxes(layers, targets):
+            yield from _softmax_slopes(level, hidden, blame)
+        yield from _fork_slopes(layers, self._paths(targets), hidden, blame)
+
+        blame *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        by_weight, by_bias = inputs.T @ blame, np.ones(len(blame), blame.dtype) @ blame
+        del inputs, hidden
+        yield Slope("embeddings", tokens, embeddings, _embedding_slopes(layers, places, blame))
+        yield Slope("hidden_weights", slice(None), layers.hidden_weights, by_weight)
+        yield Slope("hidden_bias", slice(None), layers.hidden_bias, by_bias)
 
-    @property
+    @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
         units = self.hidden + 1
         return [
             (self.tokens + 1, self.embedding),
             (2 * self.reach * self.embedding, units),
             (units,),
-            (units, self.classes),
+            (1, units, self.classes),
             (self.classes, units, self.classes),
             (self.tokens - self.classes**2, units),
         ]
 
     def _layers(self, parameters: np.ndarray) -> Layers:
-        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in self._shapes[:-1]]))
-        return Layers(*map(np.reshape, parts, self._shapes))
-
-    def _forward(
-        self, layers: Layers, windows: np.ndarray, runs: list[tuple[int, slice]]
-    ) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, and the odds and their totals at both output levels."""
-        inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = inputs @ layers.hidden_weights
-        np.tanh(np.add(hidden, layers.hidden_bias, out=hidden), out=hidden)
-        hidden[:, -1] = 1
-        odds = np.empty((2, len(windows), self.classes), hidden.dtype)
-        np.dot(hidden, layers.class_weights, odds[0])
-        for group, run in runs:
-            np.dot(hidden[run], layers.slot_weights[group], odds[1, run])
-        np.exp(odds.clip(-LOGIT_RANGE, LOGIT_RANGE, out=odds), out=odds)
-        return inputs, hidden, odds, odds @ np.ones(self.classes, odds.dtype)
-
-    def _forks(self, layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
-        """Each fork's weights, the hidden layer of its target, and the odds against its turn."""
-        weights = layers.fork_weights.take(paths.forks, axis=0)
-        causes = hidden.take(paths.owners, axis=0)
-        logits = -paths.turns * np.einsum("ij,ij->i", weights, causes)
-        return weights, causes, np.exp(logits.clip(-LOGIT_RANGE, LOGIT_RANGE))
+        parts = zip(_consecutive(map(math.prod, self._shapes)), self._shapes, strict=True)
+        return Layers(*(parameters[part].reshape(shape) for part, shape in parts))
+
+    def _softmaxes(self, layers: Layers, targets: np.ndarray) -> tuple[Softmax, Softmax]:
+        """The choice of each target's class, and that of its slot in the class."""
+        slots = self._slots.take(targets)
+        classes, firsts = slots // self.classes, np.arange(len(slots)) * self.classes
+        places = slots - classes * self.classes
+        runs = _consecutive(np.bincount(classes, minlength=self.classes).tolist())
+        return (
+            Softmax("class_weights", layers.class_weights, [slice(None)], firsts + classes),
+            Softmax("slot_weights", layers.slot_weights, runs, firsts + places),
+        )
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -234,28 +236,124 @@ class WindowNetwork:
         """The slot of each token."""
         return np.repeat(np.arange(self.classes**2, dtype=np.int32), np.diff(self._starts))
 
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        """The class of each token, in the narrowest type since that sorts fastest."""
+        return (self._slots // self.classes).astype(np.min_scalar_type(self.classes))
+
+    @cached_property
+    def _leaves(self) -> np.ndarray:
+        """For each token its node in its slot's heap, and what turns a node there into a fork.
+
+        A slot of n tokens is a heap, with the forks 1 to n - 1 and the leaves n to 2n - 1.
+        """
+        starts = self._starts[self._slots]
+        leaves = self._starts[self._slots + 1] + np.arange(self.tokens) - 2 * starts
+        return np.stack([leaves, starts - self._slots - 1], axis=1, dtype=np.int32)
+
     def _paths(self, targets: np.ndarray) -> Paths:
-        """A slot of n tokens is a heap, with the forks 1 to n - 1 and the leaves n to 2n - 1."""
-        slots = self._slots[targets]
-        starts = self._starts[slots]
-        leaves = self._starts[slots + 1] + targets - 2 * starts
+        leaves, shifts = self._leaves.take(targets, axis=0).T
         depths = np.frexp(leaves)[1].astype(np.int8) - 1
-        deepest_first = np.argsort(-depths, kind="stable")
         sizes = [np.count_nonzero(depths > level) for level in range(depths.max(initial=1))]
-        owners = np.concatenate([deepest_first[:size] for size in sizes])
-        nodes = leaves[owners] >> np.repeat(np.arange(len(sizes)), sizes)
-        forks = (starts - slots - 1)[owners] + (nodes >> 1)
-        levels = [slice(*level) for level in pairwise(offsets_of(sizes).tolist())]
-        return Paths(levels, owners, forks, 2 * (nodes & 1).astype(np.int8) - 1)
-
-    def _runs(self, slots: np.ndarray) -> list[tuple[int, slice]]:
-        bounds = offsets_of(np.bincount(slots // self.classes)).tolist()
-        return [(at, slice(*run)) for at, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
-
-    def _cells(self, slots: np.ndarray) -> np.ndarray:
-        """Where the slots' classes, and their places in them, lie among the flattened odds."""
-        rows = np.arange(2 * len(slots)).reshape(2, -1)
-        return rows * self.classes + np.divmod(slots, self.classes)
+        owners = np.argsort(-depths, kind="stable")[: sizes[0]]
+        leaves, shifts = leaves[owners], shifts[owners]
+        nodes = np.concatenate([leaves[:size] >> level for level, size in enumerate(sizes)])
+        forks = np.concatenate([shifts[:size] for size in sizes]) + (nodes >> 1)
+        turns = (2 * (nodes & 1) - 1).astype(np.float32)
+        return Paths(_consecutive(sizes), owners, forks.astype(np.intp), turns)
+
+
+def _inputs(embeddings: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return embeddings.take(windows, axis=0).reshape(len(windows), -1)
+
+
+def _hidden(layers: Layers, inputs: np.ndarray) -> np.ndarray:
+    hidden = inputs @ layers.hidden_weights
+    np.tanh(np.add(hidden, layers.hidden_bias, out=hidden), out=hidden)
+    hidden[:, -1] = 1
+    return hidden
+
+
+def _odds(level: Softmax, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of every choice, and their total, for each target."""
+    odds = np.empty((len(hidden), level.weights.shape[-1]), hidden.dtype)
+    for run, weights in zip(level.runs, level.weights, strict=True):
+        hidden[run].dot(weights, odds[run])
+    np.exp(odds.clip(-LOGIT_RANGE, LOGIT_RANGE, out=odds), out=odds)
+    return odds, odds @ np.ones(odds.shape[1], odds.dtype)
+
+
+def _log_shares(level: Softmax, hidden: np.ndarray) -> np.ndarray:
+    odds, totals = _odds(level, hidden)
+    return np.log(odds.take(level.cells) / totals.astype(float))
+
+
+def _forks(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray]:
+    """Each fork's weights, and the odds against its turn."""
+    weights = layers.fork_weights.take(paths.forks, axis=0)
+    causes, logits = hidden.take(paths.owners, axis=0), np.empty(len(weights), hidden.dtype)
+    for level, head in zip(paths.levels, paths.heads(), strict=True):
+        np.einsum("ij,ij->i", weights[level], causes[head], out=logits[level])
+    logits *= -paths.turns
+    return weights, np.exp(logits.clip(-LOGIT_RANGE, LOGIT_RANGE))
+
+
+def _softmax_slopes(level: Softmax, hidden: np.ndarray, blame: np.ndarray) -> Iterator[Slope]:
+    """The slopes of a softmax's weights. Those of the hidden units are added to ``blame``."""
+    odds, totals = _odds(level, hidden)
+    # An error is its odds over their total, less 1 for the target. Dividing by the total is
+    # left to the narrower arrays on the other side of each product.
+    odds.ravel()[level.cells] -= totals
+    shares = (1 / totals)[:, None]
+    units = hidden * shares
+    for tile in _tiles(level.weights):
+        slopes = np.empty_like(level.weights[tile])
+        for run, weights, slope in zip(level.runs[tile], level.weights[tile], slopes, strict=True):
+            errors, causes = odds[run], units[run]
+            causes.T.dot(errors, slope)
+            # The causes have served, and make room for the pull on them.
+            errors.dot(weights.T, causes)
+        yield Slope(level.layer, tile, level.weights[tile], slopes)
+    units *= shares
+    blame += units
+
+
+def _fork_slopes(
+    layers: Layers, paths: Paths, hidden: np.ndarray, blame: np.ndarray
+) -> Iterator[Slope]:
+    """The slopes of the forks' weights. Those of the hidden units are added to ``blame``."""
+    width = hidden.shape[1]
+    weights, against = _forks(layers, hidden, paths)
+    errors = -paths.turns * against / (1 + against)
+    weights *= errors[:, None]
+    pulled = weights[paths.levels[0]]
+    for level, head in zip(paths.levels[1:], paths.heads()[1:], strict=True):
+        pulled[head] += weights[level]
+    pulled += blame.take(paths.owners, axis=0)
+    _put_rows(blame, paths.owners, pulled)
+    del weights, pulled
+
+    # Most forks occur once. One entry of each comes first, and the repeats are added to it.
+    forks, leaders, places = _grouped(paths.forks)
+    repeats = np.delete(np.arange(len(places)), leaders)
+    entries = np.concatenate([leaders, repeats])
+    slopes = hidden.take(paths.owner_of_each().take(entries), axis=0)
+    slopes *= errors.take(entries)[:, None]
+    sums, repeated = slopes[: len(forks)], slopes[len(forks) :]
+    cells = width * places.take(repeats)[:, None] + np.arange(width)
+    np.add.at(sums.ravel(), cells.ravel(), repeated.ravel())
+    for tile in _tiles(sums):
+        weights = layers.fork_weights.take(forks[tile], axis=0)
+        yield Slope("fork_weights", forks[tile], weights, sums[tile])
+
+
+def _embedding_slopes(layers: Layers, places: np.ndarray, blame: np.ndarray) -> np.ndarray:
+    """The slopes of the embeddings that a batch uses, given its neighbours' places among them."""
+    by_side = layers.hidden_weights.reshape(places.shape[1], -1, blame.shape[1])
+    by_dimension = (np.concatenate(by_side.swapaxes(0, 1)) @ blame.T).reshape(-1, places.size)
+    places = places.T.ravel()
+    sums = np.array([np.bincount(places, pulls) for pulls in by_dimension], blame.dtype)
+    return sums.T.copy()
 
 
 def _adagrad(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
@@ -266,24 +364,30 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate:
     weights -= slope
 
 
-def _as_records(table: np.ndarray) -> np.ndarray:
-    """A view with each row as one item, which is much faster to scatter than its numbers."""
-    return table.view((np.void, table.shape[1] * table.itemsize))
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Scatter each row as one item, which is much faster than scattering its numbers."""
+    record = f"V{table.shape[1] * table.itemsize}"
+    table.view(record).put(rows, values.view(record))
+
+
+def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows in order, an entry for each of them, and each entry's place among them."""
+    entries = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+    chosen = np.empty(rows.max(initial=0) + 1, entries.dtype)
+    chosen[rows] = entries
+    distinct = np.sort(rows.compress(chosen.take(rows) == entries))
+    leaders = chosen.take(distinct)
+    chosen[distinct] = entries[: len(distinct)]
+    return distinct, leaders, chosen.take(rows).astype(np.intp)
+
+
+def _tiles(table: np.ndarray) -> list[slice]:
+    return _slices(len(table), math.ceil(TILE_ENTRIES / math.prod(table.shape[1:])))
 
 
-def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries stand for their row, and each entry's place among those."""
-    entries, chosen = np.arange(len(rows)), np.empty(rows.max(initial=0) + 1, np.int32)
-    chosen.put(rows, entries)
-    leaders = chosen.take(rows)
-    is_leader = leaders == entries
-    return is_leader, (np.cumsum(is_leader) - 1).take(leaders)
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
 
 
-def _sums_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and the sum of each one's slopes. Most occur once, and are copied."""
-    is_leader, places = _grouped(rows)
-    sums, width = slopes.compress(is_leader, axis=0), slopes.shape[1]
-    cells = width * places.compress(~is_leader)[:, None] + np.arange(width)
-    np.add.at(sums.ravel(), cells.ravel(), slopes.compress(~is_leader, axis=0).ravel())
-    return rows.compress(is_leader), sums
+def _consecutive(sizes: Iterable[int]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]

@@ -1,16 +1,21 @@
 """The network against its definition, and the trained model on held-out text."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from eventmart.llm.pseudo_likelihood import count_vocabulary, score_documents, train_masked_model
 from eventmart.llm.queries import language_model_scores
 from eventmart.llm.window_network import WindowNetwork
+from eventmart.llm.word_keys import keyed_words
 from tests.builders import records, tuples, values
 from tests.llm.corpus import ODD_ROWS, WORD, in_order, numbered
 
@@ -82,6 +87,50 @@ def test_a_step_through_shared_slots_follows_finite_differences():
     assert parameters == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.fixture
+def full_batch():
+    """A network of 90,000 tokens, its parameters, and a batch that follows Zipf's law."""
+    network, counts = WindowNetwork(vocabulary=90_000), 1e7 / np.arange(1, 90_001)
+    drawn = np.random.default_rng(6).choice(len(counts), (4096, 5), p=counts / counts.sum())
+    return network, network.initial_parameters(counts), (drawn[:, 1:], np.sort(drawn[:, 0]))
+
+
+def peak_megabytes(action):
+    """The most memory that a second run of ``action`` holds at once."""
+    action()
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_batch_needs_little_enough_memory_to_stay_in_cache(full_batch):
+    network, parameters, batch = full_batch
+    squares = np.ones_like(parameters)
+    assert peak_megabytes(lambda: network.descend(parameters, squares, *batch, 0.1)) < 5
+    assert peak_megabytes(lambda: network.log_probs(parameters, *batch)) < 2.5
+
+
+def test_a_step_in_tiles_equals_one_on_whole_layers(full_batch, monkeypatch):
+    network, start, batch = full_batch
+    start += np.random.default_rng(7).normal(0, 0.1, len(start)).astype(start.dtype)
+    tiled, whole = start.copy(), start.copy()
+    network.descend(tiled, np.ones_like(start), *batch, 0.1)
+    monkeypatch.setattr("eventmart.llm.window_network.TILE_ENTRIES", len(start))
+    network.descend(whole, np.ones_like(start), *batch, 0.1)
+    assert np.array_equal(tiled, whole) and not np.array_equal(tiled, start)
+
+
+def test_a_batch_without_shared_slots_leaves_other_classes_and_all_forks_alone():
+    network, random = replace(SMALL, vocabulary=18), np.random.default_rng(8)
+    parameters = random.normal(size=len(network.initial_parameters(np.ones(18))))
+    gradient = network.gradient(parameters, np.array([[18, 3, 0, 9]]), np.array([0]))
+    unused = (3 * network.classes + 2) * (network.hidden + 1)
+    assert gradient[-unused - 1] and not gradient[-unused:].any()
+
+
 def test_a_larger_vocabulary_does_not_widen_the_softmaxes(spark):
     text = " ".join(f"w{number}x" for number in range(500))
     network = train_masked_model(numbered(spark, text, text), SMALL).network
@@ -102,6 +151,15 @@ def test_the_vocabulary_accounts_for_every_word(sample_docs, sample_texts):
     assert sorted(counts) == sorted(Counter(words).values())
 
 
+def test_words_are_encoded_without_hashing_them_one_by_one(spark):
+    frequent, rare = (" ".join(f"{first}{number}x" for number in range(500)) for first in "wr")
+    vocabulary, _ = count_vocabulary(numbered(spark, frequent, frequent, rare), 16)
+    with patch("eventmart.llm.word_keys.xxh3_64_intdigest", wraps=xxh3_64_intdigest) as hashed:
+        tokens, places = vocabulary.encode(keyed_words(pa.array([frequent, rare])))
+    hashed.assert_called_once_with(b"rx")
+    assert len(set(tokens)) == 501 and places.tolist() == list(range(500, 1000))
+
+
 def test_the_network_grows_to_hold_every_word_that_reaches_the_minimum_count(spark):
     text = " ".join(f"w{number}x" for number in range(5_000))
     model = train_masked_model(numbered(spark, text, text, text, "once"))
